@@ -29,9 +29,10 @@ def unescape(text: Column) -> Column:
 
 def json_text_field(document: Column, field: str) -> Column:
     """A top-level string of a JSON object; null unless the whole document is valid JSON."""
-    # Spark ignores whatever follows a complete value. Inside brackets it becomes a syntax error.
-    bracketed = F.concat(F.lit("["), document, F.lit("]"))
+    # Spark ignores whatever follows a complete value. As the first of two array elements, the document
+    # has to end cleanly for the second one to be read.
+    bracketed = F.concat(F.lit("["), document, F.lit(",null]"))
     objects = F.from_json(bracketed, f"array<struct<`{field}`: variant>>", _STRICT_JSON)
     value = F.get(objects, 0)[field]
-    is_text = (F.array_size(objects) == 1) & (F.schema_of_variant(value) == "STRING")
-    return F.when(is_text, value.cast("string"))
+    ends_cleanly = (F.array_size(objects) == 2) & F.get(objects, 1).isNull()
+    return F.when(ends_cleanly & (F.schema_of_variant(value) == "STRING"), value.cast("string"))

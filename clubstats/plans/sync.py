@@ -53,7 +53,7 @@ def members_sync(
     gazetteer, teams = read_input(spark, data_dir, "gazetteer"), read_optional_input(spark, data_dir, "teams")
 
     def unique_history() -> DataFrame:
-        stored = store.history(MEMBERS, data_dir)
+        stored = store.imported_history(MEMBERS, data_dir)
         store.quarantine("repeated_members", members.repeated_stored_rows(stored), ["sheet_row"])
         return members.first_stored_rows(stored)
 
@@ -73,7 +73,7 @@ def leaderboard_sync(
     rows = challenge.own_rows(read_input(spark, data_dir, "raw_leaderboard"))
     current_members, history, batch = store.together(
         lambda: members_sync(spark, data_dir, store.folder, challenge),
-        lambda: store.history(LEADERBOARD, data_dir),
+        lambda: store.imported_history(LEADERBOARD, data_dir),
         lambda: checkpoint(leaderboards.build_leaderboard(rows, challenge.window, challenge.time_zone)),
     )
     merged = leaderboards.merge_leaderboard(history, batch, current_members)
@@ -108,7 +108,7 @@ def _upsert_activities(store: Store, data_dir: str, batch: DataFrame) -> DataFra
         require_unique(rows, ACTIVITIES.key, "the activity batch")
         return rows
 
-    rows, _ = store.together(checked_batch, lambda: store.history(ACTIVITIES, data_dir))
+    rows, _ = store.together(checked_batch, lambda: store.imported_history(ACTIVITIES, data_dir))
     table = store.table_of(ACTIVITIES)
     table.upsert(rows)
     return table.read()

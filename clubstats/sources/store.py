@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from clubstats.operators.relational import sorted_by
 from clubstats.schemas import Dataset
 from clubstats.sources import sheets
-from clubstats.sources.inputs import read_sheet
+from clubstats.sources.inputs import read_sheet, read_typed_sheet
 from clubstats.sources.storage import new_folder
 from clubstats.sources.tables import Table
 
@@ -32,6 +32,10 @@ class Store:
     def table_of(self, dataset: Dataset) -> Table:
         return self.table(dataset.name, dataset.schema, dataset.key)
 
+    def read(self, name: str) -> DataFrame:
+        """Any published table, as it is now."""
+        return Table.as_stored(self.spark, self.path(name)).read()
+
     def publish(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Replace a table by ``rows``, sorted by ``order`` with nulls last, and return it as written."""
         table = self.table(name, rows.schema)
@@ -52,13 +56,17 @@ class Store:
         return imported
 
     def history(self, dataset: Dataset, data_dir: str) -> DataFrame:
-        """The dataset's history, which the first use imports from its sheet in ``data_dir``.
+        """The dataset's table, or its typed sheet in ``data_dir`` while the store has none.
 
-        ``sheet_row`` is null in rows that have been rewritten since the import.
+        ``sheet_row`` is null in rows that have been rewritten since the sheet was imported.
         """
         table = self.table(dataset.name, dataset.numbered_schema, dataset.key)
-        if table.exists():
-            return table.read()
+        return table.read() if table.exists() else read_typed_sheet(self.spark, data_dir, dataset)
+
+    def imported_history(self, dataset: Dataset, data_dir: str) -> DataFrame:
+        """Like :meth:`history`, but a sheet is imported first, so that there is a table to merge into."""
+        if self.table_of(dataset).exists():
+            return self.history(dataset, data_dir)
         return self.import_sheet(dataset, read_sheet(self.spark, data_dir, dataset))
 
     def together(self, *steps: Callable[[], Any]) -> list[Any]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clubstats.operators.relational import having_keys, replace_keys
+from clubstats.operators.relational import conform, lookup
 from clubstats.schemas import BOOLEAN, schema
 from clubstats.sources.storage import create_marker, list_names
 
@@ -68,15 +68,31 @@ class Table:
         self.key = list(key)
         self.versions = Versions(spark, path)
 
+    @classmethod
+    def as_stored(cls, spark: SparkSession, path: str) -> "Table":
+        """An existing table, with the columns and key that its latest version was written with."""
+        if not (live := Versions(spark, path).live()):
+            raise FileNotFoundError(f"no table has been published at {path}")
+        latest = spark.read.parquet(live[-1])
+        key = latest.schema["_cleared"].metadata["key"] if len(live) > 1 else ()
+        return cls(spark, path, latest.drop("_cleared").schema, key)
+
     def exists(self) -> bool:
         return bool(self.versions.live())
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes don't affect the result. Unwritten tables are empty."""
-        if not (live := self.versions.live()):
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).parquet(live[0])
-        return self._apply(rows, self._latest_changes(live[1:])) if live[1:] else rows
+        live = self.versions.live()
+        if not live:
+            return conform(self.spark.range(0).limit(0), self.schema)
+        if len(live) == 1:
+            return self.spark.read.schema(self.schema).parquet(live[0])
+        reader = self.spark.read.schema(schema(self.schema, _cleared=BOOLEAN))
+        full, *later = (reader.parquet(folder).withColumn("_version", F.lit(i)) for i, folder in enumerate(live))
+        changes = reduce(DataFrame.union, later)
+        last_changes = changes.groupBy(self.key).agg(F.max("_version").alias("_last_change"))
+        is_current = (F.col("_version") == F.zeroifnull("_last_change")) & F.col("_cleared").isNull()
+        return lookup(full.union(changes), last_changes, self.key).where(is_current).select(self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows`` as the whole table."""
@@ -86,34 +102,18 @@ class Table:
         """Publish a version in which ``rows`` replace all stored rows of their keys.
 
         Keys in ``clear`` lose their stored rows even if ``rows`` has none for them. Only the changes
-        are written, except that every few versions they are folded in to keep reads cheap.
+        are written; every few versions they are folded into a full one, to keep reads cheap.
         """
         if not self.key:
             raise ValueError(f"{self.versions.path} has no key to upsert by")
-        live = self.versions.live()
         rows = rows.select(self.schema.names)
-        changes = rows.withColumn("_cleared", F.lit(False))
+        if not (live := self.versions.live()):
+            self.replace(rows)
+            return
+        changes = rows.select("*", F.lit(None).cast(BOOLEAN).alias("_cleared", metadata={"key": self.key}))
         if clear is not None:
             cleared = clear.select(*self.key, F.lit(True).alias("_cleared"))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        if not live:
-            self.replace(rows)
-        elif len(live) > MAX_CHANGE_VERSIONS:
-            self.replace(self._apply(self.read(), changes))
-        else:
-            self.versions.publish(changes.write.parquet, CHANGES)
-
-    def _latest_changes(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(schema(self.schema, _cleared=BOOLEAN))
-        if len(folders) == 1:
-            return reader.parquet(folders[0])
-        changes = reduce(
-            DataFrame.union,
-            (reader.parquet(folder).withColumn("_version", F.lit(i)) for i, folder in enumerate(folders)),
-        )
-        latest = changes.groupBy(self.key).agg(F.max("_version").alias("_version"))
-        return having_keys(changes, latest, [*self.key, "_version"]).drop("_version")
-
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        merged = replace_keys(rows.withColumn("_cleared", F.lit(False)), changes, self.key)
-        return merged.where(~F.col("_cleared")).drop("_cleared")
+        self.versions.publish(changes.write.parquet, CHANGES)
+        if len(live) >= MAX_CHANGE_VERSIONS:
+            self.replace(self.read())

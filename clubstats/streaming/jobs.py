@@ -10,9 +10,18 @@ from clubstats.schemas import INPUTS
 from clubstats.sources.tables import Table
 
 
-def read_arrivals(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files arriving in ``folder`` as a stream with the schema of input table ``name``."""
-    return spark.readStream.schema(INPUTS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+@dataclass(frozen=True)
+class Inbox:
+    """A folder of input tables to which Parquet files keep being added."""
+
+    folder: str
+    files_per_batch: int = 1000
+
+    def stream(self, spark: SparkSession, name: str) -> DataFrame:
+        """The files of an input table as a stream with its declared schema."""
+        reader = spark.readStream.schema(INPUTS[name]).option("maxFilesPerTrigger", self.files_per_batch)
+        # As a pattern, the path may also name a single file or a folder that doesn't exist yet.
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
 
 @dataclass(frozen=True)

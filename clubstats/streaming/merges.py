@@ -72,7 +72,8 @@ def merge_member_rows(
     sightings are kept, and the clubs that a batch touches are worked out again from theirs.
     """
     start = _started(store.table("live/members_at_start", MEMBER), history).read()
-    table = _started(store.table("live/members", MEMBER, MEMBERS.key), start)
+    # Only members on a club's latest captured list have a team, so nobody has one at first.
+    table = _started(store.table("live/members", MEMBER, MEMBERS.key), start.drop("athlete_team"))
     sightings = store.table("live/member_sightings", members.read_sightings(member_rows).schema, members.SIGHTING)
 
     def merge(batch: DataFrame) -> None:
