@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clubstats.functions.text import ColumnOrName, matched, squeeze, trim
+from clubstats.functions.text import ColumnOrName, matched, squeeze, whole_match
 
 # English names as the pages spell them.
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
@@ -13,6 +13,7 @@ _YEAR = "(?!0000)[0-9]{4}"
 _LONG_DAY = f"{_MONTH} [0-9]{{1,2}}, {_YEAR}"
 _ISO_DAY = f"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
 _US_DAY = f"([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR})"
+_FULL_TIME = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _TWELVE_HOUR_TIME = "(?:0?[1-9]|1[0-2]):[0-5][0-9] [AP]M"
 
 
@@ -78,7 +79,7 @@ def iso_day(text: ColumnOrName) -> Column:
 
 def sheet_date(text: ColumnOrName) -> Column:
     """``2023-06-05``, ``2023-06-05 17:30:00`` or ``6/5/2023`` as a time without zone."""
-    shown = matched(trim(text), rf"\A(?:{_ISO_DAY}(?: [0-9]{{2}}(?::[0-9]{{2}}){{2}})?|{_US_DAY})\z")
+    shown = whole_match(text, f"{_ISO_DAY}(?: {_FULL_TIME})?|{_US_DAY}")
     return F.regexp_replace(shown, rf"\A{_US_DAY}", "$3-$1-$2").try_cast("timestamp_ntz")
 
 
@@ -87,6 +88,8 @@ def _long_day(text: Column) -> Column:
 
 
 def _at_shown_time(day: Column, shown: Column) -> Column:
-    hour = matched(shown, "[0-9]+(?=:)").cast("int") % 12 + F.when(shown.contains(" PM"), 12).otherwise(0)
-    minutes = hour * 60 + matched(shown, "(?<=:)[0-9]+").cast("int")
-    return day.cast("timestamp_ntz") + F.make_dt_interval(mins=F.coalesce(minutes, F.lit(0)))
+    hour = F.substring_index(F.substring_index(shown, ":", 1), " ", -1).cast("int") % 12
+    minute = F.substring(F.substring_index(shown, ":", -1), 1, 2).cast("int")
+    afternoon = F.when(shown.contains(" PM"), 12).otherwise(0)
+    minutes = F.when(shown.contains(":"), (hour + afternoon) * 60 + minute).otherwise(0)
+    return day.cast("timestamp_ntz") + F.make_dt_interval(mins=minutes)

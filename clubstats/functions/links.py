@@ -3,17 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clubstats.functions.text import ColumnOrName, empty_to_null
+from clubstats.functions.text import ColumnOrName, matched
 
 
 def athlete_id(href: ColumnOrName) -> Column:
-    return empty_to_null(F.regexp_extract(href, "/athletes/([0-9]+)", 1))
+    return matched(href, "/athletes/([0-9]+)", 1)
 
 
 def club_id(url: ColumnOrName) -> Column:
-    return empty_to_null(F.regexp_extract(url, "/clubs/([0-9]+)", 1))
+    return matched(url, "/clubs/([0-9]+)", 1)
 
 
 def activity_id(href: ColumnOrName) -> Column:
     """The path segment after the last ``/activities/``, if it is all digits."""
-    return empty_to_null(F.regexp_extract(href, r"(?s)\A(?>.*/activities/)([0-9]+)(?:[?/#]|\z)", 1))
+    return matched(href, r"(?s)\A(?>.*/activities/)([0-9]+)(?:[?/#]|\z)", 1)

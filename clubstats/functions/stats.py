@@ -1,19 +1,22 @@
-r"""The two stat blocks of an activity page as labelled values.
+"""The two stat blocks of an activity page as labelled values.
 
-Both blocks are rewritten into one *stat list*: a text of ``\n\nLabel\nvalue`` entries in page order.
-Lines are trimmed and never empty, so the separators cannot occur inside an entry. Unlike a map, the
-text tolerates repeated labels and needs no lambda, which keeps the page parse in generated code.
+Both blocks are rewritten into one *stat list*: a text in which each label has its value on the next
+line. A label is marked by a leading space, which no trimmed value has. Unlike a map, the text tolerates
+repeated labels, and it is searched faster than an array.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clubstats.functions.text import ColumnOrName, empty_to_null, first_line, tidy_lines
+from clubstats.functions.text import ColumnOrName, first_line
 
 # Labels of the expandable block: those with one value, and those with an average and a maximum.
 _SINGLE = "Elevation|Steps|Calories|Temperature|Carbon Saved|Elapsed Time|Moving Time"
 _PAIRED = "Speed|Heart Rate|Cadence|Power"
 
+# The rest of this line or else the next one that isn't blank, trimmed.
+_NEXT_TEXT = r"\s*+(.*\S)"
+
 
 def stat_list(inline_stats: ColumnOrName, more_stats: ColumnOrName) -> Column:
     """Combine the headline block (value line, then label line) and the expandable block.
@@ -21,23 +24,21 @@ def stat_list(inline_stats: ColumnOrName, more_stats: ColumnOrName) -> Column:
     In the expandable block a known label has its value beside or below it, and other lines are page
     furniture. A paired label becomes ``Average X`` and, if there is a second value, ``Max X``.
     """
-    inline = F.regexp_replace(tidy_lines(inline_stats), r"(?d)(.+)\n(.+)\n?|.+", "\n\n$2\n$1")
-    more = F.regexp_replace(
-        tidy_lines(more_stats), rf"(?dU)(?:({_SINGLE}|{_PAIRED})[ \n]\s*(.+)|.+)\n?", "\n\n$1\n$2"
-    )
-    more = F.regexp_replace(
-        more, rf"(?dU)\n\n({_PAIRED})\n(.*?\S)\s* ([0-9].*)", "\n\nAverage $1\n$2\n\nMax $1\n$3"
-    )
-    more = F.regexp_replace(more, rf"\n\n({_PAIRED})\n", "\n\nAverage $1\n")
+    inline = F.regexp_replace(inline_stats, rf"(?dU)(?>{_NEXT_TEXT}){_NEXT_TEXT}|(?s:.+)", "\n $2\n$1")
+    known_label = rf"\s*+({_SINGLE}|{_PAIRED})(?= |\s*\n)"
+    more = F.regexp_replace(more_stats, rf"(?dU){known_label}{_NEXT_TEXT}|\s*+.*", "\n $1\n$2")
+    more = F.regexp_replace(more, rf"(?dU)\n ({_PAIRED})\n(.*?\S)\s* ([0-9].*)", "\n Average $1\n$2\n Max $1\n$3")
+    more = F.regexp_replace(more, rf"\n ({_PAIRED})\n", "\n Average $1\n")
     return F.concat_ws("", inline, more)
 
 
 def stat_labels(stats: ColumnOrName) -> Column:
     """The distinct labels of a stat list."""
-    return F.array_distinct(F.regexp_extract_all(stats, F.lit(r"(?d)\n\n(.+)"), 1))
+    return F.array_distinct(F.regexp_extract_all(stats, F.lit(r"(?d)\n (.+)"), 1))
 
 
 def stat_value(stats: ColumnOrName, label: Column | str) -> Column:
-    """The value of the last entry with ``label`` (literal text, or a column), or null."""
-    heading = F.concat(F.lit("\n\n"), F.lit(label), F.lit("\n"))
-    return empty_to_null(first_line(F.call_function("substring_index", stats, heading, F.lit(-1))))
+    """The value that the page shows last under ``label`` (literal text, or a column), or null."""
+    label_line = F.concat(F.lit("\n "), F.lit(label), F.lit("\n"))
+    below = F.call_function("substring_index", stats, label_line, F.lit(-1))
+    return F.when(F.contains(stats, label_line), first_line(below))

@@ -74,9 +74,14 @@ def split_list(text: ColumnOrName) -> Column:
     return F.array_remove(F.split(text, LIST_SEPARATOR), "")
 
 
-def matched(text: ColumnOrName, pattern: str) -> Column:
-    """The first match of ``pattern``, or null."""
-    return F.regexp_substr(text, F.lit(pattern))
+def matched(text: ColumnOrName, pattern: str, group: int = 0) -> Column:
+    """The first match of ``pattern``, or null. Unlike ``regexp_substr``, this never matches twice."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
+def whole_match(text: ColumnOrName, pattern: str, then: str = "") -> Column:
+    """The trimmed text, less the ending ``then``, if all of it matches; else null."""
+    return matched(text, rf"(?U)\A\s*+({pattern}){then}\s*+\z", 1)
 
 
 def column_name(heading: ColumnOrName) -> Column:

@@ -11,8 +11,12 @@ KMH_PER_METRE_PER_SECOND = 3.6
 
 
 def finite(number: Column) -> Column:
-    """Null for infinities and NaN."""
-    return F.when(F.abs(number) < float("inf"), number)
+    """Null for infinities and NaN.
+
+    The lambda evaluates ``number`` only once. It also keeps a wide projection out of whole-stage code
+    generation, which would make it one method too long for the JVM to compile and so twice as slow.
+    """
+    return F.get(F.filter(F.array(number), lambda value: F.abs(value) < float("inf")), 0)
 
 
 def without_commas(text: ColumnOrName) -> Column:
@@ -30,7 +34,7 @@ def whole_number(text: ColumnOrName) -> Column:
 
 
 def km_as_metres(text: ColumnOrName) -> Column:
-    return F.nullif(quantity(text, "km") * METRES_PER_KM, F.lit(float("inf")))
+    return finite(quantity(text, "km") * METRES_PER_KM)
 
 
 def metres(text: ColumnOrName) -> Column:

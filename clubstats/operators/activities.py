@@ -54,11 +54,10 @@ def loaded_pages(pages: DataFrame) -> DataFrame:
 
 def rejected_pages(pages: DataFrame) -> DataFrame:
     """The pages that cannot become an activity, each once, with the reason."""
-    reason = F.when(F.col("page_error").isNotNull(), "page_error").when(
-        page_date("date_text").isNull(), "unreadable_date"
-    )
-    evidence = pages.select(*PAGE_VERSION, *ACTIVITIES.key, "page_error", "date_text")
-    return having(computed_once(evidence, "reason", reason), "reason").distinct()
+    dated = computed_once(pages, "activity_date", _activity_date())
+    reason = F.when(F.isnotnull("page_error"), "page_error").when(F.isnull("activity_date"), "unreadable_date")
+    judged = dated.select(*PAGE_VERSION, *ACTIVITIES.key, "page_error", "date_text", reason.alias("reason"))
+    return having(judged, "reason").distinct()
 
 
 def stat_pairs(pages: DataFrame) -> DataFrame:
@@ -74,7 +73,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     This is one narrow pass; Spark drops the parsing of whatever the caller doesn't select.
     """
-    return _with_details(loaded_pages(pages).withColumn("activity_date", page_date("date_text")))
+    return _with_details(loaded_pages(pages).withColumn("activity_date", _activity_date()))
 
 
 def page_versions(
@@ -84,7 +83,7 @@ def page_versions(
 
     The window ends at 00:00 of its last day. Stats are parsed only for the pages that pass.
     """
-    dated = computed_once(loaded_pages(pages), "activity_date", page_date("date_text"))
+    dated = computed_once(loaded_pages(pages), "activity_date", _activity_date())
     kept = having(dated, "activity_date").where(window.holds_instant("activity_date"))
     return _with_details(kept).where(has_type(activity_types)).select(*PAGE_VERSION, *ACTIVITY.names)
 
@@ -138,6 +137,11 @@ def _with_details(pages: DataFrame) -> DataFrame:
 
 
 # The wide expressions below are built once per process: building them costs more than a micro-batch.
+@cache
+def _activity_date() -> Column:
+    return page_date("date_text")
+
+
 @cache
 def _stat_list() -> Column:
     return stat_list("inline_stats", "more_stats")

@@ -8,7 +8,7 @@ from clubstats.operators.activities import PAGE_VERSION, parse_pages
 from clubstats.operators.ordering import exact_medians, with_previous_row
 from clubstats.operators.relational import having, join_on, lookup
 from clubstats.schemas import ACTIVITIES
-from clubstats.sources.storage import checkpoint
+from clubstats.sources.storage import checkpoint, stage
 
 MICROS = 1_000_000
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
@@ -76,10 +76,10 @@ def too_fast(activities: DataFrame, threshold: float = 3.5) -> DataFrame:
         .where((F.col("distance") > 0) & (F.col("moving_time") > 0))
         .select("activity_id", "athlete_id", *sport, F.try_divide("distance", "moving_time").alias("speed"))
     )
-    medians = checkpoint(exact_medians(speeds, "median_speed", "speed", sport))
+    medians = stage(exact_medians(speeds, "median_speed", "speed", sport))
     excess = F.col("speed") - F.col("median_speed")
     centred = lookup(speeds, medians, sport)
-    spreads = exact_medians(centred.withColumn("deviation", F.abs(excess)), "spread", "deviation", sport)
+    spreads = stage(exact_medians(centred.withColumn("deviation", F.abs(excess)), "spread", "deviation", sport))
     scored = lookup(centred, spreads, sport).withColumn(
         "score", F.try_divide(excess, MAD_TO_SIGMA * F.col("spread"))
     )

@@ -7,7 +7,7 @@ location is looked up among those names, and the names found vote for their coun
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clubstats.functions.text import ColumnOrName, without_accents
+from clubstats.functions.text import ColumnOrName, fingerprint, without_accents
 from clubstats.operators.locations import near_texts, with_country
 from clubstats.operators.relational import having, join_on, lacking_keys, lookup
 from clubstats.schemas import COUNTRY_COLUMNS
@@ -29,24 +29,25 @@ def geocode(locations: DataFrame, gazetteer: DataFrame) -> DataFrame:
     ``unresolved``. ``evidence`` is the deciding entry or name, and ``confidence`` the winning
     country's share of the votes.
     """
-    looked_up = checkpoint(with_country(locations, gazetteer))
+    # A digest stands in for the location, which would otherwise be copied to each of its phrases.
+    looked_up = checkpoint(with_country(locations, gazetteer).withColumn("location", fingerprint("athlete_location")))
     names = checkpoint(_place_names(gazetteer))
     phrases = _phrases(looked_up.where(F.col(CODE).isNull()), names)
 
     by_entry = having(looked_up, CODE).select(
-        "athlete_location",
+        "location",
         *COUNTRY_COLUMNS,
         F.lit("entry").alias("method"),
         F.col("matched_location").alias("evidence"),
         F.lit(1.0).alias("confidence"),
     )
     by_names = checkpoint(_elect(join_on(phrases, names, ["text"]), "names"))
-    unrecognised = checkpoint(lacking_keys(phrases, by_names, ["athlete_location"]))
+    unrecognised = checkpoint(lacking_keys(phrases, by_names, ["location"]))
     by_spelling = _elect(_misspelt_votes(unrecognised, names), "spelling")
 
     answers = by_entry.unionByName(by_names).unionByName(by_spelling)
-    resolved = lookup(looked_up.select("athlete_location"), answers, ["athlete_location"])
-    return resolved.fillna({"method": "unresolved"})
+    resolved = lookup(looked_up.select("athlete_location", "location"), answers, ["location"])
+    return resolved.drop("location").fillna({"method": "unresolved"})
 
 
 def _words(text: ColumnOrName) -> Column:
@@ -84,8 +85,8 @@ def _phrases(locations: DataFrame, names: DataFrame) -> DataFrame:
             lambda length: F.array_join(F.slice(words, start + 1, length), " "),
         ),
     )
-    worded = locations.select("athlete_location", _words("athlete_location").alias("words"))
-    return worded.select("athlete_location", F.explode(F.array_distinct(F.flatten(runs))).alias("text"))
+    worded = locations.select("location", _words("athlete_location").alias("words"))
+    return worded.select("location", F.explode(F.array_distinct(F.flatten(runs))).alias("text"))
 
 
 def _misspelt_votes(phrases: DataFrame, names: DataFrame) -> DataFrame:
@@ -97,13 +98,13 @@ def _misspelt_votes(phrases: DataFrame, names: DataFrame) -> DataFrame:
 
 def _elect(votes: DataFrame, method: str) -> DataFrame:
     """The country with most votes per location; ties go to the smallest code."""
-    tallies = votes.groupBy("athlete_location", CODE).agg(
+    tallies = votes.groupBy("location", CODE).agg(
         F.min(COUNTRY).alias(COUNTRY),
         F.sum(F.col("vote").cast("decimal(18,9)")).cast("double").alias("votes"),
         F.max_by("text", F.struct("vote", F.length("text"), "text")).alias("evidence"),
     )
-    elected = tallies.groupBy("athlete_location").agg(
+    elected = tallies.groupBy("location").agg(
         F.min_by(F.struct(*COUNTRY_COLUMNS, "evidence"), F.struct(-F.col("votes"), CODE)).alias("winner"),
         F.try_divide(F.max("votes"), F.sum("votes")).alias("confidence"),
     )
-    return elected.select("athlete_location", "winner.*", F.lit(method).alias("method"), "confidence")
+    return elected.select("location", "winner.*", F.lit(method).alias("method"), "confidence")

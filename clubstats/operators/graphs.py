@@ -30,7 +30,7 @@ def pair_up(members: DataFrame, group: Sequence[str], item: str, tile_size: int
     sized = join_on(members, sizes, group)
     left = sized.select(*group, own.alias("tile_a"), every.alias("tile_b"), F.col(item).alias("a"))
     right = sized.select(*group, every.alias("tile_a"), own.alias("tile_b"), F.col(item).alias("b"))
-    pairs = left.hint("shuffle_hash").join(right, [*group, "tile_a", "tile_b"])
+    pairs = left.hint("merge").join(right, [*group, "tile_a", "tile_b"])
     return pairs.where(F.col("a") < F.col("b")).select(*group, "a", "b")
 
 

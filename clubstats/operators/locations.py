@@ -9,6 +9,7 @@ from clubstats.schemas import COUNTRY_COLUMNS
 from clubstats.sources.storage import checkpoint
 
 MAX_EDITS = 2
+MAX_BROADCAST_BYTES = 128 * 2**20
 
 
 def place_key(location: ColumnOrName) -> Column:
@@ -57,19 +58,28 @@ def near_texts(texts: DataFrame, known: DataFrame) -> DataFrame:
     on those remainders misses nothing. Unlike words or n-grams, a remainder is shared by near
     spellings only: a country name that a third of all places end in makes no large bucket.
     """
-    known = known.select(F.col("text").alias("known_text")).distinct()
-    longest = known.agg(F.max(F.length("known_text"))).scalar()
-    texts = texts.select("text").where(F.length("text") <= longest + MAX_EDITS).distinct()
-    # Spark can't estimate how much the remainders multiply the rows, so it must not broadcast them.
-    candidates = _remainders(texts, "text").hint("shuffle_hash").join(_remainders(known, "known_text"), "rest")
-    measured = (
-        candidates.select("text", "known_text")
-        .distinct()
-        .withColumn("edit_distance", F.levenshtein("text", "known_text"))
-    )
+    known = known.select(F.col("text").alias("known_text"))
+    longest, known_bytes = _remainder_sizes(known, "known_text")
+    texts = texts.select("text").where(F.length("text") <= longest + MAX_EDITS)
+    _, text_bytes = _remainder_sizes(texts, "text")
+
+    # Spark can't estimate how much the remainders multiply the rows, so the join is chosen here.
+    smaller, larger = _remainders(known, "known_text"), _remainders(texts, "text")
+    if text_bytes < known_bytes:
+        smaller, larger = larger, smaller
+    strategy = "broadcast" if min(known_bytes, text_bytes) <= MAX_BROADCAST_BYTES else "merge"
+    candidates = larger.join(smaller.hint(strategy), "rest").select("text", "known_text").distinct()
+    measured = candidates.withColumn("edit_distance", F.levenshtein("text", "known_text"))
     return measured.where(F.col("edit_distance") <= MAX_EDITS)
 
 
+def _remainder_sizes(rows: DataFrame, text: str) -> tuple[int, float]:
+    """The length of the longest text, and an upper bound for the bytes of all :func:`_remainders`."""
+    row_bytes = F.octet_length(text) + 48
+    size = F.pow(F.length(text) + 2, 2) / 2 * row_bytes
+    return tuple(rows.agg(F.zeroifnull(F.max(F.length(text))), F.zeroifnull(F.sum(size))).first())
+
+
 def _remainders(rows: DataFrame, text: str) -> DataFrame:
     """Hashes of a text with no, one or two characters deleted. Position 0 deletes nothing."""
 
@@ -77,8 +87,12 @@ def _remainders(rows: DataFrame, text: str) -> DataFrame:
         return F.concat(F.left(value, position - 1), F.substr(value, position + 1))
 
     later, earlier = F.col("later"), F.col("earlier")
+    # The texts are small but the work on them is not, so their partitions must not be coalesced.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        rows.withColumn("later", F.explode(F.sequence(F.lit(0), F.length(text))))
+        rows.distinct()
+        .repartition(partitions)
+        .withColumn("later", F.explode(F.sequence(F.lit(0), F.length(text))))
         .withColumn("shorter", without(F.col(text), later))
         .withColumn("earlier", F.explode(F.sequence(F.lit(0), F.greatest(later - 1, F.lit(0)))))
         .select(text, F.xxhash64(without(F.col("shorter"), earlier)).alias("rest"))

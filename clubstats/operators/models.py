@@ -13,7 +13,7 @@ from clubstats.functions.sports import CYCLING, ON_FOOT, RACE, type_family
 from clubstats.functions.units import finite
 from clubstats.operators.ordering import exact_medians
 from clubstats.operators.relational import having, lookup
-from clubstats.sources.storage import checkpoint
+from clubstats.sources.storage import checkpoint, stage
 
 SEED = 2023
 # No effort burns more calories per second; this keeps estimates finite for absurd inputs.
@@ -49,7 +49,8 @@ def predict_family(activities: DataFrame, cutoff: date) -> DataFrame:
     forest = RandomForestClassifier(numTrees=12, maxDepth=5, featureSubsetStrategy="all", seed=SEED)
     scored = _with_probability(examples, forest, training=examples.where(F.col("data_split") == "train"), balance=True)
     predicted = F.when(F.col("probability") >= 0.5, CYCLING).otherwise(ON_FOOT).alias("predicted_family")
-    return scored.select("activity_id", "data_split", "family", predicted, F.col("probability").alias("cycling_probability"))
+    probability = F.col("probability").alias("cycling_probability")
+    return scored.select("activity_id", "data_split", "family", predicted, probability)
 
 
 def family_accuracy(predictions: DataFrame) -> DataFrame:
@@ -85,14 +86,14 @@ def estimate_calories(activities: DataFrame, cutoff: date) -> DataFrame:
 
     # The sport enters as its mean log rate, which needs a join but no list of sports. Where power was
     # measured it takes over from the sport, hence their product.
-    sport_rates = checkpoint(examples.where(is_training).groupBy("activity_type").agg(F.avg("label").alias("rate")))
+    sport_rates = stage(examples.where(is_training).groupBy("activity_type").agg(F.avg("label").alias("rate")))
     rate = F.coalesce("rate", F.lit(overall_rate))
     has_pulse, has_power = (F.col(name).isNotNull().cast("double") for name in ("pulse", "power"))
     inputs = (rate, has_pulse, has_power, has_power * rate, *map(F.col, ("pulse", "power", "speed", "climb")))
     described = lookup(examples, sport_rates, ["activity_type"]).select("*", _features(*inputs))
     model = LinearRegression(solver="normal", regParam=1e-4).fit(described.where(is_training))
-    estimate = F.least(F.exp("prediction"), F.lit(MAX_BURN_RATE)) * time
-    return model.transform(described).select("activity_id", "data_split", "calories", estimate.alias("estimated_calories"))
+    estimate = (F.least(F.exp("prediction"), F.lit(MAX_BURN_RATE)) * time).alias("estimated_calories")
+    return model.transform(described).select("activity_id", "data_split", "calories", estimate)
 
 
 def calorie_errors(estimates: DataFrame) -> DataFrame:
@@ -144,13 +145,13 @@ def predict_inactivity(activities: DataFrame, cutoff: date, horizon_days: int =
     The model learns from the same question asked one horizon earlier, whose answers are known by the
     cutoff. ``went_inactive`` is what then really happened; it plays no part in the risk.
     """
-    days = checkpoint(
-        having(activities, "athlete_id", "activity_date").groupBy("athlete_id", F.to_date("activity_date").alias("day")).count()
-    )
+    dated = having(activities, "athlete_id", "activity_date")
+    days = checkpoint(dated.groupBy("athlete_id", F.to_date("activity_date").alias("day")).count())
     earlier = checkpoint(_habits(days, cutoff - timedelta(days=horizon_days), horizon_days))
     regression = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5)
     scored = _with_probability(_habits(days, cutoff, horizon_days), regression, training=earlier)
-    return scored.select("athlete_id", "recent_activities", "days_idle", "went_inactive", F.col("probability").alias("risk"))
+    risk = F.col("probability").alias("risk")
+    return scored.select("athlete_id", "recent_activities", "days_idle", "went_inactive", risk)
 
 
 def _habits(days: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:

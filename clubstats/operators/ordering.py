@@ -7,11 +7,12 @@ slice is scanned by itself, starting from a summary of the group's earlier slice
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubstats.operators.relational import having, lookup, nulls_last
-from clubstats.sources.storage import checkpoint
+from clubstats.sources.storage import checkpoint, stage
 
 Order = Sequence[Column | str]
 
@@ -42,10 +43,24 @@ def with_previous_row(
 
 
 def with_row_number(rows: DataFrame, name: str, group: Sequence[str], order: Order) -> DataFrame:
-    """Number each group's rows from 1. An empty ``group`` numbers the whole table."""
+    """Number each group's rows from 1."""
     return with_preceding_sum(rows, name, F.lit(1), group, order).withColumn(name, F.col(name) + 1)
 
 
+def sorted_and_numbered(rows: DataFrame, name: str, order: Order, start: int = 1) -> DataFrame:
+    """The whole table in ``order`` and numbered without gaps, at the cost of one sort."""
+    places = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    sliced = checkpoint(rows.orderBy(*order).withColumns(places))
+    # One row per shuffle partition. Within a slice the ids are consecutive, so a shift makes them numbers.
+    slices = sliced.groupBy("_slice").agg(F.min("_id"), F.count("*")).collect()
+    shifts = [0] * (max((row[0] for row in slices), default=0) + 1)
+    for number, first_id, size in sorted(slices):
+        shifts[number] = start - first_id
+        start += size
+    shift = F.get(F.lit(np.array(shifts, dtype=np.int64)), "_slice")
+    return sliced.withColumn(name, F.col("_id") + shift).drop(*places)
+
+
 def with_standing(rows: DataFrame, name: str, group: Sequence[str], score: str) -> DataFrame:
     """Add 1 plus the number of the group's rows with a greater ``score``."""
     return _with_rank(rows, name, group, [score], [F.desc(score)], step=F.count("*"))
@@ -58,11 +73,17 @@ def with_dense_rank(rows: DataFrame, name: str, group: Sequence[str], by: Sequen
 
 def exact_medians(rows: DataFrame, name: str, value: str, group: Sequence[str]) -> DataFrame:
     """One row per group with its median, the mean of the middle two for an even count."""
-    values = having(rows, value).groupBy(*group, value).agg(F.count("*").alias("_copies"))
+    # A sketch that is off by 0.01% at most brackets the median. Pulling the values outside the bracket
+    # in to its ends leaves the median as it is, and only a fiftieth of them to be sorted.
+    known = having(rows, value).select(*group, value)
+    bracket = F.percentile_approx(value, [0.49, 0.51], 10_000)
+    sketches = stage(known.groupBy(*group).agg(F.count("*").alias("_size"), bracket.alias("_ends")))
+    clamped = F.least(F.greatest(value, F.get("_ends", 0)), F.get("_ends", 1)).alias(value)
+    values = lookup(known, sketches, group).groupBy(*group, "_size", clamped).agg(F.count("*").alias("_copies"))
+
     placed = with_preceding_sum(values, "_before", F.col("_copies"), group, [value])
-    sizes = placed.groupBy(*group).agg(F.sum("_copies").alias("_size"))
     reaches_middle = F.col("_size").between(2 * F.col("_before"), 2 * (F.col("_before") + F.col("_copies")))
-    return lookup(placed, sizes, group).where(reaches_middle).groupBy(*group).agg(F.avg(value).alias(name))
+    return placed.where(reaches_middle).groupBy(*group).agg(F.avg(value).alias(name))
 
 
 def _with_rank(

@@ -26,7 +26,8 @@ def with_week_start(activities: DataFrame) -> DataFrame:
 
 def athlete_weeks(listings: DataFrame) -> DataFrame:
     """The totals of each club, ``week_start`` and athlete."""
-    return having(listings, *ATHLETE_WEEK).groupBy(*ATHLETE_WEEK).agg(F.count("*").alias("activities"), *weekly_measures())
+    weeks = having(listings, *ATHLETE_WEEK).groupBy(*ATHLETE_WEEK)
+    return weeks.agg(F.count("*").alias("activities"), *weekly_measures())
 
 
 def rank_club_weeks(listings: DataFrame, top: int = 100) -> DataFrame:

@@ -92,7 +92,9 @@ def activities_by_type_and_window(
 def export_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Choose and order the stored activities whose GPS tracks are to be exported, by sport family."""
     chosen = activities.tracks_to_export(read_typed_sheet(spark, data_dir, ACTIVITIES))
-    return Store(spark, out_dir).publish("lists/tracks_to_export", chosen, ["activity_type", "export_order"])
+    order = ["activity_type", "export_order"]
+    Store(spark, out_dir).publish("lists/tracks_to_export", chosen.select(*order, "activity_id").distinct(), order)
+    return chosen
 
 
 def merge_change_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def club_daily_progress(spark: SparkSession, data_dir: str, challenge: Challenge
 
 def dashboard_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Total by club, sport family and week with all subtotals, never counting an activity twice."""
-    return Store(spark, out_dir).publish("reports/dashboard_totals", standings.totals_cube(_deliveries(spark, data_dir)))
+    totals = standings.totals_cube(_deliveries(spark, data_dir))
+    return Store(spark, out_dir).publish("reports/dashboard_totals", totals)
 
 
 def club_participation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from clubstats.functions.dates import sheet_date
-from clubstats.functions.text import blank_to_null, has_text, matched, trim
+from clubstats.functions.text import blank_to_null, has_text, whole_match
 from clubstats.functions.units import DECIMAL, finite
-from clubstats.operators.ordering import with_row_number
+from clubstats.operators.ordering import sorted_and_numbered
 from clubstats.operators.relational import conform, nulls_last
 from clubstats.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, Dataset, schema
 
@@ -68,27 +68,23 @@ def as_sheet(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """
     days = {field.name: F.to_date(field.name) for field in dataset.schema if field.dataType == TIMESTAMP}
     dated = conform(rows, dataset.schema).withColumns(days)
-    numbered = with_row_number(dated, "sheet_row", [], nulls_last(dataset.order))
+    numbered = sorted_and_numbered(dated, "sheet_row", nulls_last(dataset.order), start=2)
     cells = [
         F.coalesce(_cell_text(F.col(field.name), field.dataType), F.lit("")).alias(_heading(field.name))
         for field in dataset.schema
     ]
-    return numbered.select((F.col("sheet_row") + 1).alias("sheet_row"), *cells)
+    return numbered.select("sheet_row", *cells)
 
 
 def _heading(name: str) -> str:
     return _HEADINGS.get(name, name)
 
 
-def _read_boolean(cell: Column) -> Column:
-    return matched(trim(cell), r"(?i)\A(?:true|false)\z").cast("boolean")
-
-
 _CELL_READERS: dict[DataType, Callable[[Column], Column]] = {
     TEXT: blank_to_null,
-    BOOLEAN: _read_boolean,
-    INT: lambda cell: matched(trim(cell), r"\A-?[0-9]+(?=(?:\.0+)?\z)").try_cast("int"),
-    DOUBLE: lambda cell: finite(matched(trim(cell), rf"\A-?{DECIMAL}\z").cast("double")),
+    BOOLEAN: lambda cell: whole_match(F.lower(cell), "true|false").cast("boolean"),
+    INT: lambda cell: whole_match(cell, "-?[0-9]+", then=r"(?:\.0+)?").try_cast("int"),
+    DOUBLE: lambda cell: finite(whole_match(cell, f"-?{DECIMAL}").cast("double")),
     DATE: lambda cell: sheet_date(cell).cast("date"),
     TIMESTAMP: sheet_date,
 }

@@ -37,7 +37,7 @@ def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to a new folder and read them back.
 
     Unlike a checkpoint this also replaces Spark's size estimate by the real size. Loops need that,
-    because estimates multiply with every join.
+    because estimates multiply with every join, and it lets Spark broadcast a result that turns out small.
     """
     folder = folder or new_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)

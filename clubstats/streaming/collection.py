@@ -8,11 +8,10 @@ from clubstats.functions.dates import epoch_micros
 from clubstats.operators import feed
 from clubstats.operators.activities import loaded_pages
 from clubstats.operators.audits import page_outcomes
-from clubstats.operators.relational import having_keys
 from clubstats.schemas import ACTIVITIES, ACTIVITY, LONG, TIMESTAMP, pick, schema
 from clubstats.sources.storage import checkpoint
 from clubstats.sources.store import Store
-from clubstats.streaming.jobs import StreamJob, maintaining
+from clubstats.streaming.jobs import StreamJob, maintaining, rivals
 
 ANNOUNCEMENT = (*ACTIVITIES.key, "announced_at")
 FETCH_DELAY = schema(
@@ -54,7 +53,7 @@ def fetch_delays(entries: DataFrame, pages: DataFrame, store: Store, within_hour
 
     def apply(batch: DataFrame) -> None:
         arrived = checkpoint(batch)
-        known = having_keys(table.read(), arrived, ANNOUNCEMENT).unionByName(arrived, allowMissingColumns=True)
+        known = rivals(table, arrived, "announced_at").unionByName(arrived, allowMissingColumns=True)
         first = known.groupBy(*ANNOUNCEMENT).agg(F.min("fetched_at").alias("fetched_at"))
         table.upsert(first.withColumn("delay_seconds", (F.col("fetched_at") - F.col("announced_at")).cast("long")))
 

@@ -4,8 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clubstats.operators.relational import having_keys
 from clubstats.schemas import INPUTS
 from clubstats.sources.tables import Table
 
@@ -49,3 +51,13 @@ def maintaining(table: Table, stream: DataFrame, apply: Callable[[DataFrame], No
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
     return writer.option("checkpointLocation", f"{table.versions.path}/_progress")
+
+
+def rivals(table: Table, arrived: DataFrame, moment: str) -> DataFrame:
+    """The held rows that share a key with ``arrived`` and aren't older than all of it.
+
+    The bound on ``moment`` reaches the Parquet scan, so the cost follows the batch's lateness rather
+    than the length of the history.
+    """
+    recent = table.read().where(F.col(moment) >= arrived.agg(F.min(moment)).scalar())
+    return having_keys(recent, arrived, table.key)

@@ -17,7 +17,7 @@ from clubstats.schemas import ACTIVITIES, ACTIVITY, BOARD_ROW, LEADERBOARD, LONG
 from clubstats.sources.storage import checkpoint
 from clubstats.sources.store import Store
 from clubstats.sources.tables import Table
-from clubstats.streaming.jobs import StreamJob, maintaining
+from clubstats.streaming.jobs import StreamJob, maintaining, rivals
 
 
 def merge_activity_pages(pages: DataFrame, history: DataFrame, store: Store, challenge: Challenge) -> StreamJob:
@@ -28,7 +28,7 @@ def merge_activity_pages(pages: DataFrame, history: DataFrame, store: Store, cha
 
     def merge(batch: DataFrame) -> None:
         arrived = checkpoint(activities.newest_page_versions(activities.page_versions(batch, challenge.window)))
-        held = having_keys(table.read(), arrived, table.key).groupBy(table.key).agg(F.max(version).alias("held"))
+        held = rivals(table, arrived, "captured_at").groupBy(table.key).agg(F.max(version).alias("held"))
         table.upsert(lookup(arrived, held, table.key).where(F.col("held").isNull() | (version > F.col("held"))))
 
     def apply(batch: DataFrame) -> None:
@@ -46,7 +46,7 @@ def merge_board_rows(board_rows: DataFrame, history: DataFrame, store: Store, ch
 
     def apply(batch: DataFrame) -> None:
         arrived = checkpoint(batch)
-        rows = having_keys(table.read().where(F.col("captured_at").isNotNull()), arrived, table.key).union(arrived)
+        rows = rivals(table, arrived, "captured_at").union(arrived)
         latest = rows.groupBy(table.key).agg(F.max("captured_at").alias("captured_at"))
         newest = having_keys(rows, latest, latest.columns)
         table.upsert(keep_first(newest, ["captured_at", "source_row"], "captured_at"))

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from clubstats.operators import geocoding, locations
 from tests.samples import bag, frame
 
@@ -27,7 +29,9 @@ def test_the_identical_spelling_wins_then_the_smallest(spark):
     )
 
 
-def test_near_matches_equal_comparing_with_every_entry(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, locations.MAX_BROADCAST_BYTES])
+def test_near_matches_equal_comparing_with_every_entry(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(locations, "MAX_BROADCAST_BYTES", broadcast_limit)
     rng = random.Random(3)
 
     def texts(count):

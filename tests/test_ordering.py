@@ -41,8 +41,9 @@ def test_a_large_group_is_numbered_by_several_tasks(rows):
     assert len({row.task for row in numbered.collect() if row.g == "hot"}) > 1
 
 
-def test_row_numbers_of_a_whole_table(rows):
-    assert by_id(ordering.with_row_number(rows, "n", [], ["id"]), "n") == {i: i + 1 for i, _, _ in ROWS}
+def test_a_whole_table_is_sorted_and_numbered(rows):
+    numbered = ordering.sorted_and_numbered(rows, "n", ["id"], start=2)
+    assert [(row.id, row.n) for row in numbered.collect()] == [(i, i + 2) for i, _, _ in ROWS]
 
 
 def test_preceding_maximum(rows):
@@ -74,5 +75,13 @@ def test_exact_medians(rows):
     assert dict(ordering.exact_medians(rows, "median", "id", ["g"]).collect()) == expected
 
 
+def test_medians_stay_exact_where_the_sketch_is_not(spark):
+    sizes = [*range(1, 120), 200_000, 200_001]
+    numbers = frame(spark, "size int", [(size,) for size in sizes]).withColumn("n", F.explode(F.sequence(F.lit(1), "size")))
+    medians = ordering.exact_medians(numbers.repartition(7), "median", "n", ["size"])
+    assert dict(medians.collect()) == {size: (size + 1) / 2 for size in sizes}
+
+
 def test_no_rows(rows):
+    assert ordering.sorted_and_numbered(rows.limit(0), "n", ["id"]).collect() == []
     assert ordering.with_standing(rows.limit(0), "standing", ["g"], "v").collect() == []
