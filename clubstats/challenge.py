@@ -1,6 +1,7 @@
-"""The settings of one challenge: its days, time zone and clubs."""
+"""The settings of one challenge: its days, time zone, clubs and teams."""
 
 import zoneinfo
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import cache
@@ -24,6 +25,7 @@ class DateWindow:
 
     first_day: date | Column | None = None
     last_day: date | Column | None = None
+    whole_last_day: bool = False
 
     def holds_day_of(self, moment: str) -> Column:
         """Whether ``moment`` falls on one of the days, the whole last day included."""
@@ -31,7 +33,9 @@ class DateWindow:
         return self._holds(day, day, "date")
 
     def holds_instant(self, moment: str) -> Column:
-        """Whether ``moment`` lies from 00:00 of the first day to 00:00 of the last day."""
+        """Whether ``moment`` lies from 00:00 of the first day to 00:00 of the last, unless that counts whole."""
+        if self.whole_last_day:
+            return self.holds_day_of(moment)
         return self._holds(F.col(moment), F.col(moment), "timestamp_ntz")
 
     def holds_week(self, monday: str) -> Column:
@@ -52,13 +56,20 @@ ANY_DAY = DateWindow()
 
 @dataclass(frozen=True)
 class Challenge:
-    """Validated settings of a run. Without ``clubs``, every captured club takes part."""
+    """Validated settings of a run.
+
+    Without ``clubs``, every captured club takes part. ``teams`` maps team names to lists like ``"7, 8"``
+    and takes the place of the teams table. Activity pages count up to 00:00 of the last day, or through
+    that day with ``whole_last_day``.
+    """
 
     first_day: date
     last_day: date
     time_zone: str = "UTC"
     clubs: tuple[str, ...] | None = None
     load_activities: bool = True
+    teams: Mapping[str, str] | None = None
+    whole_last_day: bool = False
 
     def __post_init__(self) -> None:
         if not isinstance(self.first_day, date) or not isinstance(self.last_day, date):
@@ -74,7 +85,7 @@ class Challenge:
 
     @property
     def window(self) -> DateWindow:
-        return DateWindow(self.first_day, self.last_day)
+        return DateWindow(self.first_day, self.last_day, self.whole_last_day)
 
     def own_rows(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` that belong to the challenge's clubs."""

@@ -3,9 +3,10 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clubstats.challenge import SUMMER_2023, Challenge
 from clubstats.plans import (
@@ -22,6 +23,7 @@ from clubstats.plans import (
     sync,
 )
 from clubstats.session import build_session
+from clubstats.sources.inputs import read_settings_file
 from clubstats.sources.store import Store
 
 JOB_MODULES = (sync, configured, activities, feed, members, leaderboards, histories, reports, networks, estimates, live)
@@ -58,13 +60,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = jobs()[given.job]
     accepted = inspect.signature(job).parameters
     arguments = {name: value for name, value in vars(given).items() if name in accepted and value is not None}
+    spark = build_session(f"clubstats {given.job}")
     if "challenge" in accepted:
         try:
-            arguments["challenge"] = _challenge(given)
+            arguments["challenge"] = _challenge(spark, given)
         except ValueError as problem:
             parser.error(str(problem))
 
-    spark = build_session(f"clubstats {given.job}")
     result = job(spark, **arguments)
     if given.save_as:
         result = Store(spark, given.out_dir).publish(given.save_as, result)
@@ -98,8 +100,14 @@ def _add_challenge_options(command: argparse.ArgumentParser) -> None:
     group.add_argument("--time-zone", default=SUMMER_2023.time_zone, help=shown)
     group.add_argument("--clubs", nargs="+", metavar="ID", help="default: every captured club")
     group.add_argument("--skip-activities", action="store_true", help="let a scheduled run leave activities alone")
+    group.add_argument("--settings", metavar="FILE", help="an INI file to use instead of the options above")
+    group.add_argument("--whole-last-day", action="store_true", help="count activities after 00:00 of the last day")
 
 
-def _challenge(given: argparse.Namespace) -> Challenge:
-    clubs = tuple(given.clubs) if given.clubs else None
-    return Challenge(given.first_day, given.last_day, given.time_zone, clubs, not given.skip_activities)
+def _challenge(spark: SparkSession, given: argparse.Namespace) -> Challenge:
+    if given.settings:
+        challenge = read_settings_file(spark, given.settings)
+    else:
+        clubs = tuple(given.clubs) if given.clubs else None
+        challenge = Challenge(given.first_day, given.last_day, given.time_zone, clubs, not given.skip_activities)
+    return replace(challenge, whole_last_day=given.whole_last_day)

@@ -13,6 +13,7 @@ HEADER_ELEMENTS = {
     "empty_marker": ("h4", "empty-results"),
 }
 BOARD_CLASSES = {"dense", "striped", "sortable"}
+_TAGS_OF_INTEREST = {"pre", "table", "tr", "th", "td", "a", *(tag for tag, _ in HEADER_ELEMENTS.values())}
 
 PAGE_PARTS = f"""
     {", ".join(f"{name} string" for name in HEADER_ELEMENTS)},
@@ -51,6 +52,8 @@ class _PageReader(HTMLParser):
         self._cell: dict | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _TAGS_OF_INTEREST:
+            return
         depth = self._depth[tag] = self._depth.get(tag, 0) + 1
         attributes = dict(reversed(attrs))
         classes = (attributes.get("class") or "").split()

@@ -10,7 +10,7 @@ from clubstats.operators import activities, audits, fair_play
 from clubstats.operators.relational import having
 from clubstats.schemas import ACTIVITIES
 from clubstats.sources import capture_files
-from clubstats.sources.inputs import read_input, read_typed_sheet
+from clubstats.sources.inputs import read_input, read_typed_sheet, spread
 from clubstats.sources.storage import stage
 from clubstats.sources.store import Store
 
@@ -39,7 +39,7 @@ def activities_build(
 ) -> DataFrame:
     """Turn captured activity pages into the typed activities of the challenge window."""
     store = Store(spark, out_dir)
-    pages = challenge.own_rows(read_input(spark, data_dir, "raw_activity"))
+    pages = challenge.own_rows(_pages(spark, data_dir))
     built = activities.build_activities(pages, challenge.window, activity_types)
     written, _ = store.together(
         lambda: store.publish("built/activities", built, ACTIVITIES.order),
@@ -65,7 +65,7 @@ def activity_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_stat_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each page's two stat blocks into labelled values, whatever their order and layout."""
-    return activities.stat_pairs(read_input(spark, data_dir, "raw_activity"))
+    return activities.stat_pairs(_pages(spark, data_dir))
 
 
 def activity_paces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def merge_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what athletes changed in an activity between two captures."""
-    return fair_play.edits(read_input(spark, data_dir, "raw_activity"))
+    return fair_play.edits(_pages(spark, data_dir))
 
 
 def rate_limit_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +115,13 @@ def rate_limit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count unreadable values per field and day, to notice changed page layouts or unit settings."""
-    return audits.unreadable_fields(read_input(spark, data_dir, "raw_activity"))
+    return audits.unreadable_fields(_pages(spark, data_dir))
+
+
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_input(spark, data_dir, "raw_activity"))
 
 
 def _page_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    parsed = activities.parse_pages(read_input(spark, data_dir, "raw_activity"))
+    parsed = activities.parse_pages(_pages(spark, data_dir))
     return parsed.select("capture_id", *columns).distinct()

@@ -8,7 +8,7 @@ from clubstats.challenge import SUMMER_2023, Challenge
 from clubstats.operators import leaderboards, pages
 from clubstats.operators.activities import current_listings
 from clubstats.schemas import LEADERBOARD
-from clubstats.sources.inputs import read_input
+from clubstats.sources.inputs import read_input, spread
 from clubstats.sources.storage import checkpoint
 from clubstats.sources.store import Store
 
@@ -81,12 +81,12 @@ def leaderboard_backfill(
 
 def page_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each leaderboard page as usable, empty, rate-limited or broken, and read its club header."""
-    return pages.read_pages(read_input(spark, data_dir, "raw_page")).select(*pages.PAGE_HEADER_COLUMNS)
+    return _read_pages(spark, data_dir).select(*pages.PAGE_HEADER_COLUMNS)
 
 
 def page_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the leaderboard table from each HTML page, with column names and each cell's link."""
-    return pages.table_cells(pages.read_pages(read_input(spark, data_dir, "raw_page")))
+    return pages.table_cells(_read_pages(spark, data_dir))
 
 
 def leaderboard_from_pages(
@@ -94,7 +94,7 @@ def leaderboard_from_pages(
 ) -> DataFrame:
     """Build the typed weekly leaderboard straight from captured HTML pages."""
     store = Store(spark, out_dir)
-    read = checkpoint(challenge.own_rows(pages.read_pages(read_input(spark, data_dir, "raw_page"))))
+    read = checkpoint(challenge.own_rows(_read_pages(spark, data_dir)))
     board = pages.leaderboard_of_pages(read, challenge.window, challenge.time_zone)
     written, _ = store.together(
         lambda: store.publish("built/page_leaderboard", board, LEADERBOARD.order),
@@ -103,6 +103,10 @@ def leaderboard_from_pages(
     return written
 
 
+def _read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.read_pages(spread(read_input(spark, data_dir, "raw_page")))
+
+
 def _captured(spark: SparkSession, data_dir: str, challenge: Challenge) -> DataFrame:
     rows = challenge.own_rows(read_input(spark, data_dir, "raw_leaderboard"))
     return leaderboards.build_leaderboard(rows, challenge.window, challenge.time_zone)

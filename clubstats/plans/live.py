@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clubstats.challenge import SUMMER_2023, Challenge
 from clubstats.operators.members import first_stored_rows
 from clubstats.schemas import ACTIVITIES, LEADERBOARD, MEMBERS
-from clubstats.sources.inputs import read_input, read_optional_input
+from clubstats.sources.inputs import read_input, read_teams
 from clubstats.sources.store import Store
 from clubstats.streaming import collection, merges, totals
 from clubstats.streaming.jobs import Inbox
@@ -39,7 +39,7 @@ def stream_members_merge(
     """Fold newly captured member rows into the member history, keeping first-seen dates."""
     store = Store(spark, out_dir)
     rows, history = _stream(spark, data_dir, inbox, "raw_member"), first_stored_rows(store.history(MEMBERS, data_dir))
-    gazetteer, teams = read_input(spark, data_dir, "gazetteer"), read_optional_input(spark, data_dir, "teams")
+    gazetteer, teams = read_input(spark, data_dir, "gazetteer"), read_teams(spark, data_dir, challenge)
     return merges.merge_member_rows(rows, history, gazetteer, teams, store, challenge).catch_up()
 
 
@@ -73,7 +73,7 @@ def stream_team_totals(
 ) -> DataFrame:
     """Keep each team's challenge totals live, counting an activity once however many clubs deliver it."""
     deliveries = challenge.own_rows(_stream(spark, data_dir, inbox, "club_activities"))
-    teams = read_input(spark, data_dir, "teams")
+    teams = read_teams(spark, data_dir, challenge)
     return totals.live_team_totals(deliveries, teams, Store(spark, out_dir), challenge.window).catch_up()
 
 

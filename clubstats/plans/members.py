@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clubstats.challenge import SUMMER_2023, Challenge
 from clubstats.operators import clubs, geocoding, locations, members, teams
 from clubstats.schemas import MEMBERS
-from clubstats.sources.inputs import read_input, read_optional_input
+from clubstats.sources.inputs import read_input, read_teams
 from clubstats.sources.store import Store
 
 
@@ -15,7 +15,7 @@ def members_build(
     """Turn each club's latest member list into the members table with country, teams and picture."""
     store = Store(spark, out_dir)
     rows = challenge.own_rows(read_input(spark, data_dir, "raw_member"))
-    gazetteer, team_lists = read_input(spark, data_dir, "gazetteer"), read_optional_input(spark, data_dir, "teams")
+    gazetteer, team_lists = read_input(spark, data_dir, "gazetteer"), read_teams(spark, data_dir, challenge)
     built = members.build_members(rows, gazetteer, team_lists, challenge.time_zone)
     written, _ = store.together(
         lambda: store.publish("built/members", built, MEMBERS.order),
@@ -29,7 +29,7 @@ def members_replay(
 ) -> DataFrame:
     """Rebuild the member history from all captured lists, recovering first-seen join dates."""
     rows = challenge.own_rows(read_input(spark, data_dir, "raw_member"))
-    gazetteer, team_lists = read_input(spark, data_dir, "gazetteer"), read_optional_input(spark, data_dir, "teams")
+    gazetteer, team_lists = read_input(spark, data_dir, "gazetteer"), read_teams(spark, data_dir, challenge)
     history = members.replay_members(rows, gazetteer, team_lists, challenge.time_zone)
     return Store(spark, out_dir).publish("built/member_history", history, MEMBERS.order)
 
@@ -59,10 +59,10 @@ def athlete_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.teams_by_athlete(read_input(spark, data_dir, "teams"))
 
 
-def team_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_roster(spark: SparkSession, data_dir: str, challenge: Challenge = SUMMER_2023) -> DataFrame:
     """List every team with its current members, for checking the assignments."""
-    current = members.current_sightings(read_input(spark, data_dir, "raw_member"))
-    return teams.roster(members.with_team(current, read_input(spark, data_dir, "teams")))
+    current = members.current_sightings(challenge.own_rows(read_input(spark, data_dir, "raw_member")))
+    return teams.roster(members.with_team(current, read_teams(spark, data_dir, challenge)))
 
 
 def location_countries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from clubstats.operators.activities import current_activities, current_listings
 from clubstats.operators.leaderboards import build_leaderboard
 from clubstats.operators.members import first_stored_rows
 from clubstats.schemas import ACTIVITIES, LEADERBOARD, MEMBERS
-from clubstats.sources.inputs import read_input, read_typed_sheet
+from clubstats.sources.inputs import read_input, read_teams, read_typed_sheet
 from clubstats.sources.store import Store
 
 
@@ -26,7 +26,7 @@ def challenge_standings(spark: SparkSession, data_dir: str, challenge: Challenge
 def team_weekly_standings(spark: SparkSession, data_dir: str, challenge: Challenge = SUMMER_2023) -> DataFrame:
     """Rank teams in each challenge week by the distance of their athletes."""
     activities = current_activities(challenge.own_rows(_deliveries(spark, data_dir)))
-    return standings.rank_team_weeks(activities, read_input(spark, data_dir, "teams"), challenge.window)
+    return standings.rank_team_weeks(activities, read_teams(spark, data_dir, challenge), challenge.window)
 
 
 def country_standings(spark: SparkSession, data_dir: str) -> DataFrame:

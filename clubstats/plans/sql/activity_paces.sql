@@ -1,6 +1,8 @@
 WITH paces AS (
     SELECT activity_id, activity_type, pace,
-        regexp_extract(pace, '^[\s\v\x85\pZ]*(\d+(?::\d+){0,2})[\s\v\x85\pZ]*/(km|100m)[\s\v\x85\pZ]*$', ['t', 'per']) AS p,
+        regexp_extract(
+            pace, '^[\s\v\x85\pZ]*(\d+(?::\d+){0,2})[\s\v\x85\pZ]*/(km|100m)[\s\v\x85\pZ]*$', ['t', 'per']
+        ) AS p,
         try_cast(list_reverse(string_split(p['t'], ':')) AS DOUBLE[]) AS clock
     FROM current_activities
     WHERE pace IS NOT NULL

@@ -1,6 +1,7 @@
 -- The last value of each section and key in each settings file; null if empty.
 WITH lines AS (
-    SELECT config_id, generate_subscripts(texts, 1) AS line_no, regexp_replace(unnest(texts), '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS line
+    SELECT config_id, generate_subscripts(texts, 1) AS line_no,
+        regexp_replace(unnest(texts), '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS line
     FROM (SELECT config_id, string_split(config_text, chr(10)) AS texts FROM run_config)
 ),
 placed AS (

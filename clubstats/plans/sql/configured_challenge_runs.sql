@@ -3,6 +3,7 @@ boards AS (
     SELECT *, date_trunc('week', timezone(time_zone, timezone('UTC', captured_at)))::DATE + 7 * week_offset AS monday
     FROM typed_board_rows
     JOIN clubs USING (club_id)
+    WHERE page_id IS NULL
 ),
 built AS (
     SELECT config_id, 'members' AS dataset, athlete_id, 0 AS distance FROM members_build JOIN clubs USING (club_id)

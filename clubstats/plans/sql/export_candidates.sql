@@ -9,6 +9,7 @@ WITH by_family AS (
     FROM (SELECT DISTINCT * EXCLUDE (sheet_row, club_id) FROM activities_store_read)
 )
 SELECT *,
-    dense_rank() OVER (PARTITION BY activity_type ORDER BY activity_date NULLS LAST, activity_id NULLS LAST) AS export_order
+    dense_rank() OVER (PARTITION BY activity_type ORDER BY activity_date NULLS LAST, activity_id NULLS LAST)
+        AS export_order
 FROM by_family
 WHERE activity_type IS NOT NULL

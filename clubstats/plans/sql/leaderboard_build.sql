@@ -1,6 +1,7 @@
 WITH dated AS (
     SELECT *, date_trunc('week', timezone('CET', timezone('UTC', captured_at)))::DATE + 7 * week_offset AS monday
     FROM typed_board_rows
+    WHERE page_id IS NULL
 )
 SELECT club_id, club_name, club_activity_type, club_location,
     monday || ' to ' || (monday + 6) AS leaderboard_week,

@@ -21,7 +21,8 @@ SELECT *,
     CASE
         WHEN logged_activities IS NULL THEN 'board_only'
         WHEN board_activities IS NULL THEN 'activities_only'
-        WHEN board_activities = logged_activities AND abs(board_distance - logged_distance) <= 100.000001 THEN 'match'
+        WHEN board_activities = logged_activities AND round(abs(board_distance - logged_distance), 6) <= 100
+            THEN 'match'
         ELSE 'differs'
     END AS status
 FROM board

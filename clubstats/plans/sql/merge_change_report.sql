@@ -9,9 +9,11 @@ classes AS (
         CASE
             WHEN h.sheet_row IS NULL THEN 'inserted'
             WHEN b.capture_id IS NULL THEN 'kept'
-            WHEN (h.activity_name, h.activity_type, h.activity_date::DATE, h.moving_time, h.activity_kudos, round(h.distance))
+            WHEN (h.activity_name, h.activity_type, h.activity_date::DATE, h.moving_time, h.activity_kudos,
+                    round(h.distance))
                 IS NOT DISTINCT FROM
-                (b.activity_name, b.activity_type, b.activity_date::DATE, b.moving_time, b.activity_kudos, round(b.distance))
+                (b.activity_name, b.activity_type, b.activity_date::DATE, b.moving_time, b.activity_kudos,
+                    round(b.distance))
                 THEN 'unchanged'
             ELSE 'updated'
         END AS class

@@ -1,6 +1,7 @@
 WITH fetches AS (
     SELECT *,
-        max(captured_at) FILTER (page_error = 'Too Many Requests') OVER (PARTITION BY club_id, activity_id) AS refused_at
+        max(captured_at) FILTER (page_error = 'Too Many Requests')
+            OVER (PARTITION BY club_id, activity_id) AS refused_at
     FROM (SELECT DISTINCT * FROM raw_activity)
 )
 SELECT club_id,

@@ -1,13 +1,35 @@
--- Each distinct captured leaderboard row, typed.
-WITH cells AS (
+-- Each distinct captured leaderboard row, and each table row of a page (with its page_id), typed.
+WITH captured AS (
+    SELECT DISTINCT * FROM raw_leaderboard
+    UNION ALL BY NAME
+    SELECT page_id, club_id, club_name AS club_header, club_activity_type,
+        concat(club_activity_type, club_location) AS club_location_text, captured_at, week_offset,
+        first(href ORDER BY column_no) FILTER (column_name = 'athlete') AS athlete_href,
+        first(cell_text ORDER BY column_no) FILTER (column_name = 'rank') AS rank_text,
+        first(cell_text ORDER BY column_no) FILTER (column_name = 'athlete') AS athlete,
+        first(cell_text ORDER BY column_no) FILTER (column_name = 'rides') AS rides,
+        first(cell_text ORDER BY column_no) FILTER (column_name = 'runs') AS runs,
+        first(cell_text ORDER BY column_no) FILTER (column_name = 'activities') AS activities,
+        first(cell_text ORDER BY column_no) FILTER (column_name = 'time') AS time_text,
+        first(cell_text ORDER BY column_no) FILTER (column_name = 'distance') AS distance,
+        first(cell_text ORDER BY column_no) FILTER (column_name = 'longest') AS longest,
+        first(cell_text ORDER BY column_no) FILTER (column_name = 'avg_speed') AS avg_speed,
+        first(cell_text ORDER BY column_no) FILTER (column_name = 'avg_pace') AS avg_pace,
+        first(cell_text ORDER BY column_no) FILTER (column_name = 'elev_gain') AS elev_gain
+    FROM page_table_cells
+    JOIN page_headers USING (page_id)
+    JOIN raw_page USING (page_id)
+    GROUP BY page_id, row_no, club_id, club_name, club_activity_type, club_location, captured_at, week_offset
+),
+cells AS (
     SELECT * EXCLUDE (rank_text, rides, runs, activities, time_text, distance, longest, avg_speed, elev_gain),
         replace(regexp_replace(
-            COLUMNS(['rank_text', 'rides', 'runs', 'activities', 'time_text', 'distance', 'longest', 'avg_speed', 'elev_gain']),
+            COLUMNS('^(rank_text|rides|runs|activities|time_text|distance|longest|avg_speed|elev_gain)$'),
             '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'
         ), ',', '')
-    FROM (SELECT DISTINCT * FROM raw_leaderboard)
+    FROM captured
 )
-SELECT club_id, captured_at, week_offset,
+SELECT page_id, club_id, captured_at, week_offset,
     nullif(split_part(club_header, chr(10), 1), '') AS club_name,
     club_activity_type,
     nullif(regexp_replace(

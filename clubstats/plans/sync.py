@@ -15,7 +15,7 @@ from clubstats.challenge import SUMMER_2023, Challenge
 from clubstats.operators import activities, audits, feed, leaderboards, members
 from clubstats.operators.relational import having_keys, require_unique
 from clubstats.schemas import ACTIVITIES, LEADERBOARD, MEMBERS
-from clubstats.sources.inputs import read_input, read_optional_input
+from clubstats.sources.inputs import read_input, read_teams, spread
 from clubstats.sources.storage import checkpoint
 from clubstats.sources.store import Store
 
@@ -50,7 +50,7 @@ def members_sync(
     """Update the member history: add newcomers, keep join dates and leavers, refresh attributes."""
     store = Store(spark, out_dir)
     rows = challenge.own_rows(read_input(spark, data_dir, "raw_member"))
-    gazetteer, teams = read_input(spark, data_dir, "gazetteer"), read_optional_input(spark, data_dir, "teams")
+    gazetteer, teams = read_input(spark, data_dir, "gazetteer"), read_teams(spark, data_dir, challenge)
 
     def unique_history() -> DataFrame:
         stored = store.imported_history(MEMBERS, data_dir)
@@ -85,7 +85,7 @@ def activities_sync(
 ) -> DataFrame:
     """Update the activity history from the pages that the feed announced; other rows stay."""
     store = Store(spark, out_dir)
-    pages = challenge.own_rows(read_input(spark, data_dir, "raw_activity"))
+    pages = challenge.own_rows(spread(read_input(spark, data_dir, "raw_activity")))
     entries = challenge.own_rows(read_input(spark, data_dir, "raw_feed"))
     announced = feed.announcements(entries, challenge.window, challenge.time_zone)
     batch = having_keys(activities.build_activities(pages, challenge.window), announced, ACTIVITIES.key)

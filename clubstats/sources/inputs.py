@@ -1,7 +1,10 @@
 """The input tables: one Parquet file or folder per table, named after it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clubstats.challenge import Challenge
+from clubstats.operators import settings
 from clubstats.schemas import INPUTS, Dataset
 from clubstats.sources.sheets import typed_rows
 from clubstats.sources.storage import list_names
@@ -12,9 +15,35 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_optional_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    """Like :func:`read_input`, but ``None`` if the folder has no such table."""
-    return read_input(spark, data_dir, name) if f"{name}.parquet" in list_names(spark, data_dir) else None
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores ahead of costly parsing.
+
+    A small Parquet file is one row group and so one task. Larger inputs are returned as they are.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    return scan.repartition(cores) if is_small else scan
+
+
+def read_teams(spark: SparkSession, data_dir: str, challenge: Challenge) -> DataFrame:
+    """The challenge's own team lists, else those of the teams table, which may be absent."""
+    if challenge.teams is None and "teams.parquet" in list_names(spark, data_dir):
+        return read_input(spark, data_dir, "teams")
+    return spark.createDataFrame(list((challenge.teams or {}).items()), INPUTS["teams"])
+
+
+def read_settings_file(spark: SparkSession, path: str) -> Challenge:
+    """The challenge that one INI file describes. Raises ``ValueError`` if the settings are invalid."""
+    config = spark.read.text(path, wholetext=True).toDF("config_text").withColumn("config_id", F.lit(0))
+    files = settings.read_settings(config).take(2)
+    if len(files) != 1:
+        raise ValueError(f"{path} is not a single settings file")
+    read = files[0]
+    if read.problems:
+        raise ValueError(f"invalid settings in {path}: {', '.join(read.problems)}")
+    teams = dict(settings.team_lists(config).select("athlete_team", "athlete_ids").collect())
+    clubs = tuple(read.club_ids)
+    return Challenge(read.date_min, read.date_max, read.time_zone, clubs, read.load_activities, teams or None)
 
 
 def read_sheet(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:

@@ -1,7 +1,9 @@
+from datetime import date
+
 import pytest
 
 from clubstats import cli
-from tests.samples import bag, delivery, write_inputs
+from tests.samples import bag, delivery, member_row, page, write_inputs
 
 
 def test_help_describes_every_job(capsys):
@@ -20,7 +22,25 @@ def test_options_reach_the_job(store, tmp_path, capsys):
     assert "2024-01-02 10:00:00" in capsys.readouterr().out
 
 
-def test_invalid_settings_stop_a_run_before_it_writes(tmp_path, capsys):
+def test_a_settings_file_supplies_clubs_zone_and_teams(store, tmp_path):
+    settings = tmp_path / "challenge.ini"
+    settings.write_text(
+        "[GENERAL]\nDATE_MIN = 2023-07-03\nDATE_MAX = 2023-07-09\nTIMEZONE = Pacific/Honolulu\n"
+        "[SOURCE]\nCLUB_IDS = 1\nCLUB_MEMBERS_TEAMS = North: 7, 8; Early Birds: 7\n"
+    )
+    rows = [member_row(1, "7"), member_row(2, "8", club_id="2")]
+    inputs = write_inputs(tmp_path, raw_member=rows, raw_activity=[page(1)], teams=[("Overruled", "7")])
+    options = ["--data-dir", inputs, "--out-dir", store.folder, "--settings", str(settings)]
+
+    cli.main(["members_build", *options])
+    members = bag(store.read("built/members"), "athlete_id", "athlete_team", "join_date")
+    assert members == bag([("7", "Early Birds, North", date(2023, 7, 9))])
+    for extra, activities in ([], 0), (["--whole-last-day"], 1):
+        cli.main(["activities_build", *options, *extra])
+        assert store.read("built/activities").count() == activities
+
+
+def test_invalid_settings_stop_a_run_before_it_writes(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         cli.main(["challenge_run", "--data-dir", "unused", "--out-dir", str(tmp_path), "--time-zone", "Nowhere/Town"])
     assert "not an IANA time zone" in capsys.readouterr().err

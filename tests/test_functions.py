@@ -118,7 +118,7 @@ def test_weeks_and_zones(check):
 
 
 def test_links(check):
-    check(links.athlete_id, {"https://h.example/athletes/077?tab=1": "077", "/athletes/x/athletes/5": "5", "/p/5": None})
+    check(links.athlete_id, {"//h.example/athletes/077?tab=1": "077", "/athletes/x/athletes/5": "5", "/p/5": None})
     check(
         links.activity_id,
         {
@@ -131,7 +131,7 @@ def test_links(check):
 
 
 def test_character_escapes_are_decoded_once(check):
-    check(markup.unescape, {"&quot;a&amp;lt;": '"a&lt;', "&eacute;&#x1F600;&#65;&amp;amp;": "é😀A&amp;", "a&b": "a&b"})
+    check(markup.unescape, {"&quot;a&amp;lt;": '"a&lt;', "&eacute;&#x1F600;&#65;&amp;amp;": "é😀A&amp;", "&": "&"})
 
 
 def test_json_field_needs_a_whole_document(check):

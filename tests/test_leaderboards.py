@@ -46,8 +46,8 @@ def test_weeks_roll_up_from_monday_to_sunday(spark):
         delivery(5, "d", None),
     ]
     weeks = leaderboards.roll_up_weeks(frame(spark, "club_activities", rows), club_id="9")
-    columns = ("club_id", "leaderboard_date_start", "rank", "activities", "distance", "distance_longest", "average_speed")
-    assert bag(weeks, *columns) == bag(
+    measures = ("activities", "distance", "distance_longest", "average_speed")
+    assert bag(weeks, "club_id", "leaderboard_date_start", "rank", *measures) == bag(
         [("9", date(2023, 7, 3), 999, 2, 25, 10, 3), ("9", date(2023, 7, 10), 999, 1, 0, None, None)]
     )
 

@@ -77,7 +77,8 @@ def test_exact_medians(rows):
 
 def test_medians_stay_exact_where_the_sketch_is_not(spark):
     sizes = [*range(1, 120), 200_000, 200_001]
-    numbers = frame(spark, "size int", [(size,) for size in sizes]).withColumn("n", F.explode(F.sequence(F.lit(1), "size")))
+    groups = frame(spark, "size int", [(size,) for size in sizes])
+    numbers = groups.withColumn("n", F.explode(F.sequence(F.lit(1), "size")))
     medians = ordering.exact_medians(numbers.repartition(7), "median", "n", ["size"])
     assert dict(medians.collect()) == {size: (size + 1) / 2 for size in sizes}
 

@@ -39,7 +39,8 @@ def test_cells_keep_their_column_and_first_link(spark):
     document = f"""
         <table class="totals"><tr><th>Other</th></tr><tr><td>other</td></tr></table>
         {TABLE}<tr><th>Athlete</th><th>Elev. <i>Gain</i></th></tr><!-- <tr><td>template</td></tr> -->
-        <tr><td><a name="x"></a><a href='/athletes/7?a&amp;b'>\n Ann&nbsp; O&#x27;B</a><a href="/2"></a></td><td> </td></tr>
+        <tr><td><a name="x"></a><a href='/athletes/7?a&amp;b'>\n Ann&nbsp; O&#x27;B</a><a href="/2"></a></td>
+        <td> </td></tr>
         <TR><TD>no link<td>5 <abbr>m</abbr><td>extra</TR></table>
         {TABLE}<tr><td>second board</td></tr></table>
     """

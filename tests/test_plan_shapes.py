@@ -11,7 +11,8 @@ from tests.comparing import executed_plan
 
 
 def columns_read(rows) -> set[str]:
-    return {name for columns in re.findall(r"ReadSchema: (.*)", executed_plan(rows)) for name in re.findall(r"(\w+):", columns)}
+    scans = re.findall(r"ReadSchema: (.*)", executed_plan(rows))
+    return {name for scan in scans for name in re.findall(r"(\w+):", scan)}
 
 
 def test_picking_current_versions_reads_only_the_columns_used(spark, data_dir):
@@ -20,7 +21,8 @@ def test_picking_current_versions_reads_only_the_columns_used(spark, data_dir):
 
 
 def test_parsing_reads_only_the_columns_used(spark, data_dir):
-    assert columns_read(activity_durations(spark, data_dir)) == {"capture_id", "page_error", "inline_stats", "more_stats"}
+    needed = {"capture_id", "page_error", "inline_stats", "more_stats"}
+    assert columns_read(activity_durations(spark, data_dir)) == needed
     needed = {"sheet_row", "club_id", "athlete_id", "leaderboard_date_start", "rank_text"}
     assert columns_read(reports.rank_movement(spark, data_dir)) == needed
 

@@ -22,7 +22,8 @@ def test_ini_rules(spark):
         "[GENERAL]\nDATE_MAX = 2023-02-01\nACTIVITIES_TYPE =\nnonsense\nLOAD_CLUB_ACTIVITIES = On"
     )
     rest = (date(2023, 1, 1), date(2023, 2, 1), "UTC", None, True, True)
-    assert bag(settings.by_club(settings.read_settings(configs(spark, text)))) == bag([(0, "1", *rest), (0, "2,3", *rest)])
+    read = settings.read_settings(configs(spark, text))
+    assert bag(settings.by_club(read)) == bag([(0, "1", *rest), (0, "2,3", *rest)])
 
 
 def test_every_problem_is_reported(spark):
@@ -47,7 +48,7 @@ def test_team_assignments(spark):
 
 @pytest.mark.parametrize(
     "change",
-    [{"last_day": date(2022, 1, 1)}, {"first_day": "June"}, {"time_zone": "Nowhere/Town"}, {"clubs": ()}, {"clubs": "12"}],
+    [{"last_day": date(2022, 1, 1)}, {"first_day": "June"}, {"time_zone": "Mars"}, {"clubs": ()}, {"clubs": "12"}],
 )
 def test_invalid_challenges_are_refused(change):
     with pytest.raises(ValueError):

@@ -22,14 +22,14 @@ def test_unreadable_cells_become_null_and_are_reported(spark):
     cells = [
         {"sheet_row": 2, "club_id": " 07", "moving_time": " 12.0 ", "distance": "-1.5", "commute": "True"},
         {"sheet_row": 3, "club_id": "\xa0", "moving_time": "12.5", "distance": "1,234.0", "commute": "yes"},
-        {"sheet_row": 5, "moving_time": "", "activity_date": "2023-06-31"},
+        {"sheet_row": 5, "moving_time": "", "activity_date": "tbd"},
     ]
     sheet = frame(spark, "stored_activities", cells)
     assert bag(sheets.typed_rows(sheet, ACTIVITIES), "club_id", "moving_time", "distance", "commute") == bag(
         [(" 07", 12, -1.5, True), (None,) * 4, (None,) * 4]
     )
     assert bag(sheets.unreadable_cells(sheet, ACTIVITIES)) == bag(
-        [(3, "moving_time", "12.5"), (3, "distance", "1,234.0"), (3, "commute", "yes"), (5, "activity_date", "2023-06-31")]
+        [(3, "moving_time", "12.5"), (3, "distance", "1,234.0"), (3, "commute", "yes"), (5, "activity_date", "tbd")]
     )
 
 

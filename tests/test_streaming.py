@@ -29,7 +29,7 @@ def deliver(spark, store, tmp_path, configure):
 
 def test_a_late_page_never_overwrites_a_newer_one(deliver, store):
     job = live.stream_activities_merge
-    stored = [{"sheet_row": row, "club_id": "1", "activity_id": key} for row, key in enumerate(["70", "70", "60", "60"])]
+    stored = [{"sheet_row": row, "club_id": "1", "activity_id": key} for row, key in enumerate(["70", "60"] * 2)]
     deliver(job, stored_activities=stored, raw_activity=[page(1, captured_at="2023-07-17 08:00", kudos="5")])
     table = deliver(job, raw_activity=[page(2, kudos="1"), page(3, "71", kudos="2"), page(4, page_error=RATE_LIMITED)])
     assert bag(table, "activity_id", "activity_kudos") == bag([("70", 5), ("71", 2), ("60", None), ("60", None)])

@@ -67,5 +67,7 @@ def test_a_stopped_run_restarts_and_repeats_without_change(spark, inputs, store,
 def test_a_run_keeps_to_its_clubs_and_switch(spark, inputs, store):
     challenge = replace(SUMMER_2023, clubs=("1",), load_activities=False)
     summary = sync.challenge_run(spark, inputs, store.folder, challenge)
-    assert bag(summary) == bag([("members", "1", 1, 1, 0), ("leaderboard", "1", 1, 1, 5000), ("activities", "1", 2, 1, 3)])
+    assert bag(summary) == bag(
+        [("members", "1", 1, 1, 0), ("leaderboard", "1", 1, 1, 5000), ("activities", "1", 2, 1, 3)]
+    )
     assert not store.table_of(ACTIVITIES).exists()
