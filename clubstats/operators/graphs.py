@@ -6,8 +6,10 @@ run until they are done, and keep their state in the shared folder.
 
 import itertools
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from clubstats.operators.relational import join_on, lookup
 from clubstats.sources.storage import new_folder, stage
 
 TILE_SIZE = 512
+MAX_TASK_LINKS = 200_000
 STEPS_PER_CHECK = 8
 
 
@@ -70,6 +73,34 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup(labels, smallest, ["label"]).drop("label")
 
 
+def hops_in_components(links: DataFrame, components: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
+    """Each ``node`` with its fewest ``hops`` from the node that its component is named after.
+
+    Components of at most ``max_task_links`` are searched within a task, however long their chains are.
+    Larger ones are searched by :func:`hops_from`.
+    """
+
+    def search(component: pa.Table) -> pa.Table:
+        neighbours = defaultdict(list)
+        for a, b in zip(component["a"].to_pylist(), component["b"].to_pylist()):
+            neighbours[a].append(b)
+            neighbours[b].append(a)
+        queue = [component["component"][0].as_py()]
+        hops = {queue[0]: 0}
+        for node in queue:
+            fresh = {other: hops[node] + 1 for other in neighbours[node] if other not in hops}
+            hops |= fresh
+            queue += fresh
+        nodes = pa.array(queue, component["a"].type)
+        return pa.table({"node": nodes, "hops": pa.array(hops.values(), pa.int32())})
+
+    labelled = lookup(links.select("a", "b"), components.withColumnRenamed("node", "a"), ["a"])
+    sized = stage(lookup(labelled, labelled.groupBy("component").count(), ["component"]))
+    small, large = sized.where(F.col("count") <= max_task_links), sized.where(F.col("count") > max_task_links)
+    in_large = hops_from(large, large.select(F.col("component").alias("node")))
+    return in_large.union(small.groupBy("component").applyInArrow(search, in_large.schema))
+
+
 def hops_from(links: DataFrame, roots: DataFrame) -> DataFrame:
     """Each reachable ``node`` with its fewest ``hops`` from a node of ``roots``; one pass per hop."""
     spark = links.sparkSession

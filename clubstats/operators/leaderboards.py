@@ -23,8 +23,11 @@ from clubstats.operators.relational import (
     require_unique,
 )
 from clubstats.schemas import BOARD_ROW, LEADERBOARD, MEMBER_ATTRIBUTES, MEMBERS, pick
+from clubstats.sources.storage import checkpoint
 
-# The rank of rows that were not on a captured board; it sorts them below the top 100.
+# A captured board shows only so many athletes.
+BOARD_SIZE = 100
+# The rank of rows that were not on a captured board, which sorts them below those that were.
 UNRANKED = 999
 # What a board shows in place of zero.
 DASHES = "--"
@@ -62,6 +65,31 @@ def build_leaderboard(
     return with_board_columns(final).withColumns(club_header_columns()).select(*per, *BOARD_ROW.names)
 
 
+def week_coverage(board_rows: DataFrame, window: DateWindow, zone: str) -> DataFrame:
+    """For each captured club and each week of a closed ``window``: how completely it is on record.
+
+    A week is ``final`` if it was captured after its Sunday, ``unfinished`` if only while it ran, and
+    ``missing`` if never or if its board was empty. ``cut_off`` says that the board was full.
+    """
+    captures = checkpoint(
+        board_rows.groupBy("club_id", "captured_at", "week_offset").agg(F.max(_typed_cells()["rank"]).alias("ranks"))
+    )
+    last = in_weeks(captures, window, zone).groupBy(*CLUB_WEEK).agg(
+        F.max("captured_at").alias("last_captured_at"), F.max_by("ranks", "captured_at").alias("ranks")
+    )
+    days = F.sequence(F.lit(window.first_day), F.lit(window.last_day))
+    mondays = F.explode(F.filter(days, lambda day: F.weekday(day) == 0))
+    weeks = captures.select("club_id").distinct().withColumn("leaderboard_date_start", mondays)
+    days_after_start = F.datediff(local_day("last_captured_at", zone), "leaderboard_date_start")
+    status = F.when(days_after_start >= 7, "final").when(days_after_start < 7, "unfinished").otherwise("missing")
+    return lookup(weeks.where(window.holds_week("leaderboard_date_start")), last, CLUB_WEEK).select(
+        *CLUB_WEEK,
+        "last_captured_at",
+        status.alias("status"),
+        (F.col("ranks") >= BOARD_SIZE).eqNullSafe(True).alias("cut_off"),
+    )
+
+
 def weekly_measures() -> list[Column]:
     """The aggregates of an athlete's week. The speed is a plain mean over activities."""
     return [

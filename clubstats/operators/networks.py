@@ -72,10 +72,10 @@ def partners(feed: DataFrame, pages: DataFrame) -> DataFrame:
 def regular_groups(pairs: DataFrame, min_outings: int = 2) -> DataFrame:
     """Groups of athletes connected by :func:`partners` with at least ``min_outings`` together."""
     regulars = stage(pairs.where(F.col("outings") >= min_outings).select("athlete_a", "athlete_b").toDF("a", "b"))
-    components = graphs.connected_components(regulars)
+    components = stage(graphs.connected_components(regulars))
     sizes = components.groupBy("component").agg(F.count("*").alias("group_size"))
     degrees = graphs.both_ways(regulars).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("partners"))
-    hops = graphs.hops_from(regulars, sizes.select(F.col("component").alias("node")))
+    hops = graphs.hops_in_components(regulars, components)
     grouped = lookup(components, sizes, ["component"]).join(degrees, "node").join(hops, "node")
     return grouped.withColumnsRenamed({"node": "athlete_id", "component": "group_id"})
 

@@ -10,7 +10,7 @@ from clubstats.functions.dates import week_start
 from clubstats.functions.sports import sport_family
 from clubstats.functions.totals import total, total_whole_metres
 from clubstats.operators.activities import current_activities
-from clubstats.operators.leaderboards import UNRANKED, weekly_measures
+from clubstats.operators.leaderboards import BOARD_SIZE, UNRANKED, weekly_measures
 from clubstats.operators.ordering import with_standing
 from clubstats.operators.relational import having, join_on, keep_first, lookup
 from clubstats.operators.teams import team_places
@@ -30,7 +30,7 @@ def athlete_weeks(listings: DataFrame) -> DataFrame:
     return weeks.agg(F.count("*").alias("activities"), *weekly_measures())
 
 
-def rank_club_weeks(listings: DataFrame, top: int = 100) -> DataFrame:
+def rank_club_weeks(listings: DataFrame, top: int = BOARD_SIZE) -> DataFrame:
     """Each club's weekly board by distance, down to rank ``top``; ties share a rank."""
     weeks = (
         having(listings, "club_id", "athlete_id", "activity_date")

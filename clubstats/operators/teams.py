@@ -37,6 +37,18 @@ def roster(members: DataFrame) -> DataFrame:
     return numbered.select("athlete_team", "roster_pos", "athlete_name", "athlete_id")
 
 
+def assignment_problems(teams: DataFrame, members: DataFrame) -> DataFrame:
+    """Listed ids that are malformed or belong to none of ``members``, and members in no team."""
+    athletes = members.select("athlete_id", F.lit(True).alias("is_member")).distinct()
+    both = team_places(teams).join(athletes, "athlete_id", "full")
+    problem = (
+        F.when(F.col("athlete_team").isNull(), "no_team")
+        .when(~F.col("athlete_id").rlike(r"\A[0-9]+\z"), "malformed_id")
+        .when(F.col("is_member").isNull(), "not_a_member")
+    )
+    return having(both.select("athlete_team", "athlete_id", problem.alias("problem")), "problem")
+
+
 def _listed_athletes(teams: DataFrame, per: Sequence[str]) -> DataFrame:
     named = teams.withColumn("athlete_team", collapse_spaces("athlete_team"))
     athletes = F.explode(split_list(collapse_spaces("athlete_ids")))

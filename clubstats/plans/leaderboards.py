@@ -79,6 +79,12 @@ def leaderboard_backfill(
     return Store(spark, out_dir).publish("built/backfilled_leaderboard", completed, LEADERBOARD.order)
 
 
+def leaderboard_coverage(spark: SparkSession, data_dir: str, challenge: Challenge = SUMMER_2023) -> DataFrame:
+    """Show which club weeks were captured complete, unfinished or never; the site keeps only two weeks."""
+    rows = challenge.own_rows(read_input(spark, data_dir, "raw_leaderboard"))
+    return leaderboards.week_coverage(rows, challenge.window, challenge.time_zone)
+
+
 def page_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each leaderboard page as usable, empty, rate-limited or broken, and read its club header."""
     return _read_pages(spark, data_dir).select(*pages.PAGE_HEADER_COLUMNS)

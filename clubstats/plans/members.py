@@ -65,6 +65,12 @@ def team_roster(spark: SparkSession, data_dir: str, challenge: Challenge = SUMME
     return teams.roster(members.with_team(current, read_teams(spark, data_dir, challenge)))
 
 
+def team_assignment_audit(spark: SparkSession, data_dir: str, challenge: Challenge = SUMMER_2023) -> DataFrame:
+    """Find mistyped and departed ids in the team lists, and current members whom no team lists."""
+    current = members.current_sightings(challenge.own_rows(read_input(spark, data_dir, "raw_member")))
+    return teams.assignment_problems(read_teams(spark, data_dir, challenge), current)
+
+
 def location_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the country of each distinct member location in the gazetteer."""
     return locations.with_country(_locations(spark, data_dir), read_input(spark, data_dir, "gazetteer"))

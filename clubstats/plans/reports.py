@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from clubstats.challenge import SUMMER_2023, Challenge
 from clubstats.operators import engagement, fair_play, standings
 from clubstats.operators.activities import current_activities, current_listings
-from clubstats.operators.leaderboards import build_leaderboard
+from clubstats.operators.leaderboards import BOARD_SIZE, build_leaderboard
 from clubstats.operators.members import first_stored_rows
 from clubstats.schemas import ACTIVITIES, LEADERBOARD, MEMBERS
 from clubstats.sources.inputs import read_input, read_teams, read_typed_sheet
 from clubstats.sources.store import Store
 
 
-def weekly_club_ranking(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
+def weekly_club_ranking(spark: SparkSession, data_dir: str, top: int = BOARD_SIZE) -> DataFrame:
     """Recompute each club's weekly top 100 from activities, for any week, with real ranks."""
     return standings.rank_club_weeks(current_listings(_deliveries(spark, data_dir)), top)
 

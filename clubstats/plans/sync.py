@@ -5,7 +5,9 @@ visible. Each step starts from the store in ``out_dir`` (or, the first time, fro
 publishes atomically and can be repeated. A run that stopped is restarted by running it again.
 """
 
+from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from clubstats.challenge import SUMMER_2023, Challenge
 from clubstats.operators import activities, audits, feed, leaderboards, members
 from clubstats.operators.relational import having_keys, require_unique
+from clubstats.plans.leaderboards import leaderboard_from_pages
 from clubstats.schemas import ACTIVITIES, LEADERBOARD, MEMBERS
 from clubstats.sources.inputs import read_input, read_teams, spread
 from clubstats.sources.storage import checkpoint
@@ -69,15 +72,18 @@ def leaderboard_sync(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, challenge: Challenge = SUMMER_2023
 ) -> DataFrame:
     """Update the members, then the leaderboard: replace whole club weeks and attach member attributes."""
-    store = Store(spark, out_dir)
     rows = challenge.own_rows(read_input(spark, data_dir, "raw_leaderboard"))
-    current_members, history, batch = store.together(
-        lambda: members_sync(spark, data_dir, store.folder, challenge),
-        lambda: store.imported_history(LEADERBOARD, data_dir),
-        lambda: checkpoint(leaderboards.build_leaderboard(rows, challenge.window, challenge.time_zone)),
-    )
-    merged = leaderboards.merge_leaderboard(history, batch, current_members)
-    return store.publish(LEADERBOARD.name, merged, LEADERBOARD.order)
+    batch = leaderboards.build_leaderboard(rows, challenge.window, challenge.time_zone)
+    return _replace_weeks(Store(spark, out_dir), data_dir, challenge, lambda: checkpoint(batch))
+
+
+def leaderboard_pages_sync(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, challenge: Challenge = SUMMER_2023
+) -> DataFrame:
+    """Update the members, then the leaderboard, from boards that were captured as whole HTML pages."""
+    store = Store(spark, out_dir)
+    build_batch = partial(leaderboard_from_pages, spark, data_dir, store.folder, challenge)
+    return _replace_weeks(store, data_dir, challenge, build_batch)
 
 
 def activities_sync(
@@ -102,6 +108,18 @@ def activities_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _upsert_activities(Store(spark, out_dir), data_dir, batch)
 
 
+def _replace_weeks(
+    store: Store, data_dir: str, challenge: Challenge, build_batch: Callable[[], DataFrame]
+) -> DataFrame:
+    current_members, history, batch = store.together(
+        lambda: members_sync(store.spark, data_dir, store.folder, challenge),
+        lambda: store.imported_history(LEADERBOARD, data_dir),
+        build_batch,
+    )
+    merged = leaderboards.merge_leaderboard(history, batch, current_members)
+    return store.publish(LEADERBOARD.name, merged, LEADERBOARD.order)
+
+
 def _upsert_activities(store: Store, data_dir: str, batch: DataFrame) -> DataFrame:
     def checked_batch() -> DataFrame:
         rows = checkpoint(batch)

@@ -16,11 +16,14 @@ REQUIRED = ("capture_id", "club_id", "activity_id", "captured_at")
 
 def read_capture_lines(spark: SparkSession, landing_dir: str, days: Sequence[date] | None = None) -> DataFrame:
     """Every line of the given days' folders: its page columns, or its ``damage`` and text."""
-    lines = spark.read.schema(schema(value=TEXT, capture_date=DATE)).text(landing_dir)
+    wanted = tuple(f"capture_date={day}" for day in ([""] if days is None else days))
+    folders = [f"{landing_dir}/{name}" for name in list_names(spark, landing_dir) if name.startswith(wanted)]
+    lines = spark.read.text(folders) if folders else spark.read.text(landing_dir).where(F.lit(False))
+    file = F.col("_metadata.file_path")
     options = {"columnNameOfCorruptRecord": "unparsed", "allowSingleQuotes": "false"}
-    parsed = _on_days(lines, days).select(
-        "capture_date",
-        F.col("_metadata.file_path").alias("file_name"),
+    parsed = lines.select(
+        F.substring(F.substring_index(file, "capture_date=", -1), 1, 10).cast(DATE).alias("capture_date"),
+        file.alias("file_name"),
         "value",
         F.inline_outer(F.array(F.from_json("value", schema(PAGE, unparsed=TEXT), options))),
     )
@@ -50,7 +53,10 @@ def load_pages(lines: DataFrame, table_dir: str, days: Sequence[date] | None = N
     key = ["capture_date", "capture_id"]
     pages = keep_first(lines.where(F.col("damage").isNull()), key, "file_name").select(*PAGE.names, "capture_date")
     if list_names(spark, table_dir):
-        pages = lacking_keys(pages, _on_days(read_loaded_pages(spark, table_dir), days), key)
+        held = read_loaded_pages(spark, table_dir)
+        if days is not None:
+            held = held.where(F.col("capture_date").isin(list(days)))
+        pages = lacking_keys(pages, held, key)
     pages.hint("rebalance", "capture_date").write.partitionBy("capture_date").parquet(table_dir, mode="append")
 
 
@@ -73,7 +79,3 @@ def count_lines(lines: DataFrame) -> DataFrame:
         (F.sum("lines") - F.sum("damaged") - F.count("capture_id")).alias("repeated"),
         F.count_if("is_error_page").alias("error_pages"),
     )
-
-
-def _on_days(rows: DataFrame, days: Sequence[date] | None) -> DataFrame:
-    return rows if days is None else rows.where(F.col("capture_date").isin(list(days)))

@@ -33,10 +33,12 @@ def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
     assert found == expected | {"lone": "lone"}
 
 
-def test_hops_take_the_shortest_way(spark):
-    links = [*itertools.pairwise(range(8)), (7, 0), (1, 5), (20, 21), (30, 31)]
-    hops = graphs.hops_from(frame(spark, "a int, b int", links), frame(spark, "node int", [(0,), (21,)]))
-    assert dict(hops.collect()) == distances_from(0, links) | distances_from(21, links)
+@pytest.mark.parametrize("max_task_links", [1, 100])
+def test_hops_take_the_shortest_way(spark, max_task_links):
+    links = [*itertools.pairwise(range(8)), (7, 0), (1, 5), (20, 21)]
+    components = frame(spark, "node int, component int", [*((node, 0) for node in range(8)), (20, 20), (21, 20)])
+    hops = graphs.hops_in_components(frame(spark, "a int, b int", links), components, max_task_links)
+    assert bag(hops) == bag((distances_from(0, links) | distances_from(20, links)).items())
 
 
 def test_page_rank_solves_its_equations(spark):

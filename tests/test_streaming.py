@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clubstats.plans import live
+from clubstats.plans.feed import feed_activity_ids
 from clubstats.schemas import RATE_LIMITED
 from clubstats.sources import tables
 from tests.samples import add_file, at, bag, board_row, delivery, feed_entry, member_row, page, write_inputs
@@ -94,6 +95,11 @@ def test_an_activity_is_announced_once_per_club(deliver):
     assert bag(deliver(job, raw_feed=again)) == bag([("1", "70"), ("1", "71"), ("2", "70")])
 
 
+def test_a_table_that_is_one_file_can_be_streamed(spark, data_dir):
+    listed = feed_activity_ids(spark, data_dir).drop("fetch_order")
+    assert bag(live.stream_feed_new_ids(spark, data_dir)) == bag(listed)
+
+
 def test_pages_answer_announcements_whichever_arrives_first(deliver):
     job = live.stream_feed_page_match
     early = [page(1, "1", "2023-07-10 14:00"), page(2, "2", "2023-07-10 09:00"), page(3, "3", "2023-07-10 07:59:59")]
