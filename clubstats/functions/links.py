@@ -1,7 +1,6 @@
 """Ids in the addresses of athletes, clubs and activities."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from clubstats.functions.text import ColumnOrName, matched
 

@@ -1,4 +1,4 @@
-"""HTML character references and the JSON that pages carry in attributes."""
+"""HTML character escapes and the JSON that pages carry in attributes."""
 
 import html
 
@@ -11,7 +11,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def unescape(text: Column) -> Column:
-    """Decode named and numeric character references once.
+    """Decode named and numeric character escapes once.
 
     Nearly all text holds only the common escapes and is decoded in the JVM. Only the rest is sent to
     Python, which has the full table of names.

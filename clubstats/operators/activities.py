@@ -56,8 +56,8 @@ def rejected_pages(pages: DataFrame) -> DataFrame:
     """The pages that cannot become an activity, each once, with the reason."""
     dated = computed_once(pages, "activity_date", _activity_date())
     reason = F.when(F.isnotnull("page_error"), "page_error").when(F.isnull("activity_date"), "unreadable_date")
-    judged = dated.select(*PAGE_VERSION, *ACTIVITIES.key, "page_error", "date_text", reason.alias("reason"))
-    return having(judged, "reason").distinct()
+    checked = dated.select(*PAGE_VERSION, *ACTIVITIES.key, "page_error", "date_text", reason.alias("reason"))
+    return having(checked, "reason").distinct()
 
 
 def stat_pairs(pages: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""MLlib models over current activities. Each learns from before a cutoff day and is judged after it."""
+"""MLlib models over current activities. Each learns from before a cutoff day and is tested after it."""
 
 from datetime import date, timedelta
 

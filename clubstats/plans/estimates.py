@@ -10,7 +10,7 @@ from clubstats.operators.activities import current_activities
 from clubstats.sources.inputs import read_input
 from clubstats.sources.store import Store
 
-# Models are judged on the last two weeks of a challenge.
+# Models are tested on the last two weeks of a challenge.
 HELD_OUT_DAYS = 14
 
 

@@ -21,7 +21,7 @@ def spread(scan: DataFrame) -> DataFrame:
     A small Parquet file is one row group and so one task. Larger inputs are returned as they are.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) <= cores / 4
     return scan.repartition(cores) if is_small else scan
 
 

@@ -116,4 +116,9 @@ class Table:
             changes = changes.unionByName(cleared, allowMissingColumns=True)
         self.versions.publish(changes.write.parquet, CHANGES)
         if len(live) >= MAX_CHANGE_VERSIONS:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the changes into a full version, which is one plain folder of Parquet files."""
+        if len(self.versions.live()) > 1:
             self.replace(self.read())

@@ -11,7 +11,7 @@ from clubstats.operators.audits import page_outcomes
 from clubstats.schemas import ACTIVITIES, ACTIVITY, LONG, TIMESTAMP, pick, schema
 from clubstats.sources.storage import checkpoint
 from clubstats.sources.store import Store
-from clubstats.streaming.jobs import StreamJob, maintaining, rivals
+from clubstats.streaming.jobs import StreamJob, first_occurrences, maintaining, rivals
 
 ANNOUNCEMENT = (*ACTIVITIES.key, "announced_at")
 FETCH_DELAY = schema(
@@ -23,7 +23,7 @@ MICROS_PER_HOUR = 3_600_000_000
 def new_activity_ids(entries: DataFrame, store: Store, challenge: Challenge) -> StreamJob:
     """Append each club's announced activities to a folder exactly once, however often they are shown."""
     folder = store.path("live/announced_activities")
-    ids = feed.announcements(challenge.own_rows(entries), challenge.window, challenge.time_zone).dropDuplicates()
+    ids = first_occurrences(feed.announcements(challenge.own_rows(entries), challenge.window, challenge.time_zone))
     writer = ids.writeStream.format("parquet").options(path=folder, checkpointLocation=f"{folder}/_progress")
     return StreamJob(writer, lambda: store.spark.read.schema(ids.schema).parquet(folder))
 
@@ -44,9 +44,9 @@ def fetch_delays(entries: DataFrame, pages: DataFrame, store: Store, within_hour
     reach = F.explode(F.array(period("announced_at"), period("announced_at") + 1))
     deadline = F.col("announced_at") + F.make_dt_interval(hours=F.lit(within_hours))
     answers = (
-        announced.dropDuplicates()
+        first_occurrences(announced)
         .withColumn("period", reach)
-        .join(fetched.dropDuplicates().withColumn("period", period("fetched_at")), [*ACTIVITIES.key, "period"])
+        .join(first_occurrences(fetched).withColumn("period", period("fetched_at")), [*ACTIVITIES.key, "period"])
         .where(F.col("fetched_at").between(F.col("announced_at"), deadline))
     )
     table = store.table("live/fetch_delays", FETCH_DELAY, ANNOUNCEMENT)
@@ -64,8 +64,7 @@ def fetch_delays(entries: DataFrame, pages: DataFrame, store: Store, within_hour
 def refusal_windows(pages: DataFrame, store: Store, length: str = "1 hour", every: str = "15 minutes") -> StreamJob:
     """Keep the number of fetches, refusals and other errors per sliding window of capture time."""
     windows = (
-        pages.select("capture_id", "captured_at", "page_error")
-        .dropDuplicates(["capture_id"])
+        first_occurrences(pages.select("capture_id", "captured_at", "page_error"))
         .groupBy(F.window("captured_at", length, every))
         .agg(*page_outcomes())
         .select(F.col("window.start").alias("window_start"), "pages", "rate_limited", "other_errors")

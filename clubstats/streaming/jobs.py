@@ -1,8 +1,9 @@
-"""Reading arriving files, and running a continuous job."""
+"""Reading arriving files, running a continuous job, and the steps that the jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -43,6 +44,21 @@ class StreamJob:
         return self.read()
 
 
+def first_occurrences(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch where it first occurs.
+
+    Streaming deduplication has no map-side step, so all copies of a row would go through one task.
+    Dropping the copies within each Arrow batch beforehand leaves that task one in thousands.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates()
+
+
 def maintaining(table: Table, stream: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
     """A writer that hands each batch of new or updated rows to ``apply``.
 
