@@ -1,21 +1,11 @@
-"""A Spark session with the settings that these jobs run best with."""
+"""A Spark session with the settings that these jobs run best with. Results never depend on them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    # One club can hold a third of all rows, so skewed joins are always split.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams never drop late rows, so their state outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # The JVM interprets longer methods, which wide rows produce.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+# Settings that are fixed once a session has started.
+AT_START = {
     # A micro-batch compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -24,8 +14,24 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+DEFAULTS = {
+    # One club can hold a third of all rows, so splitting a skewed join is worth an extra shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, which wide rows produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams never drop late rows, so their state outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
-def build_session(app_name: str = "clubstats", overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Results don't depend on these settings, only speed does."""
-    settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+def build_session(app_name: str = "clubstats", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session."""
+    spark = SparkSession.builder.appName(app_name).config(map={**AT_START, **(settings or {})}).getOrCreate()
+    for name, value in DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -9,7 +9,7 @@ from clubstats.operators.relational import lookup
 from clubstats.schemas import TEXT, Dataset, schema
 from clubstats.sources.sheets import sheet_schema
 from clubstats.sources.storage import checkpoint
-from clubstats.sources.tables import Versions
+from clubstats.sources.versions import Versions
 
 # Standard CSV with doubled quotes. Spark's defaults would trim spaces, escape with backslashes, turn
 # carriage returns into line feeds and cut times to milliseconds.

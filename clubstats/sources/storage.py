@@ -52,6 +52,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def create_marker(spark: SparkSession, file: str) -> None:
     """Create an empty file, which appears atomically on every file system."""
     file_system, path = _locate(spark, file)

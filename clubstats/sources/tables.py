@@ -1,11 +1,5 @@
-"""Published tables: readers see a write completely or not at all.
+"""Parquet tables that are replaced as a whole, or updated by key at the cost of the changes alone."""
 
-Every write goes to a new subfolder and counts only once its marker exists in ``_published``. A write
-that fails leaves the previous version readable, and a table can be rewritten from itself. Nothing is
-ever deleted here; :meth:`Versions.superseded` tells a retention job what it may remove.
-"""
-
-import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -15,52 +9,20 @@ from pyspark.sql.types import StructType
 
 from clubstats.operators.relational import conform, lookup
 from clubstats.schemas import BOOLEAN, schema
-from clubstats.sources.storage import create_marker, list_names
-
-FULL, CHANGES = "full", "changes"
-MAX_CHANGE_VERSIONS = 8
+from clubstats.sources.storage import folder_bytes
+from clubstats.sources.versions import Versions
 
+MAX_LIVE_VERSIONS = 8
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer published to the same folder while this one was writing."""
+Restriction = Callable[[DataFrame], DataFrame]
 
 
-class Versions:
-    """The published versions of one folder. It takes one writer at a time."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
-
-    def live(self) -> list[str]:
-        """The folder of the latest full version, then those of the changes made since."""
-        names = self._published()
-        start = max((i for i, name in enumerate(names) if name.endswith(FULL)), default=0)
-        return [f"{self.path}/{name}" for name in names[start:]]
-
-    def superseded(self) -> list[str]:
-        """Folders of older versions, and of failed writes among them, that no new reader needs."""
-        live = self.live()
-        names = (name for name in list_names(self.spark, self.path) if name[0].isdigit())
-        return [folder for name in names if live and (folder := f"{self.path}/{name}") < live[0]]
-
-    def publish(self, write: Callable[[str], None], kind: str = FULL) -> str:
-        """Let ``write`` fill a new folder, then make it the newest version."""
-        latest = self._published()[-1:]
-        number = int(latest[0].partition("-")[0]) + 1 if latest else 1
-        name = f"{number:010d}-{uuid.uuid4().hex[:12]}-{kind}"
-        write(f"{self.path}/{name}")
-        if self._published()[-1:] != latest:
-            raise ConcurrentWriteError(f"{self.path} changed during the write; run the job again")
-        create_marker(self.spark, f"{self.path}/_published/{name}")
-        return f"{self.path}/{name}"
-
-    def _published(self) -> list[str]:
-        return list_names(self.spark, f"{self.path}/_published")
+def _everything(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class Table:
-    """A Parquet table that is replaced as a whole, or by ``key`` at the cost of the changes alone."""
+    """A table with a declared schema. Each write publishes a new version atomically."""
 
     def __init__(self, spark: SparkSession, path: str, columns: StructType, key: Sequence[str] = ()) -> None:
         self.spark = spark
@@ -80,19 +42,18 @@ class Table:
     def exists(self) -> bool:
         return bool(self.versions.live())
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes don't affect the result. Unwritten tables are empty."""
+    def read(self, restrict: Restriction = _everything) -> DataFrame:
+        """The table as it is now; later writes don't affect the result. Unwritten tables are empty.
+
+        ``restrict`` picks rows before the versions are combined, which is far cheaper than afterwards.
+        It must keep a key's later rows whenever it keeps an earlier one, as any test of key columns does.
+        """
         live = self.versions.live()
         if not live:
             return conform(self.spark.range(0).limit(0), self.schema)
         if len(live) == 1:
-            return self.spark.read.schema(self.schema).parquet(live[0])
-        reader = self.spark.read.schema(schema(self.schema, _cleared=BOOLEAN))
-        full, *later = (reader.parquet(folder).withColumn("_version", F.lit(i)) for i, folder in enumerate(live))
-        changes = reduce(DataFrame.union, later)
-        last_changes = changes.groupBy(self.key).agg(F.max("_version").alias("_last_change"))
-        is_current = (F.col("_version") == F.zeroifnull("_last_change")) & F.col("_cleared").isNull()
-        return lookup(full.union(changes), last_changes, self.key).where(is_current).select(self.schema.names)
+            return restrict(self.spark.read.schema(self.schema).parquet(live[0]))
+        return self._overlaid(live, restrict).where(F.col("_cleared").isNull()).drop("_cleared")
 
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows`` as the whole table."""
@@ -101,8 +62,7 @@ class Table:
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
         """Publish a version in which ``rows`` replace all stored rows of their keys.
 
-        Keys in ``clear`` lose their stored rows even if ``rows`` has none for them. Only the changes
-        are written; every few versions they are folded into a full one, to keep reads cheap.
+        Keys in ``clear`` lose their stored rows even if ``rows`` has none for them.
         """
         if not self.key:
             raise ValueError(f"{self.versions.path} has no key to upsert by")
@@ -110,15 +70,36 @@ class Table:
         if not (live := self.versions.live()):
             self.replace(rows)
             return
-        changes = rows.select("*", F.lit(None).cast(BOOLEAN).alias("_cleared", metadata={"key": self.key}))
+        changes = rows.withColumn("_cleared", F.lit(None).cast(BOOLEAN))
         if clear is not None:
             cleared = clear.select(*self.key, F.lit(True).alias("_cleared"))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        self.versions.publish(changes.write.parquet, CHANGES)
-        if len(live) >= MAX_CHANGE_VERSIONS:
-            self.compact()
+        live.append(self._publish_changes(changes, after=live[-1]))
+        if len(live) > MAX_LIVE_VERSIONS:
+            self._fold_newest(live)
 
     def compact(self) -> None:
-        """Fold the changes into a full version, which is one plain folder of Parquet files."""
+        """Fold all changes into a full version, which is one plain folder of Parquet files."""
         if len(self.versions.live()) > 1:
             self.replace(self.read())
+
+    def _fold_newest(self, live: list[str]) -> None:
+        """Keep reads cheap. A version is rewritten only once the later ones together have outgrown it."""
+        sizes = [folder_bytes(self.spark, folder) for folder in live]
+        first = next((i for i, size in enumerate(sizes[:-2]) if size <= sum(sizes[i + 1 :])), len(live) - 2)
+        if first == 0:
+            self.compact()
+        else:
+            self._publish_changes(self._overlaid(live[first:]), after=live[first - 1])
+
+    def _publish_changes(self, changes: DataFrame, after: str) -> str:
+        return self.versions.publish(changes.withMetadata("_cleared", {"key": self.key}).write.parquet, after)
+
+    def _overlaid(self, folders: list[str], restrict: Restriction = _everything) -> DataFrame:
+        """For each key, its rows in the last of ``folders`` that has any."""
+        reader = self.spark.read.schema(schema(self.schema, _cleared=BOOLEAN))
+        first, *later = (reader.parquet(folder).withColumn("_version", F.lit(i)) for i, folder in enumerate(folders))
+        changes = reduce(DataFrame.union, later)
+        last_changes = restrict(changes).groupBy(self.key).agg(F.max("_version").alias("_last_change"))
+        rows = lookup(restrict(first.union(changes)), last_changes, self.key)
+        return rows.where(F.col("_version") == F.zeroifnull("_last_change")).drop("_version", "_last_change")

@@ -11,7 +11,7 @@ from clubstats.operators.audits import page_outcomes
 from clubstats.schemas import ACTIVITIES, ACTIVITY, LONG, TIMESTAMP, pick, schema
 from clubstats.sources.storage import checkpoint
 from clubstats.sources.store import Store
-from clubstats.streaming.jobs import StreamJob, first_occurrences, maintaining, rivals
+from clubstats.streaming.jobs import StreamJob, first_occurrences, held_rows, maintaining
 
 ANNOUNCEMENT = (*ACTIVITIES.key, "announced_at")
 FETCH_DELAY = schema(
@@ -53,7 +53,8 @@ def fetch_delays(entries: DataFrame, pages: DataFrame, store: Store, within_hour
 
     def apply(batch: DataFrame) -> None:
         arrived = checkpoint(batch)
-        known = rivals(table, arrived, "announced_at").unionByName(arrived, allowMissingColumns=True)
+        held = held_rows(table, arrived, ANNOUNCEMENT, since="announced_at")
+        known = held.unionByName(arrived, allowMissingColumns=True)
         first = known.groupBy(*ANNOUNCEMENT).agg(F.min("fetched_at").alias("fetched_at"))
         table.upsert(first.withColumn("delay_seconds", (F.col("fetched_at") - F.col("announced_at")).cast("long")))
 

@@ -1,6 +1,6 @@
 """Reading arriving files, running a continuous job, and the steps that the jobs share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -69,11 +69,15 @@ def maintaining(table: Table, stream: DataFrame, apply: Callable[[DataFrame], No
     return writer.option("checkpointLocation", f"{table.versions.path}/_progress")
 
 
-def rivals(table: Table, arrived: DataFrame, moment: str) -> DataFrame:
-    """The held rows that share a key with ``arrived`` and aren't older than all of it.
+def held_rows(table: Table, batch: DataFrame, key: Sequence[str], since: str | None = None) -> DataFrame:
+    """The table's rows that agree with a row of ``batch`` in ``key``, some or all of its key columns.
 
-    The bound on ``moment`` reaches the Parquet scan, so the cost follows the batch's lateness rather
-    than the length of the history.
+    ``since`` names a column that grows over time and leaves out the rows below all of the batch in it.
+    That bound reaches the Parquet scan, so the cost follows the batch's lateness, not the table's age.
     """
-    recent = table.read().where(F.col(moment) >= arrived.agg(F.min(moment)).scalar())
-    return having_keys(recent, arrived, table.key)
+
+    def restrict(rows: DataFrame) -> DataFrame:
+        recent = rows.where(F.col(since) >= batch.agg(F.min(since)).scalar()) if since else rows
+        return having_keys(recent, batch, key)
+
+    return table.read(restrict)

@@ -17,7 +17,7 @@ from clubstats.schemas import ACTIVITIES, ACTIVITY, BOARD_ROW, LEADERBOARD, LONG
 from clubstats.sources.storage import checkpoint
 from clubstats.sources.store import Store
 from clubstats.sources.tables import Table
-from clubstats.streaming.jobs import StreamJob, maintaining, rivals
+from clubstats.streaming.jobs import StreamJob, held_rows, maintaining
 
 
 def merge_activity_pages(pages: DataFrame, history: DataFrame, store: Store, challenge: Challenge) -> StreamJob:
@@ -28,7 +28,8 @@ def merge_activity_pages(pages: DataFrame, history: DataFrame, store: Store, cha
 
     def merge(batch: DataFrame) -> None:
         arrived = checkpoint(activities.newest_page_versions(activities.page_versions(batch, challenge.window)))
-        held = rivals(table, arrived, "captured_at").groupBy(table.key).agg(F.max(version).alias("held"))
+        rivals = held_rows(table, arrived, table.key, since="captured_at")
+        held = rivals.groupBy(table.key).agg(F.max(version).alias("held"))
         table.upsert(lookup(arrived, held, table.key).where(F.col("held").isNull() | (version > F.col("held"))))
 
     def apply(batch: DataFrame) -> None:
@@ -46,7 +47,7 @@ def merge_board_rows(board_rows: DataFrame, history: DataFrame, store: Store, ch
 
     def apply(batch: DataFrame) -> None:
         arrived = checkpoint(batch)
-        rows = rivals(table, arrived, "captured_at").union(arrived)
+        rows = held_rows(table, arrived, table.key, since="captured_at").union(arrived)
         latest = rows.groupBy(table.key).agg(F.max("captured_at").alias("captured_at"))
         newest = having_keys(rows, latest, latest.columns)
         table.upsert(keep_first(newest, ["captured_at", "source_row"], "captured_at"))
@@ -77,7 +78,7 @@ def merge_member_rows(
     sightings = store.table("live/member_sightings", members.read_sightings(member_rows).schema, members.SIGHTING)
 
     def merge(batch: DataFrame) -> None:
-        held = having_keys(sightings.read(), batch, ["club_id"]).withColumn("arrived", F.lit(False))
+        held = held_rows(sightings, batch, ["club_id"]).withColumn("arrived", F.lit(False))
         arrived = members.read_sightings(batch).withColumn("arrived", F.lit(True))
         seen = checkpoint(members.last_readings(held.unionByName(arrived)))
         captured = members.fold_sightings(seen, members.last_visits(seen), gazetteer, teams, challenge.time_zone)

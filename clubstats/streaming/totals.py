@@ -1,12 +1,11 @@
 """Live totals over delivered activities, where a correction withdraws what it corrects.
 
-A streaming aggregation can't take a value back, least of all from a maximum. So the current version
-of every activity is kept in a narrow table, and each batch recomputes just the totals that its
-activities leave or enter. The totals are published before the versions: a batch that is repeated
-after a crash then still finds the old versions for as long as it needs them.
+A streaming aggregation can't take a value back, least of all from a maximum. So a narrow table keeps the
+current version of every activity, and each batch recomputes just the totals that its activities leave
+or enter. That table is keyed by both the activity and its total, so that it can be read by either.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,49 +18,58 @@ from clubstats.schemas import ACTIVITIES
 from clubstats.sources.storage import checkpoint
 from clubstats.sources.store import Store
 from clubstats.sources.tables import Table
-from clubstats.streaming.jobs import StreamJob, maintaining
+from clubstats.streaming.jobs import StreamJob, held_rows, maintaining
 
 
 def live_weekly_totals(deliveries: DataFrame, store: Store) -> StreamJob:
     """Keep the totals of every club, week and athlete up to date."""
+    key = ["activity_id", *ATHLETE_WEEK]
     measures = ["moving_time", "distance", "average_speed", "elevation_gain"]
-    arrivals = with_week_start(deliveries).select("capture_id", "activity_id", *ATHLETE_WEEK, *measures)
-    versions = store.table("live/weekly_totals_activities", arrivals.schema, ACTIVITIES.key)
-    totals = store.table("live/weekly_totals", athlete_weeks(versions.read()).schema, ATHLETE_WEEK)
+    arrivals = with_week_start(deliveries).select("capture_id", *key, *measures)
+    activities = store.table("live/weekly_totals_activities", arrivals.schema, key)
+    totals = store.table("live/weekly_totals", athlete_weeks(arrivals).schema, ATHLETE_WEEK)
 
-    def update(current: DataFrame, changed: DataFrame) -> None:
+    def update(changed: DataFrame, newest: DataFrame) -> None:
         touched = having(changed, *ATHLETE_WEEK).select(*ATHLETE_WEEK).distinct()
-        totals.upsert(athlete_weeks(having_keys(current, touched, ATHLETE_WEEK)), clear=touched)
+        held = held_rows(activities, touched, ATHLETE_WEEK, since="week_start")
+        totals.upsert(athlete_weeks(replace_keys(held, newest, ACTIVITIES.key)), clear=touched)
 
-    return StreamJob(maintaining(totals, arrivals, _tracking(versions, update)), totals.read)
+    return StreamJob(maintaining(totals, arrivals, _tracking(activities, ACTIVITIES.key, update)), totals.read)
 
 
 def live_team_totals(deliveries: DataFrame, teams: DataFrame, store: Store, window: DateWindow) -> StreamJob:
     """Keep each team's totals for ``window`` up to date, counting an activity once across clubs."""
-    arrivals = deliveries.select("capture_id", "activity_id", "athlete_id", "activity_date", "moving_time", "distance")
-    versions = store.table("live/team_totals_activities", arrivals.schema, ["activity_id"])
+    key = ["activity_id", "athlete_id"]
+    arrivals = deliveries.select("capture_id", *key, "activity_date", "moving_time", "distance")
+    activities = store.table("live/team_totals_activities", arrivals.schema, key)
     places = checkpoint(team_places(teams))
-    idle = team_totals(versions.read(), places, window)
-    totals = store.table("live/team_totals", idle.schema, ["athlete_team"])
+    at_start = team_totals(activities.read(), places, window)
+    totals = store.table("live/team_totals", at_start.schema, ["athlete_team"])
     if not totals.exists():
-        totals.replace(idle)
+        totals.replace(at_start)
 
-    def update(current: DataFrame, changed: DataFrame) -> None:
-        touched = having_keys(places, having_keys(places, changed, ["athlete_id"]), ["athlete_team"])
-        totals.upsert(team_totals(having_keys(current, touched, ["athlete_id"]), touched, window))
+    def update(changed: DataFrame, newest: DataFrame) -> None:
+        touched = checkpoint(having_keys(places, having_keys(places, changed, ["athlete_id"]), ["athlete_team"]))
+        held = held_rows(activities, touched, ["athlete_id"])
+        totals.upsert(team_totals(replace_keys(held, newest, ["activity_id"]), touched, window))
 
-    return StreamJob(maintaining(totals, arrivals, _tracking(versions, update)), totals.read)
+    return StreamJob(maintaining(totals, arrivals, _tracking(activities, ["activity_id"], update)), totals.read)
 
 
-def _tracking(versions: Table, update: Callable[[DataFrame, DataFrame], None]) -> Callable[[DataFrame], None]:
-    """Call ``update`` with all current versions, and with the batch's old and new ones."""
-    key = versions.key
+def _tracking(
+    activities: Table, identity: Sequence[str], update: Callable[[DataFrame, DataFrame], None]
+) -> Callable[[DataFrame], None]:
+    """For each batch, call ``update`` with all versions of its activities and with the newest ones.
+
+    The totals are published before the versions. A batch that is repeated after a crash therefore
+    finds the old versions for as long as it needs them.
+    """
 
     def apply(batch: DataFrame) -> None:
-        held = versions.read()
-        changed = checkpoint(having_keys(held, batch, key).unionByName(batch))
-        newest = keep_first(changed, key, F.desc("capture_id"))
-        update(replace_keys(held, newest, key), changed)
-        versions.upsert(newest)
+        held = held_rows(activities, batch, identity, since="activity_id").withColumn("was_held", F.lit(True))
+        changed = checkpoint(held.unionByName(batch, allowMissingColumns=True))
+        newest = keep_first(changed, identity, F.desc("capture_id")).drop("was_held")
+        update(changed, newest)
+        activities.upsert(newest, clear=changed.where("was_held"))
 
     return apply

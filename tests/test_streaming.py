@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from clubstats.plans import live
 from clubstats.plans.feed import feed_activity_ids
 from clubstats.schemas import RATE_LIMITED
-from clubstats.sources import tables
+from clubstats.sources import versions
 from tests.samples import add_file, at, bag, board_row, delivery, feed_entry, member_row, page, write_inputs
 
 
@@ -64,7 +64,7 @@ def test_late_member_rows_rewrite_the_past(deliver):
 
 
 def test_a_correction_withdraws_the_old_week_even_across_a_crash(deliver, monkeypatch):
-    job, publish = live.stream_weekly_leaderboard, tables.create_marker
+    job, publish = live.stream_weekly_leaderboard, versions.create_marker
 
     def fail_between_the_two_tables(session, marker):
         if "weekly_totals_activities" in marker:
@@ -74,7 +74,7 @@ def test_a_correction_withdraws_the_old_week_even_across_a_crash(deliver, monkey
     deliver(job, club_activities=[delivery(2, "a", "2023-07-05 10:00", distance=9.0)])
     late = [delivery(3, "a", "2023-07-12 10:00", distance=4.0), delivery(1, "a", "2023-06-01 10:00", distance=1.0)]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage went away"):
-        patch.setattr(tables, "create_marker", fail_between_the_two_tables)
+        patch.setattr(versions, "create_marker", fail_between_the_two_tables)
         deliver(job, club_activities=late * 2)
     assert bag(deliver(job), "week_start", "activities", "distance_longest") == bag([(date(2023, 7, 10), 1, 4)])
 

@@ -7,7 +7,7 @@ import pytest
 from clubstats.challenge import SUMMER_2023
 from clubstats.plans import sync
 from clubstats.schemas import ACTIVITIES, LEADERBOARD, MEMBERS, RATE_LIMITED, RUN_LOG
-from clubstats.sources import tables
+from clubstats.sources import versions
 from tests.samples import at, bag, board_row, feed_entry, member_row, page, write_inputs
 
 
@@ -34,7 +34,7 @@ def contents(store):
 
 
 def test_a_stopped_run_restarts_and_repeats_without_change(spark, inputs, store, monkeypatch):
-    publish = tables.create_marker
+    publish = versions.create_marker
 
     def fail_for_leaderboard(session, marker):
         if marker.startswith(store.path("leaderboard")):
@@ -43,7 +43,7 @@ def test_a_stopped_run_restarts_and_repeats_without_change(spark, inputs, store,
 
     store.imported_history(LEADERBOARD, inputs)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="storage went away"):
-        patch.setattr(tables, "create_marker", fail_for_leaderboard)
+        patch.setattr(versions, "create_marker", fail_for_leaderboard)
         sync.challenge_run(spark, inputs, store.folder)
     assert bag(store.table_of(LEADERBOARD).read(), "distance") == bag([(1,)])
     assert not store.table("run_log", RUN_LOG).exists()

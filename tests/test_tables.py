@@ -1,10 +1,11 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from clubstats.schemas import INT, TEXT, schema
-from clubstats.sources import storage, tables
+from clubstats.sources import storage, tables, versions
 from tests.samples import bag, frame
 
 COLUMNS = schema(k=TEXT, v=INT)
@@ -32,7 +33,7 @@ def test_a_table_can_be_rewritten_from_itself_while_old_readers_go_on(table, row
     table.replace(before.where("v = 2"))
     assert bag(table.read()) == bag([("b", 2)])
     assert before.count() == 2
-    assert len(table.versions.superseded()) == 1
+    assert [Path(path).parent.name for path in table.versions.superseded()] == ["_published", "numbers"]
 
 
 def test_failed_writes_leave_the_old_version(table, rows):
@@ -53,22 +54,37 @@ def test_failed_writes_leave_the_old_version(table, rows):
 
 
 def test_a_second_writer_is_noticed(table, rows):
-    with pytest.raises(tables.ConcurrentWriteError):
+    with pytest.raises(versions.ConcurrentWriteError):
         table.versions.publish(lambda _: table.replace(rows(("other", 1))))
     assert bag(table.read()) == bag([("other", 1)])
 
 
-def test_upserts_replace_whole_keys_and_are_folded_in(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHANGE_VERSIONS", 3)
+def test_upserts_replace_whole_keys(store, table, rows):
     table.replace(rows(("kept", 1), ("kept", 1), ("gone", 2), (None, 3), (None, 4), ("back", 5)))
     table.upsert(rows((None, 6), ("new", 7)), clear=rows(("gone", 0), ("back", 0), ("new", 0)))
     table.upsert(rows(("new", 8), ("new", 9), ("back", 10)))
     expected = bag([("kept", 1), ("kept", 1), (None, 6), ("new", 8), ("new", 9), ("back", 10)])
-    assert (bag(table.read()), len(table.versions.live())) == (expected, 3)
-    table.upsert(rows())
+    assert (bag(store.read("numbers")), len(table.versions.live())) == (expected, 3)
+    assert bag(table.read(lambda held: held.where("k < 'h'"))) == bag([("back", 10)])
+    table.compact()
     assert (bag(table.read()), len(table.versions.live())) == (expected, 1)
 
 
+def test_a_large_table_is_rewritten_only_when_the_changes_outgrow_it(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_VERSIONS", 2)
+    table.replace(rows(*((str(number), number) for number in range(5000))).coalesce(1))
+    full = table.versions.live()[0]
+    table.upsert(rows(("0", -1)), clear=rows(("1", 0)))
+    table.upsert(rows(("0", -2)))
+    assert table.versions.live()[:-1] == [full]
+    assert bag(table.read().where("v < 3")) == bag([("0", -2), ("2", 2)])
+
+    table.upsert(rows(*((str(number), number) for number in range(3, 20_000))))
+    assert len(table.versions.live()) == 1
+    assert bag(table.read().where("v < 3")) == bag([("0", -2), ("2", 2)])
+    assert table.read().count() == 19_999
+
+
 def test_a_row_rejected_twice_is_quarantined_once(store, rows):
     store.quarantine("numbers", rows(("a", 1)), ["k"])
     store.quarantine("numbers", rows(("a", 1), ("b", 2)), ["k"])
