@@ -8,9 +8,11 @@ from clubstats.functions import links
 from clubstats.functions.dates import feed_date, local_day, local_time
 from clubstats.operators.activities import PAGE_VERSION
 from clubstats.operators.ordering import with_row_number
-from clubstats.operators.relational import computed_once, having, lookup
+from clubstats.operators.relational import computed_once, having
 from clubstats.schemas import ACTIVITIES
 
+KEY = list(ACTIVITIES.key)
+
 
 def entry_dates(feed: DataFrame, zone: str) -> DataFrame:
     """Each entry's date, with ``Today`` and ``Yesterday`` resolved against the local capture day."""
@@ -28,7 +30,13 @@ def linked_activities(feed: DataFrame) -> DataFrame:
 def announcements(feed: DataFrame, window: DateWindow, zone: str) -> DataFrame:
     """Club and activity of each link in an entry dated in ``window``, repeats included."""
     entries = having(_with_entry_date(feed, zone), "entry_date").where(window.holds_day_of("entry_date"))
-    return linked_activities(entries).select(*ACTIVITIES.key)
+    return linked_activities(entries).select(*KEY)
+
+
+def only_announced(activities: DataFrame, feed: DataFrame, window: DateWindow, zone: str) -> DataFrame:
+    """The ``activities``, one row per club and id, that their club's feed announced in ``window``."""
+    # Both sides are unique and already partitioned by the key, so a plain join adds no shuffle.
+    return activities.join(announcements(feed, window, zone).distinct(), KEY, "left_semi").select(activities.columns)
 
 
 def fetch_list(feed: DataFrame, window: DateWindow, zone: str) -> DataFrame:
@@ -40,9 +48,9 @@ def fetch_list(feed: DataFrame, window: DateWindow, zone: str) -> DataFrame:
 def pending_pages(feed: DataFrame, pages: DataFrame, window: DateWindow, zone: str) -> DataFrame:
     """Announced activities without a loaded page in their club, with the failed attempts so far."""
     attempts = (
-        pages.select(*ACTIVITIES.key, *PAGE_VERSION, "page_error")
+        pages.select(*KEY, *PAGE_VERSION, "page_error")
         .distinct()
-        .groupBy(*ACTIVITIES.key)
+        .groupBy(*KEY)
         .agg(
             F.count("*").alias("attempts"),
             F.max(F.struct(*PAGE_VERSION, "page_error")).alias("last"),
@@ -50,10 +58,12 @@ def pending_pages(feed: DataFrame, pages: DataFrame, window: DateWindow, zone: s
         )
     )
     pending = (
-        lookup(announcements(feed, window, zone).distinct(), attempts, ACTIVITIES.key)
+        announcements(feed, window, zone)
+        .distinct()
+        .join(attempts, KEY, "left")
         .where(~F.col("loaded").eqNullSafe(True))
         .select(
-            *ACTIVITIES.key,
+            *KEY,
             F.zeroifnull("attempts").alias("attempts"),
             F.col("last.captured_at").alias("last_attempt_at"),
             F.col("last.page_error").alias("last_error"),

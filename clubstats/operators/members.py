@@ -4,7 +4,7 @@ A *visit* is one capture of a club's full list; all its rows share ``captured_at
 athlete at a visit, as read last.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clubstats.functions import links
@@ -209,9 +209,9 @@ def _numbered_visits(member_rows: DataFrame) -> DataFrame:
 
 
 # Both timelines are used on at most one row per collection run, whatever the size of the club.
-def _club_timeline():
+def _club_timeline() -> WindowSpec:
     return Window.partitionBy("club_id").orderBy("captured_at")
 
 
-def _member_timeline():
+def _member_timeline() -> WindowSpec:
     return Window.partitionBy(*MEMBERS.key).orderBy("captured_at")

@@ -15,10 +15,20 @@ from clubstats.sources.storage import checkpoint, stage
 def shared_members(members: DataFrame) -> DataFrame:
     """The pairs of clubs that have members in common, with their Jaccard ``overlap``."""
     memberships = _memberships(members)
+    # One athlete stands for all who are in the same clubs. Two sums of hashes identify such a set of
+    # clubs by 128 bits without collecting it.
+    hashes = [F.sum(F.xxhash64(F.lit(name), "club_id").cast("decimal(28)")).alias(name) for name in ("x", "y")]
+    stand_ins = (
+        memberships.groupBy("athlete_id")
+        .agg(*hashes)
+        .groupBy("x", "y")
+        .agg(F.min("athlete_id").alias("athlete_id"), F.count("*").alias("athletes"))
+    )
+    club_sets = checkpoint(join_on(memberships, stand_ins, ["athlete_id"]))
     pairs = (
-        graphs.pair_up(memberships, ["athlete_id"], "club_id")
+        graphs.pair_up(club_sets, ["athlete_id", "athletes"], "club_id")
         .groupBy(F.col("a").alias("club_a"), F.col("b").alias("club_b"))
-        .agg(F.count("*").alias("shared_members"))
+        .agg(F.sum("athletes").alias("shared_members"))
     )
     sizes = memberships.groupBy("club_id").count()
     for side in "ab":

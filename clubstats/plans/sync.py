@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clubstats.challenge import SUMMER_2023, Challenge
 from clubstats.operators import activities, audits, feed, leaderboards, members
-from clubstats.operators.relational import having_keys, require_unique
+from clubstats.operators.relational import require_unique
 from clubstats.plans.leaderboards import leaderboard_from_pages
 from clubstats.schemas import ACTIVITIES, LEADERBOARD, MEMBERS
 from clubstats.sources.inputs import read_input, read_teams, spread
@@ -93,8 +93,8 @@ def activities_sync(
     store = Store(spark, out_dir)
     pages = challenge.own_rows(spread(read_input(spark, data_dir, "raw_activity")))
     entries = challenge.own_rows(read_input(spark, data_dir, "raw_feed"))
-    announced = feed.announcements(entries, challenge.window, challenge.time_zone)
-    batch = having_keys(activities.build_activities(pages, challenge.window), announced, ACTIVITIES.key)
+    built = activities.build_activities(pages, challenge.window)
+    batch = feed.only_announced(built, entries, challenge.window, challenge.time_zone)
     merged, _ = store.together(
         lambda: _upsert_activities(store, data_dir, batch),
         lambda: store.quarantine("activity_pages", activities.rejected_pages(pages), ["capture_id"]),

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clubstats.operators.relational import having_keys
 from clubstats.schemas import INPUTS
+from clubstats.sources.storage import list_names
 from clubstats.sources.tables import Table
 
 
@@ -22,8 +23,10 @@ class Inbox:
 
     def stream(self, spark: SparkSession, name: str) -> DataFrame:
         """The files of an input table as a stream with its declared schema."""
+        if f"{name}.parquet" not in list_names(spark, self.folder):
+            raise FileNotFoundError(f"{self.folder} has no table {name}")
         reader = spark.readStream.schema(INPUTS[name]).option("maxFilesPerTrigger", self.files_per_batch)
-        # As a pattern, the path may also name a single file or a folder that doesn't exist yet.
+        # As a pattern, the path may also name a single file.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
 

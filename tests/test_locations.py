@@ -73,3 +73,27 @@ def test_free_text_is_resolved_by_the_names_in_it(spark):
     }
     resolved = geocoding.geocode(places(spark, expected), frame(spark, "gazetteer", entries)).collect()
     assert {row[0]: (row.athlete_location_country_code, row.method, row.confidence) for row in resolved} == expected
+
+
+def test_unseen_ways_of_writing_a_place_find_its_country(spark):
+    rng = random.Random(6)
+
+    def name(syllables):
+        return "".join(rng.choice("bdfgklmnprstvz") + rng.choice("aeiouö") for _ in range(syllables)).title()
+
+    def mistyped(word):
+        at = rng.randrange(len(word))
+        return word[:at] + rng.choice(["", "x", word[at] * 2]) + word[at + 1 :]
+
+    countries = [(f"x{number}", f"{name(3)} Isles") for number in range(8)]
+    regions = [(name(4), *rng.choice(countries)) for _ in range(30)]
+    towns = [(name(5), *rng.choice(regions)) for _ in range(150)]
+    entries = [(f"{town}, {region}, {country}", code, country) for town, region, code, country in towns]
+    truth = {
+        text: code
+        for town, region, code, country in towns
+        for text in (f"{region} / {town}", f"hills above {town}", mistyped(town), f"{name(5)}, {region}", country)
+    }
+    resolved = geocoding.geocode(places(spark, truth), frame(spark, "gazetteer", entries)).collect()
+    assert len(resolved) == len(truth)
+    assert sum(row.athlete_location_country_code == truth[row[0]] for row in resolved) >= 0.99 * len(truth)

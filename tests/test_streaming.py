@@ -100,6 +100,11 @@ def test_a_table_that_is_one_file_can_be_streamed(spark, data_dir):
     assert bag(live.stream_feed_new_ids(spark, data_dir)) == bag(listed)
 
 
+def test_a_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="raw_feed"):
+        live.stream_feed_new_ids(spark, str(tmp_path))
+
+
 def test_pages_answer_announcements_whichever_arrives_first(deliver):
     job = live.stream_feed_page_match
     early = [page(1, "1", "2023-07-10 14:00"), page(2, "2", "2023-07-10 09:00"), page(3, "3", "2023-07-10 07:59:59")]

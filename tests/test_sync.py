@@ -64,6 +64,12 @@ def test_a_stopped_run_restarts_and_repeats_without_change(spark, inputs, store,
     assert bag(store.read("quarantine/repeated_members"), "sheet_row", "kept_row") == bag([(3, 2)])
 
 
+def test_empty_inputs_give_empty_tables_with_all_columns(spark, store, tmp_path):
+    assert sync.challenge_run(spark, write_inputs(tmp_path / "inputs"), store.folder).isEmpty()
+    for dataset in (MEMBERS, LEADERBOARD, ACTIVITIES):
+        assert store.read(dataset.name).schema == dataset.schema
+
+
 def test_a_run_keeps_to_its_clubs_and_switch(spark, inputs, store):
     challenge = replace(SUMMER_2023, clubs=("1",), load_activities=False)
     summary = sync.challenge_run(spark, inputs, store.folder, challenge)
