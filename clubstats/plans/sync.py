@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from clubstats.challenge import SUMMER_2023, Challenge
 from clubstats.operators import activities, audits, feed, leaderboards, members
-from clubstats.operators.relational import require_unique
 from clubstats.plans.leaderboards import leaderboard_from_pages
 from clubstats.schemas import ACTIVITIES, LEADERBOARD, MEMBERS
 from clubstats.sources.inputs import read_input, read_teams, spread
@@ -121,12 +120,7 @@ def _replace_weeks(
 
 
 def _upsert_activities(store: Store, data_dir: str, batch: DataFrame) -> DataFrame:
-    def checked_batch() -> DataFrame:
-        rows = checkpoint(batch)
-        require_unique(rows, ACTIVITIES.key, "the activity batch")
-        return rows
-
-    rows, _ = store.together(checked_batch, lambda: store.imported_history(ACTIVITIES, data_dir))
+    store.imported_history(ACTIVITIES, data_dir)
     table = store.table_of(ACTIVITIES)
-    table.upsert(rows)
+    table.upsert(batch, unique=True)
     return table.read()

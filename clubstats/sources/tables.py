@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clubstats.operators.relational import conform, lookup
+from clubstats.operators.relational import conform, lookup, require_unique
 from clubstats.schemas import BOOLEAN, schema
 from clubstats.sources.storage import folder_bytes
 from clubstats.sources.versions import Versions
@@ -57,24 +57,25 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows`` as the whole table."""
-        self.versions.publish(rows.write.parquet)
+        self._publish(rows)
 
-    def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, clear: DataFrame | None = None, unique: bool = False) -> None:
         """Publish a version in which ``rows`` replace all stored rows of their keys.
 
-        Keys in ``clear`` lose their stored rows even if ``rows`` has none for them.
+        Keys in ``clear`` lose their stored rows even if ``rows`` has none for them. With ``unique``, a
+        key that is given twice is an error and the table stays as it was.
         """
         if not self.key:
             raise ValueError(f"{self.versions.path} has no key to upsert by")
         rows = rows.select(self.schema.names)
         if not (live := self.versions.live()):
-            self.replace(rows)
+            self._publish(rows, unique=unique)
             return
         changes = rows.withColumn("_cleared", F.lit(None).cast(BOOLEAN))
         if clear is not None:
             cleared = clear.select(*self.key, F.lit(True).alias("_cleared"))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        live.append(self._publish_changes(changes, after=live[-1]))
+        live.append(self._publish(changes, after=live[-1], unique=unique))
         if len(live) > MAX_LIVE_VERSIONS:
             self._fold_newest(live)
 
@@ -90,10 +91,19 @@ class Table:
         if first == 0:
             self.compact()
         else:
-            self._publish_changes(self._overlaid(live[first:]), after=live[first - 1])
+            self._publish(self._overlaid(live[first:]), after=live[first - 1])
 
-    def _publish_changes(self, changes: DataFrame, after: str) -> str:
-        return self.versions.publish(changes.withMetadata("_cleared", {"key": self.key}).write.parquet, after)
+    def _publish(self, rows: DataFrame, after: str | None = None, unique: bool = False) -> str:
+        if after:
+            rows = rows.withMetadata("_cleared", {"key": self.key})
+
+        def write(folder: str) -> None:
+            rows.write.parquet(folder)
+            # Checking the written files reads just their keys, and nobody sees the files yet.
+            if unique:
+                require_unique(self.spark.read.schema(rows.schema).parquet(folder), self.key, "the batch")
+
+        return self.versions.publish(write, after)
 
     def _overlaid(self, folders: list[str], restrict: Restriction = _everything) -> DataFrame:
         """For each key, its rows in the last of ``folders`` that has any."""

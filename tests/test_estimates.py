@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clubstats.operators import models, sketches
+from clubstats.operators import models
+from clubstats.plans import estimates as jobs
 from clubstats.sources.storage import checkpoint
-from tests.samples import at, delivery, frame
+from tests.samples import at, delivery, frame, write_inputs
 
 CUTOFF = date(2023, 7, 17)
 # Typical speed in metres per second and calories per hour.
@@ -47,6 +48,16 @@ ODD_ROWS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def inputs(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("season"), club_activities=ROWS + ROWS[:100])
+
+
+@pytest.fixture(scope="module")
+def odd_inputs(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("odd_season"), club_activities=ROWS + ODD_ROWS)
+
+
 @pytest.fixture(scope="module")
 def season(spark):
     return checkpoint(frame(spark, "club_activities", ROWS))
@@ -57,19 +68,19 @@ def odd_season(spark, season):
     return season.union(frame(spark, "club_activities", ODD_ROWS))
 
 
-def test_merged_sketches_count_each_athlete_once(season):
+def test_merged_sketches_count_each_athlete_once(spark, inputs):
     exact = defaultdict(set)
     for row in ROWS:
         day = row["activity_date"].date()
         for club in (row["club_id"], None):
             for week in (day - timedelta(day.weekday()), None):
                 exact[club, week].add(row["athlete_id"])
-    estimates = {row[:2]: row.athletes for row in sketches.active_athletes(sketches.athlete_sketches(season)).collect()}
+    estimates = {row[:2]: row.athletes for row in jobs.approx_active_athletes(spark, inputs).collect()}
     assert estimates == pytest.approx({cell: len(athletes) for cell, athletes in exact.items()}, rel=0.03)
 
 
-def test_quantiles_are_near_their_positions(season):
-    quantiles = sketches.distance_quantiles(season).collect()
+def test_quantiles_are_near_their_positions(spark, inputs):
+    quantiles = jobs.approx_distance_quantiles(spark, inputs).collect()
     assert len(quantiles) == 5 * len(SPORTS)
     for sport, percentile, count, distance in quantiles:
         distances = sorted(row["distance"] for row in ROWS if row["activity_type"] == sport)
@@ -77,22 +88,22 @@ def test_quantiles_are_near_their_positions(season):
         assert abs(distances.index(distance) + 1 - percentile * count / 100) <= 0.002 * count + 1
 
 
-def test_frequent_locations_are_found(season):
+def test_frequent_locations_are_found(spark, inputs):
     exact = Counter(place for row in ROWS if (place := (row["activity_location"] or "").strip()))
     expected = {(place, count, exact.total()) for place, count in exact.items() if count >= 0.0045 * exact.total()}
-    assert set(sketches.frequent_locations(season).collect()) == expected
+    assert set(jobs.approx_frequent_locations(spark, inputs).collect()) == expected
 
 
-def test_families_are_told_apart(odd_season):
-    predictions = checkpoint(models.predict_family(odd_season, CUTOFF))
-    accuracies = [row.accuracy for row in models.family_accuracy(predictions).collect()]
+def test_families_are_told_apart(spark, odd_inputs, store):
+    predictions = jobs.activity_family_model(spark, odd_inputs, store.folder)
+    accuracies = [row.accuracy for row in store.read("reports/activity_family_accuracy").collect()]
     assert len(accuracies) == 2 and min(accuracies) > 0.95
     assert predictions.where("activity_id = 'race'").first()[1:4] == ("apply", None, "Cycling")
 
 
-def test_calorie_estimates_beat_the_median_without_seeing_test_rows(odd_season):
-    estimates = checkpoint(models.estimate_calories(odd_season, CUTOFF))
-    errors = models.calorie_errors(estimates).first()
+def test_calorie_estimates_beat_the_median_without_seeing_test_rows(spark, odd_inputs, odd_season, store):
+    estimates = jobs.calorie_estimates(spark, odd_inputs, store.folder)
+    errors = store.read("reports/calorie_errors").first()
     assert errors.model_error < 0.3 * errors.median_error
     by_id = dict(estimates.select("activity_id", "estimated_calories").collect())
     assert len(by_id) == len(ROWS) + len(ODD_ROWS)
@@ -103,8 +114,8 @@ def test_calorie_estimates_beat_the_median_without_seeing_test_rows(odd_season):
     assert dict(again.select("activity_id", "estimated_calories").collect()) == pytest.approx(by_id)
 
 
-def test_segments_are_tight_and_do_not_depend_on_row_order(season):
-    athletes = sorted(models.segment_athletes(season).collect())
+def test_segments_are_tight_and_do_not_depend_on_row_order(spark, inputs, season):
+    athletes = sorted(jobs.athlete_segments(spark, inputs).collect())
     points = np.log([row[1:4] for row in athletes])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     segments = np.array([row.segment for row in athletes])
@@ -116,8 +127,8 @@ def test_segments_are_tight_and_do_not_depend_on_row_order(season):
     assert [row.segment for row in shuffled] == segments.tolist()
 
 
-def test_inactivity_risk_ranks_quitters_first_without_seeing_the_future(season):
-    athletes = models.predict_inactivity(season, CUTOFF).collect()
+def test_inactivity_risk_ranks_quitters_first_without_seeing_the_future(spark, inputs, season):
+    athletes = jobs.inactivity_risk(spark, inputs).collect()
     quitters, others = (np.array([row.risk for row in athletes if row.went_inactive == gone]) for gone in (True, False))
     assert (quitters[:, None] > others).mean() > 0.85
     blind = models.predict_inactivity(season.where(F.to_date("activity_date") < F.lit(CUTOFF)), CUTOFF).collect()

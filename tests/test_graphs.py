@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from clubstats.operators import graphs, networks
-from tests.samples import bag, feed_entry, frame, page
+from clubstats.plans.networks import partner_influence
+from tests.samples import bag, feed_entry, frame, page, write_inputs
 
 
 def distances_from(root, links):
@@ -65,3 +66,11 @@ def test_an_outing_counts_once_however_often_it_is_shown(spark):
     pages = [page(1, "1"), page(2, "2", athlete_href="/athletes/10"), page(3, "3"), page(4, "2", athlete_href="/")]
     pairs = networks.partners(frame(spark, "raw_feed", feed), frame(spark, "raw_activity", pages))
     assert bag(pairs) == bag([("10", "7", 2, 2)])
+
+
+def test_the_athlete_between_two_others_is_most_central(spark, tmp_path):
+    pages = [page(number, str(number), athlete_href=f"/athletes/{number}") for number in range(4)]
+    feed = [feed_entry(1, "0", "1"), feed_entry(2, "0", "2"), feed_entry(3, "3"), feed_entry(4, hrefs=[None, None])]
+    scored = partner_influence(spark, write_inputs(tmp_path, raw_feed=feed, raw_activity=pages))
+    expected = {"0": 18 / 37, "1": 19 / 74, "2": 19 / 74}
+    assert dict(scored.select("athlete_id", "influence").collect()) == pytest.approx(expected)

@@ -5,13 +5,19 @@ import random
 import pytest
 
 from clubstats.operators import geocoding, locations
-from tests.samples import bag, frame
+from clubstats.plans.members import location_free_text_geocoding, location_near_matches
+from tests.samples import bag, frame, member_row, write_inputs
 
 
 def places(spark, texts):
     return frame(spark, "athlete_location string", [(text,) for text in texts])
 
 
+def inputs(folder, texts, gazetteer):
+    rows = [member_row(number, "7", athlete_location=text) for number, text in enumerate([*texts, *texts, " ", None])]
+    return write_inputs(folder, raw_member=rows, gazetteer=gazetteer)
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -30,7 +36,7 @@ def test_the_identical_spelling_wins_then_the_smallest(spark):
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, locations.MAX_BROADCAST_BYTES])
-def test_near_matches_equal_comparing_with_every_entry(spark, monkeypatch, broadcast_limit):
+def test_near_matches_equal_comparing_with_every_entry(spark, tmp_path, monkeypatch, broadcast_limit):
     monkeypatch.setattr(locations, "MAX_BROADCAST_BYTES", broadcast_limit)
     rng = random.Random(3)
 
@@ -44,12 +50,11 @@ def test_near_matches_equal_comparing_with_every_entry(spark, monkeypatch, broad
         if distance:
             expected.append((text, entry, distance) if distance <= 2 else (text, None, None))
 
-    gazetteer = frame(spark, "gazetteer", [(entry, "xa", "A") for entry in entries])
-    suggested = locations.suggest_spellings(places(spark, typed), gazetteer)
+    suggested = location_near_matches(spark, inputs(tmp_path, typed, [(entry, "xa", "A") for entry in entries]))
     assert bag(suggested, "athlete_location", "suggested_location", "edit_distance") == bag(expected)
 
 
-def test_free_text_is_resolved_by_the_names_in_it(spark):
+def test_free_text_is_resolved_by_the_names_in_it(spark, tmp_path):
     entries = [
         ("Orbywick, Northmark, Velland", "xv", "Velland"),
         ("Dröxholm Bay, Velland", "xv", "Velland"),
@@ -71,7 +76,7 @@ def test_free_text_is_resolved_by_the_names_in_it(spark):
         "on my bike 🚲": (None, "unresolved", None),
         "???": (None, "unresolved", None),
     }
-    resolved = geocoding.geocode(places(spark, expected), frame(spark, "gazetteer", entries)).collect()
+    resolved = location_free_text_geocoding(spark, inputs(tmp_path, expected, entries)).collect()
     assert {row[0]: (row.athlete_location_country_code, row.method, row.confidence) for row in resolved} == expected
 
 

@@ -1,6 +1,7 @@
 """Text sheets, CSV and JSON files. The damaged cells and lines are made up for these tests."""
 
 import csv
+import itertools
 import json
 from datetime import date
 from pathlib import Path
@@ -9,9 +10,8 @@ import pytest
 
 from clubstats.plans import histories
 from clubstats.plans.activities import capture_files_load
-from clubstats.schemas import ACTIVITIES, ACTIVITY, LEADERBOARD, MEMBERS
+from clubstats.schemas import ACTIVITIES, ACTIVITY, DATE, DOUBLE, INT, LEADERBOARD, MEMBERS, TEXT
 from clubstats.sources import capture_files, csv_files, sheets
-from clubstats.sources.inputs import read_typed_sheet
 from tests.comparing import assert_same_rows
 from tests.samples import at, bag, frame
 
@@ -66,9 +66,15 @@ def test_written_sheets_are_sorted_numbered_and_plain(spark, many_partitions):
 @pytest.mark.parametrize(
     ("write", "dataset"), [(histories.members_sheet_write, MEMBERS), (histories.leaderboard_sheet_write, LEADERBOARD)]
 )
-def test_written_sheets_read_back_unchanged(spark, data_dir, write, dataset):
-    read_back = sheets.typed_rows(write(spark, data_dir), dataset)
-    assert_same_rows(read_back.drop("sheet_row"), read_typed_sheet(spark, data_dir, dataset).drop("sheet_row"))
+def test_written_sheets_read_back_unchanged_and_replace_longer_ones(spark, store, write, dataset):
+    values = {TEXT: AWKWARD_TEXTS, INT: [-(2**31), 999], DOUBLE: [5e-324, -0.1, 1e300], DATE: [date(2023, 6, 5)]}
+    rows = itertools.islice(zip(*(itertools.cycle(values[field.dataType]) for field in dataset.schema)), 8)
+    history = frame(spark, dataset.schema, [*rows, {}, {}])
+    for version in (history.union(history), history):
+        store.table_of(dataset).replace(version)
+        sheet = write(spark, "unused", store.folder)
+    assert sorted(bag(sheet, "sheet_row")) == [(number,) for number in range(2, 12)]
+    assert_same_rows(sheets.typed_rows(sheet, dataset).drop("sheet_row"), history)
 
 
 def test_csv_export_replaces_the_last_one_and_loses_nothing(spark, store):

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from clubstats.operators.relational import DuplicateKeyError
 from clubstats.schemas import INT, TEXT, schema
 from clubstats.sources import storage, tables, versions
 from tests.samples import bag, frame
@@ -53,6 +54,13 @@ def test_failed_writes_leave_the_old_version(table, rows):
     assert bag(table.read()) == bag([("a", 1), ("d", 4)])
 
 
+def test_a_batch_with_repeated_keys_is_not_merged(table, rows):
+    table.upsert(rows(("a", 1)), unique=True)
+    with pytest.raises(DuplicateKeyError):
+        table.upsert(rows(("a", 2), (None, 3), (None, 4)), unique=True)
+    assert bag(table.read()) == bag([("a", 1)])
+
+
 def test_a_second_writer_is_noticed(table, rows):
     with pytest.raises(versions.ConcurrentWriteError):
         table.versions.publish(lambda _: table.replace(rows(("other", 1))))
