@@ -6,28 +6,31 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clubstats.functions.text import trim
 from clubstats.operators.relational import having, keep_first, lacking_keys
 from clubstats.schemas import DATE, INPUTS, TEXT, schema
 from clubstats.sources.storage import list_names
 
+FOLDER_PREFIX = "capture_date="
 PAGE = INPUTS["raw_activity"]
 REQUIRED = ("capture_id", "club_id", "activity_id", "captured_at")
 
 
 def read_capture_lines(spark: SparkSession, landing_dir: str, days: Sequence[date] | None = None) -> DataFrame:
     """Every line of the given days' folders: its page columns, or its ``damage`` and text."""
-    wanted = tuple(f"capture_date={day}" for day in ([""] if days is None else days))
+    wanted = FOLDER_PREFIX if days is None else tuple(f"{FOLDER_PREFIX}{day}" for day in days)
     folders = [f"{landing_dir}/{name}" for name in list_names(spark, landing_dir) if name.startswith(wanted)]
     lines = spark.read.text(folders) if folders else spark.read.text(landing_dir).where(F.lit(False))
     file = F.col("_metadata.file_path")
     options = {"columnNameOfCorruptRecord": "unparsed", "allowSingleQuotes": "false"}
     parsed = lines.select(
-        F.substring(F.substring_index(file, "capture_date=", -1), 1, 10).cast(DATE).alias("capture_date"),
+        F.substring(F.substring_index(file, FOLDER_PREFIX, -1), 1, 10).cast(DATE).alias("capture_date"),
         file.alias("file_name"),
         "value",
         F.inline_outer(F.array(F.from_json("value", schema(PAGE, unparsed=TEXT), options))),
     )
-    unreadable = F.col("unparsed").isNotNull() | ~F.rtrim("value").endswith("}")
+    # Spark's parser accepts an empty line, and ignores whatever follows a complete object.
+    unreadable = F.col("unparsed").isNotNull() | ~trim("value").endswith("}")
     incomplete = F.greatest(*map(F.isnull, REQUIRED))
     damage = F.when(unreadable, "invalid_json").when(incomplete, "missing_field")
     return parsed.select(

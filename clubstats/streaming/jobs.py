@@ -26,8 +26,8 @@ class Inbox:
         if f"{name}.parquet" not in list_names(spark, self.folder):
             raise FileNotFoundError(f"{self.folder} has no table {name}")
         reader = spark.readStream.schema(INPUTS[name]).option("maxFilesPerTrigger", self.files_per_batch)
-        # As a pattern, the path may also name a single file.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        # As a pattern, the path may also name a single file. Partition folders add no columns.
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}", recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ from clubstats.operators import activities, leaderboards, pages
 from clubstats.plans import reports
 from clubstats.plans.activities import activity_durations
 from clubstats.sources.inputs import read_input
+from clubstats.streaming.jobs import held_rows
 from tests.comparing import executed_plan
 
 
@@ -50,3 +51,13 @@ def test_null_safe_joins_are_hash_joins(spark, data_dir):
     plan = executed_plan(leaderboards.build_leaderboard(read_input(spark, data_dir, "raw_leaderboard")))
     assert "LeftSemi" in plan
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_a_batch_bounds_the_scan_of_every_table_version(spark, store):
+    rows = spark.range(10).selectExpr("id", "id AS moment")
+    table = store.table("history", rows.schema, ["id"])
+    for _ in range(3):
+        table.upsert(rows)
+    pushed = re.findall(r"PushedFilters: .*", executed_plan(held_rows(table, rows, ["id"], since="moment")))
+    assert len(pushed) == 5
+    assert all("GreaterThanOrEqual(moment" in filters for filters in pushed)

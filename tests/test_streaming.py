@@ -1,14 +1,18 @@
 """The continuous jobs with captures out of order. Every delivery is followed by a stop and a restart."""
 
+import json
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from clubstats.plans import live
+from clubstats.plans.activities import capture_files_load
 from clubstats.plans.feed import feed_activity_ids
 from clubstats.schemas import RATE_LIMITED
 from clubstats.sources import versions
+from clubstats.streaming.collection import refusal_windows
+from clubstats.streaming.jobs import Inbox
 from tests.samples import add_file, at, bag, board_row, delivery, feed_entry, member_row, page, write_inputs
 
 
@@ -100,6 +104,24 @@ def test_a_table_that_is_one_file_can_be_streamed(spark, data_dir):
     assert bag(live.stream_feed_new_ids(spark, data_dir)) == bag(listed)
 
 
+def test_loaded_capture_files_feed_a_running_stream(spark, store, tmp_path, configure):
+    def land(capture_id, day):
+        (folder := tmp_path / "landing" / f"capture_date={day}").mkdir(parents=True)
+        (folder / "pages.jsonl").write_text(json.dumps(page(capture_id, captured_at=day), default=str))
+        capture_files_load(spark, str(folder.parent), store.folder)
+
+    configure({"spark.sql.shuffle.partitions": "2"})
+    land(1, "2023-07-10")
+    job = refusal_windows(Inbox(store.folder).stream(spark, "raw_activity"), store)
+    query = job.start(every="200 milliseconds")
+    try:
+        land(2, "2023-07-11")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(job.read(), "pages") == {(1,): 8}
+
+
 def test_a_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="raw_feed"):
         live.stream_feed_new_ids(spark, str(tmp_path))
