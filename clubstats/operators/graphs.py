@@ -6,18 +6,16 @@ run until they are done, and keep their state in the shared folder.
 
 import itertools
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubstats.operators.relational import join_on, lookup
+from clubstats.operators.relational import join_on, lacking_keys, lookup
 from clubstats.sources.storage import new_folder, stage
 
 TILE_SIZE = 512
-MAX_TASK_LINKS = 200_000
+HOPS_PER_PASS = 4
 STEPS_PER_CHECK = 8
 
 
@@ -29,12 +27,13 @@ def pair_up(members: DataFrame, group: Sequence[str], item: str, tile_size: int
     """
     sizes = members.groupBy(*group).count().where(F.col("count") > 1)
     tiles = F.ceil(F.col("count") / tile_size)
-    own, every = F.pmod(F.xxhash64(item), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    sized = join_on(members, sizes, group)
-    left = sized.select(*group, own.alias("tile_a"), every.alias("tile_b"), F.col(item).alias("a"))
-    right = sized.select(*group, every.alias("tile_a"), own.alias("tile_b"), F.col(item).alias("b"))
-    pairs = left.hint("merge").join(right, [*group, "tile_a", "tile_b"])
-    return pairs.where(F.col("a") < F.col("b")).select(*group, "a", "b")
+    sized = join_on(members, sizes, group).withColumn("own", F.pmod(F.xxhash64(item), tiles))
+    from_own, up_to_own = F.explode(F.sequence("own", tiles - 1)), F.explode(F.sequence(F.lit(0), "own"))
+    left = sized.select(*group, "own", from_own, item).toDF(*group, "tile_x", "tile_y", "x")
+    right = sized.select(*group, up_to_own, "own", item).toDF(*group, "tile_x", "tile_y", "y")
+    # Two different tiles meet once, so only a tile with itself gives a pair both ways.
+    pairs = left.hint("merge").join(right, [*group, "tile_x", "tile_y"]).where("tile_x < tile_y OR x < y")
+    return pairs.select(*group, F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -73,48 +72,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup(labels, smallest, ["label"]).drop("label")
 
 
-def hops_in_components(links: DataFrame, components: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
-    """Each ``node`` with its fewest ``hops`` from the node that its component is named after.
+def hops_from(links: DataFrame, roots: DataFrame, hops_per_pass: int = HOPS_PER_PASS) -> DataFrame:
+    """Each reachable ``node`` with its fewest ``hops`` from a ``node`` of ``roots`` that has a link.
 
-    Components of at most ``max_task_links`` are searched within a task, however long their chains are.
-    Larger ones are searched by :func:`hops_from`.
+    A pass takes several hops in one plan, which shuffles the edges once for all of them. It then drops the
+    edges into the nodes that it has reached, so finished components cost nothing more.
     """
-
-    def search(component: pa.Table) -> pa.Table:
-        neighbours = defaultdict(list)
-        for a, b in zip(component["a"].to_pylist(), component["b"].to_pylist()):
-            neighbours[a].append(b)
-            neighbours[b].append(a)
-        queue = [component["component"][0].as_py()]
-        hops = {queue[0]: 0}
-        for node in queue:
-            fresh = {other: hops[node] + 1 for other in neighbours[node] if other not in hops}
-            hops |= fresh
-            queue += fresh
-        nodes = pa.array(queue, component["a"].type)
-        return pa.table({"node": nodes, "hops": pa.array(hops.values(), pa.int32())})
-
-    labelled = lookup(links.select("a", "b"), components.withColumnRenamed("node", "a"), ["a"])
-    sized = stage(lookup(labelled, labelled.groupBy("component").count(), ["component"]))
-    small, large = sized.where(F.col("count") <= max_task_links), sized.where(F.col("count") > max_task_links)
-    in_large = hops_from(large, large.select(F.col("component").alias("node")))
-    return in_large.union(small.groupBy("component").applyInArrow(search, in_large.schema))
-
-
-def hops_from(links: DataFrame, roots: DataFrame) -> DataFrame:
-    """Each reachable ``node`` with its fewest ``hops`` from a node of ``roots``; one pass per hop."""
-    spark = links.sparkSession
-    folder = new_folder(spark, "hops")
-    edges = both_ways(links.select("a", "b")).toDF("node", "neighbour")
-    behind = frontier = stage(roots.select("node").distinct(), f"{folder}/hops=0")
-    for hops in itertools.count(1):
-        if frontier.isEmpty():
-            break
-        reached = join_on(edges, frontier, ["node"], "left_semi").select(F.col("neighbour").alias("node"))
-        # Links go both ways, so a neighbour that was seen before is in one of the last two frontiers.
-        fresh = reached.subtract(frontier.union(behind))
-        behind, frontier = frontier, stage(fresh, f"{folder}/hops={hops}")
-    return spark.read.schema(frontier.withColumn("hops", F.lit(0)).schema).parquet(folder)
+    folder = new_folder(links.sparkSession, "hops")
+    # A free edge to itself carries a node through the later steps of its pass.
+    steps = both_ways(links.select("a", "b")).selectExpr("a", "inline(array((b, 1 AS cost), (a AS b, 0 AS cost)))")
+    edges = stage(steps.distinct().toDF("node", "neighbour", "cost"))
+    reached = roots.select("node").distinct().withColumn("hops", F.lit(0))
+    for number in itertools.count(1):
+        for _ in range(hops_per_pass):
+            further = join_on(edges, reached, ["node"]).groupBy(F.col("neighbour").alias("node"))
+            reached = further.agg(F.min(F.col("hops") + F.col("cost")).alias("hops"))
+        settled = stage(reached, f"{folder}/{number}")
+        reached = settled.where(F.col("hops") == number * hops_per_pass)
+        if reached.isEmpty():
+            return links.sparkSession.read.schema(settled.schema).parquet(folder, recursiveFileLookup=True)
+        edges = stage(lacking_keys(edges, settled.toDF("neighbour", "hops"), ["neighbour"]))
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:

@@ -11,17 +11,16 @@ from clubstats.operators.relational import computed_once, having, join_on, keep_
 from clubstats.schemas import MEMBERS
 from clubstats.sources.storage import checkpoint, stage
 
+ATHLETE_PAIR = ("athlete_a", "athlete_b")
+
 
 def shared_members(members: DataFrame) -> DataFrame:
     """The pairs of clubs that have members in common, with their Jaccard ``overlap``."""
     memberships = _memberships(members)
-    # One athlete stands for all who are in the same clubs. Two sums of hashes identify such a set of
-    # clubs by 128 bits without collecting it.
-    hashes = [F.sum(F.xxhash64(F.lit(name), "club_id").cast("decimal(28)")).alias(name) for name in ("x", "y")]
+    # One athlete stands for all who are in the same clubs.
     stand_ins = (
-        memberships.groupBy("athlete_id")
-        .agg(*hashes)
-        .groupBy("x", "y")
+        _club_sets(memberships, "athlete_id")
+        .groupBy("club_set")
         .agg(F.min("athlete_id").alias("athlete_id"), F.count("*").alias("athletes"))
     )
     club_sets = checkpoint(join_on(memberships, stand_ins, ["athlete_id"]))
@@ -53,48 +52,72 @@ def linked_clubs(members: DataFrame) -> DataFrame:
     return lookup(networks, sizes, ["network_id"])
 
 
+def joint_outings(feed: DataFrame, pages: DataFrame) -> DataFrame:
+    """The pairs of athletes whose activities share a feed entry, with their number of ``outings``."""
+    outings = _shown_outings(feed).select("outing", F.explode("ids").alias("activity_id")).distinct()
+    return _count_outings(_efforts_together(outings, pages))
+
+
 def partners(feed: DataFrame, pages: DataFrame) -> DataFrame:
-    """The pairs of athletes whose activities share a feed entry, with their number of outings."""
-    ids = F.array_distinct(F.array_compact(F.transform("hrefs", lambda href: links.activity_id(href))))
-    entries = computed_once(feed.where(F.size("hrefs") > 1), "ids", F.sort_array(ids))
-    # An outing is shown again at every visit; it is paired up once per club.
-    outings = (
-        entries.withColumn("outing", fingerprint("ids"))
-        .select("club_id", "outing", F.explode("ids").alias("activity_id"))
-        .distinct()
-    )
-    signed = having(loaded_pages(pages).withColumn("athlete_id", links.athlete_id("athlete_href")), "athlete_id")
-    owners = keep_first(signed, ["activity_id"], F.desc("capture_id")).select(
-        "activity_id", F.struct("athlete_id", "activity_id").alias("effort")
-    )
-    efforts = checkpoint(join_on(outings, owners, ["activity_id"]).drop("activity_id"))
-    return (
-        graphs.pair_up(efforts, ["club_id", "outing"], "effort")
-        .where(F.col("a.athlete_id") != F.col("b.athlete_id"))
-        .groupBy(F.col("a.athlete_id").alias("athlete_a"), F.col("b.athlete_id").alias("athlete_b"))
-        .agg(
-            F.count_distinct("a.activity_id", "b.activity_id").alias("outings"),
-            F.count_distinct("club_id").alias("clubs"),
-        )
-    )
+    """:func:`joint_outings`, with the number of ``clubs`` whose feeds showed the two together.
+
+    An outing is paired up once, whichever clubs show it. The clubs are attached to the distinct pairs.
+    """
+    shown = stage(_shown_outings(feed).distinct())
+    club_sets = stage(_club_sets(shown, "outing"))
+    outings = lookup(shown.select("outing", "ids").distinct(), club_sets, ["outing"])
+    together = stage(_efforts_together(outings.withColumn("activity_id", F.explode("ids")).drop("ids"), pages))
+
+    clubs_of_sets = lookup(shown, club_sets, ["outing"]).select("club_set", "club_id").distinct()
+    met_in = join_on(together.select(*ATHLETE_PAIR, "club_set").distinct(), clubs_of_sets, ["club_set"])
+    clubs = met_in.groupBy(*ATHLETE_PAIR).agg(F.count_distinct("club_id").alias("clubs"))
+    return _count_outings(together).join(clubs, list(ATHLETE_PAIR))
 
 
 def regular_groups(pairs: DataFrame, min_outings: int = 2) -> DataFrame:
-    """Groups of athletes connected by :func:`partners` with at least ``min_outings`` together."""
+    """Groups of athletes connected by at least ``min_outings`` of their :func:`joint_outings`."""
     regulars = stage(pairs.where(F.col("outings") >= min_outings).select("athlete_a", "athlete_b").toDF("a", "b"))
     components = stage(graphs.connected_components(regulars))
     sizes = components.groupBy("component").agg(F.count("*").alias("group_size"))
     degrees = graphs.both_ways(regulars).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("partners"))
-    hops = graphs.hops_in_components(regulars, components)
+    hops = graphs.hops_from(regulars, components.where(F.col("node") == F.col("component")))
     grouped = lookup(components, sizes, ["component"]).join(degrees, "node").join(hops, "node")
     return grouped.withColumnsRenamed({"node": "athlete_id", "component": "group_id"})
 
 
 def influence(pairs: DataFrame) -> DataFrame:
-    """The PageRank of each athlete among :func:`partners`, weighted by outings."""
+    """The PageRank of each athlete among :func:`joint_outings`, weighted by their number."""
     weighted = pairs.select("athlete_a", "athlete_b", "outings").toDF("a", "b", "weight")
     return graphs.page_rank(weighted).toDF("athlete_id", "weight", "influence")
 
 
 def _memberships(members: DataFrame) -> DataFrame:
     return checkpoint(members.where(has_text("club_id") & has_text("athlete_id")).select(*MEMBERS.key).distinct())
+
+
+def _club_sets(rows: DataFrame, owner: str) -> DataFrame:
+    """Identify the distinct clubs of each ``owner`` by two sums of hashes, without collecting them."""
+    sums = (F.sum(F.xxhash64(F.lit(name), "club_id").cast("decimal(28)")).alias(name) for name in ("x", "y"))
+    return rows.groupBy(owner).agg(F.struct(*sums).alias("club_set"))
+
+
+def _shown_outings(feed: DataFrame) -> DataFrame:
+    ids = F.array_distinct(F.array_compact(F.transform("hrefs", lambda href: links.activity_id(href))))
+    entries = computed_once(feed.where(F.size("hrefs") > 1), "ids", F.sort_array(ids))
+    return entries.select("club_id", fingerprint("ids").alias("outing"), "ids")
+
+
+def _efforts_together(outings: DataFrame, pages: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of different athletes' activities that agree in all columns but ``activity_id``."""
+    signed = having(loaded_pages(pages).withColumn("athlete_id", links.athlete_id("athlete_href")), "athlete_id")
+    owners = keep_first(signed, ["activity_id"], F.desc("capture_id")).select(
+        "activity_id", F.struct("athlete_id", "activity_id").alias("effort")
+    )
+    efforts = checkpoint(join_on(outings, owners, ["activity_id"]).drop("activity_id"))
+    pairs = graphs.pair_up(efforts, efforts.drop("effort").columns, "effort")
+    named = pairs.withColumns({"athlete_a": F.col("a.athlete_id"), "athlete_b": F.col("b.athlete_id")})
+    return named.where(F.col("athlete_a") != F.col("athlete_b"))
+
+
+def _count_outings(together: DataFrame) -> DataFrame:
+    return together.groupBy(*ATHLETE_PAIR).agg(F.count_distinct("a.activity_id", "b.activity_id").alias("outings"))

@@ -24,9 +24,13 @@ def training_partners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find groups of athletes connected by repeated joint outings, as a basis for forming teams."""
-    return networks.regular_groups(training_partners(spark, data_dir))
+    return networks.regular_groups(_joint_outings(spark, data_dir))
 
 
 def partner_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how central each athlete is in the network of joint outings, to find team captains."""
-    return networks.influence(training_partners(spark, data_dir))
+    return networks.influence(_joint_outings(spark, data_dir))
+
+
+def _joint_outings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return networks.joint_outings(read_input(spark, data_dir, "raw_feed"), read_input(spark, data_dir, "raw_activity"))

@@ -1,13 +1,15 @@
 """Shared fixtures. All people, clubs, places and pages in these tests are made up."""
 
+import itertools
 import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clubstats.session import build_session
 from clubstats.sources.store import Store
+from tests.samples import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +33,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Sample input tables. ``TEST_SCALE`` picks another subfolder of ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to run the tests on the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.01"))
 
 
@@ -39,6 +43,13 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def run(spark, tmp_path) -> Callable[..., DataFrame]:
+    """Run a job, with its further arguments, on a new folder of the given input rows."""
+    folders = (tmp_path / f"inputs {number}" for number in itertools.count())
+    return lambda job, *arguments, **rows: job(spark, write_inputs(next(folders), **rows), *arguments)
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""

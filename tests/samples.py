@@ -110,6 +110,17 @@ def delivery(capture_id: int, activity_id: str, activity_date: str | None = "202
     }
 
 
+def sheet(headings: str, *rows: tuple) -> list[dict]:
+    """Rows of a stored sheet under the given headings, numbered from 2."""
+    return [dict(zip(headings.split(), row, strict=True), sheet_row=number) for number, row in enumerate(rows, 2)]
+
+
+def settings_file(clubs: str, teams: str = "", **general: str) -> str:
+    settings = {"DATE_MIN": "2023-06-05", "DATE_MAX": "2023-07-30", "TIMEZONE": "CET", **general}
+    lines = (f"{name} = {value}" for name, value in settings.items())
+    return "\n".join(["[GENERAL]", *lines, "[SOURCE]", f"CLUB_IDS = {clubs}", f"CLUB_MEMBERS_TEAMS = {teams}"])
+
+
 def _arrow(columns: StructType, rows: Iterable[dict | tuple]) -> pa.Table:
     records = [row if isinstance(row, dict) else dict(zip(columns.names, row, strict=True)) for row in rows]
     assert all(record.keys() <= set(columns.names) for record in records), "unknown column in a sample row"

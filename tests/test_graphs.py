@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from clubstats.operators import graphs, networks
-from clubstats.plans.networks import partner_influence
+from clubstats.plans.networks import partner_influence, training_groups
 from tests.samples import bag, feed_entry, frame, page, write_inputs
 
 
@@ -34,14 +34,30 @@ def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
     assert found == expected | {"lone": "lone"}
 
 
-@pytest.mark.parametrize("max_task_links", [1, 100])
-def test_hops_take_the_shortest_way(spark, max_task_links):
+@pytest.mark.parametrize("hops_per_pass", [1, 2, 5])
+def test_hops_take_the_shortest_way(spark, hops_per_pass):
     links = [*itertools.pairwise(range(8)), (7, 0), (1, 5), (20, 21)]
-    components = frame(spark, "node int, component int", [*((node, 0) for node in range(8)), (20, 20), (21, 20)])
-    hops = graphs.hops_in_components(frame(spark, "a int, b int", links), components, max_task_links)
+    hops = graphs.hops_from(frame(spark, "a int, b int", links), frame(spark, "node int", [(0,), (20,)]), hops_per_pass)
     assert bag(hops) == bag((distances_from(0, links) | distances_from(20, links)).items())
 
 
+def test_training_groups_of_a_long_chain_a_hub_and_a_cycle(run):
+    chain, spokes, cycle = range(100, 131), range(201, 241), range(300, 310)
+    links = [*itertools.pairwise(chain), *((250, spoke) for spoke in spokes), *itertools.pairwise([*cycle, 300])]
+    outings = [*links, *links, (130, 300)]
+    efforts = [(f"{number}{athlete}", athlete) for number, outing in enumerate(outings, 1) for athlete in outing]
+    pages = [page(int(activity), activity, athlete_href=f"/athletes/{athlete}") for activity, athlete in efforts]
+    feed = [feed_entry(number, f"{number}{a}", f"{number}{b}") for number, (a, b) in enumerate(outings, 1)]
+    assert bag(run(training_groups, raw_feed=feed, raw_activity=pages)) == bag(
+        [
+            *((str(athlete), "100", 31, 1 if athlete in (100, 130) else 2, athlete - 100) for athlete in chain),
+            *((str(athlete), "201", 41, 1, 0 if athlete == 201 else 2) for athlete in spokes),
+            ("250", "201", 41, 40, 1),
+            *((str(athlete), "300", 10, 2, min(athlete - 300, 310 - athlete)) for athlete in cycle),
+        ]
+    )
+
+
 def test_page_rank_solves_its_equations(spark):
     # A star and a chain are bipartite, the slowest case to converge.
     links = [(0, spoke, spoke) for spoke in range(1, 20)] + [(n, n + 1, 1) for n in range(19, 35)] + [(36, 37, 5)]
