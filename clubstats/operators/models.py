@@ -16,8 +16,8 @@ from clubstats.operators.relational import having, lookup
 from clubstats.sources.storage import checkpoint, stage
 
 SEED = 2023
-# No effort burns more calories per second; this keeps estimates finite for absurd inputs.
-MAX_BURN_RATE = 10.0
+# The logarithm of nearly the largest double.
+MAX_EXPONENT = 709.0
 # An athlete is recently active with an activity in this many days before the cutoff.
 RECENT_DAYS = 28
 ATHLETES_PER_PARTITION = 250_000
@@ -92,7 +92,8 @@ def estimate_calories(activities: DataFrame, cutoff: date) -> DataFrame:
     inputs = (rate, has_pulse, has_power, has_power * rate, *map(F.col, ("pulse", "power", "speed", "climb")))
     described = lookup(examples, sport_rates, ["activity_type"]).select("*", _features(*inputs))
     model = LinearRegression(solver="normal", regParam=1e-4).fit(described.where(is_training))
-    estimate = (F.least(F.exp("prediction"), F.lit(MAX_BURN_RATE)) * time).alias("estimated_calories")
+    exponent = F.least(F.col("prediction") + F.log(time), F.lit(MAX_EXPONENT))
+    estimate = F.when(time > 0, F.exp(exponent)).otherwise(0.0).alias("estimated_calories")
     return model.transform(described).select("activity_id", "data_split", "calories", estimate)
 
 

@@ -14,8 +14,10 @@ from clubstats.operators.relational import having
 HLL_PRECISION = 14
 # Quantiles are off by at most this fraction of a sport's activities.
 QUANTILE_ERROR = 0.0005
-# Counts of frequent places are off by at most about 0.02% of all activities.
-TRACKED_PLACES = 10_000
+# Tracking so many places for each that could be frequent keeps counts within a twentieth of the threshold.
+TRACKED_PER_FREQUENT_PLACE = 45
+# The most that Spark's sketch can track.
+MAX_TRACKED_PLACES = 1_000_000
 
 
 def athlete_sketches(activities: DataFrame) -> DataFrame:
@@ -50,11 +52,16 @@ def distance_quantiles(activities: DataFrame, percentiles: Sequence[int] = (25,
 
 
 def frequent_locations(activities: DataFrame, min_share: float = 0.0045) -> DataFrame:
-    """The start locations with an estimated share of at least ``min_share`` of all activities."""
+    """The start locations with an estimated share of at least ``min_share`` of all activities.
+
+    The sketch is sized for that share. Raises ``ValueError`` if no sketch is large enough.
+    """
+    if not min_share >= TRACKED_PER_FREQUENT_PLACE / MAX_TRACKED_PLACES:
+        raise ValueError(f"a share of {min_share} is too small for a sketch; count the places exactly")
     located = activities.select(trim("activity_location").alias("place")).where(F.col("place") != "")
-    most = F.lit(min(math.ceil(2 / min_share), TRACKED_PLACES))
+    most, tracked = (F.lit(math.ceil(places / min_share)) for places in (2, TRACKED_PER_FREQUENT_PLACE))
     summary = located.agg(
-        F.call_function("approx_top_k", "place", most, F.lit(TRACKED_PLACES)).alias("places"),
+        F.call_function("approx_top_k", "place", most, tracked).alias("places"),
         F.count("*").alias("total_activities"),
     )
     counted = summary.select(F.inline("places").alias("activity_location", "activities"), "total_activities")

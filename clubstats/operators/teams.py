@@ -52,4 +52,5 @@ def assignment_problems(teams: DataFrame, members: DataFrame) -> DataFrame:
 def _listed_athletes(teams: DataFrame, per: Sequence[str]) -> DataFrame:
     named = teams.withColumn("athlete_team", collapse_spaces("athlete_team"))
     athletes = F.explode(split_list(collapse_spaces("athlete_ids")))
-    return named.select(*per, "athlete_team", athletes.alias("athlete_id"))
+    # One team's list is one row, so the work on its athletes is dealt out. Callers group by athlete anyway.
+    return named.select(*per, "athlete_team", athletes.alias("athlete_id")).repartition(*per, "athlete_id")
