@@ -1,5 +1,8 @@
 """Countries for the locations that athletes type, by exact or near match in a gazetteer."""
 
+import itertools
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from clubstats.schemas import COUNTRY_COLUMNS
 from clubstats.sources.storage import checkpoint
 
 MAX_EDITS = 2
-MAX_BROADCAST_BYTES = 128 * 2**20
+SEGMENTS = 5
 
 
 def place_key(location: ColumnOrName) -> Column:
@@ -54,46 +57,33 @@ def suggest_spellings(locations: DataFrame, gazetteer: DataFrame) -> DataFrame:
 def near_texts(texts: DataFrame, known: DataFrame) -> DataFrame:
     """Every ``text`` and ``known_text`` at most two edits apart, with their ``edit_distance``.
 
-    Two texts that close become equal when at most two characters are deleted from each, so joining
-    on those remainders misses nothing. Unlike words or n-grams, a remainder is shared by near
-    spellings only: a country name that a third of all places end in makes no large bucket.
+    A text is cut into five segments. Two edits leave three of them intact, so joining on each choice of three
+    misses nothing. A text has ten keys whatever its length, and a known text nine times as many, for the
+    ways in which the edits can change the segments' lengths. Each key holds most of a text and its length,
+    so a country name that a third of all places end in makes no large bucket.
     """
-    known = known.select(F.col("text").alias("known_text"))
-    longest, known_bytes = _remainder_sizes(known, "known_text")
-    texts = texts.select("text").where(F.length("text") <= longest + MAX_EDITS)
-    _, text_bytes = _remainder_sizes(texts, "text")
-
-    # Spark can't estimate how much the remainders multiply the rows, so the join is chosen here.
-    smaller, larger = _remainders(known, "known_text"), _remainders(texts, "text")
-    if text_bytes < known_bytes:
-        smaller, larger = larger, smaller
-    strategy = "broadcast" if min(known_bytes, text_bytes) <= MAX_BROADCAST_BYTES else "merge"
-    candidates = larger.join(smaller.hint(strategy), "rest").select("text", "known_text").distinct()
-    measured = candidates.withColumn("edit_distance", F.levenshtein("text", "known_text"))
-    return measured.where(F.col("edit_distance") <= MAX_EDITS)
-
-
-def _remainder_sizes(rows: DataFrame, text: str) -> tuple[int, float]:
-    """The length of the longest text, and an upper bound for the bytes of all :func:`_remainders`."""
-    row_bytes = F.octet_length(text) + 48
-    size = F.pow(F.length(text) + 2, 2) / 2 * row_bytes
-    return tuple(rows.agg(F.zeroifnull(F.max(F.length(text))), F.zeroifnull(F.sum(size))).first())
-
-
-def _remainders(rows: DataFrame, text: str) -> DataFrame:
-    """Hashes of a text with no, one or two characters deleted. Position 0 deletes nothing."""
-
-    def without(value: Column, position: Column) -> Column:
-        return F.concat(F.left(value, position - 1), F.substr(value, position + 1))
-
-    later, earlier = F.col("later"), F.col("earlier")
-    # The texts are small but the work on them is not, so their partitions must not be coalesced.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        rows.distinct()
-        .repartition(partitions)
-        .withColumn("later", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .withColumn("shorter", without(F.col(text), later))
-        .withColumn("earlier", F.explode(F.sequence(F.lit(0), F.greatest(later - 1, F.lit(0)))))
-        .select(text, F.xxhash64(without(F.col("shorter"), earlier)).alias("rest"))
-    )
+    growths = list(itertools.product((-1, 0, 1), repeat=MAX_EDITS))
+    asked = _segment_keys(texts, [(0, 0)])
+    offered = _segment_keys(known, growths).withColumnRenamed("text", "known_text")
+    distance = F.levenshtein("text", "known_text", MAX_EDITS).alias("edit_distance")
+    return asked.join(offered, "key").select("text", "known_text", distance).where("edit_distance >= 0").distinct()
+
+
+def _segment_keys(rows: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
+    """Hashes of each text without two segments, supposing that edits made these longer by ``growths``."""
+    choices = [(*left_out, *grown) for left_out in itertools.combinations(range(SEGMENTS), 2) for grown in growths]
+    text = F.col("text")
+
+    def key(choice: Column) -> Column:
+        first, second, first_growth, second_growth = (choice[at] for at in range(4))
+        length = F.length(text) - first_growth - second_growth
+
+        def start(segment: Column) -> Column:
+            return F.floor(segment * length / SEGMENTS).cast("int")
+
+        between = text.substr(start(first + 1) + first_growth + 1, start(second) - start(first + 1))
+        before, after = F.left(text, start(first)), F.right(text, length - start(second + 1))
+        return F.xxhash64(length, first, second, before, between, after)
+
+    keys = F.array_distinct(F.transform(F.from_json(F.lit(json.dumps(choices)), "array<array<int>>"), key))
+    return rows.select(text).distinct().select(text, F.explode_outer(keys).alias("key"))

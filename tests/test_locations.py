@@ -35,9 +35,20 @@ def test_the_identical_spelling_wins_then_the_smallest(spark):
     )
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, locations.MAX_BROADCAST_BYTES])
-def test_near_matches_equal_comparing_with_every_entry(spark, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(locations, "MAX_BROADCAST_BYTES", broadcast_limit)
+def test_no_two_edits_anywhere_in_a_text_are_missed(spark):
+    def edited(text):
+        places = range(len(text) + 1)
+        return {text[:at] + new + text[at + cut :] for at in places for new, cut in (("x", 0), ("x", 1), ("", 1))}
+
+    known = ["orbywick, velland", "y" * 4000]
+    typed = {twice for once in edited(known[0]) for twice in edited(once)} | {"y" * 3998}
+    near = locations.near_texts(*(frame(spark, "text string", zip(texts)) for texts in (typed, known)))
+    assert bag(near, "text") == bag(zip(typed))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_near_matches_equal_comparing_with_every_entry(spark, tmp_path, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     rng = random.Random(3)
 
     def texts(count):
