@@ -1,38 +1,74 @@
 """HTML character escapes and the JSON that pages carry in attributes."""
 
-import html
+import json
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The escapes that page templates emit. The ampersand is last, so that nothing is decoded twice.
 _COMMON_ESCAPES = {"&quot;": '"', "&#x27;": "'", "&#39;": "'", "&lt;": "<", "&gt;": ">", "&amp;": "&"}
+# In an attribute, a name without a semicolon is no escape if an equals sign follows.
+_ESCAPE = "^&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[0-9a-zA-Z]++(?:;|(?!=)))"
+# The numbers 128 to 159 stand for the characters of Windows-1252, where it has one.
+_WINDOWS_CHARACTERS = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160))
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def unescape(text: Column) -> Column:
-    """Decode named and numeric character escapes once.
+    """Decode the named and numeric character escapes of an attribute value once.
 
-    Nearly all text holds only the common escapes and is decoded in the JVM. Only the rest is sent to
-    Python, which has the full table of names.
+    Nearly all text holds only the common escapes, which are simply replaced. The rest is cut before each
+    ampersand and looked up in the full table of names.
     """
+    pieces = F.split(text, "(?=&)")
+    escapes = F.transform(pieces, lambda piece: F.regexp_extract(piece, _ESCAPE, 0))
 
-    @F.udf("string", useArrow=True)
-    def decode_any(value: str | None) -> str | None:
-        return value and html.unescape(value)
+    def decode(piece: Column, escape: Column) -> Column:
+        return F.coalesce(F.concat(_character(escape), F.substr(piece, F.length(escape) + 1)), piece)
 
-    unusual = F.when(text.rlike(f"(?=&)(?!{'|'.join(_COMMON_ESCAPES)})"), text)
-    for escape, character in _COMMON_ESCAPES.items():
-        text = F.replace(text, F.lit(escape), F.lit(character))
-    return F.coalesce(decode_any(unusual), text)
+    replaced = text
+    for common, character in _COMMON_ESCAPES.items():
+        replaced = F.replace(replaced, F.lit(common), F.lit(character))
+    unusual = text.rlike(f"(?=&)(?!{'|'.join(_COMMON_ESCAPES)})")
+    return F.when(unusual, F.array_join(F.zip_with(pieces, escapes, decode), "")).otherwise(replaced)
+
+
+def is_one_json_value(document: Column) -> Column:
+    """Whether a text ends with its first JSON value. Spark's parser ignores whatever follows that.
+
+    As the first element of an array, the value has to end cleanly for the second to be read. That one is
+    the text's own hash, which the text can't supply itself.
+    """
+    seal = F.xxhash64(document).cast("string")
+    second = F.get_json_object(F.concat(F.lit("["), document, F.lit(","), seal, F.lit("]")), "$[1]")
+    return second.eqNullSafe(seal)
 
 
 def json_text_field(document: Column, field: str) -> Column:
     """A top-level string of a JSON object; null unless the whole document is valid JSON."""
-    # Spark ignores whatever follows a complete value. As the first of two array elements, the document
-    # has to end cleanly for the second one to be read.
-    bracketed = F.concat(F.lit("["), document, F.lit(",null]"))
-    objects = F.from_json(bracketed, f"array<struct<`{field}`: variant>>", _STRICT_JSON)
-    value = F.get(objects, 0)[field]
-    ends_cleanly = (F.array_size(objects) == 2) & F.get(objects, 1).isNull()
+    # The seal of :func:`is_one_json_value`, checked in the same pass that reads the field.
+    seal = F.xxhash64(document).cast("string")
+    sealed = F.concat(F.lit("["), document, F.lit(f',{{"{field}":'), seal, F.lit("}]"))
+    values = F.from_json(sealed, f"array<struct<`{field}`: variant>>", _STRICT_JSON)[field]
+    value, ends_cleanly = F.get(values, 0), F.get(values, 1).cast("string") == seal
     return F.when(ends_cleanly & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
+
+
+def _character(escape: Column) -> Column:
+    """What an escape stands for; null if it is none."""
+    digits = F.regexp_extract(escape, "^&#[xX]?0*([0-9a-fA-F]+)", 1)
+    base = F.when(F.lower(escape).startswith("&#x"), 16).otherwise(10)
+    code = F.when(F.length(digits) <= 7, F.call_function("conv", digits, base, F.lit(10)).cast("int"))
+    numbered = (
+        F.when(code.between(128, 159), F.substr(F.lit(_WINDOWS_CHARACTERS), code - 127, F.lit(1)))
+        .when(code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF), _from_code_point(code))
+        .otherwise("\N{REPLACEMENT CHARACTER}")
+    )
+    names = F.from_json(F.lit(json.dumps(html5)), "map<string, string>")
+    return F.when(escape.startswith("&#"), numbered).when(escape != "", names[F.substr(escape, F.lit(2))])
+
+
+def _from_code_point(code: Column) -> Column:
+    byte_order_mark = F.lit("0000FEFF")
+    return F.decode(F.unhex(F.concat(byte_order_mark, F.lpad(F.hex(code), 8, "0"))), "UTF-32")

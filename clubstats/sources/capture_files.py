@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clubstats.functions.text import trim
+from clubstats.functions.markup import is_one_json_value
 from clubstats.operators.relational import having, keep_first, lacking_keys
 from clubstats.schemas import DATE, INPUTS, TEXT, schema
 from clubstats.sources.storage import list_names
@@ -29,8 +29,7 @@ def read_capture_lines(spark: SparkSession, landing_dir: str, days: Sequence[dat
         "value",
         F.inline_outer(F.array(F.from_json("value", schema(PAGE, unparsed=TEXT), options))),
     )
-    # Spark's parser accepts an empty line, and ignores whatever follows a complete object.
-    unreadable = F.col("unparsed").isNotNull() | ~trim("value").endswith("}")
+    unreadable = F.col("unparsed").isNotNull() | ~is_one_json_value(F.col("value"))
     incomplete = F.greatest(*map(F.isnull, REQUIRED))
     damage = F.when(unreadable, "invalid_json").when(incomplete, "missing_field")
     return parsed.select(

@@ -1,7 +1,9 @@
 """Display text to values. The malformed samples are made up for these tests."""
 
+import html
 from collections.abc import Callable
 from datetime import date
+from html.entities import html5
 
 import pytest
 from pyspark.sql import Column
@@ -134,6 +136,17 @@ def test_character_escapes_are_decoded_once(check):
     check(markup.unescape, {"&quot;a&amp;lt;": '"a&lt;', "&eacute;&#x1F600;&#65;&amp;amp;": "é😀A&amp;", "&": "&"})
 
 
+def test_every_name_and_kind_of_number_is_decoded(spark):
+    numbers = "&#0;&#65x&#x80;&#129;&#xD800;&#xfeff;&#X10FFFD;&#x110000;&#00000000233;&#99999999999999999999;"
+    text = " ".join(f"&{name}" for name in html5) + numbers
+    assert spark.range(1).select(markup.unescape(F.lit(text))).first()[0] == html.unescape(text)
+
+
+def test_query_parameters_are_not_taken_for_escapes(check):
+    kept = ("?w=1&region=eu&timestamp=5", "?a&copy=1", "&nonesuch;&#;&#x;&&")
+    check(markup.unescape, {**dict(zip(kept, kept)), "&copy 2023": "© 2023"})
+
+
 def test_json_field_needs_a_whole_document(check):
     check(
         lambda shown: markup.json_text_field(shown, "src"),
@@ -144,6 +157,7 @@ def test_json_field_needs_a_whole_document(check):
             **unreadable('{"src": "a"', '{"src": "a"} x', '{"src": "a"},{}', "{'src': 'a'}", '[{"src": "a"}]', ""),
             **unreadable('{"src": 1}', '{"src": null}', '{"src": ["a"]}', '{"badge": {"src": "a"}}'),
             **unreadable('{"src": "a"}]', '{"src": "a", "size": "sm', '{"src": "a", "sizes": [1'),
+            **unreadable('{"src":"a"},null] junk', '{"src":"a"},{"src":1}] junk'),
         },
     )
 
