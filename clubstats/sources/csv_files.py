@@ -1,5 +1,9 @@
 """CSV files: lossless exports, and imports of sheets whose layouts differ."""
 
+import posixpath
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,8 +12,7 @@ from clubstats.functions.text import column_name
 from clubstats.operators.relational import lookup
 from clubstats.schemas import TEXT, Dataset, schema
 from clubstats.sources.sheets import sheet_schema
-from clubstats.sources.storage import checkpoint
-from clubstats.sources.versions import Versions
+from clubstats.sources.storage import checkpoint, create_marker, list_names, rename
 
 # Standard CSV with doubled quotes. Spark's defaults would trim spaces, escape with backslashes, turn
 # carriage returns into line feeds and cut times to milliseconds.
@@ -23,19 +26,34 @@ _EXPORT = {
 }
 # A file with quoted line breaks is read by one task, so files are kept to a moderate size.
 ROWS_PER_FILE = 1_000_000
+EXPORT_MARKER = "_EXPORT"
 
 
 def export_csv(rows: DataFrame, path: str) -> str:
-    """Publish ``rows`` as CSV files in place of an earlier export, and return the files' folder."""
-    writer = rows.write.options(**_EXPORT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
-    return Versions(rows.sparkSession, path).publish(writer.csv)
+    """Make the folder ``path`` hold ``rows`` as CSV files and nothing else, and return it.
+
+    The files are written beside it first, so a failed export leaves the earlier one in place. That one is
+    then kept in the sibling folder ``_<name>_versions``. Any other folder at ``path`` is left alone.
+    """
+    spark, (parent, name) = rows.sparkSession, posixpath.split(path.rstrip("/"))
+    earlier = list_names(spark, path)
+    if earlier and not {EXPORT_MARKER, "_published"} & set(earlier):
+        raise FileExistsError(f"{path} holds something else than an export")
+    token = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    written, kept = (posixpath.join(parent, f"_{name}_versions", f"{state}-{token}") for state in ("new", "until"))
+    rows.write.options(**_EXPORT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(written)
+    create_marker(spark, f"{written}/{EXPORT_MARKER}")
+    if name in list_names(spark, parent or "."):
+        rename(spark, path, kept)
+    rename(spark, written, path)
+    return path
 
 
 def read_export(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
-    """The latest export at ``path``. Empty text comes back as null, everything else unchanged."""
-    if not (live := Versions(spark, path).live()):
+    """The export at ``path``. Empty text comes back as null, everything else unchanged."""
+    if EXPORT_MARKER not in list_names(spark, path):
         raise FileNotFoundError(f"nothing has been exported to {path}")
-    return spark.read.schema(columns).options(**_EXPORT, multiLine=True, mode="FAILFAST").csv(live)
+    return spark.read.schema(columns).options(**_EXPORT, multiLine=True, mode="FAILFAST").csv(path)
 
 
 def read_sheet_files(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:

@@ -63,6 +63,13 @@ def create_marker(spark: SparkSession, file: str) -> None:
     file_system.create(path, False).close()
 
 
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Give a folder a name that is not taken."""
+    (file_system, source), (_, target) = _locate(spark, old), _locate(spark, new)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"could not rename {old} to {new}")
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -85,12 +85,20 @@ def test_csv_export_replaces_the_last_one_and_loses_nothing(spark, store):
     ]
     activities = frame(spark, ACTIVITY, [*rows, {"activity_id": "x", "distance": 0.1 + 0.2, "commute": False}])
     csv_files.export_csv(activities.union(activities), path)
-    folder = csv_files.export_csv(activities.coalesce(1), path)
+    csv_files.export_csv(activities.coalesce(1), path)
     assert_same_rows(csv_files.read_export(spark, path, ACTIVITY), activities)
-    with next(Path(folder).glob("*.csv")).open(newline="", encoding="utf-8") as file:
+    (only_file,) = Path(path).rglob("*.csv")
+    with only_file.open(newline="", encoding="utf-8") as file:
         assert [row["activity_description"] for row in csv.DictReader(file)] == [*AWKWARD_TEXTS, ""]
 
 
+def test_csv_export_leaves_a_foreign_folder_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        csv_files.export_csv(spark.range(1), str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_sheet_files_are_matched_by_header(spark, tmp_path):
     (tmp_path / "old").mkdir()
     files = {
@@ -113,14 +121,14 @@ def test_capture_files_load_once_and_quarantine_damage(spark, store, tmp_path):
         required = {"club_id": "1", "activity_id": "7", "captured_at": "2023-07-10T08:00:00.000001"}
         return json.dumps({"capture_id": capture_id, **required, **columns})
 
-    damaged = [line(3)[:-9], line(4) + "x", "", '{"capture_id": 5}']
+    damaged = [line(3)[:-9], line(4) + "x", "", '{"capture_id": 5}', line(7) + line(8), line(9) + " junk}"]
     intact = [line(1, title="a\n😀", kudos=""), line(1, title="a\n😀", kudos=""), line(2, page_error="Not Found")]
     for day, lines in {"2023-07-10": [*damaged, *intact], "2023-07-11": [line(6)]}.items():
         (folder := tmp_path / "landing" / f"capture_date={day}").mkdir(parents=True)
         (folder / "pages.jsonl").write_text("\n".join(lines))
 
     first_day = capture_files_load(spark, str(tmp_path / "landing"), store.folder, days=[date(2023, 7, 10)])
-    assert bag(first_day) == bag([(date(2023, 7, 10), 7, 4, 2, 1, 1)])
+    assert bag(first_day) == bag([(date(2023, 7, 10), 9, 6, 2, 1, 1)])
     capture_files_load(spark, str(tmp_path / "landing"), store.folder)
 
     loaded = capture_files.read_loaded_pages(spark, store.path("raw_activity.parquet"))
