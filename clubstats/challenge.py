@@ -1,7 +1,8 @@
 """The settings of one challenge: its days, time zone, clubs and teams."""
 
+import hashlib
 import zoneinfo
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cache
@@ -9,8 +10,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Entries of the zone database that Spark cannot convert to.
-_UNUSABLE_ZONES = {"Factory", "localtime", "ROC"}
+# Entries of the zone database that name no place.
+_UNUSABLE_ZONES = {"Factory", "localtime"}
 
 
 @cache
@@ -60,7 +61,8 @@ class Challenge:
 
     Without ``clubs``, every captured club takes part. ``teams`` maps team names to lists like ``"7, 8"``
     and takes the place of the teams table. Activity pages count up to 00:00 of the last day, or through
-    that day with ``whole_last_day``.
+    that day with ``whole_last_day``. ``activity_types`` count for manual leaderboards and selections; the
+    histories always keep all types.
     """
 
     first_day: date
@@ -70,6 +72,7 @@ class Challenge:
     load_activities: bool = True
     teams: Mapping[str, str] | None = None
     whole_last_day: bool = False
+    activity_types: tuple[str, ...] | None = None
 
     def __post_init__(self) -> None:
         if not isinstance(self.first_day, date) or not isinstance(self.last_day, date):
@@ -87,6 +90,17 @@ class Challenge:
     def window(self) -> DateWindow:
         return DateWindow(self.first_day, self.last_day, self.whole_last_day)
 
+    @property
+    def digest(self) -> str:
+        """A short name for the settings that decide what captures are merged as."""
+        days = self.first_day, self.last_day, self.whole_last_day, self.time_zone
+        settings = days, sorted(self.clubs or ()), None if self.teams is None else sorted(self.teams.items())
+        return hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
+
+    def types_or(self, others: Sequence[str] | None) -> Sequence[str] | None:
+        """The challenge's activity types, or ``others`` if it lists none."""
+        return others if self.activity_types is None else self.activity_types
+
     def own_rows(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` that belong to the challenge's clubs."""
         return rows if self.clubs is None else rows.where(F.col("club_id").isin(*self.clubs))

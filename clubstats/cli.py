@@ -34,6 +34,8 @@ OPTIONS = {
     "config_ids": {"nargs": "+", "type": int, "metavar": "ID"},
     "days": {"nargs": "+", "type": date.fromisoformat, "metavar": "DAY"},
     "top": {"type": int},
+    "every_visit": {"action": "store_true", "help": "merge members from every visit, not only the latest"},
+    "write_sheets": {"action": "store_true", "help": "overwrite the dashboards' sheets before logging the run"},
     "club_id": {},
     "club_name": {},
     "club_activity_type": {},
@@ -110,4 +112,6 @@ def _challenge(spark: SparkSession, given: argparse.Namespace) -> Challenge:
     else:
         clubs = tuple(given.clubs) if given.clubs else None
         challenge = Challenge(given.first_day, given.last_day, given.time_zone, clubs, not given.skip_activities)
+    if getattr(given, "activity_types", None):
+        challenge = replace(challenge, activity_types=tuple(given.activity_types))
     return replace(challenge, whole_last_day=given.whole_last_day)

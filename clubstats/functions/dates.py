@@ -19,7 +19,9 @@ _TWELVE_HOUR_TIME = "(?:0?[1-9]|1[0-2]):[0-5][0-9] [AP]M"
 
 def local_time(utc: ColumnOrName, zone: Column | str) -> Column:
     """The wall clock of ``zone`` (a name, or a column of names) at a UTC time."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    # The one IANA name that the JVM lacks.
+    known = F.when(F.lit(zone) == "ROC", "Asia/Taipei").otherwise(F.lit(zone))
+    return F.convert_timezone(F.lit("UTC"), known, utc)
 
 
 def local_day(utc: ColumnOrName, zone: Column | str) -> Column:

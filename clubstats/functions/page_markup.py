@@ -24,9 +24,12 @@ PAGE_PARTS = f"""
 """
 
 
-def read_page(html: str | None) -> dict:
-    """The parts of a page in the shape of ``PAGE_PARTS``. A page that is cut off gives what it has."""
-    page = _PageReader()
+def read_page(html: str | None, cells: bool = True) -> dict:
+    """The parts of a page in the shape of ``PAGE_PARTS``. A page that is cut off gives what it has.
+
+    Without ``cells``, the table is only checked for being complete.
+    """
+    page = _PageReader(cells)
     page.feed(html or "")
     page.close()
     return {
@@ -39,8 +42,9 @@ def read_page(html: str | None) -> dict:
 
 
 class _PageReader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, cells: bool) -> None:
         super().__init__()
+        self._wants_cells = cells
         self.headers: dict[str, list[str]] = {}
         self.notices: list[list[str]] = []
         self.headings: list[dict] = []
@@ -65,7 +69,7 @@ class _PageReader(HTMLParser):
             self._open_texts.append((tag, depth, self.notices[-1]))
         elif tag == "table" and self._board_depth is None and BOARD_CLASSES.issubset(classes):
             self._board_depth = depth
-        elif self._in_board():
+        elif self._wants_cells and self._in_board():
             self._start_in_board(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:

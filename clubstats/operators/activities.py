@@ -76,16 +76,17 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return _with_details(loaded_pages(pages).withColumn("activity_date", _activity_date()))
 
 
-def page_versions(
-    pages: DataFrame, window: DateWindow = ANY_DAY, activity_types: Sequence[str] | None = None
+def newest_pages(
+    pages: DataFrame, window: DateWindow = ANY_DAY, activity_types: Sequence[str] | None = None, per: Sequence[str] = ()
 ) -> DataFrame:
-    """Each dated page in ``window`` as an activity, with the capture that it came from.
+    """The latest of each activity's dated pages in ``window``, in each club and for each value of ``per``.
 
-    The window ends at 00:00 of its last day. Stats are parsed only for the pages that pass.
+    The window ends at 00:00 of its last day. Only date and title are read; see :func:`as_activities`.
     """
     dated = computed_once(loaded_pages(pages), "activity_date", _activity_date())
     kept = having(dated, "activity_date").where(window.holds_instant("activity_date"))
-    return _with_details(kept).where(has_type(activity_types)).select(*PAGE_VERSION, *ACTIVITY.names)
+    typed = kept.withColumn("activity_type", _typed_columns()["activity_type"]).where(has_type(activity_types))
+    return newest_page_versions(typed.drop("activity_type"), per)
 
 
 def newest_page_versions(versions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -93,11 +94,16 @@ def newest_page_versions(versions: DataFrame, per: Sequence[str] = ()) -> DataFr
     return keep_first(versions, [*per, *ACTIVITIES.key], *map(F.desc, PAGE_VERSION))
 
 
+def as_activities(dated_pages: DataFrame, *keep: str) -> DataFrame:
+    """Parse the stats of the pages that :func:`newest_pages` has picked, keeping their order."""
+    return _with_details(dated_pages).select(*keep, *ACTIVITY.names)
+
+
 def build_activities(
     pages: DataFrame, window: DateWindow = ANY_DAY, activity_types: Sequence[str] | None = None
 ) -> DataFrame:
     """The typed activities table: one row per club and activity, from its latest page in ``window``."""
-    return newest_page_versions(page_versions(pages, window, activity_types)).drop(*PAGE_VERSION)
+    return as_activities(newest_pages(pages, window, activity_types))
 
 
 def current_listings(deliveries: DataFrame) -> DataFrame:

@@ -33,12 +33,6 @@ def announcements(feed: DataFrame, window: DateWindow, zone: str) -> DataFrame:
     return linked_activities(entries).select(*KEY)
 
 
-def only_announced(activities: DataFrame, feed: DataFrame, window: DateWindow, zone: str) -> DataFrame:
-    """The ``activities``, one row per club and id, that their club's feed announced in ``window``."""
-    # Both sides are unique and already partitioned by the key, so a plain join adds no shuffle.
-    return activities.join(announcements(feed, window, zone).distinct(), KEY, "left_semi").select(activities.columns)
-
-
 def fetch_list(feed: DataFrame, window: DateWindow, zone: str) -> DataFrame:
     """The distinct announced activities, numbered per club in the order of fetching."""
     announced = announcements(feed, window, zone).distinct()

@@ -12,7 +12,7 @@ from clubstats.functions.dates import local_day, week_columns, week_start
 from clubstats.functions.sports import has_type
 from clubstats.functions.text import trim
 from clubstats.functions.totals import total
-from clubstats.operators.clubs import club_header_columns
+from clubstats.operators.clubs import CLUB_COLUMNS, club_header_columns
 from clubstats.operators.relational import (
     conform,
     having,
@@ -22,8 +22,7 @@ from clubstats.operators.relational import (
     replace_keys,
     require_unique,
 )
-from clubstats.schemas import BOARD_ROW, LEADERBOARD, MEMBER_ATTRIBUTES, MEMBERS, pick
-from clubstats.sources.storage import checkpoint
+from clubstats.schemas import BOARD_ROW, LEADERBOARD, MEMBER_ATTRIBUTES, MEMBERS, pick, schema
 
 # A captured board shows only so many athletes.
 BOARD_SIZE = 100
@@ -34,6 +33,7 @@ DASHES = "--"
 
 VALUE_COLUMNS = tuple(BOARD_ROW.names[BOARD_ROW.names.index("rank") :])
 CLUB_WEEK = ("club_id", "leaderboard_date_start")
+BOARD_PLACE = (*LEADERBOARD.key, "athlete_id")
 
 
 def read_values(board_rows: DataFrame) -> DataFrame:
@@ -65,21 +65,24 @@ def build_leaderboard(
     return with_board_columns(final).withColumns(club_header_columns()).select(*per, *BOARD_ROW.names)
 
 
-def week_coverage(board_rows: DataFrame, window: DateWindow, zone: str) -> DataFrame:
-    """For each captured club and each week of a closed ``window``: how completely it is on record.
+def board_captures(board_rows: DataFrame) -> DataFrame:
+    """The boards that captured rows belong to, with their number of ``ranks``."""
+    return board_rows.groupBy("club_id", "captured_at", "week_offset").agg(F.max(_typed_cells()["rank"]).alias("ranks"))
+
+
+def week_coverage(captures: DataFrame, clubs: DataFrame, window: DateWindow, zone: str) -> DataFrame:
+    """For each of ``clubs`` and each week of a closed ``window``: how completely ``captures`` record it.
 
     A week is ``final`` if it was captured after its Sunday, ``unfinished`` if only while it ran, and
-    ``missing`` if never or if its board was empty. ``cut_off`` says that the board was full.
+    ``missing`` if never. ``cut_off`` says that the board was full.
     """
-    captures = checkpoint(
-        board_rows.groupBy("club_id", "captured_at", "week_offset").agg(F.max(_typed_cells()["rank"]).alias("ranks"))
-    )
+    newest = F.max(F.struct("captured_at", "ranks"))
     last = in_weeks(captures, window, zone).groupBy(*CLUB_WEEK).agg(
-        F.max("captured_at").alias("last_captured_at"), F.max_by("ranks", "captured_at").alias("ranks")
+        newest["captured_at"].alias("last_captured_at"), newest["ranks"].alias("ranks")
     )
     days = F.sequence(F.lit(window.first_day), F.lit(window.last_day))
     mondays = F.explode(F.filter(days, lambda day: F.weekday(day) == 0))
-    weeks = captures.select("club_id").distinct().withColumn("leaderboard_date_start", mondays)
+    weeks = clubs.select("club_id").distinct().withColumn("leaderboard_date_start", mondays)
     days_after_start = F.datediff(local_day("last_captured_at", zone), "leaderboard_date_start")
     status = F.when(days_after_start >= 7, "final").when(days_after_start < 7, "unfinished").otherwise("missing")
     return lookup(weeks.where(window.holds_week("leaderboard_date_start")), last, CLUB_WEEK).select(
@@ -105,19 +108,20 @@ def roll_up_weeks(
     activities: DataFrame,
     activity_types: Sequence[str] | None = None,
     *,
+    per: Sequence[str] = (),
     club_id: str | None = None,
     club_name: str | None = None,
     club_activity_type: str | None = None,
     club_location: str | None = None,
 ) -> DataFrame:
-    """Unranked leaderboard rows per athlete and week, all credited to the given club.
+    """Unranked leaderboard rows per athlete, week and value of ``per``, all credited to the given club.
 
     An activity that is listed under two clubs counts once in ``activities`` but twice in the measures.
     """
     weeks = (
         having(activities, "activity_date")
         .where(has_type(activity_types))
-        .groupBy(week_start("activity_date").alias("monday"), "athlete_id", "athlete_name")
+        .groupBy(*per, week_start("activity_date").alias("monday"), "athlete_id", "athlete_name")
         .agg(F.count_distinct("activity_id").alias("activities"), *weekly_measures())
     )
     labels = {
@@ -128,7 +132,7 @@ def roll_up_weeks(
         "rank": F.lit(UNRANKED),
         **week_columns(F.col("monday")),
     }
-    return conform(weeks.withColumns(labels), BOARD_ROW).drop("pace")
+    return conform(weeks.withColumns(labels), schema(pick(weeks.schema, *per), BOARD_ROW)).drop("pace")
 
 
 def backfill(
@@ -138,25 +142,47 @@ def backfill(
     activity_types: Sequence[str] | None = None,
 ) -> DataFrame:
     """The board, plus an unranked row for each athlete who was active in a club week but isn't on it."""
-    place = [*CLUB_WEEK, "athlete_id"]
-    logged = (
-        having(listings, "club_id", "athlete_id", "activity_date")
-        .where(has_type(activity_types) & window.holds_day_of("activity_date"))
-        .withColumn("leaderboard_date_start", week_start("activity_date"))
-        .groupBy(place)
-        .agg(F.lit(UNRANKED).alias("rank"), F.count("*").alias("activities"), *weekly_measures())
-    )
+    place, logged = [*CLUB_WEEK, "athlete_id"], _logged_weeks(listings, window, activity_types)
     columns = pick(BOARD_ROW, *CLUB_WEEK, *VALUE_COLUMNS)
     captured = conform(board, columns).withColumn("origin", F.lit("board"))
     missing = conform(lacking_keys(logged, board, place), columns).withColumn("origin", F.lit("manual"))
     return captured.union(missing).drop("athlete_name", "average_speed", "pace")
 
 
+def unlisted_rows(
+    history: DataFrame,
+    listings: DataFrame,
+    clubs: DataFrame,
+    window: DateWindow = ANY_DAY,
+    activity_types: Sequence[str] | None = None,
+) -> DataFrame:
+    """Whole unranked rows, with the headers in ``clubs``, for active athletes that ``history`` lacks in a week."""
+    logged = _logged_weeks(listings, window, activity_types).withColumns(week_columns(F.col("leaderboard_date_start")))
+    missing = lacking_keys(logged, history, BOARD_PLACE)
+    return conform(lookup(missing, clubs.select("club_id", *CLUB_COLUMNS), ["club_id"]), BOARD_ROW)
+
+
+def with_member_attributes(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Give board rows their member's current attributes; ``members`` has one row per member."""
+    return lookup(conform(rows, BOARD_ROW), members.select(*MEMBERS.key, *MEMBER_ATTRIBUTES), MEMBERS.key)
+
+
 def merge_leaderboard(history: DataFrame, batch: DataFrame, members: DataFrame) -> DataFrame:
     """Replace the club weeks that ``batch`` has, then give every row its member's current attributes."""
     require_unique(members, MEMBERS.key, "the members table")
     weeks = replace_keys(conform(history, BOARD_ROW), conform(batch, BOARD_ROW), LEADERBOARD.key)
-    return lookup(weeks, members.select(*MEMBERS.key, *MEMBER_ATTRIBUTES), MEMBERS.key)
+    return with_member_attributes(weeks, members)
+
+
+def _logged_weeks(listings: DataFrame, window: DateWindow, activity_types: Sequence[str] | None) -> DataFrame:
+    name = F.max_by("athlete_name", "capture_id").alias("athlete_name")
+    return (
+        having(listings, "club_id", "athlete_id", "activity_date")
+        .where(has_type(activity_types) & window.holds_day_of("activity_date"))
+        .withColumn("leaderboard_date_start", week_start("activity_date"))
+        .groupBy(*CLUB_WEEK, "athlete_id")
+        .agg(name, F.lit(UNRANKED).alias("rank"), F.count("*").alias("activities"), *weekly_measures())
+    )
 
 
 @cache

@@ -1,8 +1,13 @@
 """Leaderboard pages captured as HTML: their status, club header, table cells and typed rows."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from clubstats.challenge import ANY_DAY, DateWindow
 from clubstats.functions import links, page_markup
@@ -10,7 +15,7 @@ from clubstats.functions.text import column_name, empty_to_null, first_line, squ
 from clubstats.operators.clubs import CLUB_COLUMNS
 from clubstats.operators.leaderboards import CLUB_WEEK, in_weeks, with_board_columns
 from clubstats.operators.relational import having, keep_first
-from clubstats.schemas import BOARD_ROW, RATE_LIMITED
+from clubstats.schemas import BOARD_ROW, RATE_LIMITED, schema
 
 # The page reader travels with the job, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(page_markup)
@@ -30,17 +35,32 @@ HEADINGS = {
     "elev_gain": "elev_gain",
 }
 PAGE_HEADER_COLUMNS = ("page_id", "club_id", "week_offset", *CLUB_COLUMNS, "status")
+PAGES_PER_STEP = 256
+
+
+def with_club_id(pages: DataFrame) -> DataFrame:
+    """Add the club of each page's address, so that clubs can be chosen before anything is parsed."""
+    return pages.withColumn("club_id", links.club_id("url"))
 
 
-def read_pages(pages: DataFrame) -> DataFrame:
-    """One row per page: its club header, ``status``, ``column_names`` and table ``rows``.
+def read_pages(pages: DataFrame, cells: bool = True) -> DataFrame:
+    """One row per page: its club header, ``status``, and with ``cells`` its ``column_names`` and table ``rows``.
 
     The status is ``rate_limited``, ``empty`` (nobody was active), ``ok``, or ``broken`` if the
     leaderboard table is missing or cut off.
     """
-    # Marked non-deterministic only to stop Spark from parsing the page again for each filter.
-    read_page = F.udf(page_markup.read_page, page_markup.PAGE_PARTS, useArrow=True).asNondeterministic()
-    parts = pages.select("page_id", "url", "captured_at", read_page("html").alias("page"))
+    page_parts = StructType.fromDDL(page_markup.PAGE_PARTS)
+    arrow_parts = to_arrow_type(page_parts)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), PAGES_PER_STEP):
+                step = batch.slice(start, PAGES_PER_STEP)
+                parsed = [page_markup.read_page(html, cells) for html in step["html"].to_pylist()]
+                yield step.drop_columns("html").append_column("page", pa.array(parsed, arrow_parts))
+
+    captured = pages.select("page_id", "url", "captured_at", "html")
+    parts = captured.mapInArrow(parse, schema(captured.drop("html").schema, page=page_parts))
     sport = empty_to_null(trim("page.club_activity_type"))
     status = (
         F.when(F.exists("page.notices", lambda notice: trim(notice) == RATE_LIMITED), "rate_limited")
@@ -68,6 +88,13 @@ def unusable_pages(read: DataFrame) -> DataFrame:
     return failed.select("page_id", "url", "captured_at", "status")
 
 
+def board_captures(read: DataFrame) -> DataFrame:
+    """The pages from :func:`read_pages` that show a board, even an empty one, with its number of ``ranks``."""
+    shown = having(read, "club_id").where(F.col("status").isin("ok", "empty"))
+    ranks = F.when(F.col("status") == "ok", F.size("rows")).otherwise(0)
+    return shown.select("club_id", "captured_at", "week_offset", ranks.alias("ranks"))
+
+
 def table_cells(read: DataFrame) -> DataFrame:
     """One row per cell of the usable pages from :func:`read_pages`."""
     rows = _usable(read).select("page_id", "column_names", F.posexplode("rows").alias("row", "cells"))

@@ -91,6 +91,14 @@ def replace_keys(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> Da
     return batch.unionByName(lacking_keys(history, batch, key))
 
 
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two tables hold the same rows equally often, going by two sums of 64-bit hashes; no shuffle."""
+    row = F.to_json(F.struct(*one.columns)).alias("row")
+    signed = one.select(row, F.lit(1).alias("sign")).union(other.select(row, F.lit(-1)))
+    sums = (F.sum(F.xxhash64(F.lit(seed), "row").cast("decimal(20)") * F.col("sign")) for seed in range(2))
+    return not any(signed.agg(*sums).first())
+
+
 def require_unique(rows: DataFrame, key: Sequence[str], what: str) -> None:
     """Raise :class:`DuplicateKeyError`, naming one offending key, if any key repeats."""
     repeated = rows.groupBy(*key).count().where(F.col("count") > 1).first()

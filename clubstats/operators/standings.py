@@ -109,9 +109,9 @@ def rank_team_weeks(activities: DataFrame, teams: DataFrame, window: DateWindow
     )
 
 
-def team_totals(activities: DataFrame, places: DataFrame, window: DateWindow = ANY_DAY) -> DataFrame:
-    """The totals in ``window`` of each team in ``places``; zeros for an idle one."""
-    by_athlete = (
+def athlete_totals(activities: DataFrame, window: DateWindow = ANY_DAY) -> DataFrame:
+    """The totals of each athlete who was active in ``window``."""
+    return (
         having(activities, "athlete_id", "activity_date")
         .where(window.holds_day_of("activity_date"))
         .groupBy("athlete_id")
@@ -122,6 +122,10 @@ def team_totals(activities: DataFrame, places: DataFrame, window: DateWindow = A
             F.max("activity_date").alias("last_activity_at"),
         )
     )
+
+
+def sum_by_team(by_athlete: DataFrame, places: DataFrame) -> DataFrame:
+    """:func:`athlete_totals` added up for each team in ``places``; zeros for an idle one."""
     return (
         lookup(places, by_athlete, ["athlete_id"])
         .groupBy("athlete_team")

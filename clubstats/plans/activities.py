@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clubstats.challenge import SUMMER_2023, Challenge
 from clubstats.operators import activities, audits, fair_play
-from clubstats.operators.relational import having
+from clubstats.operators.relational import having, sorted_by
 from clubstats.schemas import ACTIVITIES
 from clubstats.sources import capture_files
-from clubstats.sources.inputs import read_input, read_typed_sheet, spread
+from clubstats.sources.inputs import read_input, read_typed_sheet
 from clubstats.sources.storage import stage
 from clubstats.sources.store import Store
 
@@ -40,9 +40,11 @@ def activities_build(
     """Turn captured activity pages into the typed activities of the challenge window."""
     store = Store(spark, out_dir)
     pages = challenge.own_rows(_pages(spark, data_dir))
-    built = activities.build_activities(pages, challenge.window, activity_types)
+    newest = activities.newest_pages(pages, challenge.window, activity_types)
+    # Sorting reads its input twice, so the stats are parsed after it.
+    built = activities.as_activities(sorted_by(newest, ACTIVITIES.order))
     written, _ = store.together(
-        lambda: store.publish("built/activities", built, ACTIVITIES.order),
+        lambda: store.publish("built/activities", built),
         lambda: store.quarantine("activity_pages", activities.rejected_pages(pages), ["capture_id"]),
     )
     return written
@@ -86,12 +88,13 @@ def activities_by_type_and_window(
     )
     if challenge is None:
         return activities.select_activities(listings, activity_types)
-    return activities.select_activities(challenge.own_rows(listings), activity_types, challenge.window)
+    own = challenge.own_rows(listings)
+    return activities.select_activities(own, challenge.types_or(activity_types), challenge.window)
 
 
 def export_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Choose and order the stored activities whose GPS tracks are to be exported, by sport family."""
-    chosen = activities.tracks_to_export(read_typed_sheet(spark, data_dir, ACTIVITIES))
+    chosen = stage(activities.tracks_to_export(read_typed_sheet(spark, data_dir, ACTIVITIES)))
     order = ["activity_type", "export_order"]
     Store(spark, out_dir).publish("lists/tracks_to_export", chosen.select(*order, "activity_id").distinct(), order)
     return chosen
@@ -119,7 +122,7 @@ def parse_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_input(spark, data_dir, "raw_activity"))
+    return read_input(spark, data_dir, "raw_activity")
 
 
 def _page_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

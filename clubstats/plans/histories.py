@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from clubstats.operators import audits
 from clubstats.operators.activities import current_listings
-from clubstats.schemas import ACTIVITIES, ACTIVITY, LEADERBOARD, MEMBERS, Dataset
+from clubstats.schemas import ACTIVITIES, ACTIVITY, LEADERBOARD, MEMBERS
 from clubstats.sources import csv_files, sheets
 from clubstats.sources.inputs import read_input, read_sheet, read_typed_sheet
+from clubstats.sources.storage import folder_bytes
 from clubstats.sources.store import Store
 
 
@@ -36,19 +37,25 @@ def leaderboard_files_import(spark: SparkSession, data_dir: str, out_dir: str |
 def activities_sheet_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Overwrite the dashboards' activity sheet with the current activities as sorted, numbered text."""
     listings = current_listings(read_input(spark, data_dir, "club_activities"))
-    return _write_sheet(Store(spark, out_dir), ACTIVITIES, listings)
+    return Store(spark, out_dir).write_sheet(ACTIVITIES, listings)
+
+
+def activity_history_sheet_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Overwrite the dashboards' activity sheet with the whole activity history as sorted, numbered text."""
+    store = Store(spark, out_dir)
+    return store.write_sheet(ACTIVITIES, store.history(ACTIVITIES, data_dir))
 
 
 def members_sheet_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Overwrite the dashboards' member sheet with the member history as sorted, numbered text."""
     store = Store(spark, out_dir)
-    return _write_sheet(store, MEMBERS, store.history(MEMBERS, data_dir))
+    return store.write_sheet(MEMBERS, store.history(MEMBERS, data_dir))
 
 
 def leaderboard_sheet_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Overwrite the dashboards' leaderboard sheet with the leaderboard history as sorted, numbered text."""
     store = Store(spark, out_dir)
-    return _write_sheet(store, LEADERBOARD, store.history(LEADERBOARD, data_dir))
+    return store.write_sheet(LEADERBOARD, store.history(LEADERBOARD, data_dir))
 
 
 def activities_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,5 +92,7 @@ def leaderboard_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile(board, read_typed_sheet(spark, data_dir, ACTIVITIES))
 
 
-def _write_sheet(store: Store, dataset: Dataset, rows: DataFrame) -> DataFrame:
-    return store.publish(f"sheets/{dataset.name}", sheets.as_sheet(rows, dataset))
+def superseded_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the paths in the store at ``data_dir`` that no new reader needs, for a retention policy to remove."""
+    paths = [(path, folder_bytes(spark, path)) for path in Store(spark, data_dir).superseded()]
+    return spark.createDataFrame(paths, "path string, bytes long")

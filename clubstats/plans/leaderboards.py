@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clubstats.challenge import SUMMER_2023, Challenge
 from clubstats.operators import leaderboards, pages
 from clubstats.operators.activities import current_listings
+from clubstats.operators.relational import having
 from clubstats.schemas import LEADERBOARD
-from clubstats.sources.inputs import read_input, spread
+from clubstats.sources.inputs import read_input
 from clubstats.sources.storage import checkpoint
 from clubstats.sources.store import Store
 
@@ -35,15 +37,19 @@ def weekly_leaderboard(
     out_dir: str | None = None,
     activity_types: Sequence[str] | None = BOARD_TYPES,
     *,
+    challenge: Challenge = SUMMER_2023,
     club_id: str | None = None,
     club_name: str | None = None,
     club_activity_type: str | None = None,
     club_location: str | None = None,
 ) -> DataFrame:
-    """Roll individually collected activities up into Monday-to-Sunday leaderboard rows per athlete."""
+    """Roll individually collected activities up into Monday-to-Sunday leaderboard rows per athlete.
+
+    The challenge chooses the clubs and, if it lists any, the activity types. All weeks count.
+    """
     board = leaderboards.roll_up_weeks(
-        current_listings(read_input(spark, data_dir, "club_activities")),
-        activity_types,
+        current_listings(challenge.own_rows(read_input(spark, data_dir, "club_activities"))),
+        challenge.types_or(activity_types),
         club_id=club_id,
         club_name=club_name,
         club_activity_type=club_activity_type,
@@ -75,24 +81,32 @@ def leaderboard_backfill(
     """Add unranked rows for late joiners and others whose activities a captured club week lacks."""
     board = checkpoint(_captured(spark, data_dir, challenge))
     listings = current_listings(challenge.own_rows(read_input(spark, data_dir, "club_activities")))
-    completed = leaderboards.backfill(board, listings, challenge.window, activity_types)
+    completed = leaderboards.backfill(board, listings, challenge.window, challenge.types_or(activity_types))
     return Store(spark, out_dir).publish("built/backfilled_leaderboard", completed, LEADERBOARD.order)
 
 
 def leaderboard_coverage(spark: SparkSession, data_dir: str, challenge: Challenge = SUMMER_2023) -> DataFrame:
-    """Show which club weeks were captured complete, unfinished or never; the site keeps only two weeks."""
+    """Show which club weeks were captured complete, unfinished or never; the site keeps only two weeks.
+
+    Boards captured as rows and as HTML both count. Every club of the challenge is shown, or else every club
+    that a capture was tried for.
+    """
     rows = challenge.own_rows(read_input(spark, data_dir, "raw_leaderboard"))
-    return leaderboards.week_coverage(rows, challenge.window, challenge.time_zone)
+    html = _own_pages(spark, data_dir, challenge)
+    captures = leaderboards.board_captures(rows).unionByName(pages.board_captures(pages.read_pages(html)))
+    listed = spark.range(1).select(F.explode(F.lit(list(challenge.clubs or ())).cast("array<string>")))
+    clubs = rows.select("club_id").union(having(html, "club_id").select("club_id")).union(listed)
+    return leaderboards.week_coverage(captures, clubs, challenge.window, challenge.time_zone)
 
 
 def page_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each leaderboard page as usable, empty, rate-limited or broken, and read its club header."""
-    return _read_pages(spark, data_dir).select(*pages.PAGE_HEADER_COLUMNS)
+    return pages.read_pages(read_input(spark, data_dir, "raw_page"), cells=False).select(*pages.PAGE_HEADER_COLUMNS)
 
 
 def page_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the leaderboard table from each HTML page, with column names and each cell's link."""
-    return pages.table_cells(_read_pages(spark, data_dir))
+    return pages.table_cells(pages.read_pages(read_input(spark, data_dir, "raw_page")))
 
 
 def leaderboard_from_pages(
@@ -100,7 +114,7 @@ def leaderboard_from_pages(
 ) -> DataFrame:
     """Build the typed weekly leaderboard straight from captured HTML pages."""
     store = Store(spark, out_dir)
-    read = checkpoint(challenge.own_rows(_read_pages(spark, data_dir)))
+    read = checkpoint(pages.read_pages(_own_pages(spark, data_dir, challenge)))
     board = pages.leaderboard_of_pages(read, challenge.window, challenge.time_zone)
     written, _ = store.together(
         lambda: store.publish("built/page_leaderboard", board, LEADERBOARD.order),
@@ -109,8 +123,8 @@ def leaderboard_from_pages(
     return written
 
 
-def _read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.read_pages(spread(read_input(spark, data_dir, "raw_page")))
+def _own_pages(spark: SparkSession, data_dir: str, challenge: Challenge) -> DataFrame:
+    return challenge.own_rows(pages.with_club_id(read_input(spark, data_dir, "raw_page")))
 
 
 def _captured(spark: SparkSession, data_dir: str, challenge: Challenge) -> DataFrame:

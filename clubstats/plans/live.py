@@ -8,9 +8,7 @@ a job running instead, build it from :mod:`clubstats.streaming` and ``start`` it
 from pyspark.sql import DataFrame, SparkSession
 
 from clubstats.challenge import SUMMER_2023, Challenge
-from clubstats.operators.members import first_stored_rows
-from clubstats.schemas import ACTIVITIES, LEADERBOARD, MEMBERS
-from clubstats.sources.inputs import read_input, read_teams
+from clubstats.sources.inputs import read_teams
 from clubstats.sources.store import Store
 from clubstats.streaming import collection, merges, totals
 from clubstats.streaming.jobs import Inbox
@@ -24,9 +22,8 @@ def stream_activities_merge(
     inbox: Inbox | None = None,
 ) -> DataFrame:
     """Parse newly captured activity pages and upsert them into the activity history."""
-    store = Store(spark, out_dir)
     pages = _stream(spark, data_dir, inbox, "raw_activity")
-    return merges.merge_activity_pages(pages, store.history(ACTIVITIES, data_dir), store, challenge).catch_up()
+    return merges.merge_activity_pages(pages, data_dir, Store(spark, out_dir), challenge).catch_up()
 
 
 def stream_members_merge(
@@ -37,10 +34,8 @@ def stream_members_merge(
     inbox: Inbox | None = None,
 ) -> DataFrame:
     """Fold newly captured member rows into the member history, keeping first-seen dates."""
-    store = Store(spark, out_dir)
-    rows, history = _stream(spark, data_dir, inbox, "raw_member"), first_stored_rows(store.history(MEMBERS, data_dir))
-    gazetteer, teams = read_input(spark, data_dir, "gazetteer"), read_teams(spark, data_dir, challenge)
-    return merges.merge_member_rows(rows, history, gazetteer, teams, store, challenge).catch_up()
+    rows = _stream(spark, data_dir, inbox, "raw_member")
+    return merges.merge_member_rows(rows, data_dir, Store(spark, out_dir), challenge).catch_up()
 
 
 def stream_leaderboard_merge(
@@ -51,9 +46,8 @@ def stream_leaderboard_merge(
     inbox: Inbox | None = None,
 ) -> DataFrame:
     """Replace club weeks of the leaderboard history as newer captures arrive."""
-    store = Store(spark, out_dir)
     rows = _stream(spark, data_dir, inbox, "raw_leaderboard")
-    return merges.merge_board_rows(rows, store.history(LEADERBOARD, data_dir), store, challenge).catch_up()
+    return merges.merge_board_rows(rows, data_dir, Store(spark, out_dir), challenge).catch_up()
 
 
 def stream_weekly_leaderboard(

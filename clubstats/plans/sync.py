@@ -1,25 +1,32 @@
 """The scheduled run and its steps: merge what was captured into the three long-lived histories.
 
 The site shows only recent activities and two weeks of boards, so the histories keep what is no longer
-visible. Each step starts from the store in ``out_dir`` (or, the first time, from the text sheet),
-publishes atomically and can be repeated. A run that stopped is restarted by running it again.
+visible. Each step starts from the store in ``out_dir`` (or, the first time, from the text sheet), reads only
+the capture files that it has not merged yet, and publishes one sorted table atomically. With nothing new it
+writes nothing. A run that stopped is restarted by running it again.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubstats.challenge import SUMMER_2023, Challenge
-from clubstats.operators import activities, audits, feed, leaderboards, members
-from clubstats.plans.leaderboards import leaderboard_from_pages
-from clubstats.schemas import ACTIVITIES, LEADERBOARD, MEMBERS
-from clubstats.sources.inputs import read_input, read_teams, spread
-from clubstats.sources.storage import checkpoint
-from clubstats.sources.store import Store
+from clubstats.merging import Merger
+from clubstats.operators import activities, audits, clubs, leaderboards, members
+from clubstats.operators.relational import conform, having_keys, lacking_keys, require_unique, same_rows
+from clubstats.plans.leaderboards import BOARD_TYPES, leaderboard_from_pages
+from clubstats.schemas import ACTIVITIES, ACTIVITY, LEADERBOARD, MEMBERS, pick
+from clubstats.sources import sheets
+from clubstats.sources.deliveries import Deliveries
+from clubstats.sources.inputs import input_path, read_input, read_teams, uses_teams_table
+from clubstats.sources.storage import stage
+from clubstats.sources.store import Audit, Store
+
+HISTORIES = (MEMBERS, LEADERBOARD, ACTIVITIES)
 
 
 def challenge_run(
@@ -28,17 +35,26 @@ def challenge_run(
     out_dir: str | None = None,
     challenge: Challenge = SUMMER_2023,
     finished_at: datetime | None = None,
+    *,
+    every_visit: bool = False,
+    write_sheets: bool = False,
+    audit: Audit | None = None,
 ) -> DataFrame:
     """Update members, leaderboard and activities, log the run, and summarise the tables per club.
 
-    The log is written last, so it only ever shows finished runs. It holds ``finished_at``, by default
-    the current time, on the challenge's wall clock.
+    Members come from each club's latest list, or from ``every_visit`` however late it is delivered. With
+    ``write_sheets``, the dashboards' sheets are overwritten with the updated histories. ``audit`` may veto
+    any table (see :class:`Store`). The log is written last, so it only ever shows finished runs. It holds
+    ``finished_at``, by default the current time, on the challenge's wall clock.
     """
-    store = Store(spark, out_dir)
-    leaderboard_sync(spark, data_dir, store.folder, challenge)
+    store = Store(spark, out_dir, audit)
+    _sync_leaderboard(store, data_dir, challenge, every_visit)
     if challenge.load_activities:
-        activities_sync(spark, data_dir, store.folder, challenge)
-    tables = {dataset.name: store.history(dataset, data_dir) for dataset in (MEMBERS, LEADERBOARD, ACTIVITIES)}
+        _sync_activities(store, data_dir, challenge)
+    tables = {dataset.name: store.history(dataset, data_dir) for dataset in HISTORIES}
+    if write_sheets:
+        updated = (dataset for dataset in HISTORIES if challenge.load_activities or dataset is not ACTIVITIES)
+        store.together(*(partial(store.write_sheet, dataset, tables[dataset.name]) for dataset in updated))
 
     local_time = (finished_at or datetime.now(UTC)).astimezone(ZoneInfo(challenge.time_zone))
     entry = F.lit(f"{local_time:%Y-%m-%d %H:%M:%S}").alias("last_execution")
@@ -46,34 +62,27 @@ def challenge_run(
     return audits.summarise(tables, by="club_id")
 
 
-def members_sync(
+def challenge_publish(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, challenge: Challenge = SUMMER_2023
 ) -> DataFrame:
-    """Update the member history: add newcomers, keep join dates and leavers, refresh attributes."""
+    """Do a scheduled run, overwrite the three dashboard sheets with the histories, and outline their rows."""
     store = Store(spark, out_dir)
-    rows = challenge.own_rows(read_input(spark, data_dir, "raw_member"))
-    gazetteer, teams = read_input(spark, data_dir, "gazetteer"), read_teams(spark, data_dir, challenge)
+    challenge_run(spark, data_dir, store.folder, challenge, write_sheets=True)
+    return reduce(DataFrame.union, (sheets.outline(store.sheet(dataset), dataset) for dataset in HISTORIES))
 
-    def unique_history() -> DataFrame:
-        stored = store.imported_history(MEMBERS, data_dir)
-        store.quarantine("repeated_members", members.repeated_stored_rows(stored), ["sheet_row"])
-        return members.first_stored_rows(stored)
 
-    history, batch, _ = store.together(
-        unique_history,
-        lambda: checkpoint(members.build_members(rows, gazetteer, teams, challenge.time_zone)),
-        lambda: store.quarantine("member_rows", members.rejected_member_rows(rows), ["capture_id"]),
-    )
-    return store.publish(MEMBERS.name, members.merge_members(history, batch), MEMBERS.order)
+def members_sync(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, challenge: Challenge = SUMMER_2023
+) -> DataFrame:
+    """Update the member history: add newcomers, keep join dates and leavers, refresh attributes."""
+    return _sync_members(Store(spark, out_dir), data_dir, challenge)
 
 
 def leaderboard_sync(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, challenge: Challenge = SUMMER_2023
 ) -> DataFrame:
     """Update the members, then the leaderboard: replace whole club weeks and attach member attributes."""
-    rows = challenge.own_rows(read_input(spark, data_dir, "raw_leaderboard"))
-    batch = leaderboards.build_leaderboard(rows, challenge.window, challenge.time_zone)
-    return _replace_weeks(Store(spark, out_dir), data_dir, challenge, lambda: checkpoint(batch))
+    return _sync_leaderboard(Store(spark, out_dir), data_dir, challenge)
 
 
 def leaderboard_pages_sync(
@@ -81,46 +90,134 @@ def leaderboard_pages_sync(
 ) -> DataFrame:
     """Update the members, then the leaderboard, from boards that were captured as whole HTML pages."""
     store = Store(spark, out_dir)
-    build_batch = partial(leaderboard_from_pages, spark, data_dir, store.folder, challenge)
-    return _replace_weeks(store, data_dir, challenge, build_batch)
+    history, batch, current_members = store.together(
+        lambda: store.imported_history(LEADERBOARD, data_dir),
+        lambda: leaderboard_from_pages(spark, data_dir, store.folder, challenge),
+        lambda: _sync_members(store, data_dir, challenge),
+    )
+    return store.revise(LEADERBOARD, leaderboards.merge_leaderboard(history, batch, current_members))
+
+
+def late_joiners_publish(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    challenge: Challenge = SUMMER_2023,
+    activity_types: Sequence[str] | None = BOARD_TYPES,
+) -> DataFrame:
+    """Update the leaderboard, then add unranked rows for athletes who were active in a week but aren't on it.
+
+    The rows that this job added before are worked out again, so they follow late and corrected activities.
+    """
+    store = Store(spark, out_dir)
+    history = leaderboard_sync(spark, data_dir, store.folder, challenge)
+    mark = [*leaderboards.BOARD_PLACE, "rank"]
+    added = store.table("state/unlisted_rows", pick(LEADERBOARD.schema, *mark))
+    earlier, listed = having_keys(history, added.read(), mark), lacking_keys(history, added.read(), mark)
+
+    listings = activities.current_listings(challenge.own_rows(read_input(spark, data_dir, "club_activities")))
+    headers = clubs.describe_clubs(challenge.own_rows(read_input(spark, data_dir, "raw_member")))
+    rows = leaderboards.unlisted_rows(listed, listings, headers, challenge.window, challenge.types_or(activity_types))
+    unlisted = stage(leaderboards.with_member_attributes(rows, store.table_of(MEMBERS).read()))
+    if same_rows(earlier, unlisted):
+        return history
+    added.replace(added.read().union(unlisted.select(mark)).distinct())
+    return store.revise(LEADERBOARD, listed.unionByName(unlisted))
 
 
 def activities_sync(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, challenge: Challenge = SUMMER_2023
 ) -> DataFrame:
     """Update the activity history from the pages that the feed announced; other rows stay."""
-    store = Store(spark, out_dir)
-    pages = challenge.own_rows(spread(read_input(spark, data_dir, "raw_activity")))
-    entries = challenge.own_rows(read_input(spark, data_dir, "raw_feed"))
-    built = activities.build_activities(pages, challenge.window)
-    batch = feed.only_announced(built, entries, challenge.window, challenge.time_zone)
-    merged, _ = store.together(
-        lambda: _upsert_activities(store, data_dir, batch),
-        lambda: store.quarantine("activity_pages", activities.rejected_pages(pages), ["capture_id"]),
-    )
-    return merged
+    return _sync_activities(Store(spark, out_dir), data_dir, challenge)
 
 
 def activities_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the delivered, already typed activities into the history by club and activity."""
-    batch = activities.current_listings(read_input(spark, data_dir, "club_activities"))
-    return _upsert_activities(Store(spark, out_dir), data_dir, batch)
+    store = Store(spark, out_dir)
+    listings = activities.current_listings(read_input(spark, data_dir, "club_activities")).select(ACTIVITY.names)
+    history, batch = store.together(lambda: store.imported_history(ACTIVITIES, data_dir), lambda: stage(listings))
+    history = conform(history, ACTIVITY)
+    if store.is_revised(ACTIVITIES) and same_rows(having_keys(history, batch, ACTIVITIES.key), batch):
+        return history
+    return _replace_activities(store, batch)
+
+
+def _sync_members(store: Store, data_dir: str, challenge: Challenge, every_visit: bool = False) -> DataFrame:
+    spark = store.spark
+    lookups = ["gazetteer", *["teams"] * uses_teams_table(spark, data_dir, challenge)]
+    job = "member_visits" if every_visit else "members"
+    new = Deliveries(store, job, challenge.digest, _inputs(data_dir, "raw_member", *lookups))
+    if not new.changed and store.is_revised(MEMBERS):
+        return store.table_of(MEMBERS).read()
+
+    rows, merger = challenge.own_rows(new.read("raw_member")), Merger(store, challenge)
+    gazetteer, teams = read_input(spark, data_dir, "gazetteer"), read_teams(spark, data_dir, challenge)
 
+    def checked_history() -> DataFrame:
+        stored = store.imported_history(MEMBERS, data_dir)
+        store.quarantine("repeated_members", members.repeated_stored_rows(stored), ["sheet_row"])
+        return stored
 
-def _replace_weeks(
-    store: Store, data_dir: str, challenge: Challenge, build_batch: Callable[[], DataFrame]
-) -> DataFrame:
-    current_members, history, batch = store.together(
-        lambda: members_sync(store.spark, data_dir, store.folder, challenge),
+    def merge_every_visit() -> None:
+        everyone = not new.changed.isdisjoint(lookups)
+        merger.merge_visits(rows, checked_history(), gazetteer, teams, partial(store.replace_keys, MEMBERS), everyone)
+
+    def merge_latest_lists() -> None:
+        history, batch = store.together(
+            checked_history,
+            lambda: stage(members.build_members(merger.latest_lists(rows), gazetteer, teams, challenge.time_zone)),
+        )
+        store.revise(MEMBERS, members.merge_members(members.first_stored_rows(history), batch))
+
+    store.together(
+        merge_every_visit if every_visit else merge_latest_lists,
+        lambda: store.quarantine("member_rows", members.rejected_member_rows(rows), ["capture_id"]),
+    )
+    new.mark_merged()
+    return store.table_of(MEMBERS).read()
+
+
+def _sync_leaderboard(store: Store, data_dir: str, challenge: Challenge, every_visit: bool = False) -> DataFrame:
+    current_members, history = store.together(
+        lambda: _sync_members(store, data_dir, challenge, every_visit),
         lambda: store.imported_history(LEADERBOARD, data_dir),
-        build_batch,
     )
-    merged = leaderboards.merge_leaderboard(history, batch, current_members)
-    return store.publish(LEADERBOARD.name, merged, LEADERBOARD.order)
+    # Every row carries its member's attributes, so a new version of the members is a delivery too.
+    sources = {**_inputs(data_dir, "raw_leaderboard"), MEMBERS.name: store.table_of(MEMBERS).versions.live()}
+    new = Deliveries(store, LEADERBOARD.name, challenge.digest, sources)
+
+    def write(weeks: DataFrame) -> None:
+        store.revise(LEADERBOARD, leaderboards.merge_leaderboard(history, weeks, current_members))
+
+    if new.changed or not store.is_revised(LEADERBOARD):
+        Merger(store, challenge).merge_boards(challenge.own_rows(new.read("raw_leaderboard")), write)
+        new.mark_merged()
+    return store.table_of(LEADERBOARD).read()
+
+
+def _sync_activities(store: Store, data_dir: str, challenge: Challenge) -> DataFrame:
+    new = Deliveries(store, ACTIVITIES.name, challenge.digest, _inputs(data_dir, "raw_activity", "raw_feed"))
+    pages, entries = (challenge.own_rows(new.read(name)) for name in ("raw_activity", "raw_feed"))
+
+    def write(batch: DataFrame) -> None:
+        store.imported_history(ACTIVITIES, data_dir)
+        _replace_activities(store, batch)
+
+    if new.changed or not store.is_revised(ACTIVITIES):
+        store.together(
+            lambda: Merger(store, challenge).merge_pages(pages, write, entries),
+            lambda: store.imported_history(ACTIVITIES, data_dir),
+            lambda: store.quarantine("activity_pages", activities.rejected_pages(pages), ["capture_id"]),
+        )
+        new.mark_merged()
+    return store.table_of(ACTIVITIES).read()
+
+
+def _replace_activities(store: Store, batch: DataFrame) -> DataFrame:
+    require_unique(batch, ACTIVITIES.key, "the batch")
+    return store.replace_keys(ACTIVITIES, batch)
 
 
-def _upsert_activities(store: Store, data_dir: str, batch: DataFrame) -> DataFrame:
-    store.imported_history(ACTIVITIES, data_dir)
-    table = store.table_of(ACTIVITIES)
-    table.upsert(batch, unique=True)
-    return table.read()
+def _inputs(data_dir: str, *names: str) -> dict[str, list[str]]:
+    return {name: [input_path(data_dir, name)] for name in names}

@@ -4,30 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubstats.challenge import Challenge
+from clubstats.functions.text import LIST_SEPARATOR
 from clubstats.operators import settings
 from clubstats.schemas import INPUTS, Dataset
 from clubstats.sources.sheets import typed_rows
 from clubstats.sources.storage import list_names
 
 
+def input_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of captures or settings with its declared schema."""
-    return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
-
+    return spark.read.schema(INPUTS[name]).parquet(input_path(data_dir, name))
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly parsing.
 
-    A small Parquet file is one row group and so one task. Larger inputs are returned as they are.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) <= cores / 4
-    return scan.repartition(cores) if is_small else scan
+def uses_teams_table(spark: SparkSession, data_dir: str, challenge: Challenge) -> bool:
+    return challenge.teams is None and "teams.parquet" in list_names(spark, data_dir)
 
 
 def read_teams(spark: SparkSession, data_dir: str, challenge: Challenge) -> DataFrame:
     """The challenge's own team lists, else those of the teams table, which may be absent."""
-    if challenge.teams is None and "teams.parquet" in list_names(spark, data_dir):
+    if uses_teams_table(spark, data_dir, challenge):
         return read_input(spark, data_dir, "teams")
     return spark.createDataFrame(list((challenge.teams or {}).items()), INPUTS["teams"])
 
@@ -42,8 +41,15 @@ def read_settings_file(spark: SparkSession, path: str) -> Challenge:
     if read.problems:
         raise ValueError(f"invalid settings in {path}: {', '.join(read.problems)}")
     teams = dict(settings.team_lists(config).select("athlete_team", "athlete_ids").collect())
-    clubs = tuple(read.club_ids)
-    return Challenge(read.date_min, read.date_max, read.time_zone, clubs, read.load_activities, teams or None)
+    return Challenge(
+        read.date_min,
+        read.date_max,
+        read.time_zone,
+        tuple(read.club_ids),
+        read.load_activities,
+        teams or None,
+        activity_types=None if read.activity_types is None else tuple(read.activity_types.split(LIST_SEPARATOR)),
+    )
 
 
 def read_sheet(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:

@@ -64,11 +64,13 @@ def unreadable_cells(sheet: DataFrame, dataset: Dataset) -> DataFrame:
 def as_sheet(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Typed rows as text in the dataset's order, numbered from 2 because row 1 is the header.
 
-    Times lose their time of day, and nulls become empty cells.
+    Times lose their time of day, and nulls become empty cells. Readers trust the topmost of repeated rows,
+    so ties keep the order of an earlier ``sheet_row``. The other cells decide from left to right.
     """
     days = {field.name: F.to_date(field.name) for field in dataset.schema if field.dataType == TIMESTAMP}
-    dated = conform(rows, dataset.schema).withColumns(days)
-    numbered = sorted_and_numbered(dated, "sheet_row", nulls_last(dataset.order), start=2)
+    dated = conform(rows, dataset.numbered_schema).withColumns(days)
+    order = dict.fromkeys([*dataset.order, *dated.columns])
+    numbered = sorted_and_numbered(dated, "sheet_row", nulls_last(list(order)), start=2)
     cells = [
         F.coalesce(_cell_text(F.col(field.name), field.dataType), F.lit("")).alias(_heading(field.name))
         for field in dataset.schema
@@ -76,6 +78,25 @@ def as_sheet(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return numbered.select("sheet_row", *cells)
 
 
+def outline(sheet: DataFrame, dataset: Dataset) -> DataFrame:
+    """The ids, first date and distance of each row of a written sheet, and how many of its cells are filled."""
+
+    def cell(name: str) -> Column:
+        return F.col(name) if name in sheet.columns else F.lit(None).cast(TEXT)
+
+    date_column = next(field.name for field in dataset.schema if field.dataType in (DATE, TIMESTAMP))
+    return sheet.select(
+        F.lit(dataset.name.capitalize()).alias("sheet"),
+        "sheet_row",
+        "club_id",
+        "athlete_id",
+        F.col(date_column).alias("date_text"),
+        cell("activity_id").alias("activity_id"),
+        cell("distance").try_cast(DOUBLE).alias("distance"),
+        F.size(F.array_remove(F.array(*sheet.drop("sheet_row").columns), "")).alias("filled_cells"),
+    )
+
+
 def _heading(name: str) -> str:
     return _HEADINGS.get(name, name)
 

@@ -1,27 +1,38 @@
 """A folder of published tables: the three histories, reports and quarantined rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clubstats.operators.relational import sorted_by
+from clubstats.operators.relational import conform, replace_keys, sorted_by
 from clubstats.schemas import Dataset
 from clubstats.sources import sheets
 from clubstats.sources.inputs import read_sheet, read_typed_sheet
-from clubstats.sources.storage import new_folder
+from clubstats.sources.storage import list_names, new_folder
 from clubstats.sources.tables import Table
+from clubstats.sources.versions import Versions
+
+Audit = Callable[[str, DataFrame], None]
 
 
 class Store:
-    """The tables below ``folder``, or below a new folder in the cluster's shared one."""
+    """The tables below ``folder``, or below a new folder in the cluster's shared one.
+
+    ``audit`` gets the name and the written rows of each table that :meth:`publish` is about to replace. If it
+    raises, the table stays as it was.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str | None = None, audit: Audit | None = None) -> None:
         self.spark = spark
         self.folder = folder or new_folder(spark, "store")
+        self.audit = audit
+        self._importing: dict[str, Lock] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -39,35 +50,76 @@ class Store:
     def publish(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Replace a table by ``rows``, sorted by ``order`` with nulls last, and return it as written."""
         table = self.table(name, rows.schema)
-        table.replace(sorted_by(rows, order) if order else rows)
+        table.replace(sorted_by(rows, order) if order else rows, self.audit and partial(self.audit, name))
         return table.read()
 
     def quarantine(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rejected rows to ``quarantine/<name>``. A row that is rejected again is held once."""
         self.table(f"quarantine/{name}", rows.schema, key).upsert(rows)
 
-    def import_sheet(self, dataset: Dataset, sheet: DataFrame) -> DataFrame:
-        """Make a text sheet the dataset's history, and report the cells that couldn't be read."""
+    def import_sheet(self, dataset: Dataset, sheet: DataFrame, name: str | None = None) -> DataFrame:
+        """Type a text sheet into ``imported/<dataset>``, and report the cells that couldn't be read.
+
+        An import never touches a history. It is what a history starts from while the store has none.
+        """
         rows, unreadable = sheets.typed_rows(sheet, dataset), sheets.unreadable_cells(sheet, dataset)
         imported, _ = self.together(
-            lambda: self.publish(dataset.name, rows),
+            lambda: self.publish(name or f"imported/{dataset.name}", rows),
             lambda: self.publish(f"reports/unreadable_{dataset.name}_cells", unreadable),
         )
         return imported
 
     def history(self, dataset: Dataset, data_dir: str) -> DataFrame:
-        """The dataset's table, or its typed sheet in ``data_dir`` while the store has none.
+        """The dataset's table; while the store has none, its last import or else its typed sheet in ``data_dir``.
 
         ``sheet_row`` is null in rows that have been rewritten since the sheet was imported.
         """
-        table = self.table(dataset.name, dataset.numbered_schema, dataset.key)
-        return table.read() if table.exists() else read_typed_sheet(self.spark, data_dir, dataset)
+        for name in (dataset.name, f"imported/{dataset.name}"):
+            table = self.table(name, dataset.numbered_schema, dataset.key)
+            if table.exists():
+                return table.read()
+        return read_typed_sheet(self.spark, data_dir, dataset)
 
     def imported_history(self, dataset: Dataset, data_dir: str) -> DataFrame:
-        """Like :meth:`history`, but a sheet is imported first, so that there is a table to merge into."""
-        if self.table_of(dataset).exists():
-            return self.history(dataset, data_dir)
-        return self.import_sheet(dataset, read_sheet(self.spark, data_dir, dataset))
+        """Like :meth:`history`, but the table is started if need be, so that there is one to merge into."""
+        with self._importing.setdefault(dataset.name, Lock()):
+            if self.table_of(dataset).exists():
+                return self.history(dataset, data_dir)
+            if self.table(f"imported/{dataset.name}", dataset.numbered_schema).exists():
+                return self.publish(dataset.name, self.history(dataset, data_dir))
+            return self.import_sheet(dataset, read_sheet(self.spark, data_dir, dataset), dataset.name)
+
+    def revise(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the history: one sorted folder of Parquet files that any tool can read."""
+        return self.publish(dataset.name, conform(rows, dataset.schema), dataset.order)
+
+    def is_revised(self, dataset: Dataset) -> bool:
+        """Whether the history is as :meth:`revise` left it, rather than just imported or changed by a stream."""
+        live = self.table_of(dataset).versions.live()
+        return len(live) == 1 and "sheet_row" not in self.spark.read.parquet(*live).columns
+
+    def replace_keys(self, dataset: Dataset, batch: DataFrame) -> DataFrame:
+        """Revise the history so that ``batch`` replaces all its rows of the same keys."""
+        history = self.table_of(dataset).read()
+        return self.revise(dataset, replace_keys(history, conform(batch, dataset.schema), dataset.key))
+
+    def write_sheet(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
+        """Overwrite the dashboards' sheet of a dataset with ``rows`` as sorted, numbered text."""
+        return self.publish(f"sheets/{dataset.name}", sheets.as_sheet(rows, dataset))
+
+    def sheet(self, dataset: Dataset) -> DataFrame:
+        """The sheet as last written; empty if it never was."""
+        return self.table(f"sheets/{dataset.name}", sheets.sheet_schema(dataset)).read()
+
+    def superseded(self, folder: str | None = None) -> Iterator[str]:
+        """The old versions and failed writes of all tables, which no new reader needs."""
+        folder = folder or self.folder
+        names = list_names(self.spark, folder)
+        if "_published" in names:
+            yield from Versions(self.spark, folder).superseded()
+        else:
+            for name in names:
+                yield from self.superseded(f"{folder}/{name}") if "." not in name else ()
 
     def together(self, *steps: Callable[[], Any]) -> list[Any]:
         """Run steps that touch different tables side by side, and return their results."""

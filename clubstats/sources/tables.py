@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clubstats.operators.relational import conform, lookup, require_unique
+from clubstats.operators.relational import conform, having_keys, lookup
 from clubstats.schemas import BOOLEAN, schema
-from clubstats.sources.storage import folder_bytes
+from clubstats.sources.storage import folder_bytes, stage
 from clubstats.sources.versions import Versions
 
 MAX_LIVE_VERSIONS = 8
@@ -55,27 +55,32 @@ class Table:
             return restrict(self.spark.read.schema(self.schema).parquet(live[0]))
         return self._overlaid(live, restrict).where(F.col("_cleared").isNull()).drop("_cleared")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Publish ``rows`` as the whole table."""
-        self._publish(rows)
+    def replace(self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> None:
+        """Publish ``rows`` as the whole table, unless ``audit`` raises on the written files, which nobody sees yet."""
 
-    def upsert(self, rows: DataFrame, clear: DataFrame | None = None, unique: bool = False) -> None:
+        def write(folder: str) -> None:
+            written = stage(rows, folder)
+            if audit:
+                audit(written)
+
+        self.versions.publish(write)
+
+    def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
         """Publish a version in which ``rows`` replace all stored rows of their keys.
 
-        Keys in ``clear`` lose their stored rows even if ``rows`` has none for them. With ``unique``, a
-        key that is given twice is an error and the table stays as it was.
+        Keys in ``clear`` lose their stored rows even if ``rows`` has none for them.
         """
         if not self.key:
             raise ValueError(f"{self.versions.path} has no key to upsert by")
         rows = rows.select(self.schema.names)
         if not (live := self.versions.live()):
-            self._publish(rows, unique=unique)
+            self.replace(rows)
             return
         changes = rows.withColumn("_cleared", F.lit(None).cast(BOOLEAN))
         if clear is not None:
             cleared = clear.select(*self.key, F.lit(True).alias("_cleared"))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        live.append(self._publish(changes, after=live[-1], unique=unique))
+        live.append(self._publish_changes(changes, after=live[-1]))
         if len(live) > MAX_LIVE_VERSIONS:
             self._fold_newest(live)
 
@@ -91,19 +96,10 @@ class Table:
         if first == 0:
             self.compact()
         else:
-            self._publish(self._overlaid(live[first:]), after=live[first - 1])
-
-    def _publish(self, rows: DataFrame, after: str | None = None, unique: bool = False) -> str:
-        if after:
-            rows = rows.withMetadata("_cleared", {"key": self.key})
-
-        def write(folder: str) -> None:
-            rows.write.parquet(folder)
-            # Checking the written files reads just their keys, and nobody sees the files yet.
-            if unique:
-                require_unique(self.spark.read.schema(rows.schema).parquet(folder), self.key, "the batch")
+            self._publish_changes(self._overlaid(live[first:]), after=live[first - 1])
 
-        return self.versions.publish(write, after)
+    def _publish_changes(self, changes: DataFrame, after: str) -> str:
+        return self.versions.publish(changes.withMetadata("_cleared", {"key": self.key}).write.parquet, after)
 
     def _overlaid(self, folders: list[str], restrict: Restriction = _everything) -> DataFrame:
         """For each key, its rows in the last of ``folders`` that has any."""
@@ -113,3 +109,17 @@ class Table:
         last_changes = restrict(changes).groupBy(self.key).agg(F.max("_version").alias("_last_change"))
         rows = lookup(restrict(first.union(changes)), last_changes, self.key)
         return rows.where(F.col("_version") == F.zeroifnull("_last_change")).drop("_version", "_last_change")
+
+
+def held_rows(table: Table, batch: DataFrame, key: Sequence[str], since: str | None = None) -> DataFrame:
+    """The table's rows that agree with a row of ``batch`` in ``key``, some or all of its key columns.
+
+    ``since`` names a column that grows over time and leaves out the rows below all of the batch in it.
+    That bound reaches the Parquet scan, so the cost follows the batch's lateness, not the table's age.
+    """
+
+    def restrict(rows: DataFrame) -> DataFrame:
+        recent = rows.where(F.col(since) >= batch.agg(F.min(since)).scalar()) if since else rows
+        return having_keys(recent, batch, key)
+
+    return table.read(restrict)

@@ -11,7 +11,8 @@ from clubstats.operators.audits import page_outcomes
 from clubstats.schemas import ACTIVITIES, ACTIVITY, LONG, TIMESTAMP, pick, schema
 from clubstats.sources.storage import checkpoint
 from clubstats.sources.store import Store
-from clubstats.streaming.jobs import StreamJob, first_occurrences, held_rows, maintaining
+from clubstats.sources.tables import held_rows
+from clubstats.streaming.jobs import StreamJob, first_occurrences, maintaining
 
 ANNOUNCEMENT = (*ACTIVITIES.key, "announced_at")
 FETCH_DELAY = schema(

@@ -1,100 +1,61 @@
 """The three history merges, applied to each batch of captures as it arrives.
 
-Each live table starts from a typed ``history`` and remembers which capture its rows came from, so that
-a capture arriving late never overwrites a newer one.
+They update the store's own histories, so sheets and scheduled runs see what was streamed. A batch writes
+only the keys that it changes. A history takes one writer at a time: stop its stream for a scheduled run.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from clubstats.challenge import Challenge
-from clubstats.functions.text import fingerprint
+from clubstats.merging import Merger
 from clubstats.operators import activities, leaderboards, members
-from clubstats.operators.clubs import club_header_columns
-from clubstats.operators.relational import conform, having_keys, keep_first, lookup
-from clubstats.schemas import ACTIVITIES, ACTIVITY, BOARD_ROW, LEADERBOARD, LONG, MEMBER, MEMBERS, TIMESTAMP, schema
-from clubstats.sources.storage import checkpoint
+from clubstats.operators.relational import having_keys
+from clubstats.schemas import ACTIVITIES, BOARD_ROW, LEADERBOARD, MEMBERS, Dataset
+from clubstats.sources.inputs import read_input, read_teams
 from clubstats.sources.store import Store
 from clubstats.sources.tables import Table
-from clubstats.streaming.jobs import StreamJob, held_rows, maintaining
+from clubstats.streaming.jobs import StreamJob, maintaining
 
 
-def merge_activity_pages(pages: DataFrame, history: DataFrame, store: Store, challenge: Challenge) -> StreamJob:
-    """Parse arriving activity pages and upsert those that are newer than what the table holds."""
-    columns = schema(ACTIVITY, captured_at=TIMESTAMP, capture_id=LONG)
-    table = _started(store.table("live/activities", columns, ACTIVITIES.key), history)
-    version = F.struct(*activities.PAGE_VERSION)
-
-    def merge(batch: DataFrame) -> None:
-        arrived = checkpoint(activities.newest_page_versions(activities.page_versions(batch, challenge.window)))
-        rivals = held_rows(table, arrived, table.key, since="captured_at")
-        held = rivals.groupBy(table.key).agg(F.max(version).alias("held"))
-        table.upsert(lookup(arrived, held, table.key).where(F.col("held").isNull() | (version > F.col("held"))))
+def merge_activity_pages(pages: DataFrame, data_dir: str, store: Store, challenge: Challenge) -> StreamJob:
+    """Parse arriving activity pages and upsert those that are newer than what the history holds."""
+    table, merger = _history(store, ACTIVITIES, data_dir), Merger(store, challenge)
 
     def apply(batch: DataFrame) -> None:
-        rejected = activities.rejected_pages(batch)
-        store.together(lambda: merge(batch), lambda: store.quarantine("live_activity_pages", rejected, ["capture_id"]))
+        store.together(
+            lambda: merger.merge_pages(batch, table.upsert),
+            lambda: store.quarantine("live_activity_pages", activities.rejected_pages(batch), ["capture_id"]),
+        )
 
-    writer = maintaining(table, challenge.own_rows(pages), apply)
-    return StreamJob(writer, lambda: table.read().select(ACTIVITY.names))
+    return StreamJob(maintaining(table, challenge.own_rows(pages), apply), table.read)
 
 
-def merge_board_rows(board_rows: DataFrame, history: DataFrame, store: Store, challenge: Challenge) -> StreamJob:
+def merge_board_rows(board_rows: DataFrame, data_dir: str, store: Store, challenge: Challenge) -> StreamJob:
     """Replace club weeks as newer captures arrive; rows of the same capture complete a week."""
-    columns = schema(BOARD_ROW, captured_at=TIMESTAMP, source_row=BinaryType())
-    table = _started(store.table("live/leaderboard", columns, LEADERBOARD.key), history)
+    table, merger = _history(store, LEADERBOARD, data_dir), Merger(store, challenge)
+
+    def write(rows: DataFrame) -> None:
+        listed = members.first_stored_rows(having_keys(store.history(MEMBERS, data_dir), rows, MEMBERS.key))
+        table.upsert(leaderboards.with_member_attributes(rows, listed))
+
+    writer = maintaining(table, challenge.own_rows(board_rows), lambda batch: merger.merge_boards(batch, write))
+    return StreamJob(writer, lambda: table.read().select(BOARD_ROW.names))
+
+
+def merge_member_rows(member_rows: DataFrame, data_dir: str, store: Store, challenge: Challenge) -> StreamJob:
+    """Fold arriving member rows into the history, with the teams and gazetteer in ``data_dir``."""
+    table, merger = _history(store, MEMBERS, data_dir), Merger(store, challenge)
+    gazetteer, teams = read_input(store.spark, data_dir, "gazetteer"), read_teams(store.spark, data_dir, challenge)
 
     def apply(batch: DataFrame) -> None:
-        arrived = checkpoint(batch)
-        rows = held_rows(table, arrived, table.key, since="captured_at").union(arrived)
-        latest = rows.groupBy(table.key).agg(F.max("captured_at").alias("captured_at"))
-        newest = having_keys(rows, latest, latest.columns)
-        table.upsert(keep_first(newest, ["captured_at", "source_row"], "captured_at"))
-
-    # Different captured rows can type alike, so repeats are recognised by a digest of the captured row.
-    identified = challenge.own_rows(board_rows).withColumn("source_row", fingerprint(*board_rows.columns))
-    in_window = leaderboards.in_weeks(identified, challenge.window, challenge.time_zone)
-    typed = leaderboards.with_board_columns(in_window).withColumns(club_header_columns()).select(columns.names)
-    return StreamJob(maintaining(table, typed, apply), lambda: table.read().select(BOARD_ROW.names))
-
-
-def merge_member_rows(
-    member_rows: DataFrame,
-    history: DataFrame,
-    gazetteer: DataFrame,
-    teams: DataFrame | None,
-    store: Store,
-    challenge: Challenge,
-) -> StreamJob:
-    """Fold arriving member rows into a ``history`` that has one row per member.
-
-    A late row can move a join date back, withdraw a location or show that others have left. So all
-    sightings are kept, and the clubs that a batch touches are worked out again from theirs.
-    """
-    start = _started(store.table("live/members_at_start", MEMBER), history).read()
-    # Only members on a club's latest captured list have a team, so nobody has one at first.
-    table = _started(store.table("live/members", MEMBER, MEMBERS.key), start.drop("athlete_team"))
-    sightings = store.table("live/member_sightings", members.read_sightings(member_rows).schema, members.SIGHTING)
-
-    def merge(batch: DataFrame) -> None:
-        held = held_rows(sightings, batch, ["club_id"]).withColumn("arrived", F.lit(False))
-        arrived = members.read_sightings(batch).withColumn("arrived", F.lit(True))
-        seen = checkpoint(members.last_readings(held.unionByName(arrived)))
-        captured = members.fold_sightings(seen, members.last_visits(seen), gazetteer, teams, challenge.time_zone)
         store.together(
-            lambda: sightings.upsert(seen.where("arrived")),
-            lambda: table.upsert(members.merge_members(having_keys(start, seen, ["club_id"]), captured)),
+            lambda: merger.merge_visits(batch, store.history(MEMBERS, data_dir), gazetteer, teams, table.upsert),
+            lambda: store.quarantine("live_member_rows", members.rejected_member_rows(batch), ["capture_id"]),
         )
 
-    def apply(batch: DataFrame) -> None:
-        rejected = members.rejected_member_rows(batch)
-        store.together(lambda: merge(batch), lambda: store.quarantine("live_member_rows", rejected, ["capture_id"]))
-
     return StreamJob(maintaining(table, challenge.own_rows(member_rows), apply), table.read)
 
 
-def _started(table: Table, history: DataFrame) -> Table:
-    if not table.exists():
-        table.replace(conform(history, table.schema))
-    return table
+def _history(store: Store, dataset: Dataset, data_dir: str) -> Table:
+    store.imported_history(dataset, data_dir)
+    return store.table_of(dataset)

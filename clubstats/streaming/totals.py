@@ -1,8 +1,8 @@
 """Live totals over delivered activities, where a correction withdraws what it corrects.
 
-A streaming aggregation can't take a value back, least of all from a maximum. So a narrow table keeps the
-current version of every activity, and each batch recomputes just the totals that its activities leave
-or enter. That table is keyed by both the activity and its total, so that it can be read by either.
+A streaming aggregation can't take a value back, least of all from a maximum. So Spark's keyed state holds
+each activity's newest version and the totals that it has ever counted for, and a batch recomputes just these
+totals. A narrow table of the current versions, keyed by their total, supplies the other activities in them.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,65 +11,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubstats.challenge import DateWindow
-from clubstats.operators.relational import having, having_keys, keep_first, replace_keys
-from clubstats.operators.standings import ATHLETE_WEEK, athlete_weeks, team_totals, with_week_start
+from clubstats.operators.relational import having, having_keys, replace_keys
+from clubstats.operators.standings import ATHLETE_WEEK, athlete_totals, athlete_weeks, sum_by_team, with_week_start
 from clubstats.operators.teams import team_places
 from clubstats.schemas import ACTIVITIES
-from clubstats.sources.storage import checkpoint
+from clubstats.sources.storage import checkpoint, stage
 from clubstats.sources.store import Store
-from clubstats.sources.tables import Table
-from clubstats.streaming.jobs import StreamJob, held_rows, maintaining
+from clubstats.sources.tables import Table, held_rows
+from clubstats.streaming.jobs import StreamJob, maintaining
 
 
 def live_weekly_totals(deliveries: DataFrame, store: Store) -> StreamJob:
     """Keep the totals of every club, week and athlete up to date."""
-    key = ["activity_id", *ATHLETE_WEEK]
     measures = ["moving_time", "distance", "average_speed", "elevation_gain"]
-    arrivals = with_week_start(deliveries).select("capture_id", *key, *measures)
-    activities = store.table("live/weekly_totals_activities", arrivals.schema, key)
+    arrivals = with_week_start(deliveries).select("capture_id", "activity_id", *ATHLETE_WEEK, *measures)
+    activities = store.table("live/weekly_totals_activities", arrivals.schema, ["activity_id", *ATHLETE_WEEK])
     totals = store.table("live/weekly_totals", athlete_weeks(arrivals).schema, ATHLETE_WEEK)
 
-    def update(changed: DataFrame, newest: DataFrame) -> None:
-        touched = having(changed, *ATHLETE_WEEK).select(*ATHLETE_WEEK).distinct()
-        held = held_rows(activities, touched, ATHLETE_WEEK, since="week_start")
-        totals.upsert(athlete_weeks(replace_keys(held, newest, ACTIVITIES.key)), clear=touched)
+    def update(touched: DataFrame, current: DataFrame) -> None:
+        totals.upsert(athlete_weeks(current), clear=touched)
 
-    return StreamJob(maintaining(totals, arrivals, _tracking(activities, ACTIVITIES.key, update)), totals.read)
+    apply = _recomputing(activities, ACTIVITIES.key, ATHLETE_WEEK, update, since="week_start")
+    return StreamJob(maintaining(totals, _versions(arrivals, ACTIVITIES.key, ATHLETE_WEEK), apply), totals.read)
 
 
 def live_team_totals(deliveries: DataFrame, teams: DataFrame, store: Store, window: DateWindow) -> StreamJob:
-    """Keep each team's totals for ``window`` up to date, counting an activity once across clubs."""
-    key = ["activity_id", "athlete_id"]
-    arrivals = deliveries.select("capture_id", *key, "activity_date", "moving_time", "distance")
-    activities = store.table("live/team_totals_activities", arrivals.schema, key)
+    """Keep each team's totals for ``window`` up to date, counting an activity once across clubs.
+
+    Totals are kept per athlete, so a team is added up from one row per member, not from its activities.
+    """
+    athlete = ["athlete_id"]
+    arrivals = deliveries.select("capture_id", "activity_id", *athlete, "activity_date", "moving_time", "distance")
+    activities = store.table("live/team_totals_activities", arrivals.schema, ["activity_id", *athlete])
+    athletes = store.table("live/team_totals_athletes", athlete_totals(arrivals).schema, athlete)
     places = checkpoint(team_places(teams))
-    at_start = team_totals(activities.read(), places, window)
+    at_start = sum_by_team(athletes.read(), places)
     totals = store.table("live/team_totals", at_start.schema, ["athlete_team"])
     if not totals.exists():
         totals.replace(at_start)
 
-    def update(changed: DataFrame, newest: DataFrame) -> None:
-        touched = checkpoint(having_keys(places, having_keys(places, changed, ["athlete_id"]), ["athlete_team"]))
-        held = held_rows(activities, touched, ["athlete_id"])
-        totals.upsert(team_totals(replace_keys(held, newest, ["activity_id"]), touched, window))
+    def update(touched: DataFrame, current: DataFrame) -> None:
+        athletes.upsert(athlete_totals(current, window), clear=touched)
+        their_teams = having_keys(places, having_keys(places, touched, athlete), ["athlete_team"])
+        totals.upsert(sum_by_team(athletes.read(), their_teams))
 
-    return StreamJob(maintaining(totals, arrivals, _tracking(activities, ["activity_id"], update)), totals.read)
+    apply = _recomputing(activities, ["activity_id"], athlete, update)
+    return StreamJob(maintaining(totals, _versions(arrivals, ["activity_id"], athlete), apply), totals.read)
 
 
-def _tracking(
-    activities: Table, identity: Sequence[str], update: Callable[[DataFrame, DataFrame], None]
-) -> Callable[[DataFrame], None]:
-    """For each batch, call ``update`` with all versions of its activities and with the newest ones.
+def _versions(arrivals: DataFrame, identity: Sequence[str], total_key: Sequence[str]) -> DataFrame:
+    """A stream of each arriving activity's newest version so far, with all ``totals`` that it has been in."""
+    newest = F.max(F.struct(*arrivals.columns)).alias("newest")
+    totals = F.collect_set(F.struct(*total_key)).alias("totals")
+    return arrivals.groupBy(*identity).agg(newest, totals).select("newest.*", "totals")
 
-    The totals are published before the versions. A batch that is repeated after a crash therefore
-    finds the old versions for as long as it needs them.
-    """
+
+def _recomputing(
+    activities: Table,
+    identity: Sequence[str],
+    total_key: Sequence[str],
+    update: Callable[[DataFrame, DataFrame], None],
+    since: str | None = None,
+) -> Callable[[DataFrame], None]:
+    """For a batch of :func:`_versions`, call ``update`` with the touched totals and their current activities."""
 
     def apply(batch: DataFrame) -> None:
-        held = held_rows(activities, batch, identity, since="activity_id").withColumn("was_held", F.lit(True))
-        changed = checkpoint(held.unionByName(batch, allowMissingColumns=True))
-        newest = keep_first(changed, identity, F.desc("capture_id")).drop("was_held")
-        update(changed, newest)
-        activities.upsert(newest, clear=changed.where("was_held"))
+        changed = stage(batch)
+        newest, places = changed.drop("totals"), changed.select("activity_id", F.inline("totals"))
+        touched = having(places, *total_key).select(*total_key).distinct()
+        update(touched, replace_keys(held_rows(activities, touched, total_key, since), newest, identity))
+        activities.upsert(newest, clear=places)
 
     return apply

@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from clubstats import cli
-from tests.samples import bag, delivery, member_row, page, write_inputs
+from tests.samples import bag, delivery, member_row, page, settings_file, write_inputs
 
 
 def test_help_describes_every_job(capsys):
@@ -40,6 +40,17 @@ def test_a_settings_file_supplies_clubs_zone_and_teams(store, tmp_path):
         assert store.read("built/activities").count() == activities
 
 
+def test_a_settings_file_supplies_the_types_of_the_manual_leaderboard(store, tmp_path):
+    settings = tmp_path / "challenge.ini"
+    settings.write_text(settings_file("1", ACTIVITIES_TYPE="Swim, Hike"))
+    rows = [delivery(1, "a"), delivery(2, "b", activity_type="Swim", athlete_id="8")]
+    inputs = write_inputs(tmp_path, club_activities=rows)
+    command = ["weekly_leaderboard", "--data-dir", inputs, "--out-dir", store.folder, "--settings", str(settings)]
+    for extra, athlete in ([], "8"), (["--activity-types", "Ride"], "7"):
+        cli.main([*command, *extra])
+        assert bag(store.read("built/weekly_leaderboard"), "athlete_id") == bag([(athlete,)])
+
+
 def test_invalid_settings_stop_a_run_before_it_writes(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         cli.main(["challenge_run", "--data-dir", "unused", "--out-dir", str(tmp_path), "--time-zone", "Nowhere/Town"])

@@ -1,13 +1,15 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from dataclasses import replace
 
 from clubstats.challenge import SUMMER_2023
-from clubstats.operators import activities, leaderboards, pages
-from clubstats.plans import reports
+from clubstats.operators import activities, leaderboards, members, pages
+from clubstats.plans import networks, reports
 from clubstats.plans.activities import activity_durations
+from clubstats.plans.leaderboards import leaderboard_coverage
 from clubstats.sources.inputs import read_input
-from clubstats.streaming.jobs import held_rows
+from clubstats.sources.tables import held_rows
 from tests.comparing import executed_plan
 
 
@@ -44,7 +46,22 @@ def test_activity_pages_are_parsed_once_in_the_jvm(spark, data_dir):
 
 def test_html_is_parsed_once_per_page(spark, data_dir):
     plan = executed_plan(pages.table_cells(pages.read_pages(read_input(spark, data_dir, "raw_page"))))
-    assert len(re.findall(r"\) ArrowEvalPython", plan)) == 1
+    assert len(re.findall(r"\) MapInArrow", plan)) == 1
+
+
+def test_other_clubs_pages_never_reach_the_parser(spark, data_dir):
+    plan = executed_plan(leaderboard_coverage(spark, data_dir, replace(SUMMER_2023, clubs=("4711",))))
+    scan_to_parser = plan[plan.index("raw_page.parquet") : plan.index(") MapInArrow")]
+    assert re.search(r"Condition : .*url.*4711", scan_to_parser)
+
+
+def test_members_are_built_without_python(spark, data_dir):
+    tables = (read_input(spark, data_dir, name) for name in ("raw_member", "gazetteer", "teams"))
+    assert not re.search("Python|InArrow|InPandas", executed_plan(members.build_members(*tables)))
+
+
+def test_pairs_are_not_doubled_for_counting(spark, data_dir):
+    assert "Expand" not in executed_plan(networks.training_partners(spark, data_dir))
 
 
 def test_null_safe_joins_are_hash_joins(spark, data_dir):

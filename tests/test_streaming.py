@@ -6,10 +6,10 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clubstats.plans import live
+from clubstats.plans import histories, live
 from clubstats.plans.activities import capture_files_load
 from clubstats.plans.feed import feed_activity_ids
-from clubstats.schemas import RATE_LIMITED
+from clubstats.schemas import MEMBERS, RATE_LIMITED
 from clubstats.sources import versions
 from clubstats.streaming.collection import refusal_windows
 from clubstats.streaming.jobs import Inbox
@@ -41,6 +41,20 @@ def test_a_late_page_never_overwrites_a_newer_one(deliver, store):
     assert bag(store.read("quarantine/live_activity_pages"), "capture_id") == bag([(4,)])
 
 
+def test_a_sheet_shows_what_was_streamed(deliver):
+    stored = [{"sheet_row": 2, "club_id": "1", "activity_id": "60"}]
+    deliver(live.stream_activities_merge, stored_activities=stored, raw_activity=[page(1)])
+    assert bag(deliver(histories.activity_history_sheet_write), "sheet_row", "activity_id") == bag([(2, "70"), (3, "60")])
+
+
+def test_one_more_row_of_a_known_visit_rewrites_one_member(spark, deliver, store):
+    job = live.stream_members_merge
+    deliver(job, raw_member=[member_row(number, str(number)) for number in range(300)], teams=[("North", "7, 300")])
+    history = deliver(job, raw_member=[member_row(300, "300")])
+    assert bag(history, "athlete_team") == {("North",): 2, (None,): 299}
+    assert bag(spark.read.parquet(store.table_of(MEMBERS).versions.live()[-1]), "athlete_id") == bag([("300",)])
+
+
 def test_a_capture_of_a_board_can_arrive_in_parts(deliver):
     job = live.stream_leaderboard_merge
     stored = [

@@ -1,14 +1,19 @@
 """The scheduled run on a store: repeated, stopped and restarted."""
 
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from clubstats.challenge import SUMMER_2023
-from clubstats.plans import sync
+from clubstats.plans import histories, sync
 from clubstats.schemas import ACTIVITIES, LEADERBOARD, MEMBERS, RATE_LIMITED, RUN_LOG
 from clubstats.sources import versions
-from tests.samples import at, bag, board_row, feed_entry, member_row, page, write_inputs
+from clubstats.sources.deliveries import Deliveries
+from clubstats.sources.store import Store
+from tests.comparing import executed_plan
+from tests.samples import add_file, at, bag, board_row, delivery, feed_entry, member_row, page, write_inputs
 
 
 @pytest.fixture
@@ -77,3 +82,101 @@ def test_a_run_keeps_to_its_clubs_and_switch(spark, inputs, store):
         [("members", "1", 1, 1, 0), ("leaderboard", "1", 1, 1, 5000), ("activities", "1", 2, 1, 3)]
     )
     assert not store.table_of(ACTIVITIES).exists()
+
+
+def files_in(store):
+    return {file for file in Path(store.folder).rglob("*") if "run_log" not in file.parts}
+
+
+@pytest.mark.parametrize("every_visit", [False, True])
+def test_later_runs_read_only_new_files_and_equal_one_full_run(spark, inputs, store, monkeypatch, every_visit):
+    sync.challenge_run(spark, inputs, store.folder, every_visit=every_visit)
+    earlier = "2023-07-09 20:00"
+    late = {
+        "raw_activity": [page(4, "70", earlier, kudos="1"), page(5, "71", earlier, kudos="1"), page(6, "73", earlier)],
+        "raw_feed": [feed_entry(1, "71", "73", captured_at=earlier)],
+        "raw_member": [member_row(4, "9", earlier), member_row(5, "6"), member_row(6, "8", earlier, club_id="2")],
+        "raw_leaderboard": [board_row("6"), board_row("9", "2023-07-11 08:00")],
+    }
+    for name, rows in late.items():
+        add_file(Path(inputs), name, rows)
+
+    read, rows_read = Deliveries.read, {}
+
+    def counting_read(deliveries, name):
+        rows_read[name] = read(deliveries, name).count()
+        return read(deliveries, name)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Deliveries, "read", counting_read)
+        sync.challenge_run(spark, inputs, store.folder, every_visit=every_visit)
+    assert rows_read == {name: len(rows) for name, rows in late.items()}
+    activities = store.table_of(ACTIVITIES).read()
+    assert bag(activities, "activity_id", "activity_kudos") == bag((key, None) for key in ("60", "70", "71", "73"))
+    assert bag(store.table_of(LEADERBOARD).read(), "athlete_id") == bag([("6",), ("7",)])
+    assert bag(store.table_of(MEMBERS).read(), "athlete_id") == bag(zip("6789" if every_visit else "678"))
+
+    at_once = Store(spark, f"{store.folder} at once")
+    sync.challenge_run(spark, inputs, at_once.folder, every_visit=every_visit)
+    assert contents(store) == contents(at_once)
+
+    written = files_in(store)
+    sync.challenge_run(spark, inputs, store.folder, every_visit=every_visit)
+    assert files_in(store) == written
+
+
+def test_new_teams_and_settings_take_effect_without_new_captures(spark, inputs, store):
+    sync.leaderboard_sync(spark, inputs, store.folder, replace(SUMMER_2023, clubs=("2",)))
+    assert bag(sync.leaderboard_sync(spark, inputs, store.folder), "distance", "athlete_team") == bag([(5000, "North")])
+    add_file(Path(inputs), "teams", [("East", "7")])
+    assert bag(sync.leaderboard_sync(spark, inputs, store.folder), "athlete_team") == bag([("East, North",)])
+
+
+def test_merged_activities_are_one_sorted_table_that_a_rerun_leaves_alone(spark, inputs, store):
+    rows = [delivery(1, "b", club_id="2"), delivery(2, "70", "2023-07-06 10:00"), delivery(3, "c")]
+    add_file(Path(inputs), "club_activities", rows)
+    assert "Join" not in executed_plan(sync.activities_merge(spark, inputs, store.folder))
+    (folder,) = store.table_of(ACTIVITIES).versions.live()
+    assert pq.read_table(folder)["activity_id"].to_pylist() == ["c", "70", "60", "b"]
+
+    written = files_in(store)
+    sync.activities_merge(spark, inputs, store.folder)
+    assert files_in(store) == written
+    add_file(Path(inputs), "club_activities", [delivery(4, "c", distance=3.0)])
+    assert sync.activities_merge(spark, inputs, store.folder).where("distance = 3").count() == 1
+
+
+def test_a_run_publishes_its_sheets_and_imports_leave_the_histories_alone(spark, inputs, store):
+    published = sync.challenge_publish(spark, inputs, store.folder)
+    assert bag(published) == bag(
+        [
+            ("Members", 2, "1", "7", "2023-03-03", None, None, 4),
+            ("Members", 3, "2", "8", "2023-07-10", None, None, 7),
+            ("Leaderboard", 2, "1", "7", "2023-07-10", None, 5000, 10),
+            ("Activities", 2, "1", "7", "2023-07-09", "70", None, 6),
+            ("Activities", 3, "1", "7", "", "60", 2, 4),
+        ]
+    )
+    merged = contents(store)
+    for job in (histories.members_store_read, histories.leaderboard_store_read, histories.activities_store_read):
+        job(spark, inputs, store.folder)
+    assert contents(store) == merged
+    assert bag(store.read("imported/activities"), "distance") == bag([(1,), (2,)])
+
+
+def test_late_joiners_enter_the_history_once_and_follow_corrections(spark, inputs, store):
+    def publish(*deliveries):
+        add_file(Path(inputs), "club_activities", deliveries)
+        history = sync.late_joiners_publish(spark, inputs, store.folder)
+        return bag(history.where("rank = 999"), "athlete_id", "athlete_name", "club_name", "distance", "athlete_team")
+
+    rows = [
+        *(delivery(1, "a", distance=1.0, athlete_name="Old"), delivery(2, "b", distance=2.0, athlete_name="New")),
+        *(delivery(3, "c", "2023-07-11 10:00"), delivery(4, "d", club_id="5", athlete_id="9")),
+    ]
+    stranger = ("9", None, None, 0, None)
+    assert publish(*rows) == bag([("7", "New", "Orby Wheelers", 3, "North"), stranger])
+    written = files_in(store)
+    publish()
+    assert files_in(store) == written
+    assert publish(delivery(5, "a", distance=5.0)) == bag([("7", None, "Orby Wheelers", 7, "North"), stranger])

@@ -4,7 +4,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from clubstats.operators.relational import DuplicateKeyError
+from clubstats.operators.relational import DuplicateKeyError, require_unique
+from clubstats.plans.histories import superseded_versions
 from clubstats.schemas import INT, TEXT, schema
 from clubstats.sources import storage, tables, versions
 from tests.samples import bag, frame
@@ -54,13 +55,25 @@ def test_failed_writes_leave_the_old_version(table, rows):
     assert bag(table.read()) == bag([("a", 1), ("d", 4)])
 
 
-def test_a_batch_with_repeated_keys_is_not_merged(table, rows):
-    table.upsert(rows(("a", 1)), unique=True)
+def test_an_audit_of_the_written_rows_can_veto_them(table, rows):
+    def keys_are_unique(written):
+        require_unique(written, ["k"], "the numbers")
+
+    table.replace(rows(("a", 1)), keys_are_unique)
     with pytest.raises(DuplicateKeyError):
-        table.upsert(rows(("a", 2), (None, 3), (None, 4)), unique=True)
+        table.replace(rows(("a", 2), (None, 3), (None, 4)), keys_are_unique)
     assert bag(table.read()) == bag([("a", 1)])
 
 
+def test_old_versions_are_listed_but_not_removed(spark, store, rows):
+    for value in (1, 2):
+        store.publish("reports/numbers", rows(("a", value)))
+    listed = [Path(row.path) for row in superseded_versions(spark, store.folder).collect()]
+    assert [(path.parent.name, path.name[:10], path.exists()) for path in listed] == [
+        (parent, "0000000001", True) for parent in ("_published", "numbers")
+    ]
+
+
 def test_a_second_writer_is_noticed(table, rows):
     with pytest.raises(versions.ConcurrentWriteError):
         table.versions.publish(lambda _: table.replace(rows(("other", 1))))
