@@ -1,4 +1,8 @@
-"""The terms of a text: its lower-cased words, and their stems, which are written like ``idio*``."""
+"""The terms of a text: its lower-cased words, and their stems, which are written like ``idio*``.
+
+Harmless texts use a loaded word in passing, abusive ones insist. So a stem that a text has several times
+is also a term of its own, written like ``idiot**``.
+"""
 
 import string
 from collections.abc import Iterator
@@ -11,7 +15,8 @@ from pyspark.sql import functions as F
 
 from clubstats.llm.arrays import bytes_of, cut_bytes, lists_of, offsets_of, text_slices
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
+INSISTENT_STEM_LENGTH, INSISTENT_TIMES = 5, 3
 
 _ASCII_PUNCTUATION = string.punctuation.encode()
 _WITHOUT_PUNCTUATION = np.frombuffer(bytes.maketrans(_ASCII_PUNCTUATION, b" " * len(_ASCII_PUNCTUATION)), np.uint8)
@@ -25,18 +30,23 @@ def term_occurrences(texts: pa.Array, known: pa.Array | None = None) -> tuple[np
     rows, spellings = pc.list_parent_indices(split).to_numpy(), split.flatten().dictionary_encode()
 
     words = pc.utf8_trim(pc.utf8_lower(spellings.dictionary), _WIDE_PUNCTUATION)
-    stems = {n: pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, n), "*", "") for n in STEM_LENGTHS}
     lengths = pc.utf8_length(words)
-    forms = [pc.if_else(pc.greater_equal(lengths, least), form, None) for least, form in {1: words, **stems}.items()]
-    known = pa.concat_arrays(forms).drop_null().unique() if known is None else known
 
-    pairs = []
-    for form in forms:
+    def stems(length: int, mark: str) -> pa.Array:
+        marked = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), mark, "")
+        return pc.if_else(pc.greater_equal(lengths, length), marked, None)
+
+    forms = [(pc.if_else(pc.greater(lengths, 0), words, None), 1), *((stems(n, "*"), 1) for n in STEM_LENGTHS)]
+    forms.append((stems(INSISTENT_STEM_LENGTH, "**"), INSISTENT_TIMES))
+    known = pa.concat_arrays([form for form, _ in forms]).drop_null().unique() if known is None else known
+
+    found = []
+    for form, times in forms:
         numbers = pc.index_in(form, known).fill_null(-1).to_numpy()[spellings.indices.to_numpy()]
-        found = numbers >= 0
-        pairs.append(rows[found] << 32 | numbers[found])
-    pairs = np.sort(np.concatenate(pairs))
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+        pairs = np.sort(rows[numbers >= 0] << 32 | numbers[numbers >= 0])
+        starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+        found.append(pairs[starts[np.diff(starts, append=len(pairs)) >= times]])
+    pairs = np.sort(np.concatenate(found))
     return pairs >> 32, pairs & 0xFFFFFFFF, known
 
 
@@ -64,8 +74,10 @@ def count_terms(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch["text"]):
                 rows, numbers, terms = term_occurrences(batch["text"][part])
-                positives = np.bincount(numbers, batch["label"][part].to_numpy()[rows]).astype(float)
-                yield pa.record_batch({"term": terms, "documents": np.bincount(numbers), "positives": positives})
+                documents = np.bincount(numbers, minlength=len(terms))
+                positives = np.bincount(numbers, batch["label"][part].to_numpy()[rows], len(terms)).astype(float)
+                counted = pa.record_batch({"term": terms, "documents": documents, "positives": positives})
+                yield counted.filter(documents > 0)
 
     counts = docs.select("text", "label").mapInArrow(count, "term string, documents long, positives double")
     return counts.groupBy("term").agg(F.sum("documents").alias("documents"), F.sum("positives").alias("positives"))

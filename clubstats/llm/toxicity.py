@@ -16,22 +16,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubstats.llm.arrays import lists_of, offsets_of, text_slices
 from clubstats.llm.documents import text_of
+from clubstats.llm.fingerprints import MinHash
 from clubstats.llm.label_model import MAX_VOTERS, LabelModel, fit_label_model, logistic
 from clubstats.llm.sieve import narrowed
 from clubstats.llm.terms import count_terms, terms_of
 from clubstats.llm.voters import DEFAULT_VOTERS, Panel, Voter
-from clubstats.operators.relational import join_on
+from clubstats.operators.relational import join_on, keep_first, lookup
 from clubstats.sources.storage import stage
 
 THRESHOLD = 0.5
 MAX_TRAINING_DOCUMENTS = 50_000
 MAX_TERMS = 20_000
-MINED_LEXICONS = 4
+MINED_LEXICONS = {"words": 5, "stems": 2}
+MAX_GIVEN_VOTERS = MAX_VOTERS - sum(MINED_LEXICONS.values())
+WORDS_NAMED, STEMS_NAMED = 4, 2
 # Standard deviations by which a term's share of toxic documents is discounted for chance.
 CONFIDENCE = 1.7
 # The variance of the normal prior on each weight of the classifier.
@@ -71,10 +74,11 @@ def fit_toxicity(
     Null labels and ids are ignored, and so is an id that is labelled both ways. A corpus without documents or
     without any sign of toxicity gives a model that accepts everything.
     """
-    if not 0 < len(voters) <= MAX_VOTERS - MINED_LEXICONS:
-        raise ValueError(f"there must be 1 to {MAX_VOTERS - MINED_LEXICONS} voters")
+    if not 0 < len(voters) <= MAX_GIVEN_VOTERS:
+        raise ValueError(f"there must be 1 to {MAX_GIVEN_VOTERS} voters")
     texts = docs.select("doc_id", text_of().alias("text"))
-    labelled = texts.withColumn("label", F.lit(0)).limit(0) if labels is None else _labelled(texts, labels)
+    known = stage(_agreed(texts.withColumn("toxic", F.lit(0)).limit(0) if labels is None else labels))
+    labelled = stage(narrowed(texts, known, ["doc_id"]).join(known, "doc_id"))
     voters = (*voters, *_mined_voters(labelled, max_terms))
 
     patterns, counts = _pattern_counts(texts, labelled, Panel(voters))
@@ -82,7 +86,7 @@ def fit_toxicity(
 
     total = max(int(counts.sum()), 1)
     sample = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(total)) < max_training_documents)
-    return _fit_classifier(sample, voters, label_model, max_terms)
+    return _fit_classifier(sample, known, voters, label_model, max_terms)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -96,32 +100,35 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score() < threshold)
 
 
-def _labelled(texts: DataFrame, labels: DataFrame) -> DataFrame:
+def _agreed(labels: DataFrame) -> DataFrame:
     usable = labels.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int"))
-    agreed = stage(usable.groupBy("doc_id").agg(F.avg("toxic").alias("label")).where(F.col("label").isin(0, 1)))
-    return stage(narrowed(texts, agreed, ["doc_id"]).join(agreed, "doc_id"))
+    return usable.groupBy("doc_id").agg(F.avg("toxic").alias("label")).where(F.col("label").isin(0, 1))
 
 
 def _mined_voters(labelled: DataFrame, max_terms: int) -> list[Voter]:
-    """Lexicons of the terms that explain the known toxic documents.
+    """Lexicons of the words and of the stems that explain the known toxic documents.
 
-    Each toxic document credits only its most telling term. Otherwise every rare word of a much-copied toxic
-    text would pass for an insult.
+    The rare words of a much-copied toxic text must not pass for insults. So near copies count once, each
+    document names only its most telling terms, and a term has to be named twice. The terms are dealt out to
+    several voters, so that the label model can tell one hit from many.
     """
-    base_rate = labelled.agg(F.zeroifnull(F.avg("label"))).first()[0]
-    telling = stage(_telling(count_terms(labelled), base_rate))
-    toxic = labelled.where(F.col("label") == 1).select("doc_id", F.explode(terms_of(F.col("text"))).alias("term"))
-    clean = (F.col("documents") - F.col("positives")).alias("clean")
-    credited = (
-        join_on(narrowed(toxic, telling, ["term"]), telling, ["term"])
-        .groupBy("doc_id")
-        .agg(F.max(F.struct("precision", -F.length("term"), "term", clean)).alias("best"))
-        .groupBy("best.term", "best.clean")
-        .agg(F.count("*").alias("positives"))
-        .withColumn("documents", F.col("positives") + F.col("clean"))
-    )
-    terms = _best_terms(_telling(credited, base_rate), max_terms)
-    return [Voter(f"mined {at + 1}", tuple(terms[at::MINED_LEXICONS])) for at in range(min(MINED_LEXICONS, len(terms)))]
+    family = F.shiftright(MinHash(bins=2, bits=32).fingerprint("text")[0], 32)
+    toxic = stage(keep_first(labelled.where("label = 1").withColumn("family", family), ["family"], "doc_id", "text"))
+    counted = labelled.where("label = 0").unionByName(toxic.drop("family"))
+    telling = stage(_telling(count_terms(counted), counted.agg(F.zeroifnull(F.avg("label"))).first()[0]))
+
+    is_stem = F.col("term").endswith("*")
+    place = F.row_number().over(Window.partitionBy("family", is_stem).orderBy(F.desc("precision"), "term"))
+    held = narrowed(toxic.select("family", F.explode(terms_of(F.col("text"))).alias("term")), telling, ["term"])
+    named = join_on(held, telling, ["term"]).withColumn("place", place)
+    credited = named.where(F.col("place") <= F.when(is_stem, STEMS_NAMED).otherwise(WORDS_NAMED))
+    terms = _best_terms(credited.groupBy("term", "precision").count().where(F.col("count") > 1), max_terms)
+
+    voters = []
+    for kind, lexicons in MINED_LEXICONS.items():
+        own = [term for term in terms if term.endswith("*") == (kind == "stems")]
+        voters += [Voter(f"mined {kind} {at + 1}", tuple(own[at::lexicons])) for at in range(min(lexicons, len(own)))]
+    return voters
 
 
 def _telling(counts: DataFrame, base_rate: float) -> DataFrame:
@@ -147,7 +154,9 @@ def _pattern_counts(texts: DataFrame, labelled: DataFrame, panel: Panel) -> tupl
     return table[:, 0], table[:, 1:]
 
 
-def _fit_classifier(sample: DataFrame, voters: Sequence[Voter], labels: LabelModel, max_terms: int) -> ToxicityModel:
+def _fit_classifier(
+    sample: DataFrame, known: DataFrame, voters: Sequence[Voter], labels: LabelModel, max_terms: int
+) -> ToxicityModel:
     voting = Panel(voters)
     posterior = _per_text(lambda part: labels.posterior(voting.read(part)[0]), "double", "text")
     telling = _telling(count_terms(sample.withColumn("label", posterior)), float(labels.positive_share))
@@ -158,12 +167,14 @@ def _fit_classifier(sample: DataFrame, voters: Sequence[Voter], labels: LabelMod
             for part in text_slices(batch["text"]):
                 patterns, rows, features = panel.read(batch["text"][part])
                 present = lists_of(features, offsets_of(np.bincount(rows, minlength=len(patterns))))
-                yield pa.record_batch({"present": present, "posterior": labels.posterior(patterns)})
+                ids = batch["doc_id"][part].cast(pa.int64())
+                yield pa.record_batch({"doc_id": ids, "present": present, "posterior": labels.posterior(patterns)})
 
     # A document is a toxic and a clean example, weighted by its posterior. Equal examples are added up.
+    toxic = F.coalesce("label", "posterior")
     examples = stage(
-        sample.mapInArrow(describe, "present array<long>, posterior double")
-        .select("present", F.posexplode(F.array(1 - F.col("posterior"), "posterior")).alias("label", "weight"))
+        lookup(sample.mapInArrow(describe, "doc_id long, present array<long>, posterior double"), known, ["doc_id"])
+        .select("present", F.posexplode(F.array(1 - toxic, toxic)).alias("label", "weight"))
         .groupBy("present", "label")
         .agg(F.greatest(F.sum("weight"), F.lit(1e-9)).alias("weight"))
     )

@@ -36,6 +36,11 @@ def test_terms_are_words_and_stems():
     ]
 
 
+def test_a_stem_that_comes_three_times_is_a_term_of_its_own():
+    texts = pa.array(["blarny blarnish", "blarny Blarny blarnful"])
+    assert term_occurrences(texts, pa.array(["blarn**"]))[0].tolist() == [1]
+
+
 def test_voters_fire_on_whole_words_and_patterns():
     texts = ["You are such an IDIOT", "a scumble of idioms", "sh*t", "I will hurt you"]
     patterns, _, _ = Panel(DEFAULT_VOTERS).read(pa.array(texts))
