@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubstats.llm.documents import boxed, lower_ascii, tie_break, unboxed
-from clubstats.llm.sieve import MAX_FILTER_BYTES, sift
+from clubstats.llm.sieve import sift
 from clubstats.operators.relational import having_keys, keep_first, lookup
 from clubstats.sources.storage import stage
 
@@ -24,15 +24,13 @@ def normalised(text: Column | str = "text") -> Column:
     return lower_ascii(F.coalesce(text, F.lit("")))
 
 
-def mark_exact_duplicates(
-    docs: DataFrame, prefix_chars: int = PREFIX_CHARS, max_filter_bytes: int = MAX_FILTER_BYTES
-) -> DataFrame:
+def mark_exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     """Every row with ``keep_id``, the id that stays of its text, ``group_size`` and ``kept``.
 
     These replace columns of the same names. Rows that repeat both id and text count in ``group_size`` and
     are marked alike. No documents give no rows.
     """
-    unique, hashed = _refine(docs, prefix_chars, max_filter_bytes)
+    unique, hashed = _refine(docs, prefix_chars)
     doc_id = F.col("row.doc_id")
     groups = hashed.groupBy("full_hash").agg(F.max(doc_id).alias("keep_id"), F.count("*").alias("group_size"))
     grouped = lookup(hashed, groups, ["full_hash"]).select("row", "keep_id", "group_size")
@@ -40,19 +38,17 @@ def mark_exact_duplicates(
     return unboxed(marked.withColumn("kept", doc_id.eqNullSafe(F.col("keep_id"))), "keep_id", "group_size", "kept")
 
 
-def drop_exact_duplicates(
-    docs: DataFrame, prefix_chars: int = PREFIX_CHARS, max_filter_bytes: int = MAX_FILTER_BYTES
-) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     """Exactly one unchanged row of each text, also where rows repeat.
 
     A group of copies sends one row per map task through the shuffle, however large it is.
     """
-    unique, hashed = _refine(docs, prefix_chars, max_filter_bytes)
+    unique, hashed = _refine(docs, prefix_chars)
     staying = keep_first(hashed, ["full_hash"], F.desc_nulls_last("row.doc_id"), tie_break())
     return unboxed(unique.union(staying.select("row")))
 
 
-def _refine(docs: DataFrame, prefix_chars: int, max_filter_bytes: int) -> tuple[DataFrame, DataFrame]:
+def _refine(docs: DataFrame, prefix_chars: int) -> tuple[DataFrame, DataFrame]:
     """The boxed rows that length or prefix prove unique, and the others with their ``full_hash``."""
     prefix = normalised(F.substring("text", 1, prefix_chars))
     rows = boxed(docs, length=F.zeroifnull(F.octet_length("text")), prefix_hash=F.xxhash64(prefix))
@@ -60,7 +56,7 @@ def _refine(docs: DataFrame, prefix_chars: int, max_filter_bytes: int) -> tuple[
     same_length = having_keys(signatures, _repeated(signatures, "length"), ["length"])
     surviving = _repeated(same_length, "length", "prefix_hash")
 
-    sifted = sift(rows, surviving, ["length", "prefix_hash"], max_filter_bytes)
+    sifted = sift(rows, surviving, ["length", "prefix_hash"])
     full_hash = F.unhex(F.sha2(normalised("row.text"), 256)).alias("full_hash")
     return sifted.where(~F.col("maybe")).select("row"), sifted.where("maybe").select("row", full_hash)
 

@@ -9,21 +9,24 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clubstats.operators.relational import conform
 from clubstats.sources.storage import stage
 
-MAX_FILTER_BYTES = 64 << 20
+MAX_BYTES_SETTING = "spark.clubstats.sieve.maxBytes"
+DEFAULT_MAX_BYTES = 64 << 20
 BYTES_PER_KEY = 2
 BITS_SET_PER_KEY = 4
 WORDS_PER_BLOCK = 16
 
 
-def sift(rows: DataFrame, wanted: DataFrame, key: Sequence[str], max_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
+def sift(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``maybe``: true for every row whose ``key`` is in ``wanted``, and for about one other in 200.
 
-    The broadcast filter never has more than ``max_bytes`` of bits. With more keys than fit, more rows are
-    a ``maybe``, which costs time but changes no result, as callers compare those rows exactly.
+    The broadcast filter has no more bits than :data:`MAX_BYTES_SETTING` allows. With more keys than fit, more rows
+    are a ``maybe``, which costs time but changes no result, as callers compare those rows exactly.
     """
-    hashed = F.xxhash64(*key)
+    hashed, max_bytes = F.xxhash64(*key), int(rows.sparkSession.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
+    wanted = conform(wanted, rows.select(*key).schema.toNullable())
     hashes = stage(wanted.select(hashed.alias("hash")).distinct())
     blocks = max(1, min(max_bytes, hashes.count() * BYTES_PER_KEY) // (8 * WORDS_PER_BLOCK))
 

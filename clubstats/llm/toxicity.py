@@ -76,7 +76,7 @@ def fit_toxicity(
     """
     if not 0 < len(voters) <= MAX_GIVEN_VOTERS:
         raise ValueError(f"there must be 1 to {MAX_GIVEN_VOTERS} voters")
-    texts = docs.select("doc_id", text_of().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     known = stage(_agreed(texts.withColumn("toxic", F.lit(0)).limit(0) if labels is None else labels))
     labelled = stage(narrowed(texts, known, ["doc_id"]).join(known, "doc_id"))
     voters = (*voters, *_mined_voters(labelled, max_terms))
@@ -167,8 +167,8 @@ def _fit_classifier(
             for part in text_slices(batch["text"]):
                 patterns, rows, features = panel.read(batch["text"][part])
                 present = lists_of(features, offsets_of(np.bincount(rows, minlength=len(patterns))))
-                ids = batch["doc_id"][part].cast(pa.int64())
-                yield pa.record_batch({"doc_id": ids, "present": present, "posterior": labels.posterior(patterns)})
+                posteriors = labels.posterior(patterns)
+                yield pa.record_batch({"doc_id": batch["doc_id"][part], "present": present, "posterior": posteriors})
 
     # A document is a toxic and a clean example, weighted by its posterior. Equal examples are added up.
     toxic = F.coalesce("label", "posterior")

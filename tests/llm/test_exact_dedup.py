@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from clubstats.llm import jobs
 from clubstats.llm.exact_dedup import _refine, drop_exact_duplicates, mark_exact_duplicates
+from clubstats.llm.sieve import MAX_BYTES_SETTING
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpus import documents, multiset, prose, runs_python, with_clashing_columns
 
@@ -16,9 +17,9 @@ ROWS = [
 ]
 
 
-@pytest.mark.parametrize("options", [{}, {"prefix_chars": 1, "max_filter_bytes": 0}])
-def test_groups_and_the_row_that_stays(spark, options):
-    marked = mark_exact_duplicates(with_clashing_columns(documents(spark, ROWS)), **options)
+@pytest.mark.parametrize("prefix_chars", [1, 64])
+def test_groups_and_the_row_that_stays(spark, prefix_chars):
+    marked = mark_exact_duplicates(with_clashing_columns(documents(spark, ROWS)), prefix_chars)
     assert multiset(marked.select("doc_id", "keep_id", "group_size", "kept")) == multiset(
         [
             *[(1, 5, 4, False), (5, 5, 4, True), (5, 5, 4, True), (None, 5, 4, False)],
@@ -39,14 +40,16 @@ def test_dropping_leaves_one_unchanged_row_of_each_text(spark):
 
 def test_only_surviving_groups_are_hashed_in_full(spark):
     texts = ["own length", "one prefix here", "two prefix here", "shared, end a!", "shared, end b!"]
-    _, hashed = _refine(documents(spark, texts), prefix_chars=6, max_filter_bytes=1024)
+    _, hashed = _refine(documents(spark, texts), prefix_chars=6)
     assert sorted(row.row.doc_id for row in hashed.collect()) == [3, 4]
 
 
-def test_a_group_of_a_third_of_the_rows(spark, many_partitions):
-    text = F.when(F.col("id") % 3 == 0, "copy").otherwise(F.col("id").cast("string"))
+@pytest.mark.parametrize("filter_bytes", ["128", "1000000"])
+def test_a_group_of_a_third_of_the_rows_and_many_pairs(spark, many_partitions, configure, filter_bytes):
+    configure({MAX_BYTES_SETTING: filter_bytes})
+    text = F.expr("CASE WHEN id % 3 = 0 THEN 'copy' WHEN id < 15000 THEN string(id div 3) ELSE string(id) END")
     kept = drop_exact_duplicates(spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text")))
-    assert kept.count() == 20_001 and kept.where("text = 'copy'").first().doc_id == 29_997
+    assert kept.count() == 15_001 and kept.where("text = 'copy'").first().doc_id == 29_997
 
 
 def test_no_documents(spark):

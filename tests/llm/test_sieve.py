@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from clubstats.llm.sieve import narrowed, sift
+from clubstats.llm.sieve import MAX_BYTES_SETTING, narrowed, sift
 
 
 def test_every_wanted_key_and_few_others_pass(spark):
@@ -10,10 +10,15 @@ def test_every_wanted_key_and_few_others_pass(spark):
     assert wanted == 5000 and others < 450
 
 
-def test_a_full_filter_lets_more_pass_and_loses_nothing(spark):
+def test_a_full_filter_lets_more_pass_and_loses_nothing(spark, configure):
+    configure({MAX_BYTES_SETTING: "128"})
     rows = spark.range(5000).select(F.nullif("id", F.lit(2)).alias("id"))
     wanted = rows.where("id IS NULL OR id % 2 = 0")
-    assert sift(wanted, wanted, ["id"], max_bytes=128).where("maybe").count() == 2500
+    assert sift(wanted, wanted, ["id"]).where("maybe").count() == 2500
+
+
+def test_keys_of_another_width_still_match(spark):
+    assert narrowed(spark.range(9), spark.range(9).select(F.col("id").cast("int")), ["id"]).count() == 9
 
 
 def test_nothing_passes_an_empty_filter(spark):
