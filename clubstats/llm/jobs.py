@@ -8,9 +8,21 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clubstats.llm import bpe, exact_dedup, mixing, passages, pseudonyms, simhash, toxicity
+from clubstats.llm import (
+    bpe,
+    chat,
+    exact_dedup,
+    fingerprints,
+    mixing,
+    passages,
+    pseudonyms,
+    simhash,
+    token_counts,
+    toxicity,
+)
 
 ENCODING_TOKENIZER = "word_bpe_49k.json"
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
 LABEL_FOLDS = 5
 
@@ -71,6 +83,22 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return encode_and_decode(read_table(spark, data_dir), tokenizer_dir).drop("token_ids")
 
 
+def token_trees(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document with its number of tokens and the tree that keeps this number right through edits."""
+    tokenizer = bpe.BytePairTokenizer.named(COUNTING_TOKENIZER, tokenizer_dir)
+    return token_counts.count_tokens(read_table(spark, data_dir), tokenizer).drop("previous_tokens", "recoded_chars")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's MinHash fingerprint."""
+    return fingerprints.with_fingerprints(read_table(spark, data_dir)).select("doc_id", "fingerprint")
+
+
+def chat_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with its segments and their loss flags."""
+    return chat.training_records(chat.format_turns(read_table(spark, data_dir, "conversations")))
+
+
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that repeat earlier documents, and where these came from."""
     return passages.remove_passages(read_table(spark, data_dir).select("doc_id", "text"))

@@ -1,7 +1,9 @@
 """Small corpora for the tests. All texts are made up."""
 
+import os
 import random
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from tests.comparing import executed_plan
 
 DOCUMENTS = "doc_id long, text string"
 
+needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="set TOKENIZER_DIR to run these tests")
+
 # Names that the operators use for working columns and results, and one that needs quoting.
 CLASHING = (
     *("row", "doc", "maybe", "_hash", "_block", "length", "count", "size", "label", "tree", "unit", "found"),

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from clubstats.llm.bpe import BytePairTokenizer
 from clubstats.llm.token_counts import EDITS, _edit_batch, apply_edits, count_tokens
 from clubstats.sources.storage import stage
-from tests.llm.corpus import documents, multiset, prose, with_clashing_columns
+from tests.llm.corpus import documents, multiset, needs_tokenizers, prose, with_clashing_columns
 from tests.llm.test_bpe import FRAGMENTS, NAMES, published
 
+pytestmark = needs_tokenizers
+
 TEXTS = st.lists(FRAGMENTS | st.just(" a b c d e f"), max_size=40).map("".join)
 EDIT = st.fixed_dictionaries({"start": st.integers(-3, 150), "length": st.integers(0, 40), "replacement": TEXTS})
 
