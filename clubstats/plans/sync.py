@@ -202,7 +202,8 @@ def _sync_activities(store: Store, data_dir: str, challenge: Challenge) -> DataF
 
     def write(batch: DataFrame) -> None:
         store.imported_history(ACTIVITIES, data_dir)
-        _replace_activities(store, batch)
+        if not (store.is_revised(ACTIVITIES) and batch.isEmpty()):
+            _replace_activities(store, batch)
 
     if new.changed or not store.is_revised(ACTIVITIES):
         store.together(
