@@ -6,6 +6,7 @@ the capture files that it has not merged yet, and publishes one sorted table ato
 writes nothing. A run that stopped is restarted by running it again.
 """
 
+import posixpath
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial, reduce
@@ -23,8 +24,8 @@ from clubstats.schemas import ACTIVITIES, ACTIVITY, LEADERBOARD, MEMBERS, pick
 from clubstats.sources import sheets
 from clubstats.sources.deliveries import Deliveries
 from clubstats.sources.inputs import input_path, read_input, read_teams, uses_teams_table
-from clubstats.sources.storage import stage
-from clubstats.sources.store import Audit, Store
+from clubstats.sources.storage import create_marker, list_names, stage
+from clubstats.sources.store import Audit, Step, Store
 
 HISTORIES = (MEMBERS, LEADERBOARD, ACTIVITIES)
 
@@ -48,9 +49,12 @@ def challenge_run(
     ``finished_at``, by default the current time, on the challenge's wall clock.
     """
     store = Store(spark, out_dir, audit)
-    _sync_leaderboard(store, data_dir, challenge, every_visit)
-    if challenge.load_activities:
-        _sync_activities(store, data_dir, challenge)
+    # The three batches are prepared side by side, but each history is published only after the one before.
+    with store.background() as start:
+        leaderboard = start(lambda: _sync_leaderboard(store, data_dir, challenge, every_visit))
+        if challenge.load_activities:
+            _sync_activities(store, data_dir, challenge, after=leaderboard)
+        leaderboard()
     tables = {dataset.name: store.history(dataset, data_dir) for dataset in HISTORIES}
     if write_sheets:
         updated = (dataset for dataset in HISTORIES if challenge.load_activities or dataset is not ACTIVITIES)
@@ -140,14 +144,15 @@ def activities_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
     history = conform(history, ACTIVITY)
     if store.is_revised(ACTIVITIES) and same_rows(having_keys(history, batch, ACTIVITIES.key), batch):
         return history
-    return _replace_activities(store, batch)
+    require_unique(batch, ACTIVITIES.key, "the batch")
+    return store.replace_keys(ACTIVITIES, batch)
 
 
 def _sync_members(store: Store, data_dir: str, challenge: Challenge, every_visit: bool = False) -> DataFrame:
     spark = store.spark
     lookups = ["gazetteer", *["teams"] * uses_teams_table(spark, data_dir, challenge)]
     job = "member_visits" if every_visit else "members"
-    new = Deliveries(store, job, challenge.digest, _inputs(data_dir, "raw_member", *lookups))
+    new = Deliveries(store, job, challenge.digest, data_dir, "raw_member", *lookups)
     if not new.changed and store.is_revised(MEMBERS):
         return store.table_of(MEMBERS).read()
 
@@ -179,31 +184,42 @@ def _sync_members(store: Store, data_dir: str, challenge: Challenge, every_visit
 
 
 def _sync_leaderboard(store: Store, data_dir: str, challenge: Challenge, every_visit: bool = False) -> DataFrame:
-    current_members, history = store.together(
-        lambda: _sync_members(store, data_dir, challenge, every_visit),
-        lambda: store.imported_history(LEADERBOARD, data_dir),
-    )
-    # Every row carries its member's attributes, so a new version of the members is a delivery too.
-    sources = {**_inputs(data_dir, "raw_leaderboard"), MEMBERS.name: store.table_of(MEMBERS).versions.live()}
-    new = Deliveries(store, LEADERBOARD.name, challenge.digest, sources)
+    """Update the members, and then the leaderboard if it has new captures or the members have changed."""
+    # Holds a marker for each version of the members whose attributes the leaderboard was given.
+    attached = store.path("state/attached_members")
 
-    def write(weeks: DataFrame) -> None:
-        store.revise(LEADERBOARD, leaderboards.merge_leaderboard(history, weeks, current_members))
+    def unattached_version() -> str | None:
+        current_members()
+        version = posixpath.basename(store.table_of(MEMBERS).versions.live()[-1])
+        return None if version in list_names(store.spark, attached) else version
 
-    if new.changed or not store.is_revised(LEADERBOARD):
-        Merger(store, challenge).merge_boards(challenge.own_rows(new.read("raw_leaderboard")), write)
-        new.mark_merged()
+    def write(weeks: DataFrame) -> None:
+        store.revise(LEADERBOARD, leaderboards.merge_leaderboard(history(), weeks, current_members()))
+        if version := unattached_version():
+            create_marker(store.spark, f"{attached}/{version}")
+
+    with store.background() as start:
+        current_members = start(lambda: _sync_members(store, data_dir, challenge, every_visit))
+        history = start(lambda: store.imported_history(LEADERBOARD, data_dir))
+        new = Deliveries(store, LEADERBOARD.name, challenge.digest, data_dir, "raw_leaderboard")
+        if new.changed:
+            Merger(store, challenge).merge_boards(challenge.own_rows(new.read("raw_leaderboard")), write)
+            new.mark_merged()
+        elif unattached_version() or not store.is_revised(LEADERBOARD):
+            write(history().limit(0))
     return store.table_of(LEADERBOARD).read()
 
 
-def _sync_activities(store: Store, data_dir: str, challenge: Challenge) -> DataFrame:
-    new = Deliveries(store, ACTIVITIES.name, challenge.digest, _inputs(data_dir, "raw_activity", "raw_feed"))
+def _sync_activities(store: Store, data_dir: str, challenge: Challenge, after: Step = lambda: None) -> DataFrame:
+    new = Deliveries(store, ACTIVITIES.name, challenge.digest, data_dir, "raw_activity", "raw_feed")
     pages, entries = (challenge.own_rows(new.read(name)) for name in ("raw_activity", "raw_feed"))
 
     def write(batch: DataFrame) -> None:
+        require_unique(batch, ACTIVITIES.key, "the batch")
         store.imported_history(ACTIVITIES, data_dir)
+        after()
         if not (store.is_revised(ACTIVITIES) and batch.isEmpty()):
-            _replace_activities(store, batch)
+            store.replace_keys(ACTIVITIES, batch)
 
     if new.changed or not store.is_revised(ACTIVITIES):
         store.together(
@@ -213,12 +229,3 @@ def _sync_activities(store: Store, data_dir: str, challenge: Challenge) -> DataF
         )
         new.mark_merged()
     return store.table_of(ACTIVITIES).read()
-
-
-def _replace_activities(store: Store, batch: DataFrame) -> DataFrame:
-    require_unique(batch, ACTIVITIES.key, "the batch")
-    return store.replace_keys(ACTIVITIES, batch)
-
-
-def _inputs(data_dir: str, *names: str) -> dict[str, list[str]]:
-    return {name: [input_path(data_dir, name)] for name in names}

@@ -1,7 +1,6 @@
 """Which input files a job has merged, so that its next run reads only the others."""
 
 import re
-from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,32 +8,33 @@ from pyspark.sql import functions as F
 
 from clubstats.operators.relational import conform, lacking_keys
 from clubstats.schemas import INPUTS, LONG, TEXT, schema
+from clubstats.sources.inputs import input_path
 from clubstats.sources.store import Store
 
 FILE = schema(settings=TEXT, source=TEXT, path=TEXT, bytes=LONG, modified=LONG)
 
 
 class Deliveries:
-    """The files below the folders of each of ``sources`` that are new to ``job``.
+    """The files of the input tables ``names`` that are new to ``job``.
 
     A file that was rewritten is new again, and so are all files once the ``settings`` change. Nothing depends
     on the dates within the files, so a late delivery counts like any other.
     """
 
-    def __init__(self, store: Store, job: str, settings: str, sources: Mapping[str, Sequence[str]]) -> None:
-        def listing(source: str) -> DataFrame:
-            files = store.spark.read.load(list(sources[source]), format="binaryFile", recursiveFileLookup=True)
+    def __init__(self, store: Store, job: str, settings: str, data_dir: str, *names: str) -> None:
+        def listing(name: str) -> DataFrame:
+            files = store.spark.read.load(input_path(data_dir, name), format="binaryFile", recursiveFileLookup=True)
             modified = F.unix_micros("_metadata.file_modification_time")
-            return files.select(F.lit(settings), F.lit(source), "path", "_metadata.file_size", modified)
+            return files.select(F.lit(settings), F.lit(name), "path", "_metadata.file_size", modified)
 
         self._ledger = store.table(f"state/merged_files/{job}", FILE)
-        self._listed = reduce(DataFrame.union, map(listing, sources)).toDF(*FILE.names)
+        self._listed = reduce(DataFrame.union, map(listing, names)).toDF(*FILE.names)
         # One row per file, like the listing that Spark itself holds for every scan.
         self._new = lacking_keys(self._listed, self._ledger.read(), FILE.names).select("source", "path").collect()
 
     @property
     def changed(self) -> set[str]:
-        """The sources that have new files."""
+        """The tables that have new files."""
         return {file.source for file in self._new}
 
     def read(self, name: str) -> DataFrame:

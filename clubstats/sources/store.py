@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from threading import Lock
 from typing import Any
@@ -18,7 +19,10 @@ from clubstats.sources.storage import list_names, new_folder
 from clubstats.sources.tables import Table
 from clubstats.sources.versions import Versions
 
+MAX_STEPS_AT_ONCE = 8
+
 Audit = Callable[[str, DataFrame], None]
+Step = Callable[[], Any]
 
 
 class Store:
@@ -121,8 +125,14 @@ class Store:
             for name in names:
                 yield from self.superseded(f"{folder}/{name}") if "." not in name else ()
 
-    def together(self, *steps: Callable[[], Any]) -> list[Any]:
+    def together(self, *steps: Step) -> list[Any]:
         """Run steps that touch different tables side by side, and return their results."""
-        with ThreadPoolExecutor(len(steps)) as pool:
-            running = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
-        return [step.result() for step in running]
+        with self.background() as start:
+            running = [start(step) for step in steps]
+        return [result() for result in running]
+
+    @contextmanager
+    def background(self) -> Iterator[Callable[[Step], Step]]:
+        """Gives a function that starts a step and returns one that waits for its result. All end with the block."""
+        with ThreadPoolExecutor(MAX_STEPS_AT_ONCE) as pool:
+            yield lambda step: pool.submit(inheritable_thread_target(self.spark)(step)).result
