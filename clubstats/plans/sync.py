@@ -23,7 +23,7 @@ from clubstats.plans.leaderboards import BOARD_TYPES, leaderboard_from_pages
 from clubstats.schemas import ACTIVITIES, ACTIVITY, LEADERBOARD, MEMBERS, pick
 from clubstats.sources import sheets
 from clubstats.sources.deliveries import Deliveries
-from clubstats.sources.inputs import input_path, read_input, read_teams, uses_teams_table
+from clubstats.sources.inputs import read_input, read_teams, uses_teams_table
 from clubstats.sources.storage import create_marker, list_names, stage
 from clubstats.sources.store import Audit, Step, Store
 

@@ -48,7 +48,9 @@ def test_each_challenge_scores_its_own_clubs_types_and_teams(run):
         *(delivery(4, "c", "2023-07-30 00:01", distance=50.0), delivery(5, "d", athlete_id=None, distance=50.0)),
     ]
     standings = run(configured.configured_challenge_standings, club_activities=rows, run_config=enumerate(configs))
-    assert bag(standings) == bag([(0, "7", "North", 1, 1, 60, 6), (1, "7", None, 1, 1, 0, 4), (1, "8", None, 1, 1, 0, 4)])
+    assert bag(standings) == bag(
+        [(0, "7", "North", 1, 1, 60, 6), (1, "7", None, 1, 1, 0, 4), (1, "8", None, 1, 1, 0, 4)]
+    )
 
 
 def test_manual_leaderboards_test_the_type_of_the_winning_page(run, store):
@@ -94,7 +96,8 @@ def test_equalling_a_best_is_no_new_best(run):
         delivery(5, "c", "2023-07-06 10:00", distance=6.0, club_id="2"),
         *(delivery(6, "d", None, distance=50.0), delivery(7, "e", activity_type="Run", distance=1.0)),
     ]
-    bests = bag(run(reports.personal_bests, club_activities=rows), "activity_id", "distance", "previous_best", "is_current")
+    columns = ("activity_id", "distance", "previous_best", "is_current")
+    bests = bag(run(reports.personal_bests, club_activities=rows), *columns)
     assert bests == bag([("10", 5, None, False), ("c", 6, 5, True), ("e", 1, None, True)])
 
 

@@ -44,7 +44,8 @@ def test_a_late_page_never_overwrites_a_newer_one(deliver, store):
 def test_a_sheet_shows_what_was_streamed(deliver):
     stored = [{"sheet_row": 2, "club_id": "1", "activity_id": "60"}]
     deliver(live.stream_activities_merge, stored_activities=stored, raw_activity=[page(1)])
-    assert bag(deliver(histories.activity_history_sheet_write), "sheet_row", "activity_id") == bag([(2, "70"), (3, "60")])
+    written = deliver(histories.activity_history_sheet_write)
+    assert bag(written, "sheet_row", "activity_id") == bag([(2, "70"), (3, "60")])
 
 
 def test_one_more_row_of_a_known_visit_rewrites_one_member(spark, deliver, store):
