@@ -53,7 +53,10 @@ def _alphabet(character: Column) -> Column:
 
 def _read_characters(text: Column) -> Column:
     def read(character: Column) -> Column:
-        return let(_alphabet(character), lambda own: _digit(F.position(character, own) - 1, F.length(own)))
+        def in_alphabet(own: Column) -> Column:
+            return _digit(F.position(character, own) - 1, F.when(own == character, 1).otherwise(F.length(own)))
+
+        return let(_alphabet(character), in_alphabet)
 
     return F.transform(F.split(text, ""), lambda character: let(F.lower(character), read))
 

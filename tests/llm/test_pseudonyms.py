@@ -44,7 +44,7 @@ VALID = {
     "203.0.113.77": ("ip_address", ipaddress.ip_address),
     "2024-02-29": ("date", date.fromisoformat),
     "31.12.1999": ("date", lambda new: datetime.strptime(new, "%d.%m.%Y")),
-    "Zoé.Straße+7@mail2.example.org": ("email", lambda new: new.endswith(".org")),
+    "Zoé.İİİ.Straße+7@mail2.example.org": ("email", lambda new: new.endswith(".org")),
 }
 
 
@@ -65,7 +65,8 @@ def test_look_alikes_stay(spark):
 
 
 def test_equal_values_stay_linked_across_documents_and_layouts(spark):
-    texts = ["4111111111111111", "4111 1111 1111 1111", "+1 (212) 555-0123", "212-555-0123", "2001-05-04", "May 4, 2001"]
+    texts = ["4111111111111111", "4111 1111 1111 1111", "+1 (212) 555-0123", "212-555-0123"]
+    texts += ["2001-05-04", "May 4, 2001"]
     card, spaced, phone, local, iso, spelt = (row.text for row in replaced(spark, texts))
     assert card == spaced.replace(" ", "") and re.sub(r"\D", "", phone) == "1" + local.replace("-", "")
     assert datetime.fromisoformat(iso) == datetime.strptime(spelt, "%B %d, %Y")
