@@ -7,17 +7,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A task works on so many bytes of text at a time, plus one document.
+# A task works on so many bytes of input at a time, plus one row.
 SLICE_BYTES = 6 << 20
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
+def row_slices(row_bytes: np.ndarray) -> Iterator[slice]:
     """Cut a batch between rows, so that working memory doesn't depend on Spark's batch size."""
-    group = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+    group = np.cumsum(row_bytes, dtype=np.int64) // SLICE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(row_bytes)]
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
+def text_slices(texts: pa.Array) -> Iterator[slice]:
+    return row_slices(pc.binary_length(texts).to_numpy())
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, and the offsets of the values among them."""
     values = texts.cast(pa.large_binary())

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clubstats.llm.arrays import places_of
+from clubstats.llm.arrays import places_of, row_slices
 from clubstats.operators.ordering import with_row_number
 from clubstats.operators.relational import join_on
 from clubstats.sources.storage import stage
@@ -117,16 +117,22 @@ class _Level(NamedTuple):
 
 def _search(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        probes, members = (batch[name].flatten().to_numpy().view(np.uint64) for name in ("probes", "members"))
-        levels = _index(members, pc.list_value_length(batch["members"]).to_numpy())
-        page = pc.list_parent_indices(batch["probes"]).to_numpy()
-        values, numbers = np.unique(np.concatenate([probes, members]), return_inverse=True)
-        roots = np.arange(len(values))
-        unspent = np.full(len(probes), max_distance, np.int16)
-        for probe, member in _descend(levels, probes, np.arange(len(probes)), page, unspent):
-            _unite(roots, numbers[probe], numbers[len(probes) + member])
-        linked = np.flatnonzero(roots != np.arange(len(values)))
-        yield pa.record_batch({"a": values[roots[linked]].view(np.int64), "b": values[linked].view(np.int64)})
+        sizes = sum(pc.list_value_length(pages).to_numpy() for pages in batch.columns)
+        yield from (_forest(batch[rows], max_distance) for rows in row_slices(8 * sizes))
+
+
+def _forest(batch: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
+    """Links that connect the ``probes`` of each row with the close ones among its ``members``."""
+    probes, members = (batch[name].flatten().to_numpy().view(np.uint64) for name in ("probes", "members"))
+    levels = _index(members, pc.list_value_length(batch["members"]).to_numpy())
+    page = pc.list_parent_indices(batch["probes"]).to_numpy()
+    values, numbers = np.unique(np.concatenate([probes, members]), return_inverse=True)
+    roots = np.arange(len(values))
+    unspent = np.full(len(probes), max_distance, np.int16)
+    for probe, member in _descend(levels, probes, np.arange(len(probes)), page, unspent):
+        _unite(roots, numbers[probe], numbers[len(probes) + member])
+    linked = np.flatnonzero(roots != np.arange(len(values)))
+    return pa.record_batch({"a": values[roots[linked]].view(np.int64), "b": values[linked].view(np.int64)})
 
 
 def _index(members: np.ndarray, page_sizes: np.ndarray) -> list[_Level]:

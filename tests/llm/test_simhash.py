@@ -6,7 +6,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from clubstats.llm import jobs
+from clubstats.llm import arrays, jobs
 from clubstats.llm.gray_index import gray_rank, spanning_links
 from clubstats.llm.simhash import drop_near_duplicates, group_near_duplicates, simhash
 from tests.llm.corpus import documents, multiset, prose, with_clashing_columns
@@ -61,6 +61,13 @@ def test_index_connects_what_all_close_pairs_connect(spark, distance, blocks, pa
     assert smallest_reachable(len(prints), links) == smallest_reachable(len(prints), close_pairs(prints, distance))
 
 
+def test_planted_pairs_are_found_when_a_task_works_in_many_slices(spark, monkeypatch):
+    monkeypatch.setattr(arrays, "SLICE_BYTES", 4096)
+    variant = "xxhash64(id - 1) ^ shiftleft(15L, int(id % 59))"
+    values = spark.range(20_000).selectExpr(f"if(id % 100 = 1, {variant}, xxhash64(id)) AS fingerprint")
+    assert multiset(spanning_links(values, 4).selectExpr("bit_count(a ^ b)")) == [(4,)] * 200
+
+
 def test_a_dense_cluster_does_not_become_its_pairs(spark):
     assert spanning_links(spark.range(1024).toDF("fingerprint"), 4).count() < 5 * 1024
 
