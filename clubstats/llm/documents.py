@@ -30,8 +30,8 @@ def identity() -> Column:
 
     It sorts by ``doc_id``, rows without one last.
     """
-    doc_id = F.col("doc_id")
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64(text_of()).alias("content"))
+    doc_id, content = F.col("doc_id"), F.xxhash64(F.coalesce("text", F.lit("")))
+    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), content.alias("content"))
 
 
 def boxed(docs: DataFrame, **columns: Column) -> DataFrame:

@@ -4,7 +4,7 @@
    so a passage in ``n`` documents gives ``n - 1`` pairs of documents and not all of them.
 2. The matches of a pair are chained, and the words around each chain are aligned.
 3. The first holder of a seed may have too little of a passage that later documents share in full. So
-   wherever a long run of known seeds is left unexplained, every window of the least passage length around
+   wherever a long run of known seeds is left unexplained, every span of the least passage length among
    them is compared exactly with all documents.
 
 Hence no exact repeat of ``min_words`` is missed, though fewer than ``window`` words may stay where it adjoins
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from clubstats.llm.chaining import align_chain, chain_anchors
 from clubstats.llm.documents import WORD, boxed, identity, text_of, unboxed
-from clubstats.llm.seeds import CODE_TYPE, minimizers, windows_around, word_codes
+from clubstats.llm.seeds import CODE_TYPE, minimizers, spans_among, word_codes
 from clubstats.llm.sieve import narrowed, sift
 from clubstats.operators.relational import having_keys, join_on
 from clubstats.sources.storage import stage
@@ -83,24 +83,31 @@ def remove_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataF
 
 def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
     texts = docs.select(identity().alias("doc"), text_of().alias("text"))
-    seeds = stage(minimizers(texts, rule.seed_words, rule.window))
+    seeds = _seed_rows(texts, minimizers(F.col("text"), rule.seed_words, rule.window))
     shared = stage(narrowed(seeds, seeds.groupBy("seed").count().where(F.col("count") > 1), ["seed"]))
-    anchors = stage(_anchors(shared))
+    # Sorted only so that the staged document keys compress.
+    anchors = stage(_anchors(shared).sortWithinPartitions("doc.doc_id"))
     aligned = stage(_aligned(stage(_chains(anchors)), texts, rule))
 
     unexplained = stage(_unexplained(anchors, aligned, rule))
     holders = having_keys(narrowed(shared, unexplained, ["seed"]), unexplained, ["seed"])
     places = stage(holders.groupBy("doc").agg(F.collect_set("at").alias("places")))
     suspects = join_on(narrowed(texts, places, ["doc"]), places, ["doc"])
-    windows = stage(windows_around(suspects, rule.min_words, rule.seed_words))
-    return _outermost(aligned.unionByName(_merged_windows(_anchors(windows), rule)))
+    spans = spans_among(F.col("text"), F.col("places"), rule.min_words, rule.seed_words, rule.window)
+    return _outermost(aligned.unionByName(_merged_spans(_anchors(_seed_rows(suspects, spans)), rule)))
+
+
+def _seed_rows(texts: DataFrame, seeds: Column) -> DataFrame:
+    """One row for each seed of a ``doc``, with its ``number`` among them."""
+    lists = stage(texts.select("doc", seeds.alias("seeds")))
+    return lists.select("doc", F.posexplode("seeds").alias("number", "one")).select("doc", "number", "one.*")
 
 
 def _anchors(seeds: DataFrame) -> DataFrame:
     """The seeds that an earlier document has too, each with the first such ``source`` and ``source_at``."""
     holders = seeds.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last"))
     firsts = holders.where("first.doc != last").selectExpr("seed", "first.doc AS source", "first.at AS source_at")
-    return join_on(seeds, firsts, ["seed"]).where(F.col("doc") != F.col("source"))
+    return join_on(seeds, firsts, ["seed"]).where(F.col("doc") != F.col("source")).distinct()
 
 
 def _chains(anchors: DataFrame) -> DataFrame:
@@ -116,7 +123,7 @@ def _chains(anchors: DataFrame) -> DataFrame:
         kind = pa.list_(pa.struct({"xs": pa.list_(pa.int32()), "ys": pa.list_(pa.int32())}))
         return pa.array([[tuple(zip(*one)) for one in own if len(one) >= MIN_ANCHORS] for own in chained], kind)
 
-    matches = F.sort_array(F.collect_set(F.struct("at", "source_at"))).alias("matches")
+    matches = F.sort_array(F.collect_list(F.struct("at", "source_at"))).alias("matches")
     pairs = anchors.groupBy("doc", "source").agg(matches).where(F.size("matches") >= MIN_ANCHORS)
     return pairs.select("doc", "source", F.inline(chain.asNondeterministic()("matches.at", "matches.source_at")))
 
@@ -155,25 +162,24 @@ def _passages_of_chain(
 
 
 def _unexplained(anchors: DataFrame, aligned: DataFrame, rule: PassageRule) -> DataFrame:
-    """The seeds outside all passages that lie in a run of anchors long enough to be an exact repeat."""
+    """The seeds of the runs of anchors that could hold an exact repeat, but aren't wholly in passages."""
     passages = aligned.select("doc", F.col("start").alias("at"), "end")
-    events = anchors.select("doc", "at", "seed", "number").distinct().unionByName(passages, allowMissingColumns=True)
+    events = anchors.drop("source", "source_at").unionByName(passages, allowMissingColumns=True)
     along = Window.partitionBy("doc").orderBy("at")
     covered = F.zeroifnull(F.max("end").over(along)) >= F.col("at") + rule.seed_words
     marked = events.withColumns({"covered": covered, "run": F.col("number") - F.count("seed").over(along)})
+    could_hold_repeat = F.sum("windows") >= rule.min_words - rule.seed_words - rule.window + 2
     runs = marked.where(F.col("seed").isNotNull()).groupBy("doc", "run")
-    uncovered = F.collect_set(F.when(~F.col("covered"), F.col("seed"))).alias("seeds")
-    least_span = rule.min_words - rule.seed_words - 2 * (rule.window - 1)
-    long_runs = runs.agg((F.max("at") - F.min("at")).alias("span"), uncovered).where(F.col("span") >= least_span)
-    return long_runs.select(F.explode("seeds").alias("seed")).distinct()
+    judged = runs.agg((could_hold_repeat & ~F.bool_and("covered")).alias("open"), F.collect_list("seed").alias("seeds"))
+    return judged.where("open").select(F.explode("seeds").alias("seed")).distinct()
 
 
-def _merged_windows(anchors: DataFrame, rule: PassageRule) -> DataFrame:
-    """Join repeated windows that follow each other into passages."""
+def _merged_spans(anchors: DataFrame, rule: PassageRule) -> DataFrame:
+    """Join repeated spans that follow each other into passages."""
     run = F.col("at") - F.row_number().over(Window.partitionBy("doc", "source").orderBy("at"))
-    runs = anchors.select("doc", "source", "at", "source_at").distinct().withColumn("run", run)
     bounds = F.min("at"), F.max("at") + rule.min_words, F.min("source_at"), F.max("source_at") + rule.min_words
-    return runs.groupBy("doc", "source", "run").agg(*bounds, F.lit(0)).drop("run").toDF("doc", "source", *SPAN)
+    runs = anchors.withColumn("run", run).groupBy("doc", "source", "run")
+    return runs.agg(*bounds, F.lit(0)).drop("run").toDF("doc", "source", *SPAN)
 
 
 def _outermost(passages: DataFrame) -> DataFrame:

@@ -1,20 +1,23 @@
 """Word codes and k-mer seeds of documents, for finding repeated passages."""
 
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clubstats.llm.arrays import text_slices
+from clubstats.llm.arrays import lists_of, offsets_of
 
 CODE_TYPE = np.dtype("<u4")
 _PUNCTUATION = string.punctuation.encode()
+# Any large odd number.
+_HASH_BASE = 0x9E3779B97F4A7C15
+
+Seeds = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def word_codes(text: Column) -> Column:
@@ -27,52 +30,59 @@ def word_codes(text: Column) -> Column:
     return codes(text.cast("binary"))
 
 
-def minimizers(texts: DataFrame, length: int, window: int) -> DataFrame:
+def minimizers(text: Column, length: int, window: int) -> Column:
     """The k-mers of ``length`` words whose hash is the least of some ``window`` consecutive ones.
 
-    Equal stretches of ``length + window - 1`` words have such a seed in common.
+    Equal stretches of ``length + window - 1`` words have such a seed in common. Each has its hash ``seed``, its
+    first word ``at``, and the number of ``windows`` that chose it.
     """
 
-    def choose(hashes: np.ndarray) -> np.ndarray:
-        if len(hashes) < window:
-            return np.arange(0)
-        windows = sliding_window_view(hashes, window).T
-        steps, starts = np.nonzero(windows == windows.min(axis=0))
-        return np.flatnonzero(np.bincount(starts + steps))
+    def sample(codes: np.ndarray) -> Seeds:
+        hashes = _hashes(codes, length)
+        choices = np.bincount(_choices(hashes, window)[1])
+        at = np.flatnonzero(choices)
+        return hashes[at], at, choices[at]
+
+    return _seed_lists(sample, text)
+
 
-    return _seeds(texts.select("doc", "text"), length, choose)
+def spans_among(text: Column, places: Column, span: int, length: int, window: int) -> Column:
+    """As seeds, all k-mers of ``span`` words whose own :func:`minimizers` are all at ``places``."""
 
+    def enumerate_spans(codes: np.ndarray, wanted: pa.Scalar) -> Seeds:
+        hashes, windows = _hashes(codes, span), span - length - window + 2
+        choosing, chosen = _choices(_hashes(codes, length), window)
+        elsewhere = offsets_of(np.bincount(choosing[~np.isin(chosen, wanted.values.to_numpy())], minlength=len(codes)))
+        at = np.flatnonzero(elsewhere[windows:][: len(hashes)] == elsewhere[: len(hashes)])
+        return hashes[at], at, np.ones_like(at)
 
-def windows_around(texts: DataFrame, length: int, inner: int) -> DataFrame:
-    """All k-mers of ``length`` words that hold the ``inner`` words from one of a row's ``places``."""
+    return _seed_lists(enumerate_spans, text, places)
 
-    def choose(hashes: np.ndarray, places: list[int]) -> np.ndarray:
-        starts, places = np.arange(len(hashes)), np.sort(places)
-        return starts[np.searchsorted(places, starts + length - inner, "right") > np.searchsorted(places, starts)]
 
-    return _seeds(texts.select("doc", "text", "places"), length, choose)
+def _seed_lists(find: Callable[..., Seeds], text: Column, *more: Column) -> Column:
+    @F.arrow_udf("array<struct<seed: long, at: int, windows: int>>")
+    def list_seeds(*columns: pa.Array) -> pa.Array:
+        hashes, at, windows = zip(*(find(_codes(own.as_py()), *others) for own, *others in zip(*columns)))
+        fields = [np.concatenate(hashes).view(np.int64), *(np.concatenate(n, dtype=np.int32) for n in (at, windows))]
+        return lists_of(pa.StructArray.from_arrays(fields, ["seed", "at", "windows"]), offsets_of(list(map(len, at))))
 
+    # Marked non-deterministic only to stop Spark from reading the text again to see if the list is empty.
+    return list_seeds.asNondeterministic()(text.cast("binary"), *more)
 
-def _seeds(texts: DataFrame, length: int, choose: Callable[..., np.ndarray]) -> DataFrame:
-    """Each chosen k-mer's ``doc``, ``seed`` hash, first word ``at``, and ``number`` among the document's seeds."""
-    multipliers = np.array([xxhash.xxh64_intdigest(b"", place) | 1 for place in range(length)], np.uint64)
 
-    def seeds_of(text: pa.Scalar, *more: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        codes = _codes(text.as_py()).astype(np.uint64)
-        hashes = np.correlate(codes, multipliers) if len(codes) >= length else codes[:0]
-        at = choose(hashes, *(value.as_py() for value in more))
-        return hashes[at].view(np.int64), at.astype(np.int32), np.arange(len(at), dtype=np.int32)
+def _hashes(codes: np.ndarray, length: int) -> np.ndarray:
+    """A polynomial hash of each k-mer."""
+    if len(codes) < length:
+        return np.empty(0, np.uint64)
+    return np.correlate(codes.astype(np.uint64), np.cumprod(np.full(length, _HASH_BASE, np.uint64)))
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                docs, *inputs = batch[part].columns
-                found = list(map(seeds_of, *inputs))
-                owners = docs.take(np.repeat(np.arange(len(found)), [len(own[0]) for own in found]))
-                yield pa.record_batch([owners, *map(np.concatenate, zip(*found))], ["doc", "seed", "at", "number"])
 
-    schema = f"doc {texts.schema['doc'].dataType.simpleString()}, seed long, at int, number int"
-    return texts.withColumn("text", F.col("text").cast("binary")).mapInArrow(emit, schema)
+def _choices(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts of all windows and the places of their least hash, repeated where that ties."""
+    count = max(len(hashes) - window + 1, 0)
+    windows = np.ndarray((window, count), hashes.dtype, hashes, strides=(hashes.itemsize,) * 2)
+    steps, starts = np.divmod(np.flatnonzero(windows == windows.min(axis=0)), max(count, 1))
+    return starts, starts + steps
 
 
 def _codes(text: bytes) -> np.ndarray:
