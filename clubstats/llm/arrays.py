@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A task works on so many bytes of input at a time, plus one row.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 
 
 def row_slices(row_bytes: np.ndarray) -> Iterator[slice]:

@@ -7,9 +7,11 @@ package so that the Unicode tables agree. The merges are applied by :mod:`clubst
 Token ids are stored as training loaders map them: end to end, as little-endian unsigned 32-bit integers.
 """
 
+import itertools
 import json
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -25,6 +27,8 @@ from clubstats.llm.documents import text_of
 from clubstats.llm.merge_trees import Merges, merge_words
 
 ID_TYPE = np.dtype("<u4")
+# A task remembers the chunks that it meets first, and their ids, up to this size.
+MEMORY_BYTES = 32 << 20
 
 # Byte-level vocabularies write these bytes as the Latin-1 characters, and the rest as U+0100 onwards.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -63,6 +67,7 @@ class BytePairTokenizer:
         spell = _token_bytes if file["decoder"] else str.encode
         spellings = {number: spell(token) for token, number in (vocab | self._added).items()}
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 2)), pa.binary())
+        self._known_chunks, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     @classmethod
     def named(cls, name: str, folder: str | None = None) -> "BytePairTokenizer":
@@ -78,15 +83,14 @@ class BytePairTokenizer:
     def encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         """The token ids of each chunk from :func:`cut_into_chunks`."""
         distinct = chunks.dictionary_encode()
-        numbers = {token: number for number, token in enumerate(self._added.values())}
-        pieces, ends = [], [0]
-        for chunk in distinct.dictionary.to_numpy(zero_copy_only=False):
-            pieces += [numbers.setdefault(piece, len(numbers)) for piece in self._pre_tokens(chunk)]
-            ends.append(len(pieces))
-        added = pa.array([[token] for token in self._added.values()], pa.list_(pa.int32()))
-        merged = pa.concat_arrays([added, self._merge(list(numbers)[len(added) :])])
-        ids = merged.take(np.array(pieces, np.int64))
-        return lists_of(ids.values, ids.offsets.to_numpy()[ends]).take(distinct.indices)
+        places = np.array(pc.index_in(distinct.dictionary, self._known_chunks).fill_null(-1))
+        new = distinct.dictionary.filter(places < 0)
+        places[places < 0] = len(self._known_chunks) + np.arange(len(new))
+        known = pa.concat_arrays([self._known_chunks, new])
+        known_ids = pa.concat_arrays([self._known_ids, self._encode_anew(new)])
+        if known.nbytes + known_ids.nbytes <= MEMORY_BYTES:
+            self._known_chunks, self._known_ids = known, known_ids
+        return known_ids.take(places).take(distinct.indices)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list. Unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD."""
@@ -95,6 +99,17 @@ class BytePairTokenizer:
         joined = pc.binary_join(lists_of(spellings.drop_null(), known_before[ids.offsets.to_numpy()]), self._separator)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
+    def _encode_anew(self, chunks: pa.Array) -> pa.ListArray:
+        numbers = defaultdict(itertools.count(len(self._added)).__next__, zip(self._added.values(), itertools.count()))
+        pieces, ends = [], [0]
+        for chunk in chunks.to_numpy(zero_copy_only=False):
+            pieces += map(numbers.__getitem__, self._pre_tokens(chunk))
+            ends.append(len(pieces))
+        added = pa.array([[token] for token in self._added.values()], pa.list_(pa.int32()))
+        merged = pa.concat_arrays([added, self._merge(list(numbers)[len(added) :])])
+        ids = merged.take(np.array(pieces, np.int64))
+        return lists_of(ids.values, ids.offsets.to_numpy()[ends])
+
     def _pre_tokens(self, text: str) -> list[str | int]:
         """The pre-tokens in the byte-level alphabet, with the id in place of an added token."""
         pieces = []

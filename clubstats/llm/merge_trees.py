@@ -15,11 +15,15 @@ from clubstats.llm.arrays import lists_of, offsets_of, places_of
 
 # Stands before and after a word, and where a symbol was merged into its left neighbour.
 GAP = -1
+# A step over fewer words costs more in array overhead than it saves, so the last ones finish one by one.
+MIN_ROWS_IN_STEP = 8
+# Any large odd number.
+_HASH_MULTIPLIER = 0x2545F4914F6CDD1D
 
 
 @dataclass(frozen=True)
 class Merges:
-    """A merge list. ``pairs`` are sorted keys with their ``ranks``; ``merged`` is the new symbol by rank."""
+    """A merge list as a sparse hash table from ``pairs`` to ``ranks``; ``merged`` is the new symbol by rank."""
 
     pairs: np.ndarray
     ranks: np.ndarray
@@ -29,9 +33,13 @@ class Merges:
     def of(cls, rules: list[tuple[int, int, int]]) -> "Merges":
         """From (left, right, merged) symbols in order of priority."""
         left, right, merged = np.array(rules, np.int64).reshape(-1, 3).T
-        pairs = np.append(left << 32 | right, np.iinfo(np.int64).max)
-        ranks = np.argsort(pairs)
-        return cls(pairs[ranks], ranks, merged)
+        keys, slots = left << 32 | right, 4 << len(rules).bit_length()
+        # Linear probing: in the order of their home slots, keys take the first free slot from there on.
+        order = np.argsort(_home(keys, slots))
+        places = np.maximum.accumulate(_home(keys, slots)[order] - np.arange(len(keys))) + np.arange(len(keys))
+        pairs, ranks = np.full(slots + len(rules), GAP, np.int64), np.full(slots + len(rules), len(rules), np.int32)
+        pairs[places], ranks[places] = keys[order], order
+        return cls(pairs, ranks, merged)
 
     @property
     def never(self) -> int:
@@ -39,9 +47,25 @@ class Merges:
         return len(self.merged)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = left.astype(np.int64) << 32 | right
-        found = np.searchsorted(self.pairs, pairs)
-        return np.where(self.pairs[found] == pairs, self.ranks[found], self.never)
+        keys = (left.astype(np.int64) << 32 | right).ravel()
+        places = _home(keys, len(self.pairs) - self.never)
+        probing = np.flatnonzero(keys >= 0)
+        while len(probing):
+            found = self.pairs[places[probing]]
+            probing = probing[(found != keys[probing]) & (found != GAP)]
+            places[probing] += 1
+        return np.where(keys >= 0, self.ranks[places], np.int64(self.never)).reshape(left.shape)
+
+    def rank_of(self, left: int, right: int) -> int:
+        key = left << 32 | right
+        place = _home(key, len(self.pairs) - self.never)
+        while self.pairs.item(place) not in (key, GAP):
+            place += 1
+        return self.ranks.item(place)
+
+
+def _home(keys: np.ndarray | int, slots: int) -> np.ndarray | int:
+    return (keys * _HASH_MULTIPLIER >> 40) & (slots - 1)
 
 
 def merge_words(symbols: np.ndarray, lengths: np.ndarray, merges: Merges) -> pa.ListArray:
@@ -91,11 +115,9 @@ def _merge_rows(grid: np.ndarray, merges: Merges) -> None:
     symbols = grid.reshape(-1)
     preceding, following = np.arange(-1, grid.size - 1), np.arange(1, grid.size + 1)
     rows = np.arange(count)
-    while True:
+    while len(rows) >= MIN_ROWS_IN_STEP:
         ranks, places = trees.lowest(rows)
         merging = ranks < merges.never
-        if not merging.any():
-            return
         rows = rows[merging]
         left = rows * width + places[merging]
         before, right = preceding[left], following[left]
@@ -105,3 +127,22 @@ def _merge_rows(grid: np.ndarray, merges: Merges) -> None:
         trees.update(rows, right % width, merges.never)
         trees.update(rows, left % width, merges.rank(symbols[left], symbols[after]))
         trees.update(rows, before % width, merges.rank(symbols[before], symbols[left]))
+    for row in rows.tolist():
+        tree = trees.nodes.reshape(count, -1)[row]
+        _finish_row(*map(memoryview, (tree, symbols, preceding, following)), row * width, merges)
+
+
+def _finish_row(
+    tree: memoryview, symbols: memoryview, preceding: memoryview, following: memoryview, origin: int, merges: Merges
+) -> None:
+    width = len(tree) // 2
+    while (lowest := divmod(tree[1], width))[0] < merges.never:
+        left = origin + lowest[1]
+        right = following[left]
+        symbols[left], symbols[right] = merges.merged.item(lowest[0]), GAP
+        following[left], preceding[following[right]] = following[right], left
+        for changed in (right, left, preceding[left]):
+            node = width + changed - origin
+            least = merges.rank_of(symbols[changed], symbols[following[changed]]) * width + changed - origin
+            while node and tree[node] != least:
+                tree[node], least, node = least, min(least, tree[node ^ 1]), node // 2

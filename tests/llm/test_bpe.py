@@ -11,14 +11,14 @@ from hypothesis import strategies as st
 
 from clubstats.llm import jobs
 from clubstats.llm.bpe import BytePairTokenizer, decode_documents, encode_documents, id_array
-from clubstats.llm.merge_trees import Merges, merge_words
+from clubstats.llm.merge_trees import MIN_ROWS_IN_STEP, Merges, merge_words
 from tests.llm.corpus import documents, multiset, needs_tokenizers, prose, with_clashing_columns
 
 pytestmark = needs_tokenizers
 
 NAMES = ("word_bpe_49k.json", "byte_bpe_50k.json")
 ODD_TEXTS = [
-    *("", " ", "\n\n", "a" * 3001, "It's WE'LL   they'd\t\n x ", "x<|endoftext|> <|startoftext|>y <|ENDOFTEXT|>"),
+    *("", " ", "\n\n", "a" * 100_001, "It's WE'LL   they'd\t\n x ", "x<|endoftext|> <|startoftext|>y <|ENDOFTEXT|>"),
     *("é ́x İ ΟΔΟΣ ẞ", "à\xa0 b  　 c\x85 d\x1c e", "漢字かな 🙂 ½ ²3", "\x00 \x00"),
 ]
 FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\xa0", " ", "'s", "'", "the", "É", "1", "!", "<|endoftext|>"])
@@ -33,8 +33,9 @@ def published(name: str) -> tokenizers.Tokenizer:
     return tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
-@given(st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=40), max_size=6))
-def test_trees_merge_like_a_scan_for_the_leftmost_lowest_pair(words):
+@given(st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=40), max_size=6), st.integers(1, MIN_ROWS_IN_STEP))
+def test_trees_merge_like_a_scan_for_the_leftmost_lowest_pair(distinct, copies):
+    words = distinct * copies
     rules = [(0, 0, 3), (1, 2, 4), (3, 3, 5), (0, 1, 6), (3, 0, 7), (4, 4, 8), (2, 6, 9)]
     ranks = {rule[:2]: rank for rank, rule in enumerate(rules)}
 
