@@ -5,7 +5,7 @@ is also a term of its own, written like ``idiot**``.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -64,8 +64,8 @@ def terms_of(text: Column) -> Column:
     return list_terms.asNondeterministic()(text)
 
 
-def count_terms(docs: DataFrame) -> DataFrame:
-    """Each ``term`` with the number of ``documents`` that have it and the sum of their ``label``: ``positives``.
+def count_terms(docs: DataFrame, labels_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """Each ``term`` with the number of ``documents`` that have it and the sum of their labels, ``positives``.
 
     Terms are added up within tasks, so a word that is in every document is no hot key.
     """
@@ -75,9 +75,9 @@ def count_terms(docs: DataFrame) -> DataFrame:
             for part in text_slices(batch["text"]):
                 rows, numbers, terms = term_occurrences(batch["text"][part])
                 documents = np.bincount(numbers, minlength=len(terms))
-                positives = np.bincount(numbers, batch["label"][part].to_numpy()[rows], len(terms)).astype(float)
+                positives = np.bincount(numbers, labels_of(batch[part])[rows], len(terms)).astype(float)
                 counted = pa.record_batch({"term": terms, "documents": documents, "positives": positives})
                 yield counted.filter(documents > 0)
 
-    counts = docs.select("text", "label").mapInArrow(count, "term string, documents long, positives double")
+    counts = docs.mapInArrow(count, "term string, documents long, positives double")
     return counts.groupBy("term").agg(F.sum("documents").alias("documents"), F.sum("positives").alias("positives"))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +27,7 @@ from clubstats.llm.sieve import narrowed
 from clubstats.llm.terms import count_terms, terms_of
 from clubstats.llm.voters import DEFAULT_VOTERS, Panel, Voter
 from clubstats.operators.relational import join_on, keep_first, lookup
+from clubstats.schemas import schema
 from clubstats.sources.storage import stage
 
 THRESHOLD = 0.5
@@ -115,7 +116,8 @@ def _mined_voters(labelled: DataFrame, max_terms: int) -> list[Voter]:
     family = F.shiftright(MinHash(bins=2, bits=32).fingerprint("text")[0], 32)
     toxic = stage(keep_first(labelled.where("label = 1").withColumn("family", family), ["family"], "doc_id", "text"))
     counted = labelled.where("label = 0").unionByName(toxic.drop("family"))
-    telling = stage(_telling(count_terms(counted), counted.agg(F.zeroifnull(F.avg("label"))).first()[0]))
+    counts = count_terms(counted, lambda batch: batch["label"].to_numpy())
+    telling = stage(_telling(counts, counted.agg(F.zeroifnull(F.avg("label"))).first()[0]))
 
     is_stem = F.col("term").endswith("*")
     place = F.row_number().over(Window.partitionBy("family", is_stem).orderBy(F.desc("precision"), "term"))
@@ -158,9 +160,8 @@ def _fit_classifier(
     sample: DataFrame, known: DataFrame, voters: Sequence[Voter], labels: LabelModel, max_terms: int
 ) -> ToxicityModel:
     voting = Panel(voters)
-    posterior = _per_text(lambda part: labels.posterior(voting.read(part)[0]), "double", "text")
-    telling = _telling(count_terms(sample.withColumn("label", posterior)), float(labels.positive_share))
-    panel = Panel(voters, _best_terms(telling, max_terms))
+    counts = count_terms(sample, lambda batch: labels.posterior(voting.read(batch["text"])[0]))
+    panel = Panel(voters, _best_terms(_telling(counts, float(labels.positive_share)), max_terms))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,14 +182,20 @@ def _fit_classifier(
     documents, size = examples.agg(F.sum("weight")).first()[0], panel.size
     if not documents:
         return ToxicityModel(panel, labels, np.zeros(size), -np.inf)
-    as_vector = F.udf(lambda present: SparseVector(size, present, np.ones(len(present))), VectorUDT())
     regression = LogisticRegression(
         weightCol="weight", regParam=1 / (WEIGHT_VARIANCE * documents), standardization=False, maxIter=60, tol=1e-8
     )
-    fitted = regression.fit(examples.withColumn("features", as_vector("present")))
+    fitted = regression.fit(examples.withColumn("features", _indicator_vector("present", size)))
     return ToxicityModel(panel, labels, fitted.coefficients.toArray(), fitted.intercept)
 
 
+def _indicator_vector(indices: str, size: int) -> Column:
+    """A sparse vector of ones. The JSON reader is the one built-in function that makes such a vector."""
+    ones = F.array_repeat(F.lit(1.0), F.size(indices)).alias("values")
+    sparse = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), F.col(indices).alias("indices"), ones)
+    return F.from_json(F.to_json(F.struct(sparse.alias("vector"))), schema(vector=VectorUDT()))["vector"]
+
+
 def _per_text(measure: Callable[[pa.Array], np.ndarray], kind: str, text: Column | str) -> Column:
     @F.arrow_udf(kind)
     def measure_texts(texts: pa.Array) -> pa.Array:
