@@ -2,7 +2,7 @@
 
 Conversations are rows of ``conv_id``, ``turn``, ``role`` and ``text``. The machine's state is the role that
 spoke last. Spark can therefore work out the state before every turn from the narrow columns alone, for
-conversations of any length, and take all transitions at once.
+conversations of any length, and take all transitions at once. The texts of valid turns are not shuffled.
 """
 
 import re
@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubstats.llm.documents import text_of
+from clubstats.llm.sieve import sift
 from clubstats.operators.ordering import with_previous_row, with_row_number
-from clubstats.operators.relational import lookup
+from clubstats.operators.relational import having, lookup
+from clubstats.sources.storage import stage
 
 ESCAPE = "\\"
 # Stands before the URL-encoded name of a role that the template doesn't know.
@@ -109,8 +111,12 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     slot = ["conv_id", "turn", "role"]
     slots = rows.groupBy(*slot).count().withColumn("unnumbered", F.col("turn").isNull())
     entered = with_previous_row(slots, "state", [], ["conv_id"], ["unnumbered", "turn", "role"])
-    checked = entered.select(*slot, _problem(template).alias("problem"))
-    return lookup(rows, checked, slot).select(*slot, "problem", _segments(template).alias("segments"))
+    refused = stage(having(entered.select(*slot, _problem(template).alias("problem")), "problem"))
+
+    sifted = sift(rows, refused, slot)
+    accepted = sifted.where(~F.col("maybe")).withColumn("problem", F.lit(None))
+    checked = lookup(sifted.where("maybe"), refused, slot).unionByName(accepted)
+    return checked.select(*slot, "problem", _segments(template).alias("segments"))
 
 
 def check_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
