@@ -49,7 +49,7 @@ def test_trees_merge_like_a_scan_for_the_leftmost_lowest_pair(distinct, copies):
     assert merge_words(symbols, lengths, Merges.of(rules)).to_pylist() == list(map(scan, words))
 
 
-@settings(deadline=None, max_examples=150)
+@settings(max_examples=150)
 @given(st.lists(st.lists(FRAGMENTS | st.text(max_size=4), max_size=12).map("".join), max_size=5))
 def test_any_text_is_coded_as_by_the_tokenizers_package(pair, texts):
     own, theirs = pair

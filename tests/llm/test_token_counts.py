@@ -28,7 +28,7 @@ def tokenizer() -> BytePairTokenizer:
     return BytePairTokenizer.named("byte_bpe_50k.json")
 
 
-@settings(deadline=None, max_examples=150)
+@settings(max_examples=150)
 @given(TEXTS, st.lists(st.lists(EDIT, max_size=4), min_size=1, max_size=4))
 def test_counts_stay_exact_over_any_revisions(pair, text, revisions):
     own, count = pair
