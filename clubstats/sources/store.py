@@ -36,6 +36,7 @@ class Store:
         self.spark = spark
         self.folder = folder or new_folder(spark, "store")
         self.audit = audit
+        # Steps that run side by side may ask for the same history, which only one of them is to start.
         self._importing: dict[str, Lock] = {}
 
     def path(self, name: str) -> str:
