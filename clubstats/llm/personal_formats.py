@@ -21,13 +21,35 @@ ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëì
 FIRST_DAY = date(1900, 1, 1)
 DAY_RADICES = (17, 4297)
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-# The pattern and the Spark layout of each way to write a date.
+_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+_ABOVE_TWELVE = r"(?:1[3-9]|[23]\d)"
+# The pattern and the Spark layout of each way to write a date; the first that fits counts. So with slashes or
+# dashes the month comes first, unless the first number is too large for one.
 DATE_LAYOUTS = {
     r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
+    r"\d{4}/\d\d/\d\d": "yyyy/MM/dd",
     r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
+    r"\d\d?\.\d\d?\.\d{4}": "d.M.yyyy",
+    rf"{_ABOVE_TWELVE}/\d\d/\d{{4}}": "dd/MM/yyyy",
+    rf"{_ABOVE_TWELVE}/\d/\d{{4}}": "d/M/yyyy",
     r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
-    rf"{_MONTH} [1-9]\d?, \d{{4}}": "MMMM d, yyyy",
-    rf"[1-9]\d? {_MONTH} \d{{4}}": "d MMMM yyyy",
+    r"\d\d?/\d\d?/\d{4}": "M/d/yyyy",
+    rf"{_ABOVE_TWELVE}-\d\d-\d{{4}}": "dd-MM-yyyy",
+    r"\d\d-\d\d-\d{4}": "MM-dd-yyyy",
+    rf"{_MONTH} \d\d?, \d{{4}}": "MMMM d, yyyy",
+    rf"\d\d? {_MONTH} \d{{4}}": "d MMMM yyyy",
+    rf"{_SHORT_MONTH} \d\d?, \d{{4}}": "MMM d, yyyy",
+    rf"\d\d? {_SHORT_MONTH} \d{{4}}": "d MMM yyyy",
+}
+# So many first digits of a card number stay. They tell its network, not its holder.
+NETWORK_DIGITS = 2
+# The countries whose IBANs end with a full group of four, by length. Only the length tells where these end.
+WHOLE_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
 }
 # Only so many final digits of a telephone number change, so it stays linked with and without country code.
 PHONE_DIGITS = 10
@@ -94,11 +116,13 @@ def _with_luhn_digit(body: Column) -> Column:
 
 def _read_card(match: Column) -> Column:
     body = _without_last(_compact(match), 1)
-    return F.when(let(body, _with_luhn_digit) == _compact(match), _read_characters(body))
+    account = F.substr(body, F.lit(NETWORK_DIGITS + 1))
+    return F.when(let(body, _with_luhn_digit) == _compact(match), _read_characters(account))
 
 
 def _write_card(match: Column, digits: Column) -> Column:
-    return _laid_out(match, let(F.array_join(digits, ""), _with_luhn_digit))
+    body = F.concat(match.substr(1, NETWORK_DIGITS), F.array_join(digits, ""))
+    return _laid_out(match, let(body, _with_luhn_digit))
 
 
 def _iban(country: Column, account: Column) -> Column:
@@ -174,8 +198,14 @@ def _read_date(match: Column) -> Column:
 
 
 def _write_date(match: Column, digits: Column) -> Column:
+    """A day that comes first but would be taken for the month changes places with it."""
     day = F.date_add(F.lit(FIRST_DAY), (digits[0] * DAY_RADICES[1] + digits[1]).cast("int"))
-    return _by_layout(match, lambda layout: F.date_format(day, layout))
+    misread = match.rlike(f"^{_ABOVE_TWELVE}[/-]") & (F.day(day) <= 12)
+
+    def unambiguous(written: Column) -> Column:
+        return F.when(misread, F.regexp_replace(written, r"^(\d+)(\D)(\d+)", "$3$2$1")).otherwise(written)
+
+    return let(_by_layout(match, lambda layout: F.date_format(day, layout)), unambiguous)
 
 
 def _if_in_range(digits: Column) -> Column:
@@ -195,15 +225,24 @@ def _write_email(match: Column, digits: Column) -> Column:
     return F.concat(_write_characters(_mailbox(match), digits), F.substring_index(match, ".", -1))
 
 
-_CARD = r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+_EMAIL = r"[\p{L}\d_][\p{L}\d_.+%'-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}"
+_IBAN = (
+    "".join(rf"(?:{codes})\d\d(?: [A-Z\d]{{4}}){{{length // 4 - 1}}}|" for length, codes in WHOLE_GROUP_IBANS.items())
+    + r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
+)
+# A year before four more groups is not part of the card number.
+_CARD = (
+    r"(?!(?:19|20)\d\d(?:[ -]\d{4}){4})"
+    r"(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})"
+)
 _PHONE = (
     r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
     r"|\+\d{8,15}|\+\d{1,3}(?:[ .-]\d{1,2}){4,5}|\+\d{1,3}[ .-]\d{1,4}[ .-](?:\d{6,8}|\d{3,4}[ .-]\d{3,4})"
 )
 
 FORMATS = (
-    Format("email", r"[\p{L}\d_.+-]{1,64}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}", _read_email, _write_email),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)", _read_iban, _write_iban),
+    Format("email", _EMAIL, _read_email, _write_email),
+    Format("iban", _IBAN, _read_iban, _write_iban),
     Format("card", _CARD, _read_card, _write_card),
     Format("phone", _PHONE, _read_phone, _write_phone),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _read_ssn, _write_ssn),

@@ -20,8 +20,9 @@ from clubstats.operators.relational import computed_once
 
 FEISTEL_STEPS = 10
 
-# A value is not part of a longer word, of a number with decimals, or of a longer dotted sequence.
-_BEFORE, _AFTER = r"(?<![\p{L}\d_])(?<!\d\.)", r"(?![\p{L}\d_]|\.\d)"
+# A value is not part of a longer word, of a number with decimals, or of a longer dotted sequence. But a time of
+# day or a telephone extension may be attached to it.
+_BEFORE, _AFTER = r"(?<![\p{L}\d_])(?<!\d\.)", r"(?:(?![\p{L}\d_]|\.\d)|(?=T\d\d:|x\d))"
 
 
 def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
@@ -36,7 +37,11 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
 
 
 def restore(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """Undo :func:`pseudonymise` in the ``text`` of every row."""
+    """Undo :func:`pseudonymise` in the ``text`` of every row.
+
+    A date comes back as the same day, in the layout that its pseudonym shows. ``11/12/1950`` and ``May 4, 1950``
+    don't show that the original was unpadded, day first or abbreviated.
+    """
     return docs.withColumn("text", _rewritten(F.col("text"), key, formats, direction=-1)["text"])
 
 

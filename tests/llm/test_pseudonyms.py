@@ -60,6 +60,7 @@ def test_look_alikes_stay(spark):
     texts = [
         *("4111111111111112", "DE88 3704 0044 0532 0130 00", "666-05-1120", "078-00-1120", "256.1.1.1", "01.2.3.4"),
         *("1.2.3.4.5", "2023-02-29", "1850-01-01", "x4111111111111111", "3.4111111111111111", "version 4.0", "a@b"),
+        *("31/02/1999", "13/13/1999", "0/1/1999", "Feb 30, 1999", "1.2.3000", "2019 2020 2021 2022 2023 2024"),
     ]
     assert [(row.text, row.pseudonyms) for row in replaced(spark, texts)] == [(text, []) for text in texts]
 
@@ -73,6 +74,50 @@ def test_equal_values_stay_linked_across_documents_and_layouts(spark):
     assert replaced(spark, texts[:1], "another key")[0].text != card
 
 
+def test_a_value_has_the_same_pseudonym_whatever_adjoins_it(spark):
+    settings = {
+        "2023-07-09": "at {}T10:00:00Z",
+        "BE68 5390 0754 7034": "{} BIC GKCCBEBB",
+        "ES91 2100 0418 4502 0005 1332": "{} 1000 EUR",
+        "4111 1111 1111 1111": "since 2023 {}",
+        "5500 0000 0000 0004": "{} 2027",
+        "212-555-0123": "{}x12",
+        "o'brien%home@example.org": "...{}'",
+    }
+    texts = [setting.format(value) for value, setting in settings.items()]
+    hidden = pseudonymise(documents(spark, [*settings, *texts]), KEY)
+    new = [row.text for row in hidden.collect()]
+    for (value, setting), alone, within in zip(settings.items(), new, new[len(settings) :]):
+        assert alone != value and within == setting.format(alone)
+    assert [row.text for row in restore(hidden, KEY).collect()] == [*settings, *texts]
+
+
+def spellings(day: date) -> list[str]:
+    layouts = ["%Y-%m-%d", "%Y/%m/%d", "%d.%m.%Y", "%m/%d/%Y", "%m-%d-%Y", "%B %d, %Y", "%b %d, %Y", "%d %b %Y"]
+    layouts += [f"{day.day}.{day.month}.%Y", f"{day.month}/{day.day}/%Y", f"{day.day} %B %Y"]
+    if day.day > 12:
+        layouts += ["%d/%m/%Y", "%d-%m-%Y", f"%d/{day.month}/%Y"]
+    return [day.strftime(layout) for layout in layouts]
+
+
+def spells(text: str, day: date) -> bool:
+    return set(re.sub(r"\b0", "", text).split("; ")) <= {re.sub(r"\b0", "", one) for one in spellings(day)}
+
+
+def test_a_day_has_one_pseudonym_in_all_layouts_and_comes_back(spark):
+    days = [date(1900, 1, 1) + timedelta(number) for number in range(0, 73_049, 613)]
+    hidden = pseudonymise(documents(spark, ["; ".join(spellings(day)) for day in days]), KEY)
+    for day, row, back in zip(days, hidden.collect(), restore(hidden, KEY).collect()):
+        assert len(row.pseudonyms) == len(spellings(day))
+        assert spells(row.text, date.fromisoformat(row.text[:10])) and not spells(row.text, day)
+        assert spells(back.text, day)
+
+
+def test_a_card_stays_with_its_network(spark):
+    cards = ["4111111111111111", "5500-0000-0000-0004", "3782 822463 10005"]
+    assert [row.text[:2] for row in replaced(spark, cards)] == ["41", "55", "37"]
+
+
 def test_a_whole_format_is_permuted(spark):
     addresses = [".".join(f"{number:04d}") for number in range(10_000)]
     (row,) = replaced(spark, [" ".join(addresses)])
