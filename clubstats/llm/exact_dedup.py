@@ -8,6 +8,8 @@ Texts are equal when they are identical after lower-casing A to Z; null equals e
 largest ``doc_id`` stays, and a null id only if the group has no other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,18 +26,22 @@ def normalised(text: Column | str = "text") -> Column:
     return lower_ascii(F.coalesce(text, F.lit("")))
 
 
-def mark_exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
+def mark_exact_duplicates(
+    docs: DataFrame, prefix_chars: int = PREFIX_CHARS, keep: Sequence[str] | None = None
+) -> DataFrame:
     """Every row with ``keep_id``, the id that stays of its text, ``group_size`` and ``kept``.
 
     These replace columns of the same names. Rows that repeat both id and text count in ``group_size`` and
-    are marked alike. No documents give no rows.
+    are marked alike. No documents give no rows. ``keep`` names the columns to pass on, by default all. Without
+    ``text`` among them no text is shuffled, however many documents are copies.
     """
-    unique, hashed = _refine(docs, prefix_chars)
-    doc_id = F.col("row.doc_id")
-    groups = hashed.groupBy("full_hash").agg(F.max(doc_id).alias("keep_id"), F.count("*").alias("group_size"))
-    grouped = lookup(hashed, groups, ["full_hash"]).select("row", "keep_id", "group_size")
-    marked = grouped.union(unique.select("row", doc_id, F.lit(1)))
-    return unboxed(marked.withColumn("kept", doc_id.eqNullSafe(F.col("keep_id"))), "keep_id", "group_size", "kept")
+    passed_on = F.struct(*(F.col("row")[name].alias(name) for name in keep or docs.columns))
+    narrow = {"doc_id": F.col("row.doc_id"), "row": passed_on}
+    unique, hashed = (rows.withColumns(narrow) for rows in _refine(docs, prefix_chars))
+    groups = hashed.groupBy("full_hash").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    grouped = lookup(hashed, groups, ["full_hash"]).select("row", "doc_id", "keep_id", "group_size")
+    marked = grouped.union(unique.select("row", "doc_id", "doc_id", F.lit(1)))
+    return unboxed(marked.withColumn("kept", F.equal_null("doc_id", "keep_id")), "keep_id", "group_size", "kept")
 
 
 def drop_exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:

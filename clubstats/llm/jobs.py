@@ -66,9 +66,9 @@ WINDOW copies AS (PARTITION BY text)
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of its copies, and the digest of its normalised text."""
-    marked = exact_dedup.mark_exact_duplicates(read_table(spark, data_dir).select("doc_id", "text"))
-    digest = F.sha2(exact_dedup.normalised(), 256).alias("text_sha256")
-    return marked.select("doc_id", "keep_id", "group_size", "kept", digest)
+    docs = read_table(spark, data_dir).withColumn("text_sha256", F.sha2(exact_dedup.normalised(), 256))
+    marked = exact_dedup.mark_exact_duplicates(docs, keep=["doc_id", "text_sha256"])
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -31,6 +31,13 @@ def test_groups_and_the_row_that_stays(spark, prefix_chars):
     )
 
 
+def test_marks_can_be_passed_on_without_ids_and_texts(spark):
+    docs = with_clashing_columns(documents(spark, ROWS))
+    narrow = mark_exact_duplicates(docs, keep=["a.b"])
+    assert narrow.columns == ["a.b", "keep_id", "group_size", "kept"]
+    assert multiset(narrow) == multiset(mark_exact_duplicates(docs).select("`a.b`", *narrow.columns[1:]))
+
+
 def test_dropping_leaves_one_unchanged_row_of_each_text(spark):
     staying = [ROWS[at] for at in (1, 4, 6, 8, 9, 11, 12, 13)]
     kept = drop_exact_duplicates(with_clashing_columns(documents(spark, ROWS)))
