@@ -4,9 +4,11 @@ An *anchor* ``(x, y)`` says that a seed starts at word ``x`` of a document and a
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import islice
 
 Anchor = tuple[int, int]
+Span = tuple[int, int, int, int, int]
 
 # A chain gains this for each anchor, and loses 1 for each word between anchors in either document.
 ANCHOR_GAIN = 80
@@ -17,6 +19,35 @@ EDIT_PENALTY = 3
 EXTENSION_DROP = 12
 
 
+@dataclass(frozen=True)
+class PassageRule:
+    """A passage has ``min_words`` or more, of which the share ``min_identity`` needs no edit.
+
+    Seeds have ``seed_words``, with one at least in each ``window`` places. An alignment may reach ``margin``
+    words beyond the outer seeds of its chain.
+    """
+
+    min_words: int = 50
+    min_identity: float = 0.8
+    seed_words: int = 5
+    window: int = 12
+    margin: int = 80
+
+    def __post_init__(self):
+        if self.min_words < self.seed_words + 2 * self.window:
+            raise ValueError("a passage must be long enough for two seeds")
+
+    @property
+    def reach(self) -> int:
+        """The number of words on each side of a single seed in which a passage around it is looked for."""
+        return max(self.margin, self.min_words)
+
+    def accepts(self, span: Span) -> bool:
+        start, end, source_start, source_end, edits = span
+        longest = max(end - start, source_end - source_start)
+        return end - start >= self.min_words and longest - edits >= self.min_identity * longest
+
+
 def chain_anchors(anchors: Sequence[Anchor]) -> list[list[Anchor]]:
     """Divide anchors, which are sorted and differ in ``x``, into chains that advance in both documents.
 
@@ -52,7 +83,7 @@ def chain_anchors(anchors: Sequence[Anchor]) -> list[list[Anchor]]:
 
 def align_chain(
     chain: Sequence[Anchor], words: list[int], source: list[int], reach: int
-) -> Iterator[tuple[int, int, int, int, int]]:
+) -> Iterator[Span]:
     """The stretches along a chain that align: start, end, start and end in the source, and word edits.
 
     Gaps between anchors are closed with the fewest edits. Each stretch is then extended by up to ``reach``

@@ -4,51 +4,38 @@
    so a passage in ``n`` documents gives ``n - 1`` pairs of documents and not all of them.
 2. The matches of a pair are chained, and the words around each chain are aligned.
 3. The first holder of a seed may have too little of a passage that later documents share in full. So
-   wherever a long run of known seeds is left unexplained, every span of the least passage length among
-   them is compared exactly with all documents.
+   each known seed that is left outside of the passages is tried with all its earlier holders in turn, until
+   the words around it align with one (see :mod:`clubstats.llm.holders`). These pairs are chained and aligned too.
+4. Chains can go astray in repetitive text. So wherever step 2 leaves a long run of known seeds unexplained,
+   every span of the least passage length among them is also compared exactly with all documents.
 
 Hence no exact repeat of ``min_words`` is missed, though fewer than ``window`` words may stay where it adjoins
-another passage. Repeats with changes are found if two of their seeds lead to the same source. The document
-with the smallest id keeps a passage. Repeats within one document don't count.
+another passage. Repeats with changes are found if they share two nearby seeds with a source, whoever had these
+first. The document with the smallest id keeps a passage. Repeats within one document don't count.
 """
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clubstats.llm.chaining import align_chain, chain_anchors
+from clubstats.llm.chaining import ANCHOR_GAIN, PassageRule, Span, align_chain, chain_anchors
 from clubstats.llm.documents import WORD, boxed, identity, text_of, unboxed
+from clubstats.llm.holders import Holders
 from clubstats.llm.seeds import CODE_TYPE, minimizers, spans_among, word_codes
 from clubstats.llm.sieve import narrowed, sift
-from clubstats.operators.relational import having_keys, join_on
+from clubstats.operators.relational import having_keys, join_on, keep_first
 from clubstats.sources.storage import stage
 
 SPAN = ("start", "end", "source_start", "source_end", "edits")
 MIN_ANCHORS = 2
-
-
-@dataclass(frozen=True)
-class PassageRule:
-    """A passage has ``min_words`` or more, of which the share ``min_identity`` needs no edit.
-
-    Seeds have ``seed_words``, with one at least in each ``window`` places. An alignment may reach ``margin``
-    words beyond the outer seeds of its chain.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    seed_words: int = 5
-    window: int = 12
-    margin: int = 80
-
-    def __post_init__(self):
-        if self.min_words < self.seed_words + 2 * self.window:
-            raise ValueError("a passage must be long enough for two seeds")
+# The places of a common seed are dealt out to pages of about this size, and every page meets every other.
+PLACES_PER_PAGE = 8192
 
 
 def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -89,7 +76,11 @@ def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
     anchors = stage(_anchors(shared).sortWithinPartitions("doc.doc_id"))
     aligned = stage(_aligned(stage(_chains(anchors)), texts, rule))
 
-    unexplained = stage(_unexplained(anchors, aligned, rule))
+    left_open = stage(_left_open(anchors, aligned, rule))
+    further = stage(_further_anchors(left_open.select("doc", F.inline("loose")), shared, texts, rule))
+    aligned = aligned.union(further.select(aligned.columns)).union(_aligned(stage(_chains(further)), texts, rule))
+
+    unexplained = stage(left_open.select(F.explode("seeds").alias("seed")).distinct())
     holders = having_keys(narrowed(shared, unexplained, ["seed"]), unexplained, ["seed"])
     places = stage(holders.groupBy("doc").agg(F.collect_set("at").alias("places")))
     suspects = join_on(narrowed(texts, places, ["doc"]), places, ["doc"])
@@ -137,41 +128,126 @@ def _aligned(chains: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFram
         return pa.array(found, pa.list_(pa.struct(dict.fromkeys(SPAN, pa.int32()))))
 
     def near(places: str) -> Column:
-        first = F.greatest(F.get(places, 0) - rule.margin, F.lit(0))
-        end = F.element_at(places, -1) + rule.seed_words + rule.margin
-        return F.col("codes").substr(first * CODE_TYPE.itemsize + 1, (end - first) * CODE_TYPE.itemsize)
+        return _codes_between(F.get(places, 0) - rule.margin, F.element_at(places, -1) + rule.seed_words + rule.margin)
 
-    involved = narrowed(texts, chains.select(F.explode(F.array("doc", "source")).alias("doc")), ["doc"])
-    words = stage(involved.select("doc", word_codes(F.col("text")).alias("codes")).dropDuplicates(["doc"]))
+    words = stage(_codes_of(texts, chains.select(F.explode(F.array("doc", "source")).alias("doc"))))
     for side, places in (("doc", "xs"), ("source", "ys")):
         chains = chains.join(words.toDF(side, "codes"), side).withColumn(f"{side}_codes", near(places)).drop("codes")
     return chains.select("doc", "source", F.inline(align.asNondeterministic()("xs", "ys", "doc_codes", "source_codes")))
 
 
+def _codes_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    involved = narrowed(texts, wanted, ["doc"])
+    return involved.select("doc", word_codes(F.col("text")).alias("codes")).dropDuplicates(["doc"])
+
+
+def _codes_between(start: Column, end: Column) -> Column:
+    first = F.greatest(start, F.lit(0))
+    return F.col("codes").substr(first * CODE_TYPE.itemsize + 1, (end - first) * CODE_TYPE.itemsize)
+
+
 def _passages_of_chain(
     xs: pa.Scalar, ys: pa.Scalar, codes: pa.Scalar, source_codes: pa.Scalar, rule: PassageRule
-) -> Iterator[tuple[int, ...]]:
+) -> Iterator[Span]:
     xs, ys = xs.values.to_numpy(), ys.values.to_numpy()
     x0, y0 = (max(int(places[0]) - rule.margin, 0) for places in (xs, ys))
     words, source = (np.frombuffer(packed.as_py(), CODE_TYPE).tolist() for packed in (codes, source_codes))
     chain = list(zip((xs - x0).tolist(), (ys - y0).tolist()))
-    for start, end, source_start, source_end, edits in align_chain(chain, words, source, rule.margin):
-        longest = max(end - start, source_end - source_start)
-        if end - start >= rule.min_words and longest - edits >= rule.min_identity * longest:
-            yield x0 + start, x0 + end, y0 + source_start, y0 + source_end, edits
+    return (_shifted(span, x0, y0) for span in align_chain(chain, words, source, rule.margin) if rule.accepts(span))
+
 
+def _shifted(span: Span, x0: int, y0: int) -> Span:
+    start, end, source_start, source_end, edits = span
+    return x0 + start, x0 + end, y0 + source_start, y0 + source_end, edits
 
-def _unexplained(anchors: DataFrame, aligned: DataFrame, rule: PassageRule) -> DataFrame:
-    """The seeds of the runs of anchors that could hold an exact repeat, but aren't wholly in passages."""
+
+def _left_open(anchors: DataFrame, aligned: DataFrame, rule: PassageRule) -> DataFrame:
+    """The runs of anchors that aren't wholly in passages.
+
+    A run has all its ``seeds`` if it could hold an exact repeat. Its ``loose`` anchors are those outside of the
+    passages that are near enough to another, of any run, to be chained with it.
+    """
     passages = aligned.select("doc", F.col("start").alias("at"), "end")
     events = anchors.drop("source", "source_at").unionByName(passages, allowMissingColumns=True)
-    along = Window.partitionBy("doc").orderBy("at")
-    covered = F.zeroifnull(F.max("end").over(along)) >= F.col("at") + rule.seed_words
-    marked = events.withColumns({"covered": covered, "run": F.col("number") - F.count("seed").over(along)})
+    along, at = Window.partitionBy("doc").orderBy("at"), F.col("at")
+    covered = F.zeroifnull(F.max("end").over(along)) >= at + rule.seed_words
+    chainable = F.count("seed").over(along.rangeBetween(-ANCHOR_GAIN, ANCHOR_GAIN)) >= MIN_ANCHORS
+    run = F.col("number") - F.count("seed").over(along)
+    marked = events.withColumns({"covered": covered, "chainable": chainable, "run": run})
     could_hold_repeat = F.sum("windows") >= rule.min_words - rule.seed_words - rule.window + 2
+    seeds = F.when(could_hold_repeat, F.collect_list("seed")).alias("seeds")
+    loose = F.collect_list(F.when(F.col("chainable") & ~F.col("covered"), F.struct("seed", "at"))).alias("loose")
     runs = marked.where(F.col("seed").isNotNull()).groupBy("doc", "run")
-    judged = runs.agg((could_hold_repeat & ~F.bool_and("covered")).alias("open"), F.collect_list("seed").alias("seeds"))
-    return judged.where("open").select(F.explode("seeds").alias("seed")).distinct()
+    return runs.agg(F.bool_and("covered").alias("explained"), seeds, loose).where(~F.col("explained"))
+
+
+def _further_anchors(loose: DataFrame, shared: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each ``loose`` seed with the first earlier holder that shares a passage around it, and that passage."""
+    asked = stage(loose.groupBy("seed").agg(F.max("doc").alias("last")))
+    held = join_on(narrowed(shared, asked, ["seed"]), asked, ["seed"]).where(F.col("doc") < F.col("last"))
+    both = held.select(*loose.columns, F.lit(False).alias("loose")).union(loose.withColumn("loose", F.lit(True)))
+    places = stage(_run_ends(both, rule).groupBy("doc", "seed", "at").agg(F.max("loose").alias("loose")))
+
+    common = places.groupBy("seed").agg(F.ceil(F.count("*") / PLACES_PER_PAGE).alias("pages")).where("pages > 1")
+    paged = join_on(places, common, ["seed"], "left").fillna(1, "pages")
+    listed = paged.groupBy("doc").agg(F.collect_list(F.struct("seed", "at", "loose", "pages")).alias("places"))
+    located = _codes_of(texts, places).join(listed, "doc").select("doc", "codes", F.inline("places"))
+    around = _codes_between(F.col("at") - rule.reach, F.col("at") + rule.seed_words + rule.reach)
+    tiles = _tiled(located.withColumn("codes", around)).repartition("tile").sortWithinPartitions("tile", "doc", "at")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (_search_tile(tile, rule) for tile in _whole_tiles(batches))
+        return (batch for batch in found if batch is not None)
+
+    numbers = (F.lit(0).alias(name) for name in ("at", "source_at", *SPAN))
+    columns = places.select("doc", F.col("doc").alias("source"), *numbers).schema.toNullable()
+    return keep_first(tiles.mapInArrow(search, columns), ["doc", "at"], "source", "source_at")
+
+
+def _run_ends(places: DataFrame, rule: PassageRule) -> DataFrame:
+    """Where a seed overlaps itself, as in "la la la ...", keep the ends of the run; two runs align by one of them."""
+    along, at = Window.partitionBy("doc", "seed", "loose").orderBy("at"), F.col("at")
+    inner = (at - F.lag(at).over(along) < rule.seed_words) & (F.lead(at).over(along) - at < rule.seed_words)
+    return places.repartition("doc").withColumn("inner", inner).where("inner IS NOT TRUE").drop("inner")
+
+
+def _tiled(places: DataFrame) -> DataFrame:
+    """One ``tile`` for each seed and pair of its pages, with the ``loose`` places of one and all of the other."""
+    pages, pair = F.col("pages"), F.col("pair")
+    own, every = F.pmod(F.xxhash64("doc", "at"), pages), F.sequence(F.lit(0), pages - 1)
+    asking = F.transform(F.filter(every, lambda _: F.col("loose")), lambda other: F.array(own, other))
+    pairs = F.array_union(asking, F.transform(every, lambda other: F.array(other, own)))
+    roles = {"tile": F.xxhash64("seed", pair), "loose": F.col("loose") & (pair[0] == own), "offered": pair[1] == own}
+    return places.withColumn("pair", F.explode(pairs)).withColumns(roles).select("doc", "at", "codes", *roles)
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            tiles = batch["tile"].to_numpy()
+            for start, end in pairwise([0, *np.flatnonzero(tiles[1:] != tiles[:-1]) + 1, len(tiles)]):
+                yield tiles[start], batch[start:end]
+
+    for _, own in groupby(pieces(), itemgetter(0)):
+        yield from pa.Table.from_batches([piece for _, piece in own]).combine_chunks().to_batches()
+
+
+def _search_tile(tile: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch | None:
+    docs, places = tile["doc"], tile["at"].to_numpy().tolist()
+    loose, offered = (tile[name].to_numpy(zero_copy_only=False) for name in ("loose", "offered"))
+    codes = [np.frombuffer(packed, CODE_TYPE) for packed in tile["codes"].to_numpy(zero_copy_only=False)]
+    holders = Holders(codes, [min(at, rule.reach) for at in places], offered, rule)
+    found, previous, earlier = [], 0, 0
+    for row in np.flatnonzero(loose).tolist():
+        earlier, previous = next((n for n in range(row, previous, -1) if docs[n] != docs[n - 1]), earlier), row
+        if match := holders.first_passage(row, earlier):
+            source, span = match
+            x0, y0 = (places[n] - holders.before[n] for n in (row, source))
+            found.append((row, source, places[row], places[source], *_shifted(span, x0, y0)))
+    if not found:
+        return None
+    rows, sources, *numbers = (pa.array(column, pa.int32()) for column in zip(*found))
+    return pa.record_batch([docs.take(rows), docs.take(sources), *numbers], ["doc", "source", "at", "source_at", *SPAN])
 
 
 def _merged_spans(anchors: DataFrame, rule: PassageRule) -> DataFrame:

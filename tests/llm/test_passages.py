@@ -1,11 +1,13 @@
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from clubstats.llm import jobs
-from clubstats.llm.chaining import ANCHOR_GAIN, MAX_GAP_EDITS, _edit_distance, chain_anchors
+from clubstats.llm.chaining import ANCHOR_GAIN, MAX_GAP_EDITS, _edit_distance, align_chain, chain_anchors
+from clubstats.llm.holders import Holders
 from clubstats.llm.passages import PassageRule, find_passages, remove_passages
 from tests.llm.corpus import documents, multiset, prose, with_clashing_columns, words
 
@@ -62,6 +64,49 @@ def test_a_repeat_whose_seeds_were_all_seen_in_shorter_quotes_is_found(spark):
     assert multiset(found) == multiset([(8, 7, 0, 52), (10, 9, 0, 300)])
 
 
+def changed(passage: list[str], *places: int) -> list[str]:
+    return [f"changed{at}" if at in places else word for at, word in enumerate(passage)]
+
+
+def test_a_changed_repeat_whose_seeds_were_all_seen_in_shorter_quotes_is_found(spark):
+    short, tail, long = words(1, 60), words(2, 54), words(3, 400)
+    texts = [
+        *[short[:35], short[25:], short, changed(short, 30)],
+        *[tail[:49], tail, changed(tail, 49)],
+        *[long[start : start + 40] for start in range(0, 380, 20)],
+        *[words(4, 100) + long, changed(long, *range(30, 400, 30))],
+    ]
+    expected = [(3, 2, 0, 60, 0, 60, 1), (6, 5, 0, 54, 0, 54, 1), (27, 26, 0, 400, 100, 500, 13)]
+    assert multiset(find_passages(documents(spark, list(map(" ".join, texts))))) == multiset(expected)
+
+
+def test_a_source_is_found_behind_many_holders_of_its_lines_on_any_page(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr("clubstats.llm.passages.PLACES_PER_PAGE", 40, raising=False)
+    passage = words(1, 60)
+    quotes = [words(10 + n, 20) + (passage[:35], passage[25:])[n % 2] + words(1000 + n, 20) for n in range(300)]
+    texts = [*quotes, passage, *(changed(passage, at) for at in range(20, 40))]
+    expected = [(n, 300, 0, 60, 0, 60, 1) for n in range(301, 321)]
+    assert multiset(find_passages(documents(spark, list(map(" ".join, texts))))) == multiset(expected)
+
+
+@pytest.mark.parametrize("vocabulary", [4, 30, 10_000])
+def test_no_holder_is_ruled_out_that_aligns_through_the_seed(vocabulary):
+    draw, rule, seed = random.Random(vocabulary), PassageRule(), [1, 2, 3, 4, 5]
+    original = [draw.choices(range(vocabulary), k=60) for _ in range(2)]
+
+    def edited(side: list[int]) -> list[int]:
+        options = ([[word], [], [draw.randrange(vocabulary)], [word, word]] for word in side[: draw.randrange(60)])
+        return [word for own in options for word in draw.choices(own, [30, 1, 1, 1])[0]]
+
+    sides = [list(map(edited, original)) for _ in range(120)]
+    codes, before = [left[::-1] + seed + right for left, right in sides], [len(left) for left, _ in sides]
+    holders = Holders([np.array(own, np.uint32) for own in codes], before, np.ones(len(codes), bool), rule)
+    for place, own in enumerate(codes):
+        spans = (next(align_chain([(before[place], before[n])], own, codes[n], rule.reach)) for n in range(place))
+        passed = holders._close_enough(place, holders._sharing_an_ending(place, place))
+        assert {n for n, span in enumerate(spans) if rule.accepts(span)} <= set(passed)
+
+
 def test_a_common_passage_links_each_document_once(spark, many_partitions):
     texts = [f"{prose(n, 20)} {prose(1000, 60)} {prose(2000 + n, 20)}" for n in range(400)]
     expected = [(n, 0, 20, 80, 20, 80, 0) for n in range(1, 400)]
