@@ -9,8 +9,9 @@
 Only the text enters a score.
 """
 
+import warnings
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubstats.llm.arrays import lists_of, offsets_of, text_slices
-from clubstats.llm.documents import text_of
+from clubstats.llm.documents import boxed, text_of, unboxed
 from clubstats.llm.fingerprints import MinHash
 from clubstats.llm.label_model import MAX_VOTERS, LabelModel, fit_label_model, logistic
-from clubstats.llm.sieve import narrowed
+from clubstats.llm.sieve import narrowed, sift
 from clubstats.llm.terms import count_terms, terms_of
 from clubstats.llm.voters import DEFAULT_VOTERS, Panel, Voter
-from clubstats.operators.relational import join_on, keep_first, lookup
+from clubstats.operators.relational import join_on, keep_first, lacking_keys, lookup
 from clubstats.schemas import schema
 from clubstats.sources.storage import stage
 
@@ -44,21 +45,33 @@ WEIGHT_VARIANCE = 20.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier over the features of ``panel``, with the ``label_model`` that taught it."""
+    """A linear classifier over the features of ``panel``, with the ``label_model`` that taught it.
+
+    ``overflow`` is a table of the mined terms that didn't fit into the panel, ``overflow_terms`` in number.
+    """
 
     panel: Panel
     label_model: LabelModel
     weights: np.ndarray
     intercept: float
+    overflow: DataFrame | None = None
+    overflow_terms: int = 0
 
-    def score(self, text: Column | str = "text") -> Column:
-        """The probability that a whole text is toxic. A null or empty text scores as one without evidence."""
+    def score(self, text: Column | str = "text", votes: Column | str | None = None) -> Column:
+        """The probability that a whole text is toxic. A null or empty text scores as one without evidence.
 
-        def scores(texts: pa.Array) -> np.ndarray:
-            _, rows, features = self.panel.read(texts)
-            return logistic(self.intercept + np.bincount(rows, self.weights[features], len(texts)))
+        A model with an ``overflow`` needs its ``votes``, which :func:`score_toxicity` joins.
+        """
+        if votes is None and self.overflow is not None:
+            raise ValueError("some terms of this model vote through a join; use score_toxicity or drop_toxic")
+        # The overflow is a DataFrame, so the model itself can't be sent to the executors.
+        panel, weights, intercept = self.panel, self.weights, self.intercept
 
-        return _per_text(scores, "double", text)
+        def scores(texts: pa.Array, joined: pa.Array) -> np.ndarray:
+            _, rows, features = panel.read(texts, joined)
+            return logistic(intercept + np.bincount(rows, weights[features], len(texts)))
+
+        return _per_text(scores, "double", text, F.lit(0) if votes is None else votes)
 
 
 def fit_toxicity(
@@ -71,7 +84,8 @@ def fit_toxicity(
     """Learn a model from a corpus and, optionally, ``labels`` (``doc_id``, ``toxic``) of some of it.
 
     Lexicons and the label model use all documents. The classifier and its choice of terms use a sample of
-    about ``max_training_documents``, drawn by hash. It and the lexicons have ``max_terms`` terms at most.
+    about ``max_training_documents``, drawn by hash, and it chooses ``max_terms`` terms at most. As many terms of
+    the mined lexicons are held in memory; any others vote through a join, and a warning gives their number.
     Null labels and ids are ignored, and so is an id that is labelled both ways. A corpus without documents or
     without any sign of toxicity gives a model that accepts everything.
     """
@@ -80,25 +94,54 @@ def fit_toxicity(
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     known = stage(_agreed(texts.withColumn("toxic", F.lit(0)).limit(0) if labels is None else labels))
     labelled = stage(narrowed(texts, known, ["doc_id"]).join(known, "doc_id"))
-    voters = (*voters, *_mined_voters(labelled, max_terms))
+    voters, overflow, overflow_terms = _with_mined_voters(voters, _mined_terms(labelled), max_terms)
+    if overflow_terms:
+        warnings.warn(f"{overflow_terms} mined terms are beyond max_terms and vote through a slower join", stacklevel=2)
+    votes = _overflow_votes(texts, overflow)
 
-    patterns, counts = _pattern_counts(texts, labelled, Panel(voters))
+    patterns, counts = _pattern_counts(_with_votes(texts, votes), _with_votes(labelled, votes), Panel(voters))
     label_model = fit_label_model(patterns, counts, np.array([voter.trusted for voter in voters]))
 
     total = max(int(counts.sum()), 1)
     sample = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(total)) < max_training_documents)
-    return _fit_classifier(sample, known, voters, label_model, max_terms)
+    model = _fit_classifier(_with_votes(sample, votes), known, voters, label_model, max_terms)
+    return replace(model, overflow=overflow, overflow_terms=overflow_terms)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Every row, repeated ones too, with its ``score`` and ``predicted`` label, which replace namesakes."""
-    scored = docs.withColumn("score", model.score())
+    scored = unboxed(_scored(docs, model), "score")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The unchanged rows that score below the threshold; no shuffle."""
-    return docs.where(model.score() < threshold)
+    """The unchanged rows that score below the threshold. Only texts with terms of the ``overflow`` are shuffled."""
+    return unboxed(_scored(docs, model).where(F.col("score") < threshold))
+
+
+def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    if model.overflow is None:
+        return boxed(docs, score=model.score())
+    rows = _with_votes(boxed(docs), _overflow_votes(docs, model.overflow), "row.text")
+    return rows.withColumn("score", model.score("row.text", "votes"))
+
+
+def _overflow_votes(docs: DataFrame, overflow: DataFrame | None) -> DataFrame | None:
+    """The ``digest`` of each text with terms of the ``overflow``, and the bit mask of their ``votes``."""
+    if overflow is None:
+        return None
+    digested = docs.select(F.sha2(text_of(), 256).alias("digest"), text_of().alias("text"))
+    held = narrowed(digested.select("digest", F.explode(terms_of(F.col("text"))).alias("term")), overflow, ["term"])
+    return stage(join_on(held, overflow, ["term"]).groupBy("digest").agg(F.bit_or("votes").alias("votes")))
+
+
+def _with_votes(rows: DataFrame, votes: DataFrame | None, text: str = "text") -> DataFrame:
+    if votes is None:
+        return rows.withColumn("votes", F.lit(0))
+    sifted = sift(rows.withColumn("digest", F.sha2(text_of(text), 256)), votes, ["digest"])
+    voted = lookup(sifted.where("maybe"), votes, ["digest"])
+    every = voted.unionByName(sifted.where(~F.col("maybe")), allowMissingColumns=True)
+    return every.select(*rows.columns, F.zeroifnull("votes").alias("votes"))
 
 
 def _agreed(labels: DataFrame) -> DataFrame:
@@ -106,12 +149,11 @@ def _agreed(labels: DataFrame) -> DataFrame:
     return usable.groupBy("doc_id").agg(F.avg("toxic").alias("label")).where(F.col("label").isin(0, 1))
 
 
-def _mined_voters(labelled: DataFrame, max_terms: int) -> list[Voter]:
-    """Lexicons of the words and of the stems that explain the known toxic documents.
+def _mined_terms(labelled: DataFrame) -> DataFrame:
+    """The words and the stems that explain the known toxic documents.
 
     The rare words of a much-copied toxic text must not pass for insults. So near copies count once, each
-    document names only its most telling terms, and a term has to be named twice. The terms are dealt out to
-    several voters, so that the label model can tell one hit from many.
+    document names only its most telling terms, and a term has to be named twice.
     """
     family = F.shiftright(MinHash(bins=2, bits=32).fingerprint("text")[0], 32)
     toxic = stage(keep_first(labelled.where("label = 1").withColumn("family", family), ["family"], "doc_id", "text"))
@@ -124,13 +166,32 @@ def _mined_voters(labelled: DataFrame, max_terms: int) -> list[Voter]:
     held = narrowed(toxic.select("family", F.explode(terms_of(F.col("text"))).alias("term")), telling, ["term"])
     named = join_on(held, telling, ["term"]).withColumn("place", place)
     credited = named.where(F.col("place") <= F.when(is_stem, STEMS_NAMED).otherwise(WORDS_NAMED))
-    terms = _best_terms(credited.groupBy("term", "precision").count().where(F.col("count") > 1), max_terms)
+    return stage(credited.groupBy("term", "precision").count().where(F.col("count") > 1))
+
 
-    voters = []
+def _with_mined_voters(
+    given: Sequence[Voter], mined: DataFrame, max_terms: int
+) -> tuple[list[Voter], DataFrame | None, int]:
+    """Deal the mined terms out to several further voters, so that the label model can tell one hit from many.
+
+    The voters list the best ``max_terms``. Also gives the others, if any, each with its voter's bit as ``votes``,
+    and their number.
+    """
+    terms = _best_terms(mined, max_terms)
+    kind_of_term = F.when(F.col("term").endswith("*"), "stems").otherwise("words")
+    totals = dict(mined.groupBy(kind_of_term).count().collect())
+
+    voters, place = list(given), F.lit(None)
     for kind, lexicons in MINED_LEXICONS.items():
         own = [term for term in terms if term.endswith("*") == (kind == "stems")]
-        voters += [Voter(f"mined {kind} {at + 1}", tuple(own[at::lexicons])) for at in range(min(lexicons, len(own)))]
-    return voters
+        if count := min(lexicons, totals.get(kind, 0)):
+            place = F.when(kind_of_term == kind, len(voters) + F.pmod(F.hash("term"), F.lit(count))).otherwise(place)
+            voters += [Voter(f"mined {kind} {at + 1}", tuple(own[at::lexicons])) for at in range(count)]
+    if not (beyond := sum(totals.values()) - len(terms)):
+        return voters, None, 0
+    others = lacking_keys(mined, _best(mined, max_terms), ["term"])
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    return voters, stage(others.select("term", bit.alias("votes"))), beyond
 
 
 def _telling(counts: DataFrame, base_rate: float) -> DataFrame:
@@ -141,13 +202,17 @@ def _telling(counts: DataFrame, base_rate: float) -> DataFrame:
     return rated.where(F.col("precision") > max(0.5, base_rate))
 
 
+def _best(telling: DataFrame, max_terms: int) -> DataFrame:
+    return telling.orderBy(F.desc("precision"), "term").limit(max_terms)
+
+
 def _best_terms(telling: DataFrame, max_terms: int) -> list[str]:
-    return [row.term for row in telling.orderBy(F.desc("precision"), "term").limit(max_terms).collect()]
+    return [row.term for row in _best(telling, max_terms).collect()]
 
 
 def _pattern_counts(texts: DataFrame, labelled: DataFrame, panel: Panel) -> tuple[np.ndarray, np.ndarray]:
     """The vote patterns, and for each its number of unlabelled, known clean and known toxic documents."""
-    pattern = _per_text(lambda part: panel.read(part)[0], "long", "text").alias("pattern")
+    pattern = _per_text(lambda *part: panel.read(*part)[0], "long", "text", "votes").alias("pattern")
     # Labelled documents are on both sides of the union.
     votes = texts.unionByName(labelled, allowMissingColumns=True).select(pattern, "label")
     label = F.col("label")
@@ -160,13 +225,13 @@ def _fit_classifier(
     sample: DataFrame, known: DataFrame, voters: Sequence[Voter], labels: LabelModel, max_terms: int
 ) -> ToxicityModel:
     voting = Panel(voters)
-    counts = count_terms(sample, lambda batch: labels.posterior(voting.read(batch["text"])[0]))
+    counts = count_terms(sample, lambda batch: labels.posterior(voting.read(batch["text"], batch["votes"])[0]))
     panel = Panel(voters, _best_terms(_telling(counts, float(labels.positive_share)), max_terms))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
-                patterns, rows, features = panel.read(batch["text"][part])
+                patterns, rows, features = panel.read(batch["text"][part], batch["votes"][part])
                 present = lists_of(features, offsets_of(np.bincount(rows, minlength=len(patterns))))
                 posteriors = labels.posterior(patterns)
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], "present": present, "posterior": posteriors})
@@ -196,10 +261,10 @@ def _indicator_vector(indices: str, size: int) -> Column:
     return F.from_json(F.to_json(F.struct(sparse.alias("vector"))), schema(vector=VectorUDT()))["vector"]
 
 
-def _per_text(measure: Callable[[pa.Array], np.ndarray], kind: str, text: Column | str) -> Column:
+def _per_text(measure: Callable[..., np.ndarray], kind: str, text: Column | str, votes: Column | str) -> Column:
     @F.arrow_udf(kind)
-    def measure_texts(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([measure(texts[part]) for part in text_slices(texts)]))
+    def measure_texts(texts: pa.Array, joined: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([measure(texts[part], joined[part]) for part in text_slices(texts)]))
 
     # Marked non-deterministic only to stop Spark from reading the text again for each use of the value.
-    return measure_texts.asNondeterministic()(text_of(text))
+    return measure_texts.asNondeterministic()(text_of(text), votes)

@@ -58,10 +58,13 @@ class Panel:
         """The number of features: one for each term, then one for each voter."""
         return len(self.terms) + len(self.voters)
 
-    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's bit mask of the voters that fired, and the (row, feature) pairs in order."""
+    def read(self, texts: pa.Array, votes: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's bit mask of the voters that fired, and the (row, feature) pairs in order.
+
+        ``votes`` are masks of the voters that have already fired, on terms that the panel doesn't hold.
+        """
         rows, features, _ = term_occurrences(texts, self.terms)
-        patterns = np.zeros(len(texts), np.int64)
+        patterns = np.zeros(len(texts), np.int64) if votes is None else votes.to_numpy().astype(np.int64)
         np.bitwise_or.at(patterns, rows, self._masks[features])
         for place, voter in enumerate(self.voters):
             if voter.pattern:

@@ -80,6 +80,21 @@ def test_labels_teach_new_slang_but_not_the_words_of_a_copied_text(spark):
     assert bystander < 0.5 < slang
 
 
+def test_mined_terms_beyond_the_bound_still_vote(spark, recwarn):
+    # Made-up slurs, too short to have stems.
+    slurs = [f"q{n}" for n in range(12)]
+    texts = [f"{text} {slurs[n // 8 % 12]}" if n % 8 == 0 else text for n, text in enumerate(corpus(960, lambda _: []))]
+    docs = with_clashing_columns(documents(spark, [*texts, (None, None), (None, "q9"), (None, "q9")]))
+    labels = spark.createDataFrame([(n, int(n % 8 == 0)) for n in range(768)], LABELS)
+    model = fit_toxicity(docs, labels, max_terms=2)
+    expected = documents(spark, [*((n, text) for n, text in enumerate(texts) if n % 8), (None, None)])
+    assert multiset(drop_toxic(docs, model)) == multiset(with_clashing_columns(expected))
+    assert min(scores(spark, model, slurs)) > 0.5
+    assert model.overflow_terms == 10 and any("10 mined terms" in str(warning.message) for warning in recwarn)
+    with pytest.raises(ValueError, match="join"):
+        model.score()
+
+
 def test_odd_rows_and_labels(spark):
     clean = [(100, None), (101, ""), (None, "no id"), (102, "twice"), (102, "twice")]
     texts = corpus(96, lambda draw: draw.sample(INSULTS, 3))
