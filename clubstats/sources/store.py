@@ -101,7 +101,7 @@ class Store:
     def is_revised(self, dataset: Dataset) -> bool:
         """Whether the history is as :meth:`revise` left it, rather than just imported or changed by a stream."""
         live = self.table_of(dataset).versions.live()
-        return len(live) == 1 and "sheet_row" not in self.spark.read.parquet(*live).columns
+        return bool(live) and live[0].endswith("-full") and "sheet_row" not in self.spark.read.parquet(*live).columns
 
     def replace_keys(self, dataset: Dataset, batch: DataFrame) -> DataFrame:
         """Revise the history so that ``batch`` replaces all its rows of the same keys."""

@@ -1,19 +1,15 @@
-"""Parquet tables that are replaced as a whole, or updated by key at the cost of the changes alone."""
+"""Parquet tables that are replaced as a whole, also when only some keys change."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clubstats.operators.relational import conform, having_keys, lookup
-from clubstats.schemas import BOOLEAN, schema
-from clubstats.sources.storage import folder_bytes, stage
+from clubstats.operators.relational import conform, having_keys, lacking_keys, replace_keys
+from clubstats.sources.storage import stage
 from clubstats.sources.versions import Versions
 
-MAX_LIVE_VERSIONS = 8
-
 Restriction = Callable[[DataFrame], DataFrame]
 
 
@@ -32,28 +28,23 @@ class Table:
 
     @classmethod
     def as_stored(cls, spark: SparkSession, path: str) -> "Table":
-        """An existing table, with the columns and key that its latest version was written with."""
+        """An existing table, with the columns that its latest version was written with."""
         if not (live := Versions(spark, path).live()):
             raise FileNotFoundError(f"no table has been published at {path}")
-        latest = spark.read.parquet(live[-1])
-        key = latest.schema["_cleared"].metadata["key"] if len(live) > 1 else ()
-        return cls(spark, path, latest.drop("_cleared").schema, key)
+        return cls(spark, path, spark.read.parquet(*live).schema)
 
     def exists(self) -> bool:
         return bool(self.versions.live())
 
     def read(self, restrict: Restriction = _everything) -> DataFrame:
-        """The table as it is now; later writes don't affect the result. Unwritten tables are empty.
+        """The table as it is now, or the rows that ``restrict`` picks; later writes don't affect the result.
 
-        ``restrict`` picks rows before the versions are combined, which is far cheaper than afterwards.
-        It must keep a key's later rows whenever it keeps an earlier one, as any test of key columns does.
+        Unwritten tables are empty.
         """
         live = self.versions.live()
         if not live:
             return conform(self.spark.range(0).limit(0), self.schema)
-        if len(live) == 1:
-            return restrict(self.spark.read.schema(self.schema).parquet(live[0]))
-        return self._overlaid(live, restrict).where(F.col("_cleared").isNull()).drop("_cleared")
+        return restrict(self.spark.read.schema(self.schema).parquet(*live))
 
     def replace(self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> None:
         """Publish ``rows`` as the whole table, unless ``audit`` raises on the written files, which nobody sees yet."""
@@ -73,42 +64,10 @@ class Table:
         if not self.key:
             raise ValueError(f"{self.versions.path} has no key to upsert by")
         rows = rows.select(self.schema.names)
-        if not (live := self.versions.live()):
-            self.replace(rows)
-            return
-        changes = rows.withColumn("_cleared", F.lit(None).cast(BOOLEAN))
-        if clear is not None:
-            cleared = clear.select(*self.key, F.lit(True).alias("_cleared"))
-            changes = changes.unionByName(cleared, allowMissingColumns=True)
-        live.append(self._publish_changes(changes, after=live[-1]))
-        if len(live) > MAX_LIVE_VERSIONS:
-            self._fold_newest(live)
-
-    def compact(self) -> None:
-        """Fold all changes into a full version, which is one plain folder of Parquet files."""
-        if len(self.versions.live()) > 1:
-            self.replace(self.read())
-
-    def _fold_newest(self, live: list[str]) -> None:
-        """Keep reads cheap. A version is rewritten only once the later ones together have outgrown it."""
-        sizes = [folder_bytes(self.spark, folder) for folder in live]
-        first = next((i for i, size in enumerate(sizes[:-2]) if size <= sum(sizes[i + 1 :])), len(live) - 2)
-        if first == 0:
-            self.compact()
-        else:
-            self._publish_changes(self._overlaid(live[first:]), after=live[first - 1])
-
-    def _publish_changes(self, changes: DataFrame, after: str) -> str:
-        return self.versions.publish(changes.withMetadata("_cleared", {"key": self.key}).write.parquet, after)
-
-    def _overlaid(self, folders: list[str], restrict: Restriction = _everything) -> DataFrame:
-        """For each key, its rows in the last of ``folders`` that has any."""
-        reader = self.spark.read.schema(schema(self.schema, _cleared=BOOLEAN))
-        first, *later = (reader.parquet(folder).withColumn("_version", F.lit(i)) for i, folder in enumerate(folders))
-        changes = reduce(DataFrame.union, later)
-        last_changes = restrict(changes).groupBy(self.key).agg(F.max("_version").alias("_last_change"))
-        rows = lookup(restrict(first.union(changes)), last_changes, self.key)
-        return rows.where(F.col("_version") == F.zeroifnull("_last_change")).drop("_version", "_last_change")
+        if self.exists():
+            kept = self.read() if clear is None else lacking_keys(self.read(), clear, self.key)
+            rows = replace_keys(kept, rows, self.key)
+        self.versions.publish(rows.write.parquet, "upserted")
 
 
 def held_rows(table: Table, batch: DataFrame, key: Sequence[str], since: str | None = None) -> DataFrame:

@@ -20,8 +20,7 @@ class ConcurrentWriteError(RuntimeError):
 class Versions:
     """The versions in one folder, which takes one writer at a time.
 
-    A version is named ``<number>-<token>-full``, or ``<number>-<token>-after-<number>`` if it holds
-    only changes to an earlier one.
+    A version is named ``<number>-<token>-<label>`` and holds the whole table.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -29,19 +28,17 @@ class Versions:
         self.path = path
 
     def live(self) -> list[str]:
-        """The folders that make up the newest version: a full one, then the changes to it in order."""
-        chain: list[str] = []
-        for name in reversed(self._published()):
-            if not chain or chain[0].endswith(f"-after-{_number(name)}"):
-                chain.insert(0, f"{self.path}/{name}")
-        return chain
-
-    def publish(self, write: Callable[[str], None], after: str | None = None) -> str:
-        """Let ``write`` fill a new folder and make it the newest version, as changes ``after`` a live one."""
+        """The folder of the newest version, if there is one."""
+        newest = self._published()[-1:]
+        if newest and "-after-" in newest[0]:
+            raise ValueError(f"{self.path} ends in a partial version; compact it with the release that wrote it")
+        return [f"{self.path}/{name}" for name in newest]
+
+    def publish(self, write: Callable[[str], None], label: str = "full") -> str:
+        """Let ``write`` fill a new folder and make it the newest version."""
         latest = self._published()[-1:]
         number = _number(latest[0]) + 1 if latest else 1
-        kind = f"after-{_number(after)}" if after else "full"
-        name = f"{number:010d}-{uuid.uuid4().hex[:12]}-{kind}"
+        name = f"{number:010d}-{uuid.uuid4().hex[:12]}-{label}"
         write(f"{self.path}/{name}")
         if self._published()[-1:] != latest:
             raise ConcurrentWriteError(f"{self.path} changed during the write; run the job again")

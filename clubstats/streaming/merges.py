@@ -1,6 +1,6 @@
 """The three history merges, applied to each batch of captures as it arrives.
 
-They update the store's own histories, so sheets and scheduled runs see what was streamed. A batch writes
+They update the store's own histories, so sheets and scheduled runs see what was streamed. A batch computes
 only the keys that it changes. A history takes one writer at a time: stop its stream for a scheduled run.
 """
 

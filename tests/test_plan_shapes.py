@@ -70,11 +70,11 @@ def test_null_safe_joins_are_hash_joins(spark, data_dir):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
-def test_a_batch_bounds_the_scan_of_every_table_version(spark, store):
+def test_a_batch_bounds_the_one_scan_of_an_updated_table(spark, store):
     rows = spark.range(10).selectExpr("id", "id AS moment")
     table = store.table("history", rows.schema, ["id"])
     for _ in range(3):
         table.upsert(rows)
     pushed = re.findall(r"PushedFilters: .*", executed_plan(held_rows(table, rows, ["id"], since="moment")))
-    assert len(pushed) == 5
+    assert len(pushed) == 1
     assert all("GreaterThanOrEqual(moment" in filters for filters in pushed)

@@ -48,12 +48,22 @@ def test_a_sheet_shows_what_was_streamed(deliver):
     assert bag(written, "sheet_row", "activity_id") == bag([(2, "70"), (3, "60")])
 
 
-def test_one_more_row_of_a_known_visit_rewrites_one_member(spark, deliver, store):
+def test_one_more_row_of_a_known_visit_recomputes_one_member(spark, deliver, store, monkeypatch):
     job = live.stream_members_merge
     deliver(job, raw_member=[member_row(number, str(number)) for number in range(300)], teams=[("North", "7, 300")])
+    table, written = store.table_of(MEMBERS), {}
+    upsert = type(table).upsert
+
+    def record(target, rows):
+        if target.versions.path == table.versions.path:
+            written.update(bag(rows, "athlete_id"))
+        upsert(target, rows)
+
+    monkeypatch.setattr(type(table), "upsert", record)
     history = deliver(job, raw_member=[member_row(300, "300")])
     assert bag(history, "athlete_team") == {("North",): 2, (None,): 299}
-    assert bag(spark.read.parquet(store.table_of(MEMBERS).versions.live()[-1]), "athlete_id") == bag([("300",)])
+    assert written == bag([("300",)])
+    assert spark.read.parquet(*table.versions.live()).count() == 301
 
 
 def test_a_capture_of_a_board_can_arrive_in_parts(deliver):

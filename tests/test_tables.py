@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from clubstats.operators.relational import DuplicateKeyError, require_unique
 from clubstats.plans.histories import superseded_versions
 from clubstats.schemas import INT, TEXT, schema
-from clubstats.sources import storage, tables, versions
+from clubstats.sources import storage, versions
 from tests.samples import bag, frame
 
 COLUMNS = schema(k=TEXT, v=INT)
@@ -85,19 +85,17 @@ def test_upserts_replace_whole_keys(store, table, rows):
     table.upsert(rows((None, 6), ("new", 7)), clear=rows(("gone", 0), ("back", 0), ("new", 0)))
     table.upsert(rows(("new", 8), ("new", 9), ("back", 10)))
     expected = bag([("kept", 1), ("kept", 1), (None, 6), ("new", 8), ("new", 9), ("back", 10)])
-    assert (bag(store.read("numbers")), len(table.versions.live())) == (expected, 3)
+    assert (bag(store.read("numbers")), len(table.versions.live())) == (expected, 1)
     assert bag(table.read(lambda held: held.where("k < 'h'"))) == bag([("back", 10)])
-    table.compact()
     assert (bag(table.read()), len(table.versions.live())) == (expected, 1)
 
 
-def test_a_large_table_is_rewritten_only_when_the_changes_outgrow_it(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LIVE_VERSIONS", 2)
+def test_every_upsert_leaves_one_plain_folder_with_the_whole_table(spark, table, rows):
     table.replace(rows(*((str(number), number) for number in range(5000))).coalesce(1))
-    full = table.versions.live()[0]
     table.upsert(rows(("0", -1)), clear=rows(("1", 0)))
     table.upsert(rows(("0", -2)))
-    assert table.versions.live()[:-1] == [full]
+    plain = spark.read.parquet(table.versions.live()[-1])
+    assert (plain.columns, plain.count()) == (COLUMNS.names, 4999)
     assert bag(table.read().where("v < 3")) == bag([("0", -2), ("2", 2)])
 
     table.upsert(rows(*((str(number), number) for number in range(3, 20_000))))
@@ -106,6 +104,12 @@ def test_a_large_table_is_rewritten_only_when_the_changes_outgrow_it(table, rows
     assert table.read().count() == 19_999
 
 
+def test_a_partial_version_is_not_taken_for_the_table(table, rows):
+    table.versions.publish(rows(("a", 1)).write.parquet, "after-1")
+    with pytest.raises(ValueError, match="partial version"):
+        table.read()
+
+
 def test_a_row_rejected_twice_is_quarantined_once(store, rows):
     store.quarantine("numbers", rows(("a", 1)), ["k"])
     store.quarantine("numbers", rows(("a", 1), ("b", 2)), ["k"])
