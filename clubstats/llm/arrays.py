@@ -1,7 +1,8 @@
 """Arrow and NumPy helpers for the code that runs inside tasks."""
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -11,15 +12,15 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4 << 20
 
 
-def row_slices(row_bytes: np.ndarray) -> Iterator[slice]:
+def row_slices(row_bytes: np.ndarray, size: int | None = None) -> Iterator[slice]:
     """Cut a batch between rows, so that working memory doesn't depend on Spark's batch size."""
-    group = np.cumsum(row_bytes, dtype=np.int64) // SLICE_BYTES
+    group = np.cumsum(row_bytes, dtype=np.int64) // (size or SLICE_BYTES)
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(row_bytes)]
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    return row_slices(pc.binary_length(texts).to_numpy())
+def text_slices(texts: pa.Array, size: int | None = None) -> Iterator[slice]:
+    return row_slices(pc.binary_length(texts).to_numpy(), size)
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,3 +50,23 @@ def places_of(lengths: np.ndarray) -> np.ndarray:
 
 def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def run_offsets(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of rows that are equal in all ``columns`` starts, and where the last one ends."""
+    starts = np.ones(len(columns[0]) + 1, bool)
+    starts[1:-1] = np.logical_or.reduce([values[1:] != values[:-1] for values in columns])
+    return np.flatnonzero(starts)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], *key: str) -> Iterator[pa.RecordBatch]:
+    """Batches that are sorted by the numbers in ``key``, as one batch for each key. Groups must be bounded."""
+
+    def pieces() -> Iterator[tuple[list, pa.RecordBatch]]:
+        for batch in batches:
+            columns = [batch[name].to_numpy() for name in key]
+            for start, end in pairwise(run_offsets(*columns)):
+                yield [values[start] for values in columns], batch[start:end]
+
+    for _, own in groupby(pieces(), itemgetter(0)):
+        yield pa.concat_batches([piece for _, piece in own])
