@@ -18,6 +18,10 @@ JOBS = (
     jobs.token_trees,
     jobs.token_digests,
     jobs.chat_records,
+    jobs.conversation_prefixes,
+    jobs.benchmark_matches,
+    jobs.secret_report,
+    jobs.redacted_documents,
 )
 
 

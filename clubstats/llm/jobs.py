@@ -3,8 +3,12 @@
 The constants that end in ``_SQL`` state results a second time in plain DuckDB SQL, for the tests.
 """
 
+import hashlib
 import warnings
+from collections.abc import Iterator
+from itertools import groupby, islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,10 @@ from clubstats.llm import (
     fingerprints,
     mixing,
     passages,
+    prefix_trie,
     pseudonyms,
+    search,
+    secret_scan,
     simhash,
     token_counts,
     toxicity,
@@ -25,6 +32,7 @@ ENCODING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
 LABEL_FOLDS = 5
+DIGESTS_PER_BATCH = 10_000
 
 # Spark hides the values of settings whose names hold "secret" from its logs.
 PSEUDONYM_KEY_SETTING = "spark.clubstats.pseudonyms.secret"
@@ -131,3 +139,92 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix by :data:`SOURCE_WEIGHTS` takes of every document."""
     docs = read_table(spark, data_dir)
     return mixing.plan_mix(docs, mixing.cycling_weights(docs, SOURCE_WEIGHTS))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct beginning of the conversations, with its members and what sharing it would save."""
+    turns = prefix_trie.number_turns(read_table(spark, data_dir, "conversations"))
+    return trie_report(prefix_trie.build_trie(turns))
+
+
+def trie_report(trie: prefix_trie.Trie) -> DataFrame:
+    """The nodes with ``ends_sha256``, the digest of the ids that end there, ascending and joined by commas.
+
+    A digest can't be computed in parts, so the pieces of an end list are streamed through it one by one.
+    """
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        pieces = (piece for batch in batches for piece in zip(*batch.to_pydict().values()))
+        for (conv_id, depth), own in groupby(pieces, lambda piece: piece[:2]):
+            digest = hashlib.sha256(next(own)[2])
+            for piece in own:
+                digest.update(b"," + piece[2])
+            yield {"conv_id": conv_id, "depth": depth, "ends_sha256": digest.hexdigest()}
+
+    def digest_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = digests(batches)
+        while some := list(islice(rows, DIGESTS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some)
+
+    node = ["conv_id", "depth"]
+    ordered = trie.ends.repartition(*node).sortWithinPartitions(*node, F.get("ids", 0))
+    spelt = ordered.select(*node, F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary").alias("ids"))
+    ends = spelt.mapInArrow(digest_lists, "conv_id long, depth long, ends_sha256 string")
+    return trie.nodes.drop("size").join(ends, node, "left").fillna(hashlib.sha256().hexdigest(), "ends_sha256")
+
+
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT 'document' AS side, doc_id AS id, text FROM documents
+    UNION ALL (SELECT DISTINCT 'item', item_id, text FROM benchmark)
+), terms AS (
+    SELECT side, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+        sum(count(*)) OVER (PARTITION BY id) AS n, count(DISTINCT id) OVER () AS docs, sum(count(*)) OVER () AS total
+    FROM terms WHERE side = 'document' GROUP BY id, term
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(
+        floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+        * ((1000000000 * tf) // (1000 * tf + 12 * (75 + (25 * n * docs) // total)))
+    )::BIGINT AS score
+    FROM terms JOIN postings USING (term) WHERE side = 'item' GROUP BY id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by BM25, to look for leaked test data."""
+    index = search.build_index(read_table(spark, data_dir))
+    return search.rank_documents(index, read_table(spark, data_dir, "benchmark"))
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document has secrets, with the counts and a digest of those that the base rules find."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def spelt(secrets: Column | str) -> Column:
+        spans = F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(spans, ",")
+
+    base = [rule.kind for rule in secret_scan.BASE_RULES]
+    return secret_scan.find_secrets(read_table(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(spelt(of_kind(*base)), 256).alias("base_sha256"),
+        spelt("secrets").alias("spans"),
+    )
+
+
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with a mask in place of its secrets."""
+    found = secret_scan.find_secrets(read_table(spark, data_dir))
+    return found.withColumn("text", secret_scan.redacted()).drop("secrets")
