@@ -36,6 +36,9 @@ OPTIONS = {
     "top": {"type": int},
     "every_visit": {"action": "store_true", "help": "merge members from every visit, not only the latest"},
     "write_sheets": {"action": "store_true", "help": "overwrite the dashboards' sheets before logging the run"},
+    "count_by_club": {"action": "store_true", "help": "record with the log where each club's captured rows went"},
+    "as_stored": {"action": "store_true", "help": "don't merge new captures first"},
+    "statement": {"metavar": "SQL"},
     "club_id": {},
     "club_name": {},
     "club_activity_type": {},

@@ -1,8 +1,8 @@
-"""Works out how a batch of new captures changes a history. Scheduled runs and streams share this.
+"""Merges a batch of new captures into a history. Scheduled runs and streams share this, and may take turns.
 
-Captures arrive late and in parts, so narrow tables below ``state/`` remember which capture each row came
-from. Each method hands ``write`` the rows that replace their keys in the history. A batch may be merged
-again after a failure at any point, with the same result.
+Captures arrive late and in parts, so journals below ``state/`` remember what has been seen. A batch adds its own
+facts to them and rewrites the partitions that it changes, nothing else. It may be merged again after a failure at
+any point, with the same result.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,116 +12,223 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clubstats.challenge import Challenge
-from clubstats.functions.text import fingerprint
 from clubstats.operators import activities, feed, leaderboards, members
+from clubstats.operators.accounting import Tally
 from clubstats.operators.clubs import club_header_columns
-from clubstats.operators.relational import having, having_keys, keep_first, lacking_keys, lookup
-from clubstats.schemas import ACTIVITIES, BOARD_ROW, LEADERBOARD, MEMBER, MEMBERS
-from clubstats.sources.storage import stage
+from clubstats.operators.relational import having, having_keys, keep_first, lacking_keys, lookup, require_unique
+from clubstats.schemas import ACTIVITIES, ACTIVITY, BOARD_ROW, LEADERBOARD, MEMBER, MEMBERS, Dataset, pick
+from clubstats.sources.inputs import read_input, read_teams
+from clubstats.sources.partitioned import PartitionedTable
+from clubstats.sources.storage import Step, stage
 from clubstats.sources.store import Store
-from clubstats.sources.tables import Table, held_rows
+from clubstats.sources.tables import Journal, held_rows
+from clubstats.sources.versions import Cursor
 
-Write = Callable[[DataFrame], object]
+CLUB = ["club_id"]
+
+
+def _at_once() -> None:
+    """Stands for the step that a write has to wait for, where there is none."""
 
 
 class Merger:
-    """Merges into ``store`` under one challenge's settings."""
+    """Merges into ``store`` under one challenge's settings, and leaves the rows of other clubs alone.
 
-    def __init__(self, store: Store, challenge: Challenge) -> None:
+    ``data_dir`` has the gazetteer, the teams and the sheets that the histories start from. A ``tally`` learns how
+    many rows were loaded, refused and merged.
+    """
+
+    def __init__(self, store: Store, data_dir: str, challenge: Challenge, tally: Tally | None = None) -> None:
         self.store = store
+        self.data_dir = data_dir
         self.challenge = challenge
+        self.tally = tally
+
+    def table(self, dataset: Dataset) -> PartitionedTable:
+        return self.store.started(dataset, self.data_dir)
 
-    def merge_pages(self, pages: DataFrame, write: Write, entries: DataFrame | None = None) -> None:
-        """Write the activities whose page is at least as new as the one that the history has.
+    def announced(self) -> Journal:
+        """The activities that the feed has announced so far."""
+        return self._journal("announcements", pick(ACTIVITY, *ACTIVITIES.key))
+
+    def merge_pages(self, pages: DataFrame, entries: DataFrame | None = None, after: Step = _at_once) -> None:
+        """Write the activities whose page is at least as new as the one that the history has, ``after`` a step.
 
         With feed ``entries``, a page waits until this or a later batch has announced it.
         """
         key, version = ACTIVITIES.key, F.struct(*activities.PAGE_VERSION)
-        arrived = activities.newest_pages(pages, self.challenge.window)
-        if entries is not None:
-            arrived = self._announced(arrived, entries)
-        stamp = arrived.select(*key, *activities.PAGE_VERSION).schema
-        merged = self._state("merged_pages", stamp, key)
-        if merged.exists():
-            arrived = stage(arrived)
-            held = held_rows(merged, arrived, key, since="captured_at").select(*key, version.alias("held"))
-            arrived = lookup(arrived, held, key).where(F.col("held").isNull() | (version >= F.col("held")))
-        rows = stage(activities.as_activities(arrived, *activities.PAGE_VERSION))
-        self.store.together(lambda: write(rows), lambda: merged.upsert(rows))
-
-    def merge_boards(self, board_rows: DataFrame, write: Write) -> None:
+        stamps = self._journal("page_stamps", pick(pages.schema, *key, *activities.PAGE_VERSION))
+
+        def merge() -> None:
+            arrived = activities.newest_pages(pages, self.challenge.window)
+            if entries is not None:
+                arrived = self._announced(arrived, entries)
+            if stamps.exists():
+                arrived = stage(arrived)
+                held = held_rows(stamps, arrived, key, "captured_at").groupBy(*key).agg(F.max(version).alias("held"))
+                arrived = lookup(arrived, held, key).where(F.col("held").isNull() | (version >= F.col("held")))
+            rows = self._batch(ACTIVITIES, activities.as_activities(arrived, *activities.PAGE_VERSION))
+            self.store.together(lambda: require_unique(rows, key, "the batch"), lambda: stamps.add(rows), after)
+            self.table(ACTIVITIES).upsert(rows)
+
+        self.store.together(
+            merge,
+            lambda: self.table(ACTIVITIES),
+            lambda: self._refuse(ACTIVITIES, "activity_pages", pages, activities.page_rejections),
+        )
+
+    def merge_board_rows(self, board_rows: DataFrame, after: Step = _at_once) -> None:
         """Write the club weeks that a newer capture replaces, or that more rows of the same capture complete."""
-        # Different captured rows can type alike, so repeats are recognised by a digest of the captured row.
-        identified = board_rows.withColumn("source_row", fingerprint(*board_rows.columns))
+        identified = leaderboards.with_source_row(self._counted(LEADERBOARD, "loaded", board_rows))
         in_window = leaderboards.in_weeks(identified, self.challenge.window, self.challenge.time_zone)
         typed = leaderboards.with_board_columns(in_window).withColumns(club_header_columns())
-        arrived = stage(typed.select(*BOARD_ROW.names, "captured_at", "source_row"))
-        weeks = self._state("captured_weeks", arrived.schema, LEADERBOARD.key)
+        columns = [*BOARD_ROW.names, "captured_at", "source_row"]
+        arrived, _ = self.store.together(lambda: stage(typed.select(columns)), lambda: self.table(LEADERBOARD))
+        captures = self._journal("board_captures", arrived.schema)
 
-        known = held_rows(weeks, arrived, weeks.key, since="captured_at").union(arrived)
-        latest = known.groupBy(weeks.key).agg(F.max("captured_at").alias("captured_at"))
+        known = held_rows(captures, arrived, LEADERBOARD.key, since="captured_at").union(arrived)
+        latest = known.groupBy(*LEADERBOARD.key).agg(F.max("captured_at").alias("captured_at"))
         newest = having_keys(known, having_keys(latest, arrived, latest.columns), latest.columns)
-        rows = stage(keep_first(newest, ["captured_at", "source_row"], "captured_at"))
-        self.store.together(lambda: write(rows), lambda: weeks.upsert(rows))
-
-    def latest_lists(self, member_rows: DataFrame) -> DataFrame:
-        """The captured rows of each club's latest visit so far, this batch included."""
-        lists = self._state("latest_member_lists", member_rows.schema)
-        known = lists.read().union(member_rows)
-        lists.replace(having_keys(known, members.last_visits(known), members.VISIT).distinct())
-        return lists.read()
-
-    def merge_visits(
-        self,
-        member_rows: DataFrame,
-        history: DataFrame,
-        gazetteer: DataFrame,
-        teams: DataFrame | None,
-        write: Write,
-        everyone: bool = False,
-    ) -> None:
-        """Write the members that the rows concern, or ``everyone``, as merging every visit in turn leaves them.
-
-        A late row can move a join date back or withdraw a location, so a member's sightings are kept and folded
-        again. The others in a club change only when its latest visit moves on and they lose their team.
+        weeks, *_ = self.store.together(
+            lambda: self._batch(LEADERBOARD, keep_first(newest, ["captured_at", "source_row"], "captured_at")),
+            lambda: captures.add(arrived),
+            after,
+        )
+        self.update_leaderboard(weeks)
+
+    def update_leaderboard(self, weeks: DataFrame | None = None) -> None:
+        """Replace the club weeks that ``weeks`` has, and bring the member attributes of all rows up to date.
+
+        The members' change log says whose attributes may be stale, and only their weeks are looked at. Where the
+        log doesn't reach back to the last update, as in the first, all rows of the challenge's clubs are.
+        """
+        board, listed, attached = self.table(LEADERBOARD), self.table(MEMBERS), self._cursor("attached_members")
+        with board.versions.lock:
+            version, position = listed.versions.number(), attached.position()
+            if weeks is None and position == version:
+                return
+            weeks = board.read().limit(0) if weeks is None else weeks
+            if position == version:
+                stale, current = weeks.limit(0), listed.rows_of(weeks)
+            elif (log := listed.changes(position, version)) is None:
+                stale, current = board.rows_of(self.challenge.clubs), listed.rows_of(self.challenge.clubs)
+            else:
+                changed = self.challenge.own_rows(log)
+                places = having_keys(board.rows_of(changed), changed, MEMBERS.key)
+                their_weeks = stage(places.select(*LEADERBOARD.key).distinct())
+                clubs = their_weeks.select(CLUB).union(weeks.select(CLUB))
+                stale, current = board.held(their_weeks), listed.rows_of(clubs)
+            if not self.members_are_settled():
+                current = members.first_stored_rows(current)
+            board.upsert(stage(leaderboards.merge_leaderboard(stale, weeks, current)))
+            attached.advance(version)
+
+    def merge_member_rows(self, member_rows: DataFrame, every_visit: bool = True, everyone: bool = False) -> None:
+        """Write the members that the rows concern, or ``everyone``, as the first merge always does.
+
+        Either each club's latest list is merged, or ``every_visit`` as if in turn. Then a late row can move a join
+        date back or withdraw a location, so a member is folded again from all sightings and the *origin*: the
+        stored row before the first of them. Both ways record these two, so neither undoes the other's work.
         """
-        at_start = self._state("members_at_start", MEMBER)
-        if not at_start.exists():
-            at_start.replace(members.first_stored_rows(history))
-        arrived = stage(members.read_sightings(member_rows))
-        sightings = self._state("member_sightings", arrived.schema, members.SIGHTING)
-        visits = self._state("latest_visits", members.last_visits(arrived).schema, ["club_id"])
-        everyone = everyone or not visits.exists()
-
-        def concerned(table: Table, key: Sequence[str]) -> DataFrame:
-            return table.read() if everyone else held_rows(table, arrived, key)
-
-        visited = concerned(visits, ["club_id"])
-        latest = stage(members.last_visits(visited.union(arrived.select(*members.VISIT))))
+        key, everyone = MEMBERS.key, everyone or not self.members_are_settled()
+        latest_rows = having_keys(member_rows, members.last_visits(member_rows), members.VISIT)
+        table, arrived, _ = self.store.together(
+            lambda: self.table(MEMBERS),
+            lambda: stage(members.read_sightings(member_rows if every_visit else latest_rows)),
+            lambda: self._refuse(MEMBERS, "member_rows", member_rows, members.member_rejections),
+        )
+
+        def concerned(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+            return self.challenge.own_rows(rows) if everyone else having_keys(rows, arrived, by)
+
+        # What was sighted doesn't depend on the settings, so all challenges of a store share these.
+        origins = self.store.journal("state/member_origins", MEMBER)
+        sightings = self.store.journal("state/member_sightings", arrived.schema)
+        visits = self.store.journal("state/member_visits", pick(arrived.schema, *members.VISIT))
+
+        stored = table.rows_of(self.challenge.clubs if everyone else arrived)
+        history, sighted, visited = members.first_stored_rows(stored), sightings.read(), concerned(visits.read(), CLUB)
+        unsighted = lacking_keys(concerned(history, key), concerned(sighted, key), key)
+        at_first = concerned(origins.read(), key).unionByName(unsighted).dropDuplicates(key)
+        latest = members.last_visits(visited.union(arrived.select(*members.VISIT)))
         moved = lacking_keys(latest, visited, members.VISIT)
-        seen = stage(members.last_readings(concerned(sightings, MEMBERS.key).union(arrived)))
-        captured = members.fold_sightings(seen, latest, gazetteer, teams, self.challenge.time_zone)
-        rows = members.merge_members(concerned(at_start, MEMBERS.key), captured)
-        if not everyone:
-            on_teams = having_keys(having(history, "athlete_team"), moved, ["club_id"])
-            unseen = lacking_keys(on_teams, arrived, MEMBERS.key).withColumn("athlete_team", F.lit(None))
-            rows = rows.union(unseen.select(MEMBER.names))
-        self.store.together(lambda: write(rows), lambda: sightings.upsert(having_keys(seen, arrived, members.SIGHTING)))
+
+        def from_latest_lists() -> DataFrame:
+            lists = members.last_readings(having_keys(sighted.union(arrived), latest, members.VISIT))
+            batch = members.as_members(having(lists, "athlete_id"), *self._lookups(), keep=["capture_id"])
+            return stage(members.merge_members(history, self._batch(MEMBERS, batch)))
+
+        def from_every_visit() -> DataFrame:
+            seen = having(members.last_readings(concerned(sighted, key).union(arrived)), "athlete_id")
+            folded = members.fold_sightings(self._batch(MEMBERS, seen), latest, *self._lookups())
+            rows = members.merge_members(at_first, folded)
+            # The others in a club change only when its latest visit moves on and they lose their team.
+            unseen = lacking_keys(having_keys(having(history, "athlete_team"), moved, CLUB), arrived, key)
+            return stage(rows if everyone else rows.unionByName(unseen.withColumn("athlete_team", F.lit(None))))
+
+        def record() -> None:
+            origins.add(having_keys(unsighted, arrived, key))
+            sightings.add(arrived)
+
+        rows, *_ = self.store.together(
+            from_every_visit if every_visit else from_latest_lists,
+            record,
+            lambda: everyone and self._report_repeats(stored),
+        )
+        table.upsert(rows)
         # Last, so that a repeated batch still finds that these clubs have moved on.
-        visits.upsert(moved)
+        visits.add(moved)
+        self._cursor("settled_members").advance(1)
+
+    def members_are_settled(self) -> bool:
+        """Whether a first merge has dropped the repeated rows and outdated teams of the imported members."""
+        return bool(self._cursor("settled_members").position())
+
+    def _report_repeats(self, stored: DataFrame) -> None:
+        self.store.quarantine("repeated_members", members.repeated_stored_rows(stored), ["sheet_row"])
 
     def _announced(self, pages: DataFrame, entries: DataFrame) -> DataFrame:
         """The newest announced page of the activities in either input; the other pages are set aside."""
         key = ACTIVITIES.key
         named = feed.announcements(entries, self.challenge.window, self.challenge.time_zone).distinct()
-        announced, waiting = self._state("announced", named.schema, key), self._state("early_pages", pages.schema, key)
+        announced, waiting = self.announced(), self._journal("waiting_pages", pages.schema)
         pages, named = self.store.together(lambda: stage(pages), lambda: stage(named))
 
-        known = activities.newest_page_versions(pages.union(held_rows(waiting, named.union(pages.select(*key)), key)))
-        ever_named = named.union(held_rows(announced, pages, key))
-        early = lacking_keys(known, ever_named, key)
-        self.store.together(lambda: announced.upsert(named), lambda: waiting.upsert(early))
+        either = named.union(pages.select(*key))
+        before = held_rows(announced, either, key)
+        ever_named = named.union(before)
+        known = pages
+        if waiting.exists():
+            known = activities.newest_page_versions(pages.union(held_rows(waiting, either, key)))
+        self.store.together(
+            lambda: announced.add(lacking_keys(named, before, key)),
+            lambda: waiting.add(lacking_keys(pages, ever_named, key)),
+        )
         return having_keys(known, ever_named, key)
 
-    def _state(self, name: str, columns: StructType, key: Sequence[str] = ()) -> Table:
-        return self.store.table(f"state/{self.challenge.digest}/{name}", columns, key)
+    def _refuse(self, dataset: Dataset, name: str, rows: DataFrame, reject: Callable[[DataFrame], DataFrame]) -> None:
+        rejected = stage(reject(self._counted(dataset, "loaded", rows))).distinct()
+        if self.tally:
+            rejected = stage(self.tally.counting(dataset, "refused", rejected))
+        self.store.quarantine(name, rejected, ["capture_id"])
+
+    def _batch(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
+        batch = stage(self._counted(dataset, "merged", rows))
+        if self.tally:
+            self.tally.batches[dataset] = batch
+        return batch
+
+    def _counted(self, dataset: Dataset, what: str, rows: DataFrame) -> DataFrame:
+        return self.tally.counting(dataset, what, rows) if self.tally else rows
+
+    def _lookups(self) -> tuple[DataFrame, DataFrame, str]:
+        """The gazetteer, the teams and the time zone."""
+        spark, folder = self.store.spark, self.data_dir
+        teams = read_teams(spark, folder, self.challenge)
+        return read_input(spark, folder, "gazetteer"), teams, self.challenge.time_zone
+
+    def _journal(self, name: str, columns: StructType) -> Journal:
+        return self.store.journal(f"state/{self.challenge.digest}/{name}", columns)
+
+    def _cursor(self, name: str) -> Cursor:
+        return self.store.cursor(f"{self.challenge.digest}/{name}")

@@ -52,12 +52,21 @@ def loaded_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("page_error").isNull())
 
 
+def with_activity_date(pages: DataFrame) -> DataFrame:
+    return computed_once(pages, "activity_date", _activity_date())
+
+
 def rejected_pages(pages: DataFrame) -> DataFrame:
     """The pages that cannot become an activity, each once, with the reason."""
-    dated = computed_once(pages, "activity_date", _activity_date())
+    return page_rejections(pages).distinct()
+
+
+def page_rejections(pages: DataFrame) -> DataFrame:
+    """:func:`rejected_pages` with repeats, which takes no shuffle."""
+    dated = with_activity_date(pages)
     reason = F.when(F.isnotnull("page_error"), "page_error").when(F.isnull("activity_date"), "unreadable_date")
     checked = dated.select(*PAGE_VERSION, *ACTIVITIES.key, "page_error", "date_text", reason.alias("reason"))
-    return having(checked, "reason").distinct()
+    return having(checked, "reason")
 
 
 def stat_pairs(pages: DataFrame) -> DataFrame:
@@ -83,7 +92,7 @@ def newest_pages(
 
     The window ends at 00:00 of its last day. Only date and title are read; see :func:`as_activities`.
     """
-    dated = computed_once(loaded_pages(pages), "activity_date", _activity_date())
+    dated = with_activity_date(loaded_pages(pages))
     kept = having(dated, "activity_date").where(window.holds_instant("activity_date"))
     typed = kept.withColumn("activity_type", _typed_columns()["activity_type"]).where(has_type(activity_types))
     return newest_page_versions(typed.drop("activity_type"), per)

@@ -1,5 +1,7 @@
 """A club's activity feed: entry dates, announced activities, and what is still to be fetched."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,10 +29,10 @@ def linked_activities(feed: DataFrame) -> DataFrame:
     return having(ids, "activity_id").drop("hrefs", "href")
 
 
-def announcements(feed: DataFrame, window: DateWindow, zone: str) -> DataFrame:
-    """Club and activity of each link in an entry dated in ``window``, repeats included."""
+def announcements(feed: DataFrame, window: DateWindow, zone: Column | str, per: Sequence[str] = ()) -> DataFrame:
+    """The ``per`` columns, club and activity of each link in an entry dated in ``window``, repeats included."""
     entries = having(_with_entry_date(feed, zone), "entry_date").where(window.holds_day_of("entry_date"))
-    return linked_activities(entries).select(*KEY)
+    return linked_activities(entries).select(*per, *KEY)
 
 
 def fetch_list(feed: DataFrame, window: DateWindow, zone: str) -> DataFrame:
@@ -90,7 +92,7 @@ def coverage(feed: DataFrame, window: DateWindow, zone: str) -> DataFrame:
     )
 
 
-def _with_entry_date(feed: DataFrame, zone: str) -> DataFrame:
+def _with_entry_date(feed: DataFrame, zone: Column | str) -> DataFrame:
     captured = feed.withColumn("capture_day", local_day("captured_at", zone))
     return computed_once(captured, "entry_date", feed_date("date_text", F.col("capture_day")))
 

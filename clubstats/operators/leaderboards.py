@@ -10,7 +10,7 @@ from clubstats.challenge import ANY_DAY, DateWindow
 from clubstats.functions import links, units
 from clubstats.functions.dates import local_day, week_columns, week_start
 from clubstats.functions.sports import has_type
-from clubstats.functions.text import trim
+from clubstats.functions.text import fingerprint, trim
 from clubstats.functions.totals import total
 from clubstats.operators.clubs import CLUB_COLUMNS, club_header_columns
 from clubstats.operators.relational import (
@@ -42,6 +42,11 @@ def read_values(board_rows: DataFrame) -> DataFrame:
     return typed.select("club_id", "captured_at", "week_offset", *VALUE_COLUMNS)
 
 
+def with_source_row(board_rows: DataFrame) -> DataFrame:
+    """Add a digest of each captured row, by which repeats are known; different rows can type alike."""
+    return board_rows.withColumn("source_row", fingerprint(*board_rows.columns))
+
+
 def in_weeks(captures: DataFrame, window: DateWindow, zone: Column | str) -> DataFrame:
     """Add the Monday of the week that each capture shows, and keep weeks wholly in ``window``."""
     monday = F.date_add(week_start(local_day("captured_at", zone)), F.col("week_offset") * 7)
@@ -55,14 +60,22 @@ def with_board_columns(rows: DataFrame) -> DataFrame:
 
 
 def build_leaderboard(
-    board_rows: DataFrame, window: DateWindow = ANY_DAY, zone: Column | str = "UTC", per: Sequence[str] = ()
+    board_rows: DataFrame,
+    window: DateWindow = ANY_DAY,
+    zone: Column | str = "UTC",
+    per: Sequence[str] = (),
+    notes: Sequence[str] = (),
 ) -> DataFrame:
-    """Each club week as last captured, separately for each value of ``per``."""
+    """Each club week as last captured, separately for each value of ``per``.
+
+    The columns in ``notes`` are passed on. Rows that differ only in them are repeats, and get their greatest values.
+    """
     dated = in_weeks(board_rows, window, zone)
     week = [*per, *CLUB_WEEK]
     last_captures = dated.groupBy(week).agg(F.max("captured_at").alias("captured_at"))
-    final = having_keys(dated, last_captures, [*week, "captured_at"]).distinct()
-    return with_board_columns(final).withColumns(club_header_columns()).select(*per, *BOARD_ROW.names)
+    last, greatest = having_keys(dated, last_captures, [*week, "captured_at"]), [F.max(n).alias(n) for n in notes]
+    final = last.groupBy(last.drop(*notes).columns).agg(*greatest) if notes else last.distinct()
+    return with_board_columns(final).withColumns(club_header_columns()).select(*per, *BOARD_ROW.names, *notes)
 
 
 def board_captures(board_rows: DataFrame) -> DataFrame:
@@ -162,16 +175,21 @@ def unlisted_rows(
     return conform(lookup(missing, clubs.select("club_id", *CLUB_COLUMNS), ["club_id"]), BOARD_ROW)
 
 
-def with_member_attributes(rows: DataFrame, members: DataFrame) -> DataFrame:
+def with_member_attributes(rows: DataFrame, members: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Give board rows their member's current attributes; ``members`` has one row per member."""
-    return lookup(conform(rows, BOARD_ROW), members.select(*MEMBERS.key, *MEMBER_ATTRIBUTES), MEMBERS.key)
+    key, columns = [*per, *MEMBERS.key], schema(pick(rows.schema, *per), BOARD_ROW)
+    return lookup(conform(rows, columns), members.select(*key, *MEMBER_ATTRIBUTES), key)
 
 
-def merge_leaderboard(history: DataFrame, batch: DataFrame, members: DataFrame) -> DataFrame:
-    """Replace the club weeks that ``batch`` has, then give every row its member's current attributes."""
-    require_unique(members, MEMBERS.key, "the members table")
-    weeks = replace_keys(conform(history, BOARD_ROW), conform(batch, BOARD_ROW), LEADERBOARD.key)
-    return with_member_attributes(weeks, members)
+def merge_leaderboard(history: DataFrame, batch: DataFrame, members: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Replace the club weeks that ``batch`` has, then give every row its member's current attributes.
+
+    Each value of ``per`` has a history and members of its own.
+    """
+    require_unique(members, [*per, *MEMBERS.key], "the members table")
+    columns = schema(pick(history.schema, *per), BOARD_ROW)
+    weeks = replace_keys(conform(history, columns), conform(batch, columns), [*per, *LEADERBOARD.key])
+    return with_member_attributes(weeks, members, per)
 
 
 def _logged_weeks(listings: DataFrame, window: DateWindow, activity_types: Sequence[str] | None) -> DataFrame:

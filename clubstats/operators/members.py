@@ -4,6 +4,8 @@ A *visit* is one capture of a club's full list; all its rows share ``captured_at
 athlete at a visit, as read last.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from clubstats.operators.clubs import CLUB_COLUMNS, club_header_columns
 from clubstats.operators.locations import with_country
 from clubstats.operators.relational import conform, having, having_keys, join_on, keep_first, lookup
 from clubstats.operators.teams import teams_by_athlete
-from clubstats.schemas import COUNTRY_COLUMNS, MEMBER, MEMBERS
+from clubstats.schemas import COUNTRY_COLUMNS, MEMBER, MEMBERS, pick, schema
 
 VISIT = ("club_id", "captured_at")
 SIGHTING = (*VISIT, "athlete_id")
@@ -34,9 +36,14 @@ def read_profiles(member_rows: DataFrame) -> DataFrame:
 
 def rejected_member_rows(member_rows: DataFrame) -> DataFrame:
     """The captured rows that name no athlete, each once."""
+    return member_rejections(member_rows).distinct()
+
+
+def member_rejections(member_rows: DataFrame) -> DataFrame:
+    """:func:`rejected_member_rows` with repeats, which takes no shuffle."""
     anonymous = _with_athlete_id(member_rows).where(F.col("athlete_id").isNull())
     reason = F.lit("no_athlete_id").alias("reason")
-    return anonymous.select("capture_id", *VISIT, "athlete_href", "athlete_name", reason).distinct()
+    return anonymous.select("capture_id", *VISIT, "athlete_href", "athlete_name", reason)
 
 
 def last_visits(rows: DataFrame) -> DataFrame:
@@ -71,8 +78,15 @@ def build_members(
     member_rows: DataFrame, gazetteer: DataFrame, teams: DataFrame | None = None, zone: str = "UTC"
 ) -> DataFrame:
     """The members on each club's latest list. ``join_date`` is the local day of that visit."""
-    members = with_team(with_country(current_sightings(member_rows), gazetteer), teams)
-    return members.withColumn("join_date", local_day("captured_at", zone)).select(MEMBER.names)
+    return as_members(current_sightings(member_rows), gazetteer, teams, zone)
+
+
+def as_members(
+    sightings: DataFrame, gazetteer: DataFrame, teams: DataFrame | None, zone: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each sighting as a member who joined on the local day of that visit."""
+    members = with_team(with_country(sightings, gazetteer), teams)
+    return members.withColumn("join_date", local_day("captured_at", zone)).select(*keep, *MEMBER.names)
 
 
 def replay_members(
@@ -126,26 +140,25 @@ def repeated_stored_rows(stored: DataFrame) -> DataFrame:
     return dropped.withColumn("reason", F.lit("repeated_key"))
 
 
-def merge_members(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add newcomers and refresh the others; both sides have one row per member.
+def merge_members(history: DataFrame, batch: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Add newcomers and refresh the others; both sides have one row per member and value of ``per``.
 
     Nobody is removed and join dates never change. An attribute that the batch doesn't know keeps its
     stored value, except for the team, which only current members have.
     """
+    key, columns = [*per, *MEMBERS.key], schema(pick(history.schema, *per), MEMBER)
 
     def packed(members: DataFrame, name: str) -> DataFrame:
-        return conform(members, MEMBER).select(
-            *MEMBERS.key, F.struct(*FIRST_SEEN, *REFRESHED, "athlete_team").alias(name)
-        )
+        return conform(members, columns).select(*key, F.struct(*FIRST_SEEN, *REFRESHED, "athlete_team").alias(name))
 
-    both = join_on(packed(history, "stored"), packed(batch, "fresh"), MEMBERS.key, "full")
+    both = join_on(packed(history, "stored"), packed(batch, "fresh"), key, "full")
     first_seen = F.coalesce("stored", "fresh")
     merged = {
         **{name: first_seen[name] for name in FIRST_SEEN},
         **{name: F.coalesce(f"fresh.{name}", f"stored.{name}") for name in REFRESHED},
         "athlete_team": F.col("fresh.athlete_team"),
     }
-    return both.withColumns(merged).select(MEMBER.names)
+    return both.withColumns(merged).select(columns.names)
 
 
 def turnover(member_rows: DataFrame) -> DataFrame:

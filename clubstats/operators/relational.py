@@ -6,7 +6,7 @@ split a skewed partition. Spark broadcasts a side only if it finds it small; not
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +29,12 @@ def conform(rows: DataFrame, columns: StructType) -> DataFrame:
     return rows.withColumns(casts).select(columns.names)
 
 
+def stack(tables: Mapping[str, DataFrame], columns: StructType) -> DataFrame:
+    """The rows of all tables, each behind its table's name as ``dataset`` and made to :func:`conform`."""
+    named = (conform(rows, columns).select(F.lit(name).alias("dataset"), "*") for name, rows in tables.items())
+    return reduce(DataFrame.union, named)
+
+
 def nulls_last(names: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
 

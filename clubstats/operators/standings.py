@@ -2,6 +2,8 @@
 
 from datetime import date
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,12 +111,12 @@ def rank_team_weeks(activities: DataFrame, teams: DataFrame, window: DateWindow
     )
 
 
-def athlete_totals(activities: DataFrame, window: DateWindow = ANY_DAY) -> DataFrame:
-    """The totals of each athlete who was active in ``window``."""
+def athlete_totals(activities: DataFrame, window: DateWindow = ANY_DAY, per: Sequence[str] = ()) -> DataFrame:
+    """The totals of each athlete who was active in ``window``, for each value of ``per``."""
     return (
         having(activities, "athlete_id", "activity_date")
         .where(window.holds_day_of("activity_date"))
-        .groupBy("athlete_id")
+        .groupBy("athlete_id", *per)
         .agg(
             F.count("*").alias("activities"),
             total("moving_time"),

@@ -5,14 +5,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clubstats.challenge import SUMMER_2023, Challenge
 from clubstats.operators import audits
 from clubstats.operators.activities import current_listings
-from clubstats.schemas import ACTIVITIES, ACTIVITY, LEADERBOARD, MEMBERS
+from clubstats.plans import configured, sync
+from clubstats.schemas import ACTIVITIES, ACTIVITY, LEADERBOARD, MEMBERS, Dataset
 from clubstats.sources import csv_files, sheets
 from clubstats.sources.inputs import read_input, read_sheet, read_typed_sheet
 from clubstats.sources.storage import folder_bytes
 from clubstats.sources.store import Store
 
+SYNCS = {MEMBERS: sync.members_sync, LEADERBOARD: sync.leaderboard_sync, ACTIVITIES: sync.activities_sync}
+
 
 def activities_store_read(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Import the all-text activity history as a typed table, reporting unreadable cells."""
@@ -40,22 +44,37 @@ def activities_sheet_write(spark: SparkSession, data_dir: str, out_dir: str | No
     return Store(spark, out_dir).write_sheet(ACTIVITIES, listings)
 
 
-def activity_history_sheet_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Overwrite the dashboards' activity sheet with the whole activity history as sorted, numbered text."""
-    store = Store(spark, out_dir)
-    return store.write_sheet(ACTIVITIES, store.history(ACTIVITIES, data_dir))
+def activity_history_sheet_write(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    challenge: Challenge = SUMMER_2023,
+    as_stored: bool = False,
+) -> DataFrame:
+    """Update the activity history, unless it is wanted ``as_stored``, and overwrite its dashboard sheet."""
+    return _history_sheet(Store(spark, out_dir), data_dir, ACTIVITIES, challenge, as_stored)
 
 
-def members_sheet_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Overwrite the dashboards' member sheet with the member history as sorted, numbered text."""
-    store = Store(spark, out_dir)
-    return store.write_sheet(MEMBERS, store.history(MEMBERS, data_dir))
+def members_sheet_write(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    challenge: Challenge = SUMMER_2023,
+    as_stored: bool = False,
+) -> DataFrame:
+    """Update the member history, unless it is wanted ``as_stored``, and overwrite its dashboard sheet."""
+    return _history_sheet(Store(spark, out_dir), data_dir, MEMBERS, challenge, as_stored)
 
 
-def leaderboard_sheet_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Overwrite the dashboards' leaderboard sheet with the leaderboard history as sorted, numbered text."""
-    store = Store(spark, out_dir)
-    return store.write_sheet(LEADERBOARD, store.history(LEADERBOARD, data_dir))
+def leaderboard_sheet_write(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    challenge: Challenge = SUMMER_2023,
+    as_stored: bool = False,
+) -> DataFrame:
+    """Update the leaderboard history, unless it is wanted ``as_stored``, and overwrite its dashboard sheet."""
+    return _history_sheet(Store(spark, out_dir), data_dir, LEADERBOARD, challenge, as_stored)
 
 
 def activities_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -96,3 +115,22 @@ def superseded_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the paths in the store at ``data_dir`` that no new reader needs, for a retention policy to remove."""
     paths = [(path, folder_bytes(spark, path)) for path in Store(spark, data_dir).superseded()]
     return spark.createDataFrame(paths, "path string, bytes long")
+
+
+def store_query(spark: SparkSession, data_dir: str, statement: str = "SHOW VIEWS") -> DataFrame:
+    """Run SQL over the fixed names of the store at ``data_dir``, such as ``SELECT * FROM members``."""
+    store, before = Store(spark, data_dir), spark.catalog.currentDatabase()
+    if not store.register_names():
+        raise FileNotFoundError(f"nothing has been published in {data_dir}")
+    configured.name_challenge_histories(store)
+    spark.catalog.setCurrentDatabase(store.catalog.database)
+    try:
+        return spark.sql(statement)
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
+def _history_sheet(store: Store, data_dir: str, dataset: Dataset, challenge: Challenge, as_stored: bool) -> DataFrame:
+    if as_stored:
+        return store.write_sheet(dataset, store.history(dataset, data_dir))
+    return store.write_sheet(dataset, SYNCS[dataset](store.spark, data_dir, store.folder, challenge))

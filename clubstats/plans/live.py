@@ -14,6 +14,18 @@ from clubstats.streaming import collection, merges, totals
 from clubstats.streaming.jobs import Inbox
 
 
+def stream_challenge_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    challenge: Challenge = SUMMER_2023,
+    inbox: Inbox | None = None,
+) -> DataFrame:
+    """Keep all three histories current as captures arrive, with member changes reaching every leaderboard row."""
+    captures = {name: _stream(spark, data_dir, inbox, name) for name in merges.CAPTURES}
+    return merges.merge_captures(captures, data_dir, Store(spark, out_dir), challenge).catch_up()
+
+
 def stream_activities_merge(
     spark: SparkSession,
     data_dir: str,

@@ -2,11 +2,11 @@
 
 The site shows only recent activities and two weeks of boards, so the histories keep what is no longer
 visible. Each step starts from the store in ``out_dir`` (or, the first time, from the text sheet), reads only
-the capture files that it has not merged yet, and publishes one sorted table atomically. With nothing new it
-writes nothing. A run that stopped is restarted by running it again.
+the capture files that it has not merged yet, and atomically replaces the partitions that change. With nothing
+new it writes nothing. A run that stopped is restarted by running it again.
 """
 
-import posixpath
+import hashlib
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial, reduce
@@ -17,17 +17,35 @@ from pyspark.sql import functions as F
 
 from clubstats.challenge import SUMMER_2023, Challenge
 from clubstats.merging import Merger
-from clubstats.operators import activities, audits, clubs, leaderboards, members
-from clubstats.operators.relational import conform, having_keys, lacking_keys, require_unique, same_rows
+from clubstats.operators import accounting, activities, audits, changes, clubs, leaderboards
+from clubstats.operators.relational import having_keys, lacking_keys, require_unique, same_rows, stack
 from clubstats.plans.leaderboards import BOARD_TYPES, leaderboard_from_pages
-from clubstats.schemas import ACTIVITIES, ACTIVITY, LEADERBOARD, MEMBERS, pick
+from clubstats.schemas import (
+    ACTIVITIES,
+    ACTIVITY,
+    BOARD_ROW,
+    HISTORIES,
+    LEADERBOARD,
+    MEMBER,
+    MEMBERS,
+    TEXT,
+    Dataset,
+    pick,
+    schema,
+)
 from clubstats.sources import sheets
 from clubstats.sources.deliveries import Deliveries
-from clubstats.sources.inputs import read_input, read_teams, uses_teams_table
-from clubstats.sources.storage import create_marker, list_names, stage
-from clubstats.sources.store import Audit, Step, Store
+from clubstats.sources.inputs import read_input, uses_teams_table
+from clubstats.sources.storage import Step, background, stage
+from clubstats.sources.store import Audit, Store
 
-HISTORIES = (MEMBERS, LEADERBOARD, ACTIVITIES)
+CHANGE_OUTLINE = schema(
+    schema(change_type=TEXT),
+    pick(MEMBER, "club_id", "athlete_id", "athlete_name", "join_date"),
+    pick(BOARD_ROW, "leaderboard_week", "rank"),
+    pick(ACTIVITY, "activity_id", "activity_date", "distance", "activity_kudos"),
+    pick(MEMBER, "athlete_location", "athlete_team"),
+)
 
 
 def challenge_run(
@@ -39,6 +57,7 @@ def challenge_run(
     *,
     every_visit: bool = False,
     write_sheets: bool = False,
+    count_by_club: bool = False,
     audit: Audit | None = None,
 ) -> DataFrame:
     """Update members, leaderboard and activities, log the run, and summarise the tables per club.
@@ -46,24 +65,30 @@ def challenge_run(
     Members come from each club's latest list, or from ``every_visit`` however late it is delivered. With
     ``write_sheets``, the dashboards' sheets are overwritten with the updated histories. ``audit`` may veto
     any table (see :class:`Store`). The log is written last, so it only ever shows finished runs. It holds
-    ``finished_at``, by default the current time, on the challenge's wall clock.
+    ``finished_at``, by default the current time, on the challenge's wall clock. Its annex ``observed`` has the
+    rows loaded, refused and merged; ``count_by_club`` adds the annexes of :func:`run_row_accounting`.
     """
     store = Store(spark, out_dir, audit)
+    run = _Run(store, data_dir, challenge, accounting.Tally())
     # The three batches are prepared side by side, but each history is published only after the one before.
-    with store.background() as start:
-        leaderboard = start(lambda: _sync_leaderboard(store, data_dir, challenge, every_visit))
+    with background(spark) as start:
+        leaderboard = start(lambda: run.sync_leaderboard(every_visit))
         if challenge.load_activities:
-            _sync_activities(store, data_dir, challenge, after=leaderboard)
+            run.sync_activities(after=leaderboard)
         leaderboard()
-    tables = {dataset.name: store.history(dataset, data_dir) for dataset in HISTORIES}
+    tables = {dataset: store.history(dataset, data_dir).drop("sheet_row") for dataset in HISTORIES}
     if write_sheets:
         updated = (dataset for dataset in HISTORIES if challenge.load_activities or dataset is not ACTIVITIES)
-        store.together(*(partial(store.write_sheet, dataset, tables[dataset.name]) for dataset in updated))
+        store.together(*(partial(store.write_sheet, dataset, tables[dataset]) for dataset in updated))
 
+    annexes = {"observed": run.tally.totals(spark)}
+    if count_by_club:
+        counts = stage(challenge.own_rows(accounting.count_by_club(run.fates(), tables)))
+        annexes |= {"counts": counts, "totals": accounting.dataset_totals(counts)}
     local_time = (finished_at or datetime.now(UTC)).astimezone(ZoneInfo(challenge.time_zone))
     entry = F.lit(f"{local_time:%Y-%m-%d %H:%M:%S}").alias("last_execution")
-    store.publish("run_log", spark.range(1, numPartitions=1).select(entry))
-    return audits.summarise(tables, by="club_id")
+    store.log_run(spark.range(1, numPartitions=1).select(entry), annexes)
+    return audits.summarise({dataset.name: rows for dataset, rows in tables.items()}, by="club_id")
 
 
 def challenge_publish(
@@ -75,18 +100,81 @@ def challenge_publish(
     return reduce(DataFrame.union, (sheets.outline(store.sheet(dataset), dataset) for dataset in HISTORIES))
 
 
+def run_row_accounting(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, challenge: Challenge = SUMMER_2023
+) -> DataFrame:
+    """Do a scheduled run and record, per club, where every member row, board row and page that it loaded went.
+
+    A row is ``repeated``, ``refused``, ``outside_window``, ``unannounced``, ``merged`` or else ``superseded``. The
+    counts, and their totals, are the annexes ``counts`` and ``totals`` of the run log.
+    """
+    store = Store(spark, out_dir)
+    challenge_run(spark, data_dir, store.folder, challenge, count_by_club=True)
+    return store.run_log.annex("counts")
+
+
+def history_changes_publish(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, challenge: Challenge = SUMMER_2023
+) -> DataFrame:
+    """Do a scheduled run and outline the rows that the histories lost and gained since this job last finished.
+
+    Each update of a history is published together with its log, in all columns; see :func:`history_copies_sync`.
+    """
+    store = Store(spark, out_dir)
+
+    def prepare(dataset: Dataset) -> None:
+        table, reported = store.started(dataset, data_dir), store.cursor(f"reported_changes/{dataset.name}")
+        if table.layout() is None:
+            table.replace(table.rows_of())
+        if table.changes(reported.position()) is None:
+            reported.advance(table.versions.number())
+
+    store.together(*(partial(prepare, dataset) for dataset in HISTORIES))
+    challenge_run(spark, data_dir, store.folder, challenge)
+    logs = {}
+    for dataset in HISTORIES:
+        table, reported = store.table_of(dataset), store.cursor(f"reported_changes/{dataset.name}")
+        after, until = reported.position(), table.versions.number()
+        log = table.changes(after, until)
+        logs[dataset.name] = changes.net_changes(log) if until > after + 1 else log
+        reported.advance(until)
+    return stack(logs, CHANGE_OUTLINE)
+
+
+def history_copies_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring copies of the histories of the store at ``data_dir`` up to date by its change logs, and summarise them.
+
+    A copy that is new, or older than the logs that the store still has, is written as a whole.
+    """
+    source, target = Store(spark, data_dir), Store(spark, out_dir)
+
+    def follow(dataset: Dataset) -> DataFrame:
+        original, copy = source.table_of(dataset), target.table_of(dataset)
+        copied, version = target.cursor(f"copied_versions/{dataset.name}"), original.versions.number()
+        if (log := original.changes(copied.position(), version)) is None:
+            copy.replace(original.read())
+        elif version > copied.position():
+            # Taking the changed keys from the original, unlike applying the log, can be repeated after a failure.
+            copy.upsert(stage(original.held(log)), clear=log)
+        copied.advance(version)
+        return copy.read()
+
+    copies = target.together(*(partial(follow, dataset) for dataset in HISTORIES))
+    return audits.summarise({dataset.name: rows for dataset, rows in zip(HISTORIES, copies)}, by="club_id")
+
+
 def members_sync(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, challenge: Challenge = SUMMER_2023
 ) -> DataFrame:
     """Update the member history: add newcomers, keep join dates and leavers, refresh attributes."""
-    return _sync_members(Store(spark, out_dir), data_dir, challenge)
+    return _Run(Store(spark, out_dir), data_dir, challenge).sync_members()
 
 
 def leaderboard_sync(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, challenge: Challenge = SUMMER_2023
 ) -> DataFrame:
     """Update the members, then the leaderboard: replace whole club weeks and attach member attributes."""
-    return _sync_leaderboard(Store(spark, out_dir), data_dir, challenge)
+    return _Run(Store(spark, out_dir), data_dir, challenge).sync_leaderboard()
 
 
 def leaderboard_pages_sync(
@@ -94,12 +182,14 @@ def leaderboard_pages_sync(
 ) -> DataFrame:
     """Update the members, then the leaderboard, from boards that were captured as whole HTML pages."""
     store = Store(spark, out_dir)
-    history, batch, current_members = store.together(
-        lambda: store.imported_history(LEADERBOARD, data_dir),
+    run = _Run(store, data_dir, challenge)
+    table, weeks, _ = store.together(
+        lambda: run.table(LEADERBOARD),
         lambda: leaderboard_from_pages(spark, data_dir, store.folder, challenge),
-        lambda: _sync_members(store, data_dir, challenge),
+        run.sync_members,
     )
-    return store.revise(LEADERBOARD, leaderboards.merge_leaderboard(history, batch, current_members))
+    run.update_leaderboard(weeks)
+    return table.read()
 
 
 def late_joiners_publish(
@@ -115,117 +205,94 @@ def late_joiners_publish(
     """
     store = Store(spark, out_dir)
     history = leaderboard_sync(spark, data_dir, store.folder, challenge)
-    mark = [*leaderboards.BOARD_PLACE, "rank"]
-    added = store.table("state/unlisted_rows", pick(LEADERBOARD.schema, *mark))
-    earlier, listed = having_keys(history, added.read(), mark), lacking_keys(history, added.read(), mark)
+    mark, own = [*leaderboards.BOARD_PLACE, "rank"], challenge.own_rows(history)
+    added = store.journal("state/late_joiner_rows", pick(LEADERBOARD.schema, *mark))
+    earlier, listed = having_keys(own, added.read(), mark), lacking_keys(own, added.read(), mark)
 
     listings = activities.current_listings(challenge.own_rows(read_input(spark, data_dir, "club_activities")))
     headers = clubs.describe_clubs(challenge.own_rows(read_input(spark, data_dir, "raw_member")))
     rows = leaderboards.unlisted_rows(listed, listings, headers, challenge.window, challenge.types_or(activity_types))
-    unlisted = stage(leaderboards.with_member_attributes(rows, store.table_of(MEMBERS).read()))
+    unlisted = stage(leaderboards.with_member_attributes(rows, store.table_of(MEMBERS).rows_of(challenge.clubs)))
     if same_rows(earlier, unlisted):
         return history
-    added.replace(added.read().union(unlisted.select(mark)).distinct())
-    return store.revise(LEADERBOARD, listed.unionByName(unlisted))
+    added.add(lacking_keys(unlisted, added.read(), mark))
+    table, weeks = store.table_of(LEADERBOARD), earlier.unionByName(unlisted)
+    table.upsert(stage(having_keys(listed, weeks, LEADERBOARD.key).unionByName(unlisted)), clear=earlier)
+    return table.read()
 
 
 def activities_sync(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, challenge: Challenge = SUMMER_2023
 ) -> DataFrame:
     """Update the activity history from the pages that the feed announced; other rows stay."""
-    return _sync_activities(Store(spark, out_dir), data_dir, challenge)
+    return _Run(Store(spark, out_dir), data_dir, challenge).sync_activities()
 
 
 def activities_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the delivered, already typed activities into the history by club and activity."""
     store = Store(spark, out_dir)
-    listings = activities.current_listings(read_input(spark, data_dir, "club_activities")).select(ACTIVITY.names)
-    history, batch = store.together(lambda: store.imported_history(ACTIVITIES, data_dir), lambda: stage(listings))
-    history = conform(history, ACTIVITY)
-    if store.is_revised(ACTIVITIES) and same_rows(having_keys(history, batch, ACTIVITIES.key), batch):
-        return history
-    require_unique(batch, ACTIVITIES.key, "the batch")
-    return store.replace_keys(ACTIVITIES, batch)
-
-
-def _sync_members(store: Store, data_dir: str, challenge: Challenge, every_visit: bool = False) -> DataFrame:
-    spark = store.spark
-    lookups = ["gazetteer", *["teams"] * uses_teams_table(spark, data_dir, challenge)]
-    job = "member_visits" if every_visit else "members"
-    new = Deliveries(store, job, challenge.digest, data_dir, "raw_member", *lookups)
-    if not new.changed and store.is_revised(MEMBERS):
-        return store.table_of(MEMBERS).read()
-
-    rows, merger = challenge.own_rows(new.read("raw_member")), Merger(store, challenge)
-    gazetteer, teams = read_input(spark, data_dir, "gazetteer"), read_teams(spark, data_dir, challenge)
-
-    def checked_history() -> DataFrame:
-        stored = store.imported_history(MEMBERS, data_dir)
-        store.quarantine("repeated_members", members.repeated_stored_rows(stored), ["sheet_row"])
-        return stored
-
-    def merge_every_visit() -> None:
-        everyone = not new.changed.isdisjoint(lookups)
-        merger.merge_visits(rows, checked_history(), gazetteer, teams, partial(store.replace_keys, MEMBERS), everyone)
-
-    def merge_latest_lists() -> None:
-        history, batch = store.together(
-            checked_history,
-            lambda: stage(members.build_members(merger.latest_lists(rows), gazetteer, teams, challenge.time_zone)),
-        )
-        store.revise(MEMBERS, members.merge_members(members.first_stored_rows(history), batch))
-
-    store.together(
-        merge_every_visit if every_visit else merge_latest_lists,
-        lambda: store.quarantine("member_rows", members.rejected_member_rows(rows), ["capture_id"]),
-    )
-    new.mark_merged()
-    return store.table_of(MEMBERS).read()
 
+    def checked_batch() -> DataFrame:
+        listings = activities.current_listings(read_input(spark, data_dir, "club_activities"))
+        require_unique(batch := stage(listings.select(ACTIVITY.names)), ACTIVITIES.key, "the batch")
+        return batch
+
+    table, batch = store.together(lambda: store.started(ACTIVITIES, data_dir), checked_batch)
+    table.upsert(batch)
+    return table.read()
 
-def _sync_leaderboard(store: Store, data_dir: str, challenge: Challenge, every_visit: bool = False) -> DataFrame:
-    """Update the members, and then the leaderboard if it has new captures or the members have changed."""
-    # Holds a marker for each version of the members whose attributes the leaderboard was given.
-    attached = store.path("state/attached_members")
 
-    def unattached_version() -> str | None:
-        current_members()
-        version = posixpath.basename(store.table_of(MEMBERS).versions.live()[-1])
-        return None if version in list_names(store.spark, attached) else version
+class _Run(Merger):
+    """Merges the capture files in ``data_dir`` that are new. Each step returns its history."""
 
-    def write(weeks: DataFrame) -> None:
-        store.revise(LEADERBOARD, leaderboards.merge_leaderboard(history(), weeks, current_members()))
-        if version := unattached_version():
-            create_marker(store.spark, f"{attached}/{version}")
+    def __init__(self, store: Store, data_dir: str, challenge: Challenge, tally: accounting.Tally | None = None):
+        super().__init__(store, data_dir, challenge, tally)
+        self._loaded: dict[str, DataFrame] = {}
 
-    with store.background() as start:
-        current_members = start(lambda: _sync_members(store, data_dir, challenge, every_visit))
-        history = start(lambda: store.imported_history(LEADERBOARD, data_dir))
-        new = Deliveries(store, LEADERBOARD.name, challenge.digest, data_dir, "raw_leaderboard")
+    def sync_members(self, every_visit: bool = False) -> DataFrame:
+        lookups = ["gazetteer", *["teams"] * uses_teams_table(self.store.spark, self.data_dir, self.challenge)]
+        new = self._deliveries("member_visits" if every_visit else "members", "raw_member", *lookups)
+        if new.changed:
+            self.merge_member_rows(self._load(new, "raw_member"), every_visit, not new.changed.isdisjoint(lookups))
+            new.mark_merged()
+        return self.table(MEMBERS).read()
+
+    def sync_leaderboard(self, every_visit: bool = False) -> DataFrame:
+        """Update the members, and then the leaderboard if it has new captures or the members have changed."""
+        with background(self.store.spark) as start:
+            members = start(lambda: self.sync_members(every_visit))
+            new = self._deliveries(LEADERBOARD.name, "raw_leaderboard")
+            if new.changed:
+                self.merge_board_rows(self._load(new, "raw_leaderboard"), after=members)
+                new.mark_merged()
+            else:
+                members()
+                self.update_leaderboard()
+        return self.table(LEADERBOARD).read()
+
+    def sync_activities(self, after: Step = lambda: None) -> DataFrame:
+        new = self._deliveries(ACTIVITIES.name, "raw_activity", "raw_feed")
         if new.changed:
-            Merger(store, challenge).merge_boards(challenge.own_rows(new.read("raw_leaderboard")), write)
+            self.merge_pages(self._load(new, "raw_activity"), self._load(new, "raw_feed"), after)
             new.mark_merged()
-        elif unattached_version() or not store.is_revised(LEADERBOARD):
-            write(history().limit(0))
-    return store.table_of(LEADERBOARD).read()
-
-
-def _sync_activities(store: Store, data_dir: str, challenge: Challenge, after: Step = lambda: None) -> DataFrame:
-    new = Deliveries(store, ACTIVITIES.name, challenge.digest, data_dir, "raw_activity", "raw_feed")
-    pages, entries = (challenge.own_rows(new.read(name)) for name in ("raw_activity", "raw_feed"))
-
-    def write(batch: DataFrame) -> None:
-        require_unique(batch, ACTIVITIES.key, "the batch")
-        store.imported_history(ACTIVITIES, data_dir)
-        after()
-        if not (store.is_revised(ACTIVITIES) and batch.isEmpty()):
-            store.replace_keys(ACTIVITIES, batch)
-
-    if new.changed or not store.is_revised(ACTIVITIES):
-        store.together(
-            lambda: Merger(store, challenge).merge_pages(pages, write, entries),
-            lambda: store.imported_history(ACTIVITIES, data_dir),
-            lambda: store.quarantine("activity_pages", activities.rejected_pages(pages), ["capture_id"]),
-        )
-        new.mark_merged()
-    return store.table_of(ACTIVITIES).read()
+        return self.table(ACTIVITIES).read()
+
+    def fates(self) -> dict[Dataset, DataFrame]:
+        """For each history that was merged into: the class of each row that was loaded for it."""
+        rows, window, zone = self._loaded, self.challenge.window, self.challenge.time_zone
+        classify = {
+            MEMBERS: lambda batch: accounting.member_fates(rows["raw_member"], batch),
+            LEADERBOARD: lambda batch: accounting.board_fates(rows["raw_leaderboard"], batch, window, zone),
+            ACTIVITIES: lambda batch: accounting.page_fates(rows["raw_activity"], batch, window, announced),
+        }
+        announced = self.announced().read()
+        return {dataset: classify[dataset](batch) for dataset, batch in self.tally.batches.items()}
+
+    def _deliveries(self, job: str, *names: str) -> Deliveries:
+        """Runs for different clubs keep separate records, so that they can take turns without reading again."""
+        scope = hashlib.sha256(repr(sorted(self.challenge.clubs or ())).encode()).hexdigest()[:12]
+        return Deliveries(self.store, f"{job}_{scope}", self.challenge.digest, self.data_dir, *names)
+
+    def _load(self, new: Deliveries, name: str) -> DataFrame:
+        self._loaded[name] = self.challenge.own_rows(new.read(name))
+        return self._loaded[name]

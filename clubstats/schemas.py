@@ -104,6 +104,14 @@ COUNTRY_COLUMNS = ("athlete_location_country_code", "athlete_location_country")
 MEMBER_ATTRIBUTES = ("athlete_location", *COUNTRY_COLUMNS, "athlete_team", "athlete_picture")
 PUBLISHED_BOARD_ROW = schema(BOARD_ROW, pick(MEMBER, *MEMBER_ATTRIBUTES))
 
+HISTORY_OUTLINE = schema(
+    pick(MEMBER, "club_id", "club_name", "athlete_id", "athlete_name"),
+    schema(record_date=DATE),
+    pick(BOARD_ROW, "rank"),
+    pick(ACTIVITY, "activity_id", "distance", "activity_kudos"),
+    pick(MEMBER, *MEMBER_ATTRIBUTES),
+)
+
 RUN_LOG = schema(last_execution=TEXT)
 
 # What the site answers in place of a page when it refuses further requests.
@@ -172,24 +180,34 @@ INPUTS = {
 
 @dataclass(frozen=True, eq=False)
 class Dataset:
-    """A long-lived history: its columns, the key a merge goes by, and its published order."""
+    """A long-lived table: its columns, the key a merge goes by, and its published order.
+
+    It is partitioned by its first key column, and by the month that the value in ``dated_by`` begins with.
+    """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...]
     order: tuple[str, ...]
+    dated_by: str | None = None
 
     @property
     def numbered_schema(self) -> T.StructType:
         """The columns behind the number that a row had on the text sheet."""
         return schema(schema(sheet_row=LONG), self.schema)
 
+    @property
+    def date_column(self) -> str:
+        """The first column that holds a day or a time."""
+        return next(field.name for field in self.schema if field.dataType in (DATE, TIMESTAMP))
+
 
 ACTIVITIES = Dataset(
     "activities",
     ACTIVITY,
     key=("club_id", "activity_id"),
     order=("club_id", "activity_date", "activity_id"),
+    dated_by="activity_date",
 )
 MEMBERS = Dataset("members", MEMBER, key=("club_id", "athlete_id"), order=("club_id", "athlete_id"))
 LEADERBOARD = Dataset(
@@ -197,4 +215,6 @@ LEADERBOARD = Dataset(
     PUBLISHED_BOARD_ROW,
     key=("club_id", "leaderboard_week"),
     order=("club_id", "leaderboard_date_start", "rank", "athlete_id"),
+    dated_by="leaderboard_week",
 )
+HISTORIES = (MEMBERS, LEADERBOARD, ACTIVITIES)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clubstats.operators.relational import conform, lacking_keys
 from clubstats.schemas import INPUTS, LONG, TEXT, schema
-from clubstats.sources.inputs import input_path
+from clubstats.sources.inputs import input_path, read_files
 from clubstats.sources.store import Store
 
 FILE = schema(settings=TEXT, source=TEXT, path=TEXT, bytes=LONG, modified=LONG)
@@ -41,7 +41,7 @@ class Deliveries:
         """The rows in the new files of an input table."""
         spark = self._ledger.spark
         paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in self._new if file.source == name]
-        return spark.read.schema(INPUTS[name]).parquet(*paths) if paths else conform(spark.range(0), INPUTS[name])
+        return read_files(spark, name, paths) if paths else conform(spark.range(0), INPUTS[name])
 
     def mark_merged(self) -> None:
         """Call this last: until then, a repeated run gets the same files again."""

@@ -1,5 +1,7 @@
 """The input tables: one Parquet file or folder per table, named after it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from clubstats.challenge import Challenge
 from clubstats.functions.text import LIST_SEPARATOR
 from clubstats.operators import settings
 from clubstats.schemas import INPUTS, Dataset
+from clubstats.sources.layouts import read_boards
 from clubstats.sources.sheets import typed_rows
 from clubstats.sources.storage import list_names
 
@@ -17,7 +20,15 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of captures or settings with its declared schema."""
-    return spark.read.schema(INPUTS[name]).parquet(input_path(data_dir, name))
+    return read_files(spark, name, [input_path(data_dir, name)])
+
+
+def read_files(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFrame:
+    """Read files of an input table in its declared columns. Those of boards may also be named as on the page."""
+    rows = spark.read.schema(INPUTS[name]).parquet(*paths)
+    if name == "raw_leaderboard" and rows.inputFiles():
+        return read_boards(spark, paths).select(INPUTS[name].names)
+    return rows
 
 
 def uses_teams_table(spark: SparkSession, data_dir: str, challenge: Challenge) -> bool:

@@ -84,13 +84,12 @@ def outline(sheet: DataFrame, dataset: Dataset) -> DataFrame:
     def cell(name: str) -> Column:
         return F.col(name) if name in sheet.columns else F.lit(None).cast(TEXT)
 
-    date_column = next(field.name for field in dataset.schema if field.dataType in (DATE, TIMESTAMP))
     return sheet.select(
         F.lit(dataset.name.capitalize()).alias("sheet"),
         "sheet_row",
         "club_id",
         "athlete_id",
-        F.col(date_column).alias("date_text"),
+        F.col(dataset.date_column).alias("date_text"),
         cell("activity_id").alias("activity_id"),
         cell("distance").try_cast(DOUBLE).alias("distance"),
         F.size(F.array_remove(F.array(*sheet.drop("sheet_row").columns), "")).alias("filled_cells"),

@@ -1,11 +1,19 @@
-"""The cluster's shared folder, and lineage cuts that survive the loss of an executor."""
+"""The cluster's shared folder, lineage cuts that survive the loss of an executor, and writes side by side."""
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_STEPS_AT_ONCE = 8
+
+Step = Callable[[], Any]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +52,20 @@ def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def together(spark: SparkSession, *steps: Step) -> list[Any]:
+    """Run independent steps side by side, and return their results."""
+    with background(spark) as start:
+        running = [start(step) for step in steps]
+    return [result() for result in running]
+
+
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[[Step], Step]]:
+    """Gives a function that starts a step and returns one that waits for its result. All end with the block."""
+    with ThreadPoolExecutor(MAX_STEPS_AT_ONCE) as pool:
+        yield lambda step: pool.submit(inheritable_thread_target(spark)(step)).result
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder on any Hadoop file system; none if it doesn't exist."""
     file_system, path = _locate(spark, folder)
@@ -63,6 +85,19 @@ def create_marker(spark: SparkSession, file: str) -> None:
     file_system.create(path, False).close()
 
 
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Create a small file that doesn't exist yet."""
+    file_system, path = _locate(spark, file)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    file_system, path = _locate(spark, file)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def rename(spark: SparkSession, old: str, new: str) -> None:
     """Give a folder a name that is not taken."""
     (file_system, source), (_, target) = _locate(spark, old), _locate(spark, new)
@@ -71,5 +106,5 @@ def rename(spark: SparkSession, old: str, new: str) -> None:
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,34 +1,29 @@
 """A folder of published tables: the three histories, reports and quarantined rows."""
 
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
-from threading import Lock
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clubstats.operators.relational import conform, replace_keys, sorted_by
-from clubstats.schemas import Dataset
+from clubstats.operators.relational import lacking_keys, sorted_by
+from clubstats.schemas import HISTORIES, RUN_LOG, Dataset
 from clubstats.sources import sheets
+from clubstats.sources.catalog import Catalog
 from clubstats.sources.inputs import read_sheet, read_typed_sheet
-from clubstats.sources.storage import list_names, new_folder
-from clubstats.sources.tables import Table
-from clubstats.sources.versions import Versions
-
-MAX_STEPS_AT_ONCE = 8
+from clubstats.sources.partitioned import PartitionedTable
+from clubstats.sources.storage import Step, list_names, new_folder, together
+from clubstats.sources.tables import Journal, NamedTable, Table
+from clubstats.sources.versions import Cursor
 
 Audit = Callable[[str, DataFrame], None]
-Step = Callable[[], Any]
 
 
 class Store:
     """The tables below ``folder``, or below a new folder in the cluster's shared one.
 
-    ``audit`` gets the name and the written rows of each table that :meth:`publish` is about to replace. If it
+    ``audit`` gets the name and the written rows of each history or table that is about to be published. If it
     raises, the table stays as it was.
     """
 
@@ -36,8 +31,9 @@ class Store:
         self.spark = spark
         self.folder = folder or new_folder(spark, "store")
         self.audit = audit
-        # Steps that run side by side may ask for the same history, which only one of them is to start.
-        self._importing: dict[str, Lock] = {}
+        self.catalog = Catalog(spark, self.folder)
+        self.run_log = NamedTable(self.catalog, "run_log", RUN_LOG)
+        self._partitioned: dict[str, PartitionedTable] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -45,22 +41,33 @@ class Store:
     def table(self, name: str, columns: StructType, key: Sequence[str] = ()) -> Table:
         return Table(self.spark, self.path(name), columns, key)
 
-    def table_of(self, dataset: Dataset) -> Table:
-        return self.table(dataset.name, dataset.schema, dataset.key)
+    def table_of(self, dataset: Dataset) -> PartitionedTable:
+        """The partitioned table of a dataset. Those of the three histories log their changes."""
+        table = PartitionedTable(self.catalog, dataset, dataset in HISTORIES, self._audit_of(dataset.name))
+        return self._partitioned.setdefault(dataset.name, table)
+
+    def journal(self, name: str, columns: StructType) -> Journal:
+        return Journal(self.spark, self.path(name), columns)
+
+    def cursor(self, name: str) -> Cursor:
+        return Cursor(self.spark, self.path(f"state/{name}"))
 
     def read(self, name: str) -> DataFrame:
-        """Any published table, as it is now."""
-        return Table.as_stored(self.spark, self.path(name)).read()
+        """Any published table or journal, as it is now."""
+        if self.journal(name, StructType()).exists():
+            return self.spark.read.parquet(self.path(name))
+        return (PartitionedTable.find(self.catalog, name) or Table.as_stored(self.spark, self.path(name))).read()
 
     def publish(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Replace a table by ``rows``, sorted by ``order`` with nulls last, and return it as written."""
         table = self.table(name, rows.schema)
-        table.replace(sorted_by(rows, order) if order else rows, self.audit and partial(self.audit, name))
+        table.replace(sorted_by(rows, order) if order else rows, self._audit_of(name))
         return table.read()
 
     def quarantine(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add rejected rows to ``quarantine/<name>``. A row that is rejected again is held once."""
-        self.table(f"quarantine/{name}", rows.schema, key).upsert(rows)
+        """Add rejected rows to ``quarantine/<name>``. A key that is rejected again is held once."""
+        journal = self.journal(f"quarantine/{name}", rows.schema)
+        journal.add(lacking_keys(rows, journal.read(), key) if journal.exists() else rows)
 
     def import_sheet(self, dataset: Dataset, sheet: DataFrame, name: str | None = None) -> DataFrame:
         """Type a text sheet into ``imported/<dataset>``, and report the cells that couldn't be read.
@@ -77,63 +84,68 @@ class Store:
     def history(self, dataset: Dataset, data_dir: str) -> DataFrame:
         """The dataset's table; while the store has none, its last import or else its typed sheet in ``data_dir``.
 
-        ``sheet_row`` is null in rows that have been rewritten since the sheet was imported.
+        ``sheet_row`` is null in rows that have been replaced since the sheet was imported.
         """
-        for name in (dataset.name, f"imported/{dataset.name}"):
-            table = self.table(name, dataset.numbered_schema, dataset.key)
-            if table.exists():
-                return table.read()
-        return read_typed_sheet(self.spark, data_dir, dataset)
-
-    def imported_history(self, dataset: Dataset, data_dir: str) -> DataFrame:
-        """Like :meth:`history`, but the table is started if need be, so that there is one to merge into."""
-        with self._importing.setdefault(dataset.name, Lock()):
-            if self.table_of(dataset).exists():
-                return self.history(dataset, data_dir)
-            if self.table(f"imported/{dataset.name}", dataset.numbered_schema).exists():
-                return self.publish(dataset.name, self.history(dataset, data_dir))
-            return self.import_sheet(dataset, read_sheet(self.spark, data_dir, dataset), dataset.name)
-
-    def revise(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the history: one sorted folder of Parquet files that any tool can read."""
-        return self.publish(dataset.name, conform(rows, dataset.schema), dataset.order)
-
-    def is_revised(self, dataset: Dataset) -> bool:
-        """Whether the history is as :meth:`revise` left it, rather than just imported or changed by a stream."""
-        live = self.table_of(dataset).versions.live()
-        return bool(live) and live[0].endswith("-full") and "sheet_row" not in self.spark.read.parquet(*live).columns
-
-    def replace_keys(self, dataset: Dataset, batch: DataFrame) -> DataFrame:
-        """Revise the history so that ``batch`` replaces all its rows of the same keys."""
-        history = self.table_of(dataset).read()
-        return self.revise(dataset, replace_keys(history, conform(batch, dataset.schema), dataset.key))
+        if self.table_of(dataset).exists():
+            return self.table_of(dataset).rows_of()
+        imported = self.table(f"imported/{dataset.name}", dataset.numbered_schema)
+        return imported.read() if imported.exists() else read_typed_sheet(self.spark, data_dir, dataset)
+
+    def started(self, dataset: Dataset, data_dir: str) -> PartitionedTable:
+        """A history's table under its fixed name, started from :meth:`history` if need be."""
+        table = self.table_of(dataset)
+        with table.versions.lock:
+            if not table.exists() and self.table(f"imported/{dataset.name}", dataset.numbered_schema).exists():
+                self.publish(dataset.name, self.history(dataset, data_dir))
+            elif not table.exists():
+                self.import_sheet(dataset, read_sheet(self.spark, data_dir, dataset), dataset.name)
+            table.register()
+        return table
 
     def write_sheet(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
         """Overwrite the dashboards' sheet of a dataset with ``rows`` as sorted, numbered text."""
-        return self.publish(f"sheets/{dataset.name}", sheets.as_sheet(rows, dataset))
+        written = self.publish(f"sheets/{dataset.name}", sheets.as_sheet(rows, dataset))
+        self._sheet_table(dataset).register()
+        return written
 
     def sheet(self, dataset: Dataset) -> DataFrame:
         """The sheet as last written; empty if it never was."""
-        return self.table(f"sheets/{dataset.name}", sheets.sheet_schema(dataset)).read()
-
-    def superseded(self, folder: str | None = None) -> Iterator[str]:
-        """The old versions and failed writes of all tables, which no new reader needs."""
-        folder = folder or self.folder
-        names = list_names(self.spark, folder)
+        return self._sheet_table(dataset).read()
+
+    def log_run(self, entry: DataFrame, annexes: Mapping[str, DataFrame]) -> None:
+        """Overwrite the run log, and in the same step the counts that go with it."""
+        self.run_log.replace(entry, self._audit_of(self.run_log.name), annexes)
+        self.run_log.register()
+
+    def register_names(self) -> list[str]:
+        """Enter the partitioned tables, histories, sheets and run log in this session's catalog, and list them."""
+        known = [*map(self.table_of, HISTORIES), *map(self._sheet_table, HISTORIES), self.run_log]
+        named = {table.name: table for table in known}
+        found = (named.get(name) or PartitionedTable.find(self.catalog, name) for name in self.table_names())
+        tables = [table for table in found if table and table.exists()]
+        self.together(*(table.register for table in tables))
+        return [self.catalog.name(table.name) for table in tables]
+
+    def table_names(self, below: str = "") -> Iterator[str]:
+        """The names of all published tables."""
+        names = list_names(self.spark, self.path(below))
         if "_published" in names:
-            yield from Versions(self.spark, folder).superseded()
+            yield below.rstrip("/")
         else:
             for name in names:
-                yield from self.superseded(f"{folder}/{name}") if "." not in name else ()
+                yield from self.table_names(f"{below}{name}/") if name.isidentifier() and name[0] != "_" else ()
+
+    def superseded(self) -> Iterator[str]:
+        """The old versions, replaced partitions and failed writes of all tables, which no new reader needs."""
+        for name in self.table_names():
+            yield from (PartitionedTable.find(self.catalog, name) or self.table(name, StructType())).superseded()
 
     def together(self, *steps: Step) -> list[Any]:
         """Run steps that touch different tables side by side, and return their results."""
-        with self.background() as start:
-            running = [start(step) for step in steps]
-        return [result() for result in running]
-
-    @contextmanager
-    def background(self) -> Iterator[Callable[[Step], Step]]:
-        """Gives a function that starts a step and returns one that waits for its result. All end with the block."""
-        with ThreadPoolExecutor(MAX_STEPS_AT_ONCE) as pool:
-            yield lambda step: pool.submit(inheritable_thread_target(self.spark)(step)).result
+        return together(self.spark, *steps)
+
+    def _sheet_table(self, dataset: Dataset) -> NamedTable:
+        return NamedTable(self.catalog, f"sheets/{dataset.name}", sheets.sheet_schema(dataset), order=["sheet_row"])
+
+    def _audit_of(self, name: str) -> Callable[[DataFrame], None] | None:
+        return self.audit and partial(self.audit, name)

@@ -1,22 +1,31 @@
-"""Parquet tables that are replaced as a whole, also when only some keys change."""
+"""Parquet tables that are replaced as a whole, and journals, which only grow."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clubstats.operators.relational import conform, having_keys, lacking_keys, replace_keys
-from clubstats.sources.storage import stage
+from clubstats.sources.catalog import Catalog
+from clubstats.sources.storage import list_names, stage, together
 from clubstats.sources.versions import Versions
 
 Restriction = Callable[[DataFrame], DataFrame]
 
+# A version stays in the catalog for so many further ones, for queries that are just being planned.
+VERSIONS_IN_CATALOG = 3
+
 
 def _everything(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
+    return conform(spark.range(0).limit(0), columns)
+
+
 class Table:
     """A table with a declared schema. Each write publishes a new version atomically."""
 
@@ -26,36 +35,54 @@ class Table:
         self.key = list(key)
         self.versions = Versions(spark, path)
 
-    @classmethod
-    def as_stored(cls, spark: SparkSession, path: str) -> "Table":
+    @staticmethod
+    def as_stored(spark: SparkSession, path: str) -> "Table":
         """An existing table, with the columns that its latest version was written with."""
         if not (live := Versions(spark, path).live()):
             raise FileNotFoundError(f"no table has been published at {path}")
-        return cls(spark, path, spark.read.parquet(*live).schema)
+        return Table(spark, path, spark.read.parquet(*live).schema)
 
     def exists(self) -> bool:
         return bool(self.versions.live())
 
+    def folders(self) -> list[str]:
+        """The folders whose Parquet files are the table now."""
+        return self.versions.live()
+
     def read(self, restrict: Restriction = _everything) -> DataFrame:
         """The table as it is now, or the rows that ``restrict`` picks; later writes don't affect the result.
 
         Unwritten tables are empty.
         """
-        live = self.versions.live()
-        if not live:
-            return conform(self.spark.range(0).limit(0), self.schema)
-        return restrict(self.spark.read.schema(self.schema).parquet(*live))
+        return restrict(self._scan(self.folders(), self.schema))
 
-    def replace(self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> None:
-        """Publish ``rows`` as the whole table, unless ``audit`` raises on the written files, which nobody sees yet."""
+    def replace(
+        self,
+        rows: DataFrame,
+        audit: Callable[[DataFrame], None] | None = None,
+        annexes: Mapping[str, DataFrame] | None = None,
+    ) -> None:
+        """Publish ``rows`` as the whole table, unless ``audit`` raises on the written files, which nobody sees yet.
+
+        ``annexes`` are further tables that are published in the same step; see :meth:`annex`.
+        """
 
         def write(folder: str) -> None:
             written = stage(rows, folder)
+            together(self.spark, *(partial(stage, more, f"{folder}/_annex/{name}") for name, more in others))
             if audit:
                 audit(written)
 
+        others = (annexes or {}).items()
         self.versions.publish(write)
 
+    def annex(self, name: str) -> DataFrame:
+        """A table that was published together with the current version."""
+        folders = [f"{version}/_annex" for version in self.versions.live()]
+        if not folders or name not in list_names(self.spark, folders[0]):
+            raise FileNotFoundError(f"the current version of {self.versions.path} has no annex {name}")
+        return self.spark.read.parquet(f"{folders[0]}/{name}")
+
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
         """Publish a version in which ``rows`` replace all stored rows of their keys.
 
@@ -69,8 +96,69 @@ class Table:
             rows = replace_keys(kept, rows, self.key)
         self.versions.publish(rows.write.parquet, "upserted")
 
+    def superseded(self) -> list[str]:
+        """The paths that no new reader needs."""
+        return self.versions.superseded()
+
+    def _scan(self, folders: Collection[str], columns: StructType) -> DataFrame:
+        return self.spark.read.schema(columns).parquet(*folders) if folders else _no_rows(self.spark, columns)
+
+
+class NamedTable(Table):
+    """A table whose current rows SQL reads, in ``order``, under a fixed name."""
+
+    def __init__(
+        self, catalog: Catalog, name: str, columns: StructType, key: Sequence[str] = (), order: Sequence[str] = ()
+    ) -> None:
+        super().__init__(catalog.spark, f"{catalog.folder}/{name}", columns, key)
+        self.catalog = catalog
+        self.name = name
+        self.order = list(order)
+        self._registered: str | None = None
+
+    def register(self) -> str:
+        """Point the fixed name at the current version, and return that version's own name in the catalog."""
+        with self.versions.lock:
+            (version,) = self.versions.live()
+            if (name := self.catalog.name(self.name, version)) != self._registered:
+                self._declare(name, version)
+                self.catalog.point(self.catalog.name(self.name), name, self.schema.names, self.order)
+                outdated = self.versions.number() - VERSIONS_IN_CATALOG
+                for old in self.versions.between(outdated - 1, outdated):
+                    self.catalog.forget(self.catalog.name(self.name, old))
+                self._registered = name
+            return name
+
+    def _declare(self, name: str, version: str) -> None:
+        self.catalog.declare(name, self.schema, version)
+
+
+class Journal:
+    """A plain Parquet folder of facts that stay true, such as sightings. Adding some costs only their own rows.
+
+    A step that is repeated after a failure adds its facts again, so readers must not mind repeats.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: StructType) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = columns
+
+    def exists(self) -> bool:
+        return any(name.endswith(".parquet") for name in list_names(self.spark, self.path))
+
+    def read(self, restrict: Restriction = _everything) -> DataFrame:
+        """The facts so far, or those that ``restrict`` picks; later ones don't affect the result."""
+        if not self.exists():
+            return _no_rows(self.spark, self.schema)
+        return restrict(self.spark.read.schema(self.schema).parquet(self.path))
+
+    def add(self, rows: DataFrame) -> None:
+        if not (self.exists() and rows.isEmpty()):
+            rows.select(self.schema.names).write.parquet(self.path, mode="append")
+
 
-def held_rows(table: Table, batch: DataFrame, key: Sequence[str], since: str | None = None) -> DataFrame:
+def held_rows(table: Table | Journal, batch: DataFrame, key: Sequence[str], since: str | None = None) -> DataFrame:
     """The table's rows that agree with a row of ``batch`` in ``key``, some or all of its key columns.
 
     ``since`` names a column that grows over time and leaves out the rows below all of the batch in it.

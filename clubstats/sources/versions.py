@@ -7,11 +7,15 @@ ever deleted here; :meth:`Versions.superseded` tells a retention job what it may
 
 import uuid
 from collections.abc import Callable
+from threading import Lock, RLock
+from weakref import WeakValueDictionary
 
 from pyspark.sql import SparkSession
 
 from clubstats.sources.storage import create_marker, list_names
 
+_LOCKS, _LOCKS_GUARD = WeakValueDictionary(), Lock()
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published to the same folder while this one was writing."""
@@ -20,12 +24,22 @@ class ConcurrentWriteError(RuntimeError):
 class Versions:
     """The versions in one folder, which takes one writer at a time.
 
-    A version is named ``<number>-<token>-<label>`` and holds the whole table.
+    A version is named ``<number>-<token>-<label>``. Writers in one process take turns by holding ``lock``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        with _LOCKS_GUARD:
+            self.lock = _LOCKS.setdefault(path, RLock())
+
+    def number(self) -> int:
+        """The number of the newest version; 0 if there is none."""
+        return max(map(_number, self._published()), default=0)
+
+    def between(self, after: int, until: int) -> list[str]:
+        """The folders of the published versions ``after`` one number, ``until`` another."""
+        return [f"{self.path}/{name}" for name in self._published() if after < _number(name) <= until]
 
     def live(self) -> list[str]:
         """The folder of the newest version, if there is one."""
@@ -34,13 +48,12 @@ class Versions:
             raise ValueError(f"{self.path} ends in a partial version; compact it with the release that wrote it")
         return [f"{self.path}/{name}" for name in newest]
 
-    def publish(self, write: Callable[[str], None], label: str = "full") -> str:
-        """Let ``write`` fill a new folder and make it the newest version."""
-        latest = self._published()[-1:]
-        number = _number(latest[0]) + 1 if latest else 1
-        name = f"{number:010d}-{uuid.uuid4().hex[:12]}-{label}"
+    def publish(self, write: Callable[[str], None], label: str = "full", based_on: int | None = None) -> str:
+        """Let ``write`` fill a new folder and make it the successor of the newest version, or of ``based_on``."""
+        latest = self.number() if based_on is None else based_on
+        name = f"{latest + 1:010d}-{uuid.uuid4().hex[:12]}-{label}"
         write(f"{self.path}/{name}")
-        if self._published()[-1:] != latest:
+        if self.number() != latest:
             raise ConcurrentWriteError(f"{self.path} changed during the write; run the job again")
         create_marker(self.spark, f"{self.path}/_published/{name}")
         return f"{self.path}/{name}"
@@ -60,5 +73,20 @@ class Versions:
         return [name for name in list_names(self.spark, f"{self.path}/_published") if name[0].isdigit()]
 
 
+class Cursor:
+    """Remembers in a folder up to which version of a table a job has done its work."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+
+    def position(self) -> int:
+        return max((int(name) for name in list_names(self.spark, self.path) if name.isdigit()), default=0)
+
+    def advance(self, version: int) -> None:
+        if version > self.position():
+            create_marker(self.spark, f"{self.path}/{version:010d}")
+
+
 def _number(version: str) -> int:
     return int(version.rpartition("/")[2].partition("-")[0])

@@ -3,5 +3,5 @@
 Each function takes streaming DataFrames and a :class:`~clubstats.sources.store.Store`, and returns a
 :class:`~clubstats.streaming.jobs.StreamJob`. Captures can come weeks late and none may be lost, so no
 job has a watermark. Results don't depend on arrival order, batch boundaries or restarts. A batch computes
-only the rows that it changes, and publishes each table that it concerns as a whole.
+only the rows that it changes, and rewrites only the partitions that hold them.
 """

@@ -9,10 +9,9 @@ from clubstats.operators import feed
 from clubstats.operators.activities import loaded_pages
 from clubstats.operators.audits import page_outcomes
 from clubstats.schemas import ACTIVITIES, ACTIVITY, LONG, TIMESTAMP, pick, schema
-from clubstats.sources.storage import checkpoint
+from clubstats.sources.storage import stage
 from clubstats.sources.store import Store
-from clubstats.sources.tables import held_rows
-from clubstats.streaming.jobs import StreamJob, first_occurrences, maintaining
+from clubstats.streaming.jobs import StreamJob, first_occurrences, live_table, maintaining
 
 ANNOUNCEMENT = (*ACTIVITIES.key, "announced_at")
 FETCH_DELAY = schema(
@@ -50,17 +49,17 @@ def fetch_delays(entries: DataFrame, pages: DataFrame, store: Store, within_hour
         .join(first_occurrences(fetched).withColumn("period", period("fetched_at")), [*ACTIVITIES.key, "period"])
         .where(F.col("fetched_at").between(F.col("announced_at"), deadline))
     )
-    table = store.table("live/fetch_delays", FETCH_DELAY, ANNOUNCEMENT)
+    table = live_table(store, "fetch_delays", FETCH_DELAY, ANNOUNCEMENT, "announced_at")
 
     def apply(batch: DataFrame) -> None:
-        arrived = checkpoint(batch)
-        held = held_rows(table, arrived, ANNOUNCEMENT, since="announced_at")
-        known = held.unionByName(arrived, allowMissingColumns=True)
+        arrived = stage(batch)
+        known = table.held(arrived).unionByName(arrived, allowMissingColumns=True)
         first = known.groupBy(*ANNOUNCEMENT).agg(F.min("fetched_at").alias("fetched_at"))
-        table.upsert(first.withColumn("delay_seconds", (F.col("fetched_at") - F.col("announced_at")).cast("long")))
+        delay = (F.col("fetched_at") - F.col("announced_at")).cast("long")
+        table.upsert(stage(first.withColumn("delay_seconds", delay)))
 
     events = announced.unionByName(answers.drop("period"), allowMissingColumns=True)
-    return StreamJob(maintaining(table, events, apply).outputMode("append"), table.read)
+    return StreamJob(maintaining(table.versions.path, events, apply).outputMode("append"), table.read)
 
 
 def refusal_windows(pages: DataFrame, store: Store, length: str = "1 hour", every: str = "15 minutes") -> StreamJob:
@@ -72,5 +71,5 @@ def refusal_windows(pages: DataFrame, store: Store, length: str = "1 hour", ever
         .select(F.col("window.start").alias("window_start"), "pages", "rate_limited", "other_errors")
         .withColumn("refusal_share", F.col("rate_limited") / F.col("pages"))
     )
-    table = store.table("live/refusal_windows", windows.schema, ["window_start"])
-    return StreamJob(maintaining(table, windows, lambda updated: table.upsert(checkpoint(updated))), table.read)
+    table = live_table(store, "refusal_windows", windows.schema, ["window_start"], "window_start")
+    return StreamJob(maintaining(table.versions.path, windows, lambda rows: table.upsert(stage(rows))), table.read)

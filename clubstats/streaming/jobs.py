@@ -1,15 +1,17 @@
 """Reading arriving files, running a continuous job, and the steps that the jobs share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from clubstats.schemas import INPUTS
+from clubstats.schemas import INPUTS, Dataset
+from clubstats.sources.partitioned import PartitionedTable
 from clubstats.sources.storage import list_names
-from clubstats.sources.tables import Table
+from clubstats.sources.store import Store
 
 
 @dataclass(frozen=True)
@@ -60,11 +62,18 @@ def first_occurrences(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates()
 
 
-def maintaining(table: Table, stream: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
+def live_table(
+    store: Store, name: str, columns: StructType, key: Sequence[str], dated_by: str | None = None
+) -> PartitionedTable:
+    """The table ``live/<name>``, ordered by its key."""
+    return store.table_of(Dataset(f"live/{name}", columns.toNullable(), tuple(key), tuple(key), dated_by))
+
+
+def maintaining(folder: str, stream: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
     """A writer that hands each batch of new or updated rows to ``apply``.
 
     After a crash the last batch is handed over again, so ``apply`` must be repeatable. The progress is
-    saved inside the table's folder, so that the two are moved or dropped together.
+    saved inside the ``folder`` of the job's table, so that the two are moved or dropped together.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
-    return writer.option("checkpointLocation", f"{table.versions.path}/_progress")
+    return writer.option("checkpointLocation", f"{folder}/_progress")

@@ -1,61 +1,97 @@
-"""The three history merges, applied to each batch of captures as it arrives.
+"""The history merges, applied to each batch of captures as it arrives.
 
-They update the store's own histories, so sheets and scheduled runs see what was streamed. A batch computes
-only the keys that it changes. A history takes one writer at a time: stop its stream for a scheduled run.
+They update the store's own histories, so sheets and scheduled runs see what was streamed, and the other way round.
+Streams of one Python process may run side by side. Stop them for a scheduled run.
 """
 
+from collections.abc import Mapping
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clubstats.challenge import Challenge
 from clubstats.merging import Merger
-from clubstats.operators import activities, leaderboards, members
-from clubstats.operators.relational import having_keys
-from clubstats.schemas import ACTIVITIES, BOARD_ROW, LEADERBOARD, MEMBERS, Dataset
-from clubstats.sources.inputs import read_input, read_teams
+from clubstats.operators.audits import outline_histories
+from clubstats.schemas import ACTIVITIES, BOARD_ROW, HISTORIES, LEADERBOARD, MEMBERS
+from clubstats.sources.storage import background, list_names, new_folder
 from clubstats.sources.store import Store
-from clubstats.sources.tables import Table
 from clubstats.streaming.jobs import StreamJob, maintaining
 
+CAPTURES = ("raw_member", "raw_leaderboard", "raw_feed", "raw_activity")
 
-def merge_activity_pages(pages: DataFrame, data_dir: str, store: Store, challenge: Challenge) -> StreamJob:
-    """Parse arriving activity pages and upsert those that are newer than what the history holds."""
-    table, merger = _history(store, ACTIVITIES, data_dir), Merger(store, challenge)
+
+def merge_captures(captures: Mapping[str, DataFrame], data_dir: str, store: Store, challenge: Challenge) -> StreamJob:
+    """Keep all three histories current from the streams of the four :data:`CAPTURES`.
+
+    The streams run as one query with one record of progress, so each batch writes members, leaderboard and
+    activities in that order, like a scheduled run. A history whose captures are not in a batch isn't looked at,
+    except that member changes always reach the leaderboard.
+    """
+    merger = Merger(store, data_dir, challenge)
+    kept = [dataset for dataset in HISTORIES if challenge.load_activities or dataset is not ACTIVITIES]
+    store.together(*(partial(merger.table, dataset) for dataset in kept))
 
     def apply(batch: DataFrame) -> None:
-        store.together(
-            lambda: merger.merge_pages(batch, table.upsert),
-            lambda: store.quarantine("live_activity_pages", activities.rejected_pages(batch), ["capture_id"]),
-        )
+        # Each use of the batch would read all four inputs again, so it is first sorted into one folder for each.
+        folder = new_folder(store.spark, "batch")
+        batch.write.partitionBy("source").parquet(folder)
+        arrived = {name.partition("=")[2] for name in list_names(store.spark, folder)}
+        written = store.spark.read.schema(batch.schema).parquet(folder)
+        rows = {name: written.where(F.col("source") == name).select(f"{name}.*") for name in CAPTURES}
+
+        def merge_members() -> None:
+            if "raw_member" in arrived or not merger.members_are_settled():
+                merger.merge_member_rows(rows["raw_member"])
+
+        def merge_boards() -> None:
+            if "raw_leaderboard" in arrived:
+                merger.merge_board_rows(rows["raw_leaderboard"], after=members)
+            else:
+                members()
+                merger.update_leaderboard()
+
+        with background(store.spark) as start:
+            members = start(merge_members)
+            boards = start(merge_boards)
+            if challenge.load_activities and arrived & {"raw_feed", "raw_activity"}:
+                merger.merge_pages(rows["raw_activity"], rows["raw_feed"], after=boards)
+            boards()
+
+    def outline() -> DataFrame:
+        return outline_histories({dataset: store.history(dataset, data_dir) for dataset in HISTORIES})
+
+    tagged = (
+        challenge.own_rows(captures[name]).select(F.struct("*").alias(name), F.lit(name).alias("source"))
+        for name in CAPTURES
+    )
+    everything = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+    return StreamJob(maintaining(store.path("live/challenge_run"), everything, apply), outline)
+
 
-    return StreamJob(maintaining(table, challenge.own_rows(pages), apply), table.read)
+def merge_activity_pages(pages: DataFrame, data_dir: str, store: Store, challenge: Challenge) -> StreamJob:
+    """Parse arriving activity pages and upsert those that are newer than what the history holds."""
+    merger = Merger(store, data_dir, challenge)
+    writer = maintaining(store.path(ACTIVITIES.name), challenge.own_rows(pages), merger.merge_pages)
+    return StreamJob(writer, merger.table(ACTIVITIES).read)
 
 
 def merge_board_rows(board_rows: DataFrame, data_dir: str, store: Store, challenge: Challenge) -> StreamJob:
     """Replace club weeks as newer captures arrive; rows of the same capture complete a week."""
-    table, merger = _history(store, LEADERBOARD, data_dir), Merger(store, challenge)
-
-    def write(rows: DataFrame) -> None:
-        listed = members.first_stored_rows(having_keys(store.history(MEMBERS, data_dir), rows, MEMBERS.key))
-        table.upsert(leaderboards.with_member_attributes(rows, listed))
-
-    writer = maintaining(table, challenge.own_rows(board_rows), lambda batch: merger.merge_boards(batch, write))
+    merger = Merger(store, data_dir, challenge)
+    table = merger.table(LEADERBOARD)
+    writer = maintaining(store.path(LEADERBOARD.name), challenge.own_rows(board_rows), merger.merge_board_rows)
     return StreamJob(writer, lambda: table.read().select(BOARD_ROW.names))
 
 
 def merge_member_rows(member_rows: DataFrame, data_dir: str, store: Store, challenge: Challenge) -> StreamJob:
-    """Fold arriving member rows into the history, with the teams and gazetteer in ``data_dir``."""
-    table, merger = _history(store, MEMBERS, data_dir), Merger(store, challenge)
-    gazetteer, teams = read_input(store.spark, data_dir, "gazetteer"), read_teams(store.spark, data_dir, challenge)
+    """Fold arriving member rows into the history, and pass the changes on to the leaderboard if the store has one."""
+    merger = Merger(store, data_dir, challenge)
 
     def apply(batch: DataFrame) -> None:
-        store.together(
-            lambda: merger.merge_visits(batch, store.history(MEMBERS, data_dir), gazetteer, teams, table.upsert),
-            lambda: store.quarantine("live_member_rows", members.rejected_member_rows(batch), ["capture_id"]),
-        )
-
-    return StreamJob(maintaining(table, challenge.own_rows(member_rows), apply), table.read)
-
+        merger.merge_member_rows(batch)
+        if store.table_of(LEADERBOARD).exists():
+            merger.update_leaderboard()
 
-def _history(store: Store, dataset: Dataset, data_dir: str) -> Table:
-    store.imported_history(dataset, data_dir)
-    return store.table_of(dataset)
+    writer = maintaining(store.path(MEMBERS.name), challenge.own_rows(member_rows), apply)
+    return StreamJob(writer, merger.table(MEMBERS).read)

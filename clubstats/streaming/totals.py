@@ -1,85 +1,63 @@
 """Live totals over delivered activities, where a correction withdraws what it corrects.
 
-A streaming aggregation can't take a value back, least of all from a maximum. So Spark's keyed state holds
-each activity's newest version and the totals that it has ever counted for, and a batch recomputes just these
-totals. A narrow table of the current versions, keyed by their total, supplies the other activities in them.
+Spark's keyed state knows each activity's newest version and each athlete's week (see ``withdrawals``). So a batch
+gets the weeks that changed with all their activities, and reads no table of activities to total them again.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubstats.challenge import DateWindow
-from clubstats.operators.relational import having, having_keys, replace_keys
+from clubstats.operators.relational import having_keys
 from clubstats.operators.standings import ATHLETE_WEEK, athlete_totals, athlete_weeks, sum_by_team, with_week_start
 from clubstats.operators.teams import team_places
 from clubstats.schemas import ACTIVITIES
-from clubstats.sources.storage import checkpoint, stage
+from clubstats.sources.storage import stage
 from clubstats.sources.store import Store
-from clubstats.sources.tables import Table, held_rows
-from clubstats.streaming.jobs import StreamJob, maintaining
+from clubstats.streaming.jobs import StreamJob, live_table, maintaining
+from clubstats.streaming.withdrawals import standing_rows, with_withdrawals
 
 
 def live_weekly_totals(deliveries: DataFrame, store: Store) -> StreamJob:
     """Keep the totals of every club, week and athlete up to date."""
     measures = ["moving_time", "distance", "average_speed", "elevation_gain"]
     arrivals = with_week_start(deliveries).select("capture_id", "activity_id", *ATHLETE_WEEK, *measures)
-    activities = store.table("live/weekly_totals_activities", arrivals.schema, ["activity_id", *ATHLETE_WEEK])
-    totals = store.table("live/weekly_totals", athlete_weeks(arrivals).schema, ATHLETE_WEEK)
+    totals = live_table(store, "weekly_totals", athlete_weeks(arrivals).schema, ATHLETE_WEEK, "week_start")
 
-    def update(touched: DataFrame, current: DataFrame) -> None:
-        totals.upsert(athlete_weeks(current), clear=touched)
+    def apply(batch: DataFrame) -> None:
+        weeks = stage(batch)
+        totals.upsert(stage(athlete_weeks(weeks.select(*ATHLETE_WEEK, F.inline("rows")))), clear=weeks)
 
-    apply = _recomputing(activities, ACTIVITIES.key, ATHLETE_WEEK, update, since="week_start")
-    return StreamJob(maintaining(totals, _versions(arrivals, ACTIVITIES.key, ATHLETE_WEEK), apply), totals.read)
+    events = with_withdrawals(arrivals, ACTIVITIES.key, "capture_id")
+    return StreamJob(maintaining(totals.versions.path, standing_rows(events, ATHLETE_WEEK), apply), totals.read)
 
 
 def live_team_totals(deliveries: DataFrame, teams: DataFrame, store: Store, window: DateWindow) -> StreamJob:
     """Keep each team's totals for ``window`` up to date, counting an activity once across clubs.
 
-    Totals are kept per athlete, so a team is added up from one row per member, not from its activities.
+    A team may be very large, so it is added up from a table of its athletes' weeks rather than held as one state.
     """
-    athlete = ["athlete_id"]
-    arrivals = deliveries.select("capture_id", "activity_id", *athlete, "activity_date", "moving_time", "distance")
-    activities = store.table("live/team_totals_activities", arrivals.schema, ["activity_id", *athlete])
-    athletes = store.table("live/team_totals_athletes", athlete_totals(arrivals).schema, athlete)
-    places = checkpoint(team_places(teams))
-    at_start = sum_by_team(athletes.read(), places)
-    totals = store.table("live/team_totals", at_start.schema, ["athlete_team"])
+    athlete, week = ["athlete_id"], ["athlete_id", "week_start"]
+    measures = ["activity_date", "moving_time", "distance"]
+    arrivals = with_week_start(deliveries).select("capture_id", "activity_id", *week, *measures)
+    weekly = live_table(store, "athlete_weeks", athlete_totals(arrivals, per=["week_start"]).schema, week, "week_start")
+    places = stage(team_places(teams))
+
+    def by_team(weeks: DataFrame, listed: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("activities", "moving_time", "distance"))
+        latest = F.max("last_activity_at").alias("last_activity_at")
+        return sum_by_team(weeks.groupBy(athlete).agg(*sums, latest), listed)
+
+    at_start = by_team(weekly.read(), places)
+    totals = live_table(store, "team_totals", at_start.schema, ["athlete_team"])
     if not totals.exists():
         totals.replace(at_start)
 
-    def update(touched: DataFrame, current: DataFrame) -> None:
-        athletes.upsert(athlete_totals(current, window), clear=touched)
-        their_teams = having_keys(places, having_keys(places, touched, athlete), ["athlete_team"])
-        totals.upsert(sum_by_team(athletes.read(), their_teams))
-
-    apply = _recomputing(activities, ["activity_id"], athlete, update)
-    return StreamJob(maintaining(totals, _versions(arrivals, ["activity_id"], athlete), apply), totals.read)
-
-
-def _versions(arrivals: DataFrame, identity: Sequence[str], total_key: Sequence[str]) -> DataFrame:
-    """A stream of each arriving activity's newest version so far, with all ``totals`` that it has been in."""
-    newest = F.max(F.struct(*arrivals.columns)).alias("newest")
-    totals = F.collect_set(F.struct(*total_key)).alias("totals")
-    return arrivals.groupBy(*identity).agg(newest, totals).select("newest.*", "totals")
-
-
-def _recomputing(
-    activities: Table,
-    identity: Sequence[str],
-    total_key: Sequence[str],
-    update: Callable[[DataFrame, DataFrame], None],
-    since: str | None = None,
-) -> Callable[[DataFrame], None]:
-    """For a batch of :func:`_versions`, call ``update`` with the touched totals and their current activities."""
-
     def apply(batch: DataFrame) -> None:
-        changed = stage(batch)
-        newest, places = changed.drop("totals"), changed.select("activity_id", F.inline("totals"))
-        touched = having(places, *total_key).select(*total_key).distinct()
-        update(touched, replace_keys(held_rows(activities, touched, total_key, since), newest, identity))
-        activities.upsert(newest, clear=places)
+        weeks = stage(batch)
+        weekly.upsert(stage(athlete_totals(weeks.select(*week, F.inline("rows")), per=["week_start"])), clear=weeks)
+        their_teams = stage(having_keys(places, having_keys(places, weeks, athlete), ["athlete_team"]))
+        totals.upsert(stage(by_team(weekly.rows_of(their_teams), their_teams)))
 
-    return apply
+    events = with_withdrawals(arrivals, ["activity_id"], "capture_id").where(window.holds_day_of("activity_date"))
+    return StreamJob(maintaining(totals.versions.path, standing_rows(events, week), apply), totals.read)

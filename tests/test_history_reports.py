@@ -1,6 +1,7 @@
 """Reports on the stored sheets, against hand-written rows. All cells, damaged ones too, are made up."""
 
 from datetime import date
+from functools import partial
 
 from clubstats.plans import activities, histories, networks, reports
 from tests.samples import bag, sheet
@@ -91,7 +92,7 @@ def test_unreadable_cells_are_listed_by_the_audit_and_by_an_import(run, store):
 def test_a_rewritten_sheet_keeps_the_topmost_of_repeated_rows_on_top(run):
     days = ("2023-04-04", "2023-03-03", "2023-05-05")
     stored = sheet("club_id athlete_id join_date", *(("1", "7", day) for day in days), ("1", "10", ""))
-    written = run(histories.members_sheet_write, stored_members=stored[::-1])
+    written = run(partial(histories.members_sheet_write, as_stored=True), stored_members=stored[::-1])
     assert bag(written, "sheet_row", "join_date") == bag([(2, ""), *enumerate(days, start=3)])
 
 

@@ -72,7 +72,7 @@ def test_written_sheets_read_back_unchanged_and_replace_longer_ones(spark, store
     history = frame(spark, dataset.schema, [*rows, {}, {}])
     for version in (history.union(history), history):
         store.table_of(dataset).replace(version)
-        sheet = write(spark, "unused", store.folder)
+        sheet = write(spark, "unused", store.folder, as_stored=True)
     assert sorted(bag(sheet, "sheet_row")) == [(number,) for number in range(2, 12)]
     assert_same_rows(sheets.typed_rows(sheet, dataset).drop("sheet_row"), history)
 

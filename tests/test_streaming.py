@@ -6,11 +6,12 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clubstats.plans import histories, live
+from clubstats.plans import histories, live, sync
 from clubstats.plans.activities import capture_files_load
 from clubstats.plans.feed import feed_activity_ids
-from clubstats.schemas import MEMBERS, RATE_LIMITED
+from clubstats.schemas import HISTORIES, LEADERBOARD, MEMBERS, RATE_LIMITED
 from clubstats.sources import versions
+from clubstats.sources.store import Store
 from clubstats.streaming.collection import refusal_windows
 from clubstats.streaming.jobs import Inbox
 from tests.samples import add_file, at, bag, board_row, delivery, feed_entry, member_row, page, write_inputs
@@ -38,7 +39,7 @@ def test_a_late_page_never_overwrites_a_newer_one(deliver, store):
     deliver(job, stored_activities=stored, raw_activity=[page(1, captured_at="2023-07-17 08:00", kudos="5")])
     table = deliver(job, raw_activity=[page(2, kudos="1"), page(3, "71", kudos="2"), page(4, page_error=RATE_LIMITED)])
     assert bag(table, "activity_id", "activity_kudos") == bag([("70", 5), ("71", 2), ("60", None), ("60", None)])
-    assert bag(store.read("quarantine/live_activity_pages"), "capture_id") == bag([(4,)])
+    assert bag(store.read("quarantine/activity_pages"), "capture_id") == bag([(4,)])
 
 
 def test_a_sheet_shows_what_was_streamed(deliver):
@@ -63,7 +64,7 @@ def test_one_more_row_of_a_known_visit_recomputes_one_member(spark, deliver, sto
     history = deliver(job, raw_member=[member_row(300, "300")])
     assert bag(history, "athlete_team") == {("North",): 2, (None,): 299}
     assert written == bag([("300",)])
-    assert spark.read.parquet(*table.versions.live()).count() == 301
+    assert spark.read.parquet(*table.folders()).count() == 301
 
 
 def test_a_capture_of_a_board_can_arrive_in_parts(deliver):
@@ -92,20 +93,62 @@ def test_late_member_rows_rewrite_the_past(deliver):
     )
 
 
-def test_a_correction_withdraws_the_old_week_even_across_a_crash(deliver, monkeypatch):
+def test_the_member_stream_and_scheduled_runs_take_turns_without_losing_anything(spark, store, tmp_path, deliver):
+    deliver(live.stream_members_merge, raw_member=[member_row(1, "7", "2023-06-05 08:00", athlete_location="Old")])
+    listed = [member_row(number, str(number), "2023-06-12 08:00", athlete_location="Orby") for number in (7, 8)]
+    sync.members_sync(spark, write_inputs(tmp_path / "scheduled", raw_member=listed), store.folder)
+    again = [member_row(number + 10, str(number), "2023-06-19 08:00") for number in (7, 8)]
+    history = bag(deliver(live.stream_members_merge, raw_member=again), "athlete_id", "join_date", "athlete_location")
+    assert history == bag([("7", date(2023, 6, 5), "Orby"), ("8", date(2023, 6, 12), "Orby")])
+
+
+def test_streamed_member_changes_reach_all_weeks_of_the_leaderboard(spark, store, tmp_path, deliver):
+    stored = [{"sheet_row": 2, "club_id": "1", "leaderboard_week": "2023-05-01 to 2023-05-07", "athlete_id": "7"}]
+    first = {"raw_member": [member_row(1, "7")], "teams": [("North", "7, 8")], "stored_leaderboard": stored}
+    deliver(live.stream_members_merge, **first)
+    deliver(live.stream_leaderboard_merge, raw_leaderboard=[board_row("8")])
+    deliver(live.stream_members_merge, raw_member=[member_row(2, "8", "2023-07-17 08:00", athlete_location="Orby")])
+    streamed = store.table_of(LEADERBOARD).read()
+    assert bag(streamed, "athlete_location", "athlete_team") == bag([(None, None), ("Orby", "North")])
+    assert bag(streamed) == bag(sync.leaderboard_sync(spark, str(tmp_path / "inputs")))
+
+
+def test_the_continuous_run_and_a_scheduled_one_between_equal_one_run(spark, store, tmp_path, deliver):
+    first = {"raw_leaderboard": [board_row("7")], "raw_activity": [page(2, kudos="2"), page(3, "71")]}
+    between = {"raw_feed": [feed_entry(1, "70")], "raw_activity": [page(1, "70", "2023-07-09 20:00", kudos="1")]}
+    last = {"raw_member": [member_row(1, "7", athlete_location="Orby")]}
+    deliver(live.stream_challenge_run, **first)
+    sync.challenge_run(spark, write_inputs(tmp_path / "scheduled", **between), store.folder, every_visit=True)
+    outline = deliver(live.stream_challenge_run, **last)
+    assert bag(outline, "dataset", "record_date", "activity_kudos", "athlete_location") == bag(
+        [
+            ("members", date(2023, 7, 10), None, "Orby"),
+            ("leaderboard", date(2023, 7, 10), None, "Orby"),
+            ("activities", date(2023, 7, 9), 2, None),
+        ]
+    )
+    at_once = Store(spark, f"{store.folder} at once")
+    sync.challenge_run(spark, write_inputs(tmp_path / "inputs", **between), at_once.folder, every_visit=True)
+    for dataset in HISTORIES:
+        assert bag(spark.table(store.catalog.name(dataset.name))) == bag(at_once.read(dataset.name))
+
+
+def test_a_correction_withdraws_the_old_week_even_across_a_crash(deliver, store, monkeypatch):
     job, publish = live.stream_weekly_leaderboard, versions.create_marker
 
-    def fail_between_the_two_tables(session, marker):
-        if "weekly_totals_activities" in marker:
-            raise OSError("storage went away")
+    def fail_between_the_table_and_the_progress(session, marker):
         publish(session, marker)
+        raise OSError("storage went away")
 
-    deliver(job, club_activities=[delivery(2, "a", "2023-07-05 10:00", distance=9.0)])
+    others = [delivery(5, "b", distance=8.0, athlete_id="8"), delivery(6, "c", distance=2.0, athlete_id="8")]
+    deliver(job, club_activities=[delivery(2, "a", "2023-07-05 10:00", distance=9.0), *others])
     late = [delivery(3, "a", "2023-07-12 10:00", distance=4.0), delivery(1, "a", "2023-06-01 10:00", distance=1.0)]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage went away"):
-        patch.setattr(versions, "create_marker", fail_between_the_two_tables)
-        deliver(job, club_activities=late * 2)
-    assert bag(deliver(job), "week_start", "activities", "distance_longest") == bag([(date(2023, 7, 10), 1, 4)])
+        patch.setattr(versions, "create_marker", fail_between_the_table_and_the_progress)
+        deliver(job, club_activities=[*late * 2, delivery(7, "b", None, athlete_id="8")])
+    totals = bag(deliver(job), "week_start", "activities", "distance_longest")
+    assert totals == bag([(date(2023, 7, 10), 1, 4), (date(2023, 7, 3), 1, 2)])
+    assert list(store.table_names()) == ["live/weekly_totals"]
 
 
 def test_team_totals_follow_an_activity_to_its_new_athlete(deliver):

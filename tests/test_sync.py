@@ -3,12 +3,12 @@
 from dataclasses import replace
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from clubstats.challenge import SUMMER_2023
+from clubstats.operators.changes import apply_changes
 from clubstats.plans import histories, sync
-from clubstats.schemas import ACTIVITIES, LEADERBOARD, MEMBERS, RATE_LIMITED, RUN_LOG
+from clubstats.schemas import ACTIVITIES, HISTORIES, LEADERBOARD, MEMBERS, RATE_LIMITED, RUN_LOG
 from clubstats.sources import versions
 from clubstats.sources.deliveries import Deliveries
 from clubstats.sources.store import Store
@@ -46,7 +46,7 @@ def test_a_stopped_run_restarts_and_repeats_without_change(spark, inputs, store,
             raise OSError("storage went away")
         publish(session, marker)
 
-    store.imported_history(LEADERBOARD, inputs)
+    store.started(LEADERBOARD, inputs)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="storage went away"):
         patch.setattr(versions, "create_marker", fail_for_leaderboard)
         sync.challenge_run(spark, inputs, store.folder)
@@ -136,8 +136,8 @@ def test_merged_activities_are_one_sorted_table_that_a_rerun_leaves_alone(spark,
     rows = [delivery(1, "b", club_id="2"), delivery(2, "70", "2023-07-06 10:00"), delivery(3, "c")]
     add_file(Path(inputs), "club_activities", rows)
     assert "Join" not in executed_plan(sync.activities_merge(spark, inputs, store.folder))
-    (folder,) = store.table_of(ACTIVITIES).versions.live()
-    assert pq.read_table(folder)["activity_id"].to_pylist() == ["c", "70", "60", "b"]
+    named = spark.table(store.catalog.name("activities"))
+    assert [row.activity_id for row in named.collect()] == ["c", "70", "60", "b"]
 
     written = files_in(store)
     sync.activities_merge(spark, inputs, store.folder)
@@ -157,7 +157,10 @@ def test_a_run_publishes_its_sheets_and_imports_leave_the_histories_alone(spark,
             ("Activities", 3, "1", "7", "", "60", 2, 4),
         ]
     )
-    merged = contents(store)
+    merged, alone = contents(store), f"{store.folder} alone"
+    writers = histories.members_sheet_write, histories.leaderboard_sheet_write, histories.activity_history_sheet_write
+    for write, dataset in zip(writers, HISTORIES):
+        assert bag(write(spark, inputs, alone)) == bag(spark.table(store.catalog.name(f"sheets/{dataset.name}")))
     for job in (histories.members_store_read, histories.leaderboard_store_read, histories.activities_store_read):
         job(spark, inputs, store.folder)
     assert contents(store) == merged
@@ -180,3 +183,78 @@ def test_late_joiners_enter_the_history_once_and_follow_corrections(spark, input
     publish()
     assert files_in(store) == written
     assert publish(delivery(5, "a", distance=5.0)) == bag([("7", None, "Orby Wheelers", 7, "North"), stranger])
+
+
+def test_logged_changes_turn_the_old_rows_into_the_new_even_across_a_failure(spark, inputs, store, monkeypatch):
+    publish = versions.create_marker
+
+    def fail_for_updated_leaderboard(session, marker):
+        if marker.startswith(store.path("leaderboard/_published/0000000003")):
+            raise OSError("storage went away")
+        publish(session, marker)
+
+    old = {dataset: store.history(dataset, inputs).drop("sheet_row") for dataset in HISTORIES}
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="storage went away"):
+        patch.setattr(versions, "create_marker", fail_for_updated_leaderboard)
+        sync.history_changes_publish(spark, inputs, store.folder)
+    assert bag(spark.sql(f"SELECT distance FROM {store.catalog.name('leaderboard')}")) == bag([(1,)])
+    assert store.table_of(LEADERBOARD).changes(after=2).isEmpty()
+
+    log = sync.history_changes_publish(spark, inputs, store.folder)
+    assert bag(log, "dataset", "change_type", "athlete_id", "distance", "athlete_team") == bag(
+        [
+            *[("members", "removed", "7", None, None)] * 2,
+            *(("members", "added", "7", None, "North"), ("members", "added", "8", None, None)),
+            *(("leaderboard", "removed", "7", 1, None), ("leaderboard", "added", "7", 5000, "North")),
+            *(("activities", "removed", "7", 1, None), ("activities", "added", "7", None, None)),
+        ]
+    )
+    assert [bag(apply_changes(old[one], store.table_of(one).changes(after=2))) for one in HISTORIES] == contents(store)
+    written = files_in(store)
+    assert sync.history_changes_publish(spark, inputs, store.folder).isEmpty()
+    assert files_in(store) == written
+
+
+def test_a_run_for_one_club_leaves_the_others_alone_and_copies_follow(spark, inputs, store):
+    add_file(Path(inputs), "raw_leaderboard", [board_row("8", club_id="2")])
+    sync.leaderboard_sync(spark, inputs, store.folder)
+    copy = Store(spark, f"{store.folder} copy")
+    sync.history_copies_sync(spark, store.folder, copy.folder)
+    tables = [owner.table_of(dataset) for owner in (store, copy) for dataset in (MEMBERS, LEADERBOARD)]
+    of_first_club = [table.rows_of(["1"]).inputFiles() for table in tables]
+
+    moved = [member_row(4, "8", club_id="2", athlete_location="Orby"), member_row(5, "7", athlete_location="Velby")]
+    add_file(Path(inputs), "raw_member", moved)
+    board = sync.leaderboard_sync(spark, inputs, store.folder, replace(SUMMER_2023, clubs=("2",)))
+    assert bag(board, "club_id", "athlete_location", "athlete_team") == bag([("1", None, "North"), ("2", "Orby", None)])
+    sync.history_copies_sync(spark, store.folder, copy.folder)
+    assert contents(copy) == contents(store)
+    assert [table.rows_of(["1"]).inputFiles() for table in tables] == of_first_club
+
+
+def test_every_loaded_row_is_accounted_for_with_the_log(spark, inputs, store):
+    def add(name, *rows):
+        add_file(Path(inputs), name, rows)
+
+    add("raw_member", member_row(2, None), member_row(4, "7", "2023-07-03 08:00"))
+    add("raw_leaderboard", *[board_row("7", "2023-07-11 08:00")] * 2, board_row("7", "2023-08-02 08:00"))
+    add("raw_activity", page(1), page(4, "70", "2023-07-09 20:00"), page(5, date_text="Monday, May 1, 2023"))
+    assert bag(sync.run_row_accounting(spark, inputs, store.folder)) == bag(
+        [
+            ("members", "1", 4, 1, 1, 0, 0, 1, 1, 1),
+            ("members", "2", 1, 0, 0, 0, 0, 1, 0, 1),
+            ("leaderboard", "1", 4, 1, 0, 1, 0, 1, 1, 1),
+            ("activities", "1", 6, 1, 1, 1, 1, 1, 1, 2),
+        ]
+    )
+    observed = store.run_log.annex("observed")
+    assert bag(observed) == bag([("members", 5, 1, 2), ("leaderboard", 4, 0, 1), ("activities", 6, 1, 1)])
+    assert bag(store.run_log.annex("totals"), *observed.columns) == bag(observed)
+
+    def veto_log(name, _):
+        if name == "run_log":
+            raise OSError("storage went away")
+
+    with pytest.raises(OSError, match="storage went away"):
+        sync.challenge_run(spark, inputs, store.folder, audit=veto_log)
+    assert bag(store.run_log.annex("observed")) == bag(observed)

@@ -113,7 +113,7 @@ def test_a_partial_version_is_not_taken_for_the_table(table, rows):
 def test_a_row_rejected_twice_is_quarantined_once(store, rows):
     store.quarantine("numbers", rows(("a", 1)), ["k"])
     store.quarantine("numbers", rows(("a", 1), ("b", 2)), ["k"])
-    assert bag(store.table("quarantine/numbers", COLUMNS, ["k"]).read()) == bag([("a", 1), ("b", 2)])
+    assert bag(store.read("quarantine/numbers")) == bag([("a", 1), ("b", 2)])
 
 
 def test_a_cluster_must_name_a_shared_folder():
