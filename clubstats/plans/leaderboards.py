@@ -10,6 +10,7 @@ from clubstats.operators import leaderboards, pages
 from clubstats.operators.activities import current_listings
 from clubstats.operators.relational import having
 from clubstats.schemas import LEADERBOARD
+from clubstats.sources import layouts
 from clubstats.sources.inputs import read_input
 from clubstats.sources.storage import checkpoint
 from clubstats.sources.store import Store
@@ -66,6 +67,22 @@ def leaderboard_build(
     return Store(spark, out_dir).publish("built/leaderboard", _captured(spark, data_dir, challenge), LEADERBOARD.order)
 
 
+def board_files_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, challenge: Challenge = SUMMER_2023
+) -> DataFrame:
+    """Load a folder of captured boards with differing and renamed columns as one typed leaderboard.
+
+    Each row lists the unknown columns of its file, and ``reports/unknown_board_columns`` has them by file.
+    """
+    store, rows = Store(spark, out_dir), challenge.own_rows(layouts.read_boards(spark, [data_dir]))
+    listed = layouts.with_unknown_listed(rows)
+    board = leaderboards.build_leaderboard(listed, challenge.window, challenge.time_zone, notes=["unknown_columns"])
+    return store.together(
+        lambda: store.publish("built/leaderboard_files", board, LEADERBOARD.order),
+        lambda: store.publish("reports/unknown_board_columns", layouts.unknown_columns(rows)),
+    )[0]
+
+
 def leaderboard_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the differing leaderboard columns of cycling, running and mixed clubs into one typed form."""
     return leaderboards.read_values(read_input(spark, data_dir, "raw_leaderboard"))
