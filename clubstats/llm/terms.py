@@ -5,26 +5,34 @@ is also a term of its own, written like ``idiot**``.
 """
 
 import string
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubstats.llm.arrays import bytes_of, cut_bytes, lists_of, offsets_of, text_slices
+from clubstats.llm.arrays import bytes_of, cut_bytes, text_slices
 
 STEM_LENGTHS = (4, 5, 6, 7)
 INSISTENT_STEM_LENGTH, INSISTENT_TIMES = 5, 3
+# The size of the bitmap that keeps most terms out of a join. It affects no result.
+SCREEN_BITS = 1 << 24
 
 _ASCII_PUNCTUATION = string.punctuation.encode()
 _WITHOUT_PUNCTUATION = np.frombuffer(bytes.maketrans(_ASCII_PUNCTUATION, b" " * len(_ASCII_PUNCTUATION)), np.uint8)
 _WIDE_PUNCTUATION = "¡¿«»‹›‘’‚“”„…–—"
 
 
-def term_occurrences(texts: pa.Array, known: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The distinct (row, term number) pairs of texts in row order, and the terms: ``known`` ones, or else all."""
+def term_occurrences(
+    texts: pa.Array, known: pa.Array | None = None, screen: Callable[[pa.Array], pa.Array] = lambda terms: terms
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The distinct (row, term number) pairs of texts in row order, and the terms.
+
+    These are the ``known`` ones, or else all that ``screen`` keeps.
+    """
     data, offsets = bytes_of(texts)
     split = pc.utf8_split_whitespace(cut_bytes(_WITHOUT_PUNCTUATION[data], offsets))
     rows, spellings = pc.list_parent_indices(split).to_numpy(), split.flatten().dictionary_encode()
@@ -38,7 +46,8 @@ def term_occurrences(texts: pa.Array, known: pa.Array | None = None) -> tuple[np
 
     forms = [(pc.if_else(pc.greater(lengths, 0), words, None), 1), *((stems(n, "*"), 1) for n in STEM_LENGTHS)]
     forms.append((stems(INSISTENT_STEM_LENGTH, "**"), INSISTENT_TIMES))
-    known = pa.concat_arrays([form for form, _ in forms]).drop_null().unique() if known is None else known
+    if known is None:
+        known = screen(pa.concat_arrays([form for form, _ in forms]).drop_null().unique())
 
     found = []
     for form, times in forms:
@@ -50,18 +59,26 @@ def term_occurrences(texts: pa.Array, known: pa.Array | None = None) -> tuple[np
     return pairs >> 32, pairs & 0xFFFFFFFF, known
 
 
-def terms_of(text: Column) -> Column:
-    """The distinct terms of a text that is not null."""
+def listed_terms(docs: DataFrame, key: str, lexicon: DataFrame) -> DataFrame:
+    """The ``key`` of each document with the row of the ``lexicon``, of any size, for each ``term`` in its text."""
+    bits = SCREEN_BITS
+    slot, bitmap = F.crc32(F.col("term").cast("binary")) % bits, np.zeros(bits // 64, np.int64)
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    for word, marks in lexicon.groupBy(F.shiftright(slot, 6)).agg(F.bit_or(mark)).collect():
+        bitmap[word] = marks
+
+    def screen(terms: pa.Array) -> pa.Array:
+        slots = np.fromiter(map(zlib.crc32, terms.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.int64) % bits
+        return terms.filter(bitmap[slots // 64] >> slots % 64 & 1 == 1)
 
-    @F.arrow_udf("array<string>")
-    def list_terms(texts: pa.Array) -> pa.Array:
-        lists = []
-        for part in text_slices(texts):
-            rows, numbers, terms = term_occurrences(texts[part])
-            lists.append(lists_of(terms.take(numbers), offsets_of(np.bincount(rows, minlength=len(texts[part])))))
-        return pa.concat_arrays(lists)
+    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                rows, numbers, terms = term_occurrences(batch["text"][part], screen=screen)
+                yield pa.record_batch({key: batch[key][part].take(rows), "term": terms.take(numbers)})
 
-    return list_terms.asNondeterministic()(text)
+    columns = docs.select(key, F.col("text").alias("term")).schema
+    return docs.select(key, "text").mapInArrow(suspects, columns).join(lexicon, "term")
 
 
 def count_terms(docs: DataFrame, labels_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Toxicity scores by weak supervision (Ratner et al., "Data programming", 2016).
 
 1. Lexicon and pattern voters read every document. Where some labels are known, more lexicons are drawn from
-   them, which covers the corpus's own languages and slang.
+   them, which covers the corpus's own languages and slang. These stay a table, and vote through a join.
 2. A label model learns from the vote patterns of the whole corpus how accurate and how correlated the voters
    are, and turns each pattern into a probability.
 3. A logistic regression is trained on these probabilities. It also weighs terms that no voter lists.
@@ -9,9 +9,8 @@
 Only the text enters a score.
 """
 
-import warnings
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,19 +20,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubstats.llm.arrays import lists_of, offsets_of, text_slices
-from clubstats.llm.documents import boxed, text_of, unboxed
+from clubstats.llm.documents import boxed, identity, text_of, unboxed
 from clubstats.llm.fingerprints import MinHash
 from clubstats.llm.label_model import MAX_VOTERS, LabelModel, fit_label_model, logistic
 from clubstats.llm.sieve import narrowed, sift
-from clubstats.llm.terms import count_terms, terms_of
+from clubstats.llm.terms import count_terms, listed_terms
 from clubstats.llm.voters import DEFAULT_VOTERS, Panel, Voter
-from clubstats.operators.relational import join_on, keep_first, lacking_keys, lookup
+from clubstats.operators.ordering import with_row_number
+from clubstats.operators.relational import keep_first, lookup
 from clubstats.schemas import schema
 from clubstats.sources.storage import stage
 
 THRESHOLD = 0.5
 MAX_TRAINING_DOCUMENTS = 50_000
-MAX_TERMS = 20_000
 MINED_LEXICONS = {"words": 5, "stems": 2}
 MAX_GIVEN_VOTERS = MAX_VOTERS - sum(MINED_LEXICONS.values())
 WORDS_NAMED, STEMS_NAMED = 4, 2
@@ -47,31 +46,28 @@ WEIGHT_VARIANCE = 20.0
 class ToxicityModel:
     """A linear classifier over the features of ``panel``, with the ``label_model`` that taught it.
 
-    ``overflow`` is a table of the mined terms that didn't fit into the panel, ``overflow_terms`` in number.
+    ``lexicon`` is the table of mined terms, each with the bit of its voter as ``votes``.
     """
 
     panel: Panel
     label_model: LabelModel
     weights: np.ndarray
     intercept: float
-    overflow: DataFrame | None = None
-    overflow_terms: int = 0
+    lexicon: DataFrame
 
-    def score(self, text: Column | str = "text", votes: Column | str | None = None) -> Column:
-        """The probability that a whole text is toxic. A null or empty text scores as one without evidence.
+    def score(self, text: Column | str, votes: Column | str) -> Column:
+        """The probability that a whole text is toxic, given the ``votes`` of the lexicon on it.
 
-        A model with an ``overflow`` needs its ``votes``, which :func:`score_toxicity` joins.
+        A null or empty text scores as one without evidence.
         """
-        if votes is None and self.overflow is not None:
-            raise ValueError("some terms of this model vote through a join; use score_toxicity or drop_toxic")
-        # The overflow is a DataFrame, so the model itself can't be sent to the executors.
+        # The lexicon is a DataFrame, so the model itself can't be sent to the executors.
         panel, weights, intercept = self.panel, self.weights, self.intercept
 
         def scores(texts: pa.Array, joined: pa.Array) -> np.ndarray:
             _, rows, features = panel.read(texts, joined)
             return logistic(intercept + np.bincount(rows, weights[features], len(texts)))
 
-        return _per_text(scores, "double", text, F.lit(0) if votes is None else votes)
+        return _per_text(scores, "double", text, votes)
 
 
 def fit_toxicity(
@@ -79,33 +75,29 @@ def fit_toxicity(
     labels: DataFrame | None = None,
     voters: Sequence[Voter] = DEFAULT_VOTERS,
     max_training_documents: int = MAX_TRAINING_DOCUMENTS,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Learn a model from a corpus and, optionally, ``labels`` (``doc_id``, ``toxic``) of some of it.
 
-    Lexicons and the label model use all documents. The classifier and its choice of terms use a sample of
-    about ``max_training_documents``, drawn by hash, and it chooses ``max_terms`` terms at most. As many terms of
-    the mined lexicons are held in memory; any others vote through a join, and a warning gives their number.
+    Lexicons and the label model use all documents. The classifier uses a sample of about
+    ``max_training_documents``, drawn by hash, and weighs every telling or mined term that occurs in it.
     Null labels and ids are ignored, and so is an id that is labelled both ways. A corpus without documents or
     without any sign of toxicity gives a model that accepts everything.
     """
     if not 0 < len(voters) <= MAX_GIVEN_VOTERS:
         raise ValueError(f"there must be 1 to {MAX_GIVEN_VOTERS} voters")
-    texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"), identity().alias("doc"))
     known = stage(_agreed(texts.withColumn("toxic", F.lit(0)).limit(0) if labels is None else labels))
-    labelled = stage(narrowed(texts, known, ["doc_id"]).join(known, "doc_id"))
-    voters, overflow, overflow_terms = _with_mined_voters(voters, _mined_terms(labelled), max_terms)
-    if overflow_terms:
-        warnings.warn(f"{overflow_terms} mined terms are beyond max_terms and vote through a slower join", stacklevel=2)
-    votes = _overflow_votes(texts, overflow)
+    labelled = stage(narrowed(texts.drop("doc"), known, ["doc_id"]).join(known, "doc_id"))
+    voters, lexicon = _with_mined_voters(voters, _mined_terms(labelled))
+    votes = _lexicon_votes(docs, lexicon)
 
-    patterns, counts = _pattern_counts(_with_votes(texts, votes), _with_votes(labelled, votes), Panel(voters))
+    patterns, counts = _pattern_counts(_with_votes(texts, votes), known, Panel(voters))
     label_model = fit_label_model(patterns, counts, np.array([voter.trusted for voter in voters]))
 
     total = max(int(counts.sum()), 1)
     sample = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(total)) < max_training_documents)
-    model = _fit_classifier(_with_votes(sample, votes), known, voters, label_model, max_terms)
-    return replace(model, overflow=overflow, overflow_terms=overflow_terms)
+    voted = sample.join(votes, "doc", "left").select("doc_id", "text", F.zeroifnull("votes").alias("votes"))
+    return _fit_classifier(voted, known, voters, label_model, lexicon)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -115,31 +107,24 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The unchanged rows that score below the threshold. Only texts with terms of the ``overflow`` are shuffled."""
+    """The unchanged rows that score below the threshold. Only texts with mined terms, and a few more, are shuffled."""
     return unboxed(_scored(docs, model).where(F.col("score") < threshold))
 
 
 def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    if model.overflow is None:
-        return boxed(docs, score=model.score())
-    rows = _with_votes(boxed(docs), _overflow_votes(docs, model.overflow), "row.text")
+    rows = _with_votes(boxed(docs, doc=identity()), _lexicon_votes(docs, model.lexicon))
     return rows.withColumn("score", model.score("row.text", "votes"))
 
 
-def _overflow_votes(docs: DataFrame, overflow: DataFrame | None) -> DataFrame | None:
-    """The ``digest`` of each text with terms of the ``overflow``, and the bit mask of their ``votes``."""
-    if overflow is None:
-        return None
-    digested = docs.select(F.sha2(text_of(), 256).alias("digest"), text_of().alias("text"))
-    held = narrowed(digested.select("digest", F.explode(terms_of(F.col("text"))).alias("term")), overflow, ["term"])
-    return stage(join_on(held, overflow, ["term"]).groupBy("digest").agg(F.bit_or("votes").alias("votes")))
+def _lexicon_votes(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each ``doc`` with mined terms, and the bit mask of their ``votes``."""
+    held = listed_terms(docs.select(identity().alias("doc"), text_of().alias("text")), "doc", lexicon)
+    return stage(held.groupBy("doc").agg(F.bit_or("votes").alias("votes")))
 
 
-def _with_votes(rows: DataFrame, votes: DataFrame | None, text: str = "text") -> DataFrame:
-    if votes is None:
-        return rows.withColumn("votes", F.lit(0))
-    sifted = sift(rows.withColumn("digest", F.sha2(text_of(text), 256)), votes, ["digest"])
-    voted = lookup(sifted.where("maybe"), votes, ["digest"])
+def _with_votes(rows: DataFrame, votes: DataFrame) -> DataFrame:
+    sifted = sift(rows, votes, ["doc"])
+    voted = sifted.where("maybe").join(votes, "doc", "left")
     every = voted.unionByName(sifted.where(~F.col("maybe")), allowMissingColumns=True)
     return every.select(*rows.columns, F.zeroifnull("votes").alias("votes"))
 
@@ -159,74 +144,57 @@ def _mined_terms(labelled: DataFrame) -> DataFrame:
     toxic = stage(keep_first(labelled.where("label = 1").withColumn("family", family), ["family"], "doc_id", "text"))
     counted = labelled.where("label = 0").unionByName(toxic.drop("family"))
     counts = count_terms(counted, lambda batch: batch["label"].to_numpy())
-    telling = stage(_telling(counts, counted.agg(F.zeroifnull(F.avg("label"))).first()[0]))
+    telling = stage(_rated(counts, counted.agg(F.zeroifnull(F.avg("label"))).first()[0]).where("telling"))
 
     is_stem = F.col("term").endswith("*")
     place = F.row_number().over(Window.partitionBy("family", is_stem).orderBy(F.desc("precision"), "term"))
-    held = narrowed(toxic.select("family", F.explode(terms_of(F.col("text"))).alias("term")), telling, ["term"])
-    named = join_on(held, telling, ["term"]).withColumn("place", place)
+    named = listed_terms(toxic, "family", telling).withColumn("place", place)
     credited = named.where(F.col("place") <= F.when(is_stem, STEMS_NAMED).otherwise(WORDS_NAMED))
     return stage(credited.groupBy("term", "precision").count().where(F.col("count") > 1))
 
 
-def _with_mined_voters(
-    given: Sequence[Voter], mined: DataFrame, max_terms: int
-) -> tuple[list[Voter], DataFrame | None, int]:
+def _with_mined_voters(given: Sequence[Voter], mined: DataFrame) -> tuple[list[Voter], DataFrame]:
     """Deal the mined terms out to several further voters, so that the label model can tell one hit from many.
 
-    The voters list the best ``max_terms``. Also gives the others, if any, each with its voter's bit as ``votes``,
-    and their number.
+    They are dealt in turn from the most precise on, which makes the voters about equally good. Also gives the
+    terms, each with its voter's bit as ``votes``.
     """
-    terms = _best_terms(mined, max_terms)
-    kind_of_term = F.when(F.col("term").endswith("*"), "stems").otherwise("words")
-    totals = dict(mined.groupBy(kind_of_term).count().collect())
-
-    voters, place = list(given), F.lit(None)
+    kinds = mined.withColumn("kind", F.when(F.col("term").endswith("*"), "stems").otherwise("words"))
+    totals, voters, place = dict(kinds.groupBy("kind").count().collect()), list(given), F.lit(None)
     for kind, lexicons in MINED_LEXICONS.items():
-        own = [term for term in terms if term.endswith("*") == (kind == "stems")]
-        if count := min(lexicons, totals.get(kind, 0)):
-            place = F.when(kind_of_term == kind, len(voters) + F.pmod(F.hash("term"), F.lit(count))).otherwise(place)
-            voters += [Voter(f"mined {kind} {at + 1}", tuple(own[at::lexicons])) for at in range(count)]
-    if not (beyond := sum(totals.values()) - len(terms)):
-        return voters, None, 0
-    others = lacking_keys(mined, _best(mined, max_terms), ["term"])
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-    return voters, stage(others.select("term", bit.alias("votes"))), beyond
-
-
-def _telling(counts: DataFrame, base_rate: float) -> DataFrame:
-    """The terms whose documents are mostly toxic, and more so than others, by the Wilson lower bound."""
+        place = F.when(F.col("kind") == kind, len(voters) + (F.col("rank") - 1) % lexicons).otherwise(place)
+        voters += [Voter(f"mined {kind} {at + 1}") for at in range(min(lexicons, totals.get(kind, 0)))]
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+    ranked = with_row_number(kinds, "rank", ["kind"], [F.desc("precision"), "term"])
+    return voters, stage(ranked.select("term", bit.alias("votes")))
+
+
+def _rated(counts: DataFrame, base_rate: float) -> DataFrame:
+    """A term is ``telling`` if its documents are mostly toxic, and more so than others, by the Wilson lower bound."""
     n, hits = F.col("documents"), F.round("positives", 6)
     margin = CONFIDENCE * F.sqrt(hits * (n - hits) / n + CONFIDENCE**2 / 4)
     rated = counts.withColumn("precision", (hits + CONFIDENCE**2 / 2 - margin) / (n + CONFIDENCE**2))
-    return rated.where(F.col("precision") > max(0.5, base_rate))
-
-
-def _best(telling: DataFrame, max_terms: int) -> DataFrame:
-    return telling.orderBy(F.desc("precision"), "term").limit(max_terms)
-
-
-def _best_terms(telling: DataFrame, max_terms: int) -> list[str]:
-    return [row.term for row in _best(telling, max_terms).collect()]
+    return rated.withColumn("telling", F.col("precision") > max(0.5, base_rate))
 
 
-def _pattern_counts(texts: DataFrame, labelled: DataFrame, panel: Panel) -> tuple[np.ndarray, np.ndarray]:
+def _pattern_counts(texts: DataFrame, known: DataFrame, panel: Panel) -> tuple[np.ndarray, np.ndarray]:
     """The vote patterns, and for each its number of unlabelled, known clean and known toxic documents."""
     pattern = _per_text(lambda *part: panel.read(*part)[0], "long", "text", "votes").alias("pattern")
-    # Labelled documents are on both sides of the union.
-    votes = texts.unionByName(labelled, allowMissingColumns=True).select(pattern, "label")
-    label = F.col("label")
-    tallies = F.count("*") - 2 * F.count(label), F.count_if(label == 0), F.count_if(label == 1)
+    votes, label = texts.select("doc_id", pattern).join(known, "doc_id", "left"), F.col("label")
+    tallies = F.count_if(label.isNull()), F.count_if(label == 0), F.count_if(label == 1)
     table = np.array(sorted(votes.groupBy("pattern").agg(*tallies).collect()), np.int64).reshape(-1, 4)
     return table[:, 0], table[:, 1:]
 
 
 def _fit_classifier(
-    sample: DataFrame, known: DataFrame, voters: Sequence[Voter], labels: LabelModel, max_terms: int
+    sample: DataFrame, known: DataFrame, voters: Sequence[Voter], labels: LabelModel, lexicon: DataFrame
 ) -> ToxicityModel:
     voting = Panel(voters)
     counts = count_terms(sample, lambda batch: labels.posterior(voting.read(batch["text"], batch["votes"])[0]))
-    panel = Panel(voters, _best_terms(_telling(counts, float(labels.positive_share)), max_terms))
+    rated = _rated(counts, float(labels.positive_share)).join(lexicon, "term", "left")
+    # These are among the terms of the sample, so its bound is theirs.
+    weighed = rated.where(F.col("telling") | F.col("votes").isNotNull()).select("term").collect()
+    panel = Panel(voters, sorted(row.term for row in weighed))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -246,12 +214,12 @@ def _fit_classifier(
     )
     documents, size = examples.agg(F.sum("weight")).first()[0], panel.size
     if not documents:
-        return ToxicityModel(panel, labels, np.zeros(size), -np.inf)
+        return ToxicityModel(panel, labels, np.zeros(size), -np.inf, lexicon)
     regression = LogisticRegression(
         weightCol="weight", regParam=1 / (WEIGHT_VARIANCE * documents), standardization=False, maxIter=60, tol=1e-8
     )
     fitted = regression.fit(examples.withColumn("features", _indicator_vector("present", size)))
-    return ToxicityModel(panel, labels, fitted.coefficients.toArray(), fitted.intercept)
+    return ToxicityModel(panel, labels, fitted.coefficients.toArray(), fitted.intercept, lexicon)
 
 
 def _indicator_vector(indices: str, size: int) -> Column:

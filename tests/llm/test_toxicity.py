@@ -1,3 +1,4 @@
+import math
 import random
 
 import numpy as np
@@ -25,7 +26,7 @@ def corpus(count: int, abuse) -> list[str]:
 
 
 def scores(spark, model, texts: list[str | None]) -> list[float]:
-    return [row.score for row in score_toxicity(documents(spark, texts), model).collect()]
+    return [row.score for row in score_toxicity(documents(spark, texts), model).orderBy("doc_id").collect()]
 
 
 def test_terms_are_words_and_stems():
@@ -80,19 +81,27 @@ def test_labels_teach_new_slang_but_not_the_words_of_a_copied_text(spark):
     assert bystander < 0.5 < slang
 
 
-def test_mined_terms_beyond_the_bound_still_vote(spark, recwarn):
+def test_all_mined_terms_vote_whatever_the_size_of_the_screen(spark, monkeypatch):
     # Made-up slurs, too short to have stems.
     slurs = [f"q{n}" for n in range(12)]
     texts = [f"{text} {slurs[n // 8 % 12]}" if n % 8 == 0 else text for n, text in enumerate(corpus(960, lambda _: []))]
     docs = with_clashing_columns(documents(spark, [*texts, (None, None), (None, "q9"), (None, "q9")]))
     labels = spark.createDataFrame([(n, int(n % 8 == 0)) for n in range(768)], LABELS)
-    model = fit_toxicity(docs, labels, max_terms=2)
+    model = fit_toxicity(docs, labels)
     expected = documents(spark, [*((n, text) for n, text in enumerate(texts) if n % 8), (None, None)])
     assert multiset(drop_toxic(docs, model)) == multiset(with_clashing_columns(expected))
-    assert min(scores(spark, model, slurs)) > 0.5
-    assert model.overflow_terms == 10 and any("10 mined terms" in str(warning.message) for warning in recwarn)
-    with pytest.raises(ValueError, match="join"):
-        model.score()
+    votes, weights = dict(model.lexicon.collect()), dict(zip(model.panel.terms.to_pylist(), model.weights))
+    assert votes.keys() == set(slurs)
+
+    def plain_score(text: str) -> float:
+        voters = {votes[word].bit_length() - 1 for word in text.split() if word in votes}
+        logit = sum(weights.get(word, 0) for word in set(text.split()))
+        return 1 / (1 + math.exp(-model.intercept - logit - sum(model.weights[len(weights) + at] for at in voters)))
+
+    monkeypatch.setattr("clubstats.llm.terms.SCREEN_BITS", 64)
+    tried = [*slurs, "q1 q2 q2 q3", " ".join(f"x{n}" for n in range(99))]
+    assert scores(spark, model, tried) == pytest.approx(list(map(plain_score, tried)))
+    assert min(map(plain_score, slurs)) > 0.5
 
 
 def test_odd_rows_and_labels(spark):
