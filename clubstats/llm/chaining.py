@@ -6,14 +6,13 @@ An *anchor* ``(x, y)`` says that a seed starts at word ``x`` of a document and a
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
+from operator import add, sub
 
 Anchor = tuple[int, int]
 Span = tuple[int, int, int, int, int]
 
 # A chain gains this for each anchor, and loses 1 for each word between anchors in either document.
 ANCHOR_GAIN = 80
-# A passage ends where bridging to the next anchor would take more edits than this.
-MAX_GAP_EDITS = 12
 # When a passage is extended, an edit costs as much as so many matched words.
 EDIT_PENALTY = 3
 EXTENSION_DROP = 12
@@ -42,6 +41,11 @@ class PassageRule:
         """The number of words on each side of a single seed in which a passage around it is looked for."""
         return max(self.margin, self.min_words)
 
+    @property
+    def narrow_gap(self) -> int:
+        """The edits that ``min_words`` equal words make up for. Gaps of so many never end a passage."""
+        return int(self.min_words * (1 - self.min_identity) / self.min_identity)
+
     def accepts(self, span: Span) -> bool:
         start, end, source_start, source_end, edits = span
         longest = max(end - start, source_end - source_start)
@@ -82,35 +86,57 @@ def chain_anchors(anchors: Sequence[Anchor]) -> list[list[Anchor]]:
 
 
 def align_chain(
-    chain: Sequence[Anchor], words: list[int], source: list[int], reach: int
+    chain: Sequence[Anchor], words: list[int], source: list[int], reach: int, rule: PassageRule = PassageRule()
 ) -> Iterator[Span]:
     """The stretches along a chain that align: start, end, start and end in the source, and word edits.
 
-    Gaps between anchors are closed with the fewest edits. Each stretch is then extended by up to ``reach``
-    words at both ends, for as long as matches outweigh edits.
+    Gaps between anchors are closed with the fewest edits, and each stretch is extended by up to ``reach`` words at
+    both ends, for as long as matches outweigh edits. A wide gap is text of the document's own, so it parts two
+    stretches that the ``rule`` accepts. Any other stretch is joined, across gaps of any width, to as few of those
+    before it and of those after it as make a passage.
     """
-    stretches = []
+    # Of each stretch: where it starts and ends in both documents, and the chain's edits up to these two places.
+    starts, ends = [], []
     for x, y in chain:
-        if stretches:
-            start, end, source_start, source_end, edits = stretches[-1]
-            if x < end or y < source_end:
-                continue
-            gap = _edit_distance(words[end:x], source[source_end:y])
-        if not stretches or gap is None:
-            start, source_start, edits, gap = x, y, 0, 0
-            stretches.append(None)
+        end, source_end, edits = ends[-1] if ends else (x, y, 0)
+        if x < end or y < source_end:
+            continue
+        gap = _edit_distance(words[end:x], source[source_end:y])
+        if not ends or gap > rule.narrow_gap:
+            starts.append((x, y, edits + gap))
+            ends.append(None)
         end = _slide(words, source, x, x - y)
-        stretches[-1] = start, end, source_start, end - x + y, edits + gap
-
-    for start, end, source_start, source_end, edits in stretches:
-        before = words[max(start - reach, 0) : start][::-1], source[max(source_start - reach, 0) : source_start][::-1]
-        left, right = _extend(*before), _extend(words[end : end + reach], source[source_end : source_end + reach])
-        yield start - left[0], end + right[0], source_start - left[1], source_end + right[1], edits + left[2] + right[2]
-
-
-def _edit_distance(a: list[int], b: list[int]) -> int | None:
-    fronts = enumerate(islice(_wavefronts(a, b), MAX_GAP_EDITS + 1))
-    return next((edits for edits, front in fronts if front.get(len(a) - len(b)) == len(a)), None)
+        ends[-1] = end, end - x + y, edits + gap
+
+    for number, ((x, y, _), (end, source_end, _)) in enumerate(zip(starts, ends)):
+        left = _extend(words[max(x - reach, 0) : x][::-1], source[max(y - reach, 0) : y][::-1])
+        right = _extend(words[end : end + reach], source[source_end : source_end + reach])
+        starts[number], ends[number] = tuple(map(sub, starts[number], left)), tuple(map(add, ends[number], right))
+
+    def span(first: int, last: int) -> Span:
+        (start, source_start, before), (end, source_end, edits) = starts[first], ends[last]
+        return start, end, source_start, source_end, edits - before
+
+    for own in range(len(starts)):
+        yield span(own, own)
+        if not rule.accepts(span(own, own)):
+            yield from islice(filter(rule.accepts, (span(first, own) for first in reversed(range(own)))), 1)
+            yield from islice(filter(rule.accepts, (span(own, last) for last in range(own + 1, len(starts)))), 1)
+
+
+def _edit_distance(a: list[int], b: list[int]) -> int:
+    """By bit vectors of the rises and falls down each column (Myers, 1999), which is fast for wide gaps too."""
+    places = {}
+    for at, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << at
+    whole = (1 << len(a)) - 1
+    rises, falls = whole, 0
+    for word in b:
+        equal = places.get(word, 0) | falls
+        level = ((equal & rises) + rises ^ rises) | equal
+        gains, losses = (falls | ~(level | rises)) << 1 | 1, (level & rises) << 1
+        rises, falls = (losses | ~(level | gains)) & whole, level & gains & whole
+    return len(b) + rises.bit_count() - falls.bit_count()
 
 
 def _extend(a: list[int], b: list[int]) -> tuple[int, int, int]:

@@ -5,7 +5,6 @@ edits first rule out the holders with which no passage can run through the seed.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -114,7 +113,7 @@ class Holders:
         anchors = [(x, min(ys, key=lambda y: abs(y - x - shift))) for x, ys in shared]
         # In repetitive text the chains may stray from the seed, so it is also extended by itself.
         for chain in (*(one for one in chain_anchors(anchors) if one[0][0] <= at <= one[-1][0]), [(at, at + shift)]):
-            for span in align_chain(chain, words, others, rule.reach):
+            for span in align_chain(chain, words, others, rule.reach, rule):
                 if rule.accepts(span) and span[0] <= at <= span[1] - rule.seed_words:
                     return span
         return None

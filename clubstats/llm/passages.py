@@ -16,14 +16,13 @@ first. The document with the smallest id keeps a passage. Repeats within one doc
 
 import re
 from collections.abc import Iterator
-from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clubstats.llm.arrays import whole_groups
 from clubstats.llm.chaining import ANCHOR_GAIN, PassageRule, Span, align_chain, chain_anchors
 from clubstats.llm.documents import WORD, boxed, identity, text_of, unboxed
 from clubstats.llm.holders import Holders
@@ -153,7 +152,8 @@ def _passages_of_chain(
     x0, y0 = (max(int(places[0]) - rule.margin, 0) for places in (xs, ys))
     words, source = (np.frombuffer(packed.as_py(), CODE_TYPE).tolist() for packed in (codes, source_codes))
     chain = list(zip((xs - x0).tolist(), (ys - y0).tolist()))
-    return (_shifted(span, x0, y0) for span in align_chain(chain, words, source, rule.margin) if rule.accepts(span))
+    spans = align_chain(chain, words, source, rule.margin, rule)
+    return (_shifted(span, x0, y0) for span in spans if rule.accepts(span))
 
 
 def _shifted(span: Span, x0: int, y0: int) -> Span:
@@ -196,7 +196,7 @@ def _further_anchors(loose: DataFrame, shared: DataFrame, texts: DataFrame, rule
     tiles = _tiled(located.withColumn("codes", around)).repartition("tile").sortWithinPartitions("tile", "doc", "at")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (_search_tile(tile, rule) for tile in _whole_tiles(batches))
+        found = (_search_tile(tile, rule) for tile in whole_groups(batches, "tile"))
         return (batch for batch in found if batch is not None)
 
     numbers = (F.lit(0).alias(name) for name in ("at", "source_at", *SPAN))
@@ -221,17 +221,6 @@ def _tiled(places: DataFrame) -> DataFrame:
     return places.withColumn("pair", F.explode(pairs)).withColumns(roles).select("doc", "at", "codes", *roles)
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in filter(len, batches):
-            tiles = batch["tile"].to_numpy()
-            for start, end in pairwise([0, *np.flatnonzero(tiles[1:] != tiles[:-1]) + 1, len(tiles)]):
-                yield tiles[start], batch[start:end]
-
-    for _, own in groupby(pieces(), itemgetter(0)):
-        yield from pa.Table.from_batches([piece for _, piece in own]).combine_chunks().to_batches()
-
-
 def _search_tile(tile: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch | None:
     docs, places = tile["doc"], tile["at"].to_numpy().tolist()
     loose, offered = (tile[name].to_numpy(zero_copy_only=False) for name in ("loose", "offered"))

@@ -2,7 +2,6 @@
 
 import string
 from collections.abc import Callable
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ Seeds = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def word_codes(text: Column) -> Column:
-    """One packed hash per word, ignoring the case of A to Z and the punctuation around a word."""
+    """One packed hash per word, ignoring the case of A to Z and punctuation around it, unless that is all."""
 
     @F.arrow_udf("binary")
     def codes(texts: pa.Array) -> pa.Array:
@@ -86,5 +85,5 @@ def _choices(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _codes(text: bytes) -> np.ndarray:
-    words = map(bytes.strip, text.lower().split(), repeat(_PUNCTUATION))
+    words = [word.strip(_PUNCTUATION) or word for word in text.lower().split()]
     return np.fromiter(map(xxhash.xxh32_intdigest, words), CODE_TYPE)

@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from clubstats.llm import jobs
-from clubstats.llm.chaining import ANCHOR_GAIN, MAX_GAP_EDITS, _edit_distance, align_chain, chain_anchors
+from clubstats.llm.chaining import ANCHOR_GAIN, _edit_distance, align_chain, chain_anchors
 from clubstats.llm.holders import Holders
 from clubstats.llm.passages import PassageRule, find_passages, remove_passages
 from tests.llm.corpus import documents, multiset, prose, with_clashing_columns, words
@@ -31,7 +31,7 @@ def test_gaps_are_closed_with_the_fewest_edits(a, b):
         above, row = row, [at]
         for column, other in enumerate(b):
             row.append(min(above[column] + (word != other), above[column + 1] + 1, row[-1] + 1))
-    assert _edit_distance(a, b) == (row[-1] if row[-1] <= MAX_GAP_EDITS else None)
+    assert _edit_distance(a, b) == row[-1]
 
 
 def test_exact_fuzzy_and_moved_passages(spark):
@@ -68,6 +68,17 @@ def changed(passage: list[str], *places: int) -> list[str]:
     return [f"changed{at}" if at in places else word for at, word in enumerate(passage)]
 
 
+def test_gaps_are_as_wide_as_the_rule_allows_and_unlike_punctuation_differs(spark):
+    pair, tail, apart, poor = words(1, 103), words(2, 400), words(3, 230), words(4, 110)
+    texts = [
+        *[pair, changed(pair, *range(45, 58)), tail, changed(tail, *range(320, 355))],
+        *[apart, changed(apart, *range(100, 130)), poor, changed(poor, *range(40, 70))],
+        *[["-"] * 60, "{ } ; == ( )".split() * 10],
+    ]
+    found = find_passages(documents(spark, list(map(" ".join, texts)))).select("doc_id", "start", "end", "edits")
+    assert multiset(found) == multiset([(1, 0, 103, 13), (3, 0, 400, 35), (5, 0, 100, 0), (5, 130, 230, 0)])
+
+
 def test_a_changed_repeat_whose_seeds_were_all_seen_in_shorter_quotes_is_found(spark):
     short, tail, long = words(1, 60), words(2, 54), words(3, 400)
     texts = [
