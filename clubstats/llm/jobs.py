@@ -4,7 +4,6 @@ The constants that end in ``_SQL`` state results a second time in plain DuckDB S
 """
 
 import hashlib
-import warnings
 from collections.abc import Iterator
 from itertools import groupby, islice
 
@@ -122,11 +121,16 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str | None
     """Every document with pseudonyms for its personal data, under ``key`` or the key in the session's settings."""
     key = key or spark.conf.get(PSEUDONYM_KEY_SETTING, None)
     if not key:
-        warnings.warn(f"{PSEUDONYM_KEY_SETTING} is not set, so anyone can reverse these pseudonyms", stacklevel=2)
-    replaced = pseudonyms.pseudonymise(read_table(spark, data_dir).select("doc_id", "text"), key or TRIAL_KEY)
+        raise ValueError(f"give a key or set {PSEUDONYM_KEY_SETTING}")
+    replaced = pseudonyms.pseudonymise(read_table(spark, data_dir).select("doc_id", "text"), key)
     return replaced.withColumn("n_pseudonyms", F.size("pseudonyms").cast("long"))
 
 
+def trial_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`pseudonymised_documents` under a public key, to see what is found. Anyone can reverse the result."""
+    return pseudonymised_documents(spark, data_dir, TRIAL_KEY)
+
+
 DOCUMENT_SIZES_SQL = r"""
 WITH sized AS (
     SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents

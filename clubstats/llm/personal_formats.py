@@ -14,8 +14,19 @@ from pyspark.sql import functions as F
 
 from clubstats.llm.documents import let
 
-# A character is replaced by one of the same alphabet and keeps its case.
-ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
+# The first and last code points of the Latin-1, Latin Extended-A, Greek, Russian and further Cyrillic letters.
+_LETTER_RANGES = ((0xE0, 0xFE), (0x100, 0x17F), (0x3AC, 0x3CE), (0x430, 0x44F), (0x450, 0x45F))
+# A character is replaced by one of the same alphabet and keeps its case, so letters need exactly two cases.
+ALPHABETS = (
+    string.digits,
+    string.ascii_lowercase,
+    *(
+        "".join(one for one in map(chr, range(first, last + 1)) if one.upper().lower() == one != one.upper())
+        for first, last in _LETTER_RANGES
+    ),
+)
+_LETTER = "A-Za-zÀ-ÖØ-öø-ɏΆΈ-ώЀ-ӿḀ-ỿ"
+OTHER_LETTER = rf"[\p{{L}}&&[^{_LETTER}]]"
 
 # Dates from 1900 to 2099 are permuted: 73,049 days, which is 17 times 4,297.
 FIRST_DAY = date(1900, 1, 1)
@@ -225,18 +236,27 @@ def _write_email(match: Column, digits: Column) -> Column:
     return F.concat(_write_characters(_mailbox(match), digits), F.substring_index(match, ".", -1))
 
 
-_EMAIL = r"[\p{L}\d_][\p{L}\d_.+%'-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}"
+_ANY_DOMAIN = r"(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}"
+# Other scripts may be written without spaces, so they belong to an address only if they stand next to its at sign.
+_EMAIL = (
+    rf"(?<![{_LETTER}_])[{_LETTER}\d_][{_LETTER}\d_.+%'-]{{0,63}}+@"
+    rf"(?:(?:[{_LETTER}\d-]{{1,63}}+\.){{1,8}}[{_LETTER}]{{2,24}}|{_ANY_DOMAIN})"
+    rf"|(?<!\p{{L}})[\p{{L}}\d_][\p{{L}}\d_.+%'-]{{0,63}}+(?<={OTHER_LETTER})@{_ANY_DOMAIN}"
+)
 _IBAN = (
     "".join(rf"(?:{codes})\d\d(?: [A-Z\d]{{4}}){{{length // 4 - 1}}}|" for length, codes in WHOLE_GROUP_IBANS.items())
     + r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
 )
-# A year before four more groups is not part of the card number.
+_NO_DATE_BEGUN = r"(?!(?<= (?:19|20)\d\d)[-/]\d\d[-/]\d\d)"
+# No card of sixteen digits begins with 0, 1 or 20, so such a group before four more is not part of the number.
 _CARD = (
-    r"(?!(?:19|20)\d\d(?:[ -]\d{4}){4})"
-    r"(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})"
+    r"(?!(?:[01]\d|20)\d\d(?:[ -]\d{4}){4})"
+    r"(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})" + _NO_DATE_BEGUN
 )
+# More groups of four digits than a card has, of which the last doesn't begin a date or another kind of card.
+GROUP_RUN = rf"\d{{4}}(?:[ -]\d{{4}}{_NO_DATE_BEGUN}(?![ -]\d{{6}})){{4,63}}"
 _PHONE = (
-    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     r"|\+\d{8,15}|\+\d{1,3}(?:[ .-]\d{1,2}){4,5}|\+\d{1,3}[ .-]\d{1,4}[ .-](?:\d{6,8}|\d{3,4}[ .-]\d{3,4})"
 )
 

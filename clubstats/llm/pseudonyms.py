@@ -9,38 +9,41 @@ As with any permutation, a value of a very small format may by chance be its own
 """
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubstats.llm.documents import boxed, let, unboxed
-from clubstats.llm.personal_formats import FORMATS, Format
+from clubstats.llm.personal_formats import FORMATS, GROUP_RUN, OTHER_LETTER, Format
 from clubstats.operators.relational import computed_once
 
 FEISTEL_STEPS = 10
 
-# A value is not part of a longer word, of a number with decimals, or of a longer dotted sequence. But a time of
-# day or a telephone extension may be attached to it.
-_BEFORE, _AFTER = r"(?<![\p{L}\d_])(?<!\d\.)", r"(?:(?![\p{L}\d_]|\.\d)|(?=T\d\d:|x\d))"
+# A value is not part of a longer Latin word, of a number with decimals, or of a longer dotted sequence. But other
+# scripts, an underscore, a time of day or a telephone extension may adjoin it.
+_BEFORE, _AFTER = r"(?<![A-Za-zÀ-ÖØ-öø-ɏ\d])(?<!\d\.)", r"(?:(?![A-Za-zÀ-ÖØ-öø-ɏ\d]|\.\d)|(?=T\d\d:|x\d))"
+_FOUND = "array<struct<kind: string, value: string>>"
 
 
 def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Every row with the personal data in its whole ``text`` replaced.
 
-    Adds ``pseudonyms``, the ``kind`` and new ``value`` of each replacement in text order, which replaces a
-    namesake. A null text stays null and has none. Repeated rows stay repeated, and no documents give no rows.
+    Adds ``pseudonyms``, the ``kind`` and new ``value`` of each replacement in text order. Addresses with letters
+    of a script that can't be permuted are listed as ``exposed`` instead, for the caller to drop. Both replace
+    namesakes. A null text stays null and has none. Repeated rows stay repeated, and no documents give no rows.
     A digest of the key is part of the query plan, so protect plans and event logs as you do the key.
     """
     rows = computed_once(boxed(docs), "found", _rewritten(F.col("row.text"), key, formats, direction=1))
-    return unboxed(rows.select("row", "found.*"), "text", "pseudonyms")
+    return unboxed(rows.select("row", "found.*"), "text", "pseudonyms", "exposed")
 
 
 def restore(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Undo :func:`pseudonymise` in the ``text`` of every row.
 
     A date comes back as the same day, in the layout that its pseudonym shows. ``11/12/1950`` and ``May 4, 1950``
-    don't show that the original was unpadded, day first or abbreviated.
+    don't show that the original was unpadded, day first or abbreviated. A card right after another group of four
+    digits is not restored if that group happens to make a valid number with its pseudonym, one time in ten.
     """
     return docs.withColumn("text", _rewritten(F.col("text"), key, formats, direction=-1)["text"])
 
@@ -71,17 +74,52 @@ def feistel(digits: Column, key: str, tweak: Column, direction: int = 1) -> Colu
 
 
 def _rewritten(text: Column, key: str, formats: Sequence[Format], direction: int) -> Column:
-    pattern = f"{_BEFORE}(?:{'|'.join(one.pattern for one in formats)}){_AFTER}"
+    value = f"(?:{'|'.join(one.pattern for one in formats)}){_AFTER}"
+    pattern, starts = f"{_BEFORE}(?:{GROUP_RUN}{_AFTER}|{value})", f"{_BEFORE}(?=({value}))"
 
     def assemble(matches: Column) -> Column:
-        pieces = F.zip_with(F.split(text, pattern), matches, lambda gap, match: F.concat_ws("", gap, match["value"]))
-        replaced = F.filter(matches, lambda match: match["kind"].isNotNull())
-        new_text = F.when(F.size(replaced) > 0, F.array_join(pieces, "")).otherwise(text)
-        return F.struct(new_text.alias("text"), replaced.alias("pseudonyms"))
+        pieces = F.zip_with(F.split(text, pattern), matches, lambda gap, match: F.concat_ws("", gap, match["text"]))
+        found = F.flatten(matches["found"])
+        return F.struct(
+            F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(text).alias("text"),
+            F.filter(found, lambda one: ~one["value"].rlike(OTHER_LETTER)).alias("pseudonyms"),
+            F.filter(found, lambda one: one["value"].rlike(OTHER_LETTER)).alias("exposed"),
+        )
+
+    def search(match: Column) -> Column:
+        return _searched(match, starts, lambda one: _replaced(one, key, formats, direction))
 
     # Every format has a digit or an at sign, which most texts lack.
     candidates = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
-    return let(F.transform(candidates, lambda match: _replaced(match, key, formats, direction)), assemble)
+    return let(F.transform(candidates, search), assemble)
+
+
+def _searched(match: Column, starts: str, replace: Callable[[Column], Column]) -> Column:
+    """The new ``text`` of a match and the values ``found`` in it, from the left and without overlap.
+
+    A look-alike may hold a valid value, so one is tried at every place where the pattern ``starts`` finds it.
+    """
+    # The space keeps a value at the very start from being taken for the text before the first.
+    padded = F.concat(F.lit(" "), match)
+    pieces, values = F.split(padded, starts), F.regexp_extract_all(padded, F.lit(starts), 1)
+
+    def state(text: Column, covered: Column, found: Column) -> Column:
+        return F.struct(text.alias("text"), covered.alias("covered"), found.cast(_FOUND).alias("found"))
+
+    def step(done: Column, candidate: Column) -> Column:
+        value, piece = candidate[0], candidate[1]
+
+        def advance(new: Column) -> Column:
+            taken = new["kind"].isNotNull()
+            covered = F.when(taken, F.length(value)).otherwise(done["covered"])
+            text = F.concat_ws("", done["text"], F.when(taken, new["value"]), F.substr(piece, covered + 1))
+            found = F.when(taken, F.array_append(done["found"], new)).otherwise(done["found"])
+            return state(text, F.greatest(covered - F.length(piece), F.lit(0)), found)
+
+        return let(F.when(done["covered"] == 0, let(value, replace)), advance)
+
+    candidates = F.zip_with(values, F.slice(pieces, 2, F.size(values)), lambda value, piece: F.array(value, piece))
+    return F.aggregate(candidates, state(F.substr(pieces[0], F.lit(2)), F.lit(0), F.array()), step)
 
 
 def _replaced(match: Column, key: str, formats: Sequence[Format], direction: int) -> Column:

@@ -1,5 +1,6 @@
 """All numbers, addresses and keys here are made up for the tests, or are published examples."""
 
+import hashlib
 import ipaddress
 import re
 from datetime import date, datetime, timedelta
@@ -40,6 +41,8 @@ VALID = {
     "GB82WEST12345698765432": ("iban", passes_mod_97),
     "+1 (017) 555-0123": ("phone", lambda new: new.startswith("+1 (")),
     "+44 20 7946 0958": ("phone", lambda new: new.startswith("+44 ")),
+    "212 555 0123": ("phone", bool),
+    "Иван.петров@почта.рф": ("email", lambda new: new.endswith(".рф")),
     "078-05-1120": ("ssn", lambda new: 0 < int(new[:3]) < 900),
     "203.0.113.77": ("ip_address", ipaddress.ip_address),
     "2024-02-29": ("date", date.fromisoformat),
@@ -82,6 +85,13 @@ def test_a_value_has_the_same_pseudonym_whatever_adjoins_it(spark):
         "4111 1111 1111 1111": "since 2023 {}",
         "5500 0000 0000 0004": "{} 2027",
         "212-555-0123": "{}x12",
+        "4111111111111111": "卡号{}",
+        "212.555.0123": "电话{}请",
+        "ann@example.org": "请联系{}谢谢",
+        "078-05-1120": "id_{}_old",
+        "4012 8888 8888 1881": "FR12 {}",
+        "4111-1111-1111-1111": "ref 1234-{}",
+        "2023-07-10": "1111 2222 3333 4445 {}",
         "o'brien%home@example.org": "...{}'",
     }
     texts = [setting.format(value) for value, setting in settings.items()]
@@ -92,6 +102,24 @@ def test_a_value_has_the_same_pseudonym_whatever_adjoins_it(spark):
     assert [row.text for row in restore(hidden, KEY).collect()] == [*settings, *texts]
 
 
+def test_cards_within_look_alikes_go_and_what_cannot_be_permuted_is_flagged(spark):
+    one, other = "4111 1111 1111 1111", "5500 0000 0000 0004"
+    settings = ["{0}", "{1}", "FR12 {0}", "ref 1234 {0}", "1234 {0} {1} 9999"]
+    *rows, foreign = replaced(spark, [*(setting.format(one, other) for setting in settings), "用户@例子.广告"])
+    assert [row.text for row in rows] == [setting.format(rows[0].text, rows[1].text) for setting in settings]
+    assert (foreign.pseudonyms, foreign.exposed) == ([], [("email", "用户@例子.广告")])
+
+
+def test_a_telephone_number_goes_through_a_plain_feistel_network(spark):
+    digits, secret = [int(digit) for digit in "2125550123"], hashlib.sha256(KEY.encode()).hexdigest()
+    for step in range(10):
+        other_half = ",".join(map(str, digits[1 - step % 2 :: 2]))
+        for place in range(step % 2, 10, 2):
+            digest = hashlib.sha256(f"{secret}|phone|10|{step}|{place}|{other_half}".encode()).hexdigest()
+            digits[place] = (digits[place] + int(digest[:15], 16)) % 10
+    assert replaced(spark, ["212-555-0123"])[0].text.replace("-", "") == "".join(map(str, digits))
+
+
 def spellings(day: date) -> list[str]:
     layouts = ["%Y-%m-%d", "%Y/%m/%d", "%d.%m.%Y", "%m/%d/%Y", "%m-%d-%Y", "%B %d, %Y", "%b %d, %Y", "%d %b %Y"]
     layouts += [f"{day.day}.{day.month}.%Y", f"{day.month}/{day.day}/%Y", f"{day.day} %B %Y"]
@@ -148,6 +176,6 @@ def test_job_leaves_no_personal_value_and_needs_no_python_or_shuffle(spark, data
     assert dict(restore(hidden, KEY).select("doc_id", "text").collect()) == texts
 
 
-def test_job_warns_without_a_key(spark, data_dir):
-    with pytest.warns(UserWarning, match="anyone can reverse"):
-        jobs.pseudonymised_documents(spark, data_dir)
+def test_job_needs_a_key(spark):
+    with pytest.raises(ValueError, match="give a key"):
+        jobs.pseudonymised_documents(spark, "unused")
