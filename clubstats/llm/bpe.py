@@ -99,6 +99,12 @@ class BytePairTokenizer:
         joined = pc.binary_join(lists_of(spellings.drop_null(), known_before[ids.offsets.to_numpy()]), self._separator)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
+    def ends_words_at(self, mark: str) -> bool:
+        """Whether a text can be cut between a letter or digit and ``mark`` without changing its tokens."""
+        cuts = [(word, mark + rest) for word in ("It's", "12", "字") for rest in ("", "a", "3", " ", mark)]
+        splits = all(self._pre_tokens(a + b) == self._pre_tokens(a) + self._pre_tokens(b) for a, b in cuts)
+        return splits and not any(mark in token for token in self._added)
+
     def _encode_anew(self, chunks: pa.Array) -> pa.ListArray:
         numbers = defaultdict(itertools.count(len(self._added)).__next__, zip(self._added.values(), itertools.count()))
         pieces, ends = [], [0]

@@ -6,9 +6,11 @@ and to those of the character on either side, since a pre-token boundary depends
 are encoded again, and the difference is added to their ancestors. The root is the exact token count.
 """
 
+import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import islice, pairwise
+from itertools import accumulate, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clubstats.llm.arrays import offsets_of, text_slices
+from clubstats.llm.arrays import bytes_of, cut_bytes, offsets_of, text_slices
 from clubstats.llm.bpe import BytePairTokenizer, cut_into_chunks
 from clubstats.llm.documents import text_of
 
@@ -29,6 +31,10 @@ LEAF_CHUNKS = 8
 MAX_LEAF_CHUNKS = 4 * LEAF_CHUNKS
 CHARS, TOKENS = 0, 1
 
+# Text without a space for so many bytes is also cut where a word meets one of these marks.
+LONG_CHUNK_BYTES = 64
+WORD_ENDS = "\t\n\r\"(),-./:;=!?[]{}\u3000、。，！？；：「」（）"
+
 
 def count_tokens(docs: DataFrame, tokenizer: BytePairTokenizer, edits: Column | str | None = None) -> DataFrame:
     """Every row's ``doc_id``, ``text``, ``n_tokens`` and the ``tree`` to store for :func:`apply_edits`.
@@ -169,12 +175,33 @@ def _edited(text: str, start: int, end: int, edits: list[tuple[int, int, str]])
 
 def _running_sums(texts: pa.Array, tokenizer: BytePairTokenizer) -> Iterator[np.ndarray]:
     """For each text, running totals of characters and tokens at the bounds of its chunks."""
-    chunks, first_chunks = cut_into_chunks(texts)
+    chunks, first_chunks = _short_chunks(texts, tokenizer)
     sizes = pc.utf8_length(chunks), pc.list_value_length(tokenizer.encode_chunks(chunks))
     sums = np.column_stack([offsets_of(size.to_numpy()) for size in sizes])
     return (sums[first : following + 1] for first, following in pairwise(first_chunks))
 
 
+def _short_chunks(texts: pa.Array, tokenizer: BytePairTokenizer) -> tuple[pa.Array, np.ndarray]:
+    """Like :func:`cut_into_chunks`, but also for Chinese, lists and other text that has few spaces."""
+    chunks, first_chunks = cut_into_chunks(texts)
+    data, cuts = bytes_of(chunks)
+    long = np.flatnonzero(np.diff(cuts) > LONG_CHUNK_BYTES)
+    if not len(long) or not (marks := "".join(filter(tokenizer.ends_words_at, WORD_ENDS))):
+        return chunks, first_chunks
+    word_end, more = re.compile(rf"\w(?=[{re.escape(marks)}])"), []
+    for start, chunk in zip(cuts[long].tolist(), chunks.take(long).to_pylist()):
+        ends = [0, *(last.end() for last in word_end.finditer(chunk) if _is_always_in_a_word(last[0]))]
+        more += accumulate((len(chunk[a:b].encode()) for a, b in pairwise(ends)), initial=start)
+    finer = np.union1d(cuts, more)
+    return cut_bytes(data, finer), np.searchsorted(finer, cuts[first_chunks])
+
+
+def _is_always_in_a_word(character: str) -> bool:
+    """Whether this is a letter or digit in old and new versions of Unicode, and stays one when normalised."""
+    stable = unicodedata.ucd_3_2_0.category(character) in ("Lu", "Ll", "Lo", "Nd")
+    return stable and unicodedata.normalize("NFKC", character).lower().isalnum()
+
+
 def _leaves(sums: np.ndarray) -> np.ndarray:
     bounds = np.vstack([sums[:-1:LEAF_CHUNKS], sums[-1]])
     return bounds[1:] - bounds[:-1]

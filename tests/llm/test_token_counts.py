@@ -13,7 +13,9 @@ from tests.llm.test_bpe import FRAGMENTS, NAMES, published
 
 pytestmark = needs_tokenizers
 
-TEXTS = st.lists(FRAGMENTS | st.just(" a b c d e f"), max_size=40).map("".join)
+# Long enough to be cut at its marks, some of which follow letters that normalise to combining ones.
+UNSPACED = "一二三，四五。İ.\u0958,it's-1.5\n\nx\t(a)<|endoftext|>,é!" * 2
+TEXTS = st.lists(FRAGMENTS | st.sampled_from([" a b c d e f", UNSPACED]), max_size=40).map("".join)
 EDIT = st.fixed_dictionaries({"start": st.integers(-3, 150), "length": st.integers(0, 40), "replacement": TEXTS})
 
 
@@ -50,6 +52,15 @@ def test_a_stored_tree_spares_encoding_a_long_text_again(spark, pair):
     assert edited.recoded_chars < 300
 
 
+@pytest.mark.parametrize("text", ["今天天气很好，我们去公园。" * 8000, "\n".join(map(str, range(20_000)))], ids=len)
+def test_text_without_spaces_is_not_encoded_again_either(pair, text):
+    own, count = pair
+    state = {"doc_id": 1, "text": text, "tree": None}
+    for edits in ([], [{"start": 50_001, "length": 1, "replacement": "雨"}]):
+        (state,) = _edit_batch(pa.RecordBatch.from_pylist([{**state, "edits": edits}]), own).to_pylist()
+    assert state["n_tokens"] == count(state["text"]) and state["recoded_chars"] < 200
+
+
 def test_odd_rows_and_edits(spark, tokenizer):
     rows = [
         (1, None, None),
