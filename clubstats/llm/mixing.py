@@ -13,12 +13,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubstats.llm.documents import boxed, identity, text_of, tie_break, unboxed, words_of
+from clubstats.llm.sieve import narrowed
 from clubstats.operators.ordering import sorted_and_numbered, with_row_number
-from clubstats.operators.relational import keep_first, lookup
+from clubstats.operators.relational import join_on, keep_first, lookup
 from clubstats.sources.storage import stage
 
 MAX_REPEATS = 3
@@ -64,12 +65,15 @@ def mix_sources(
 ) -> DataFrame:
     """The unchanged rows of ``docs``, each as often as :func:`plan_mix` says.
 
-    Of rows that agree in id, source and text, one stands for all.
+    The copies that all of a source's rows get are made where they are read. Only the rows that were drawn for one
+    more are shuffled; for this copy, one stands for all rows that agree in id, source and text.
     """
-    unit = F.struct("doc", "source").alias("unit")
-    wanted = _draw(docs, weights, share, max_repeats, seed).groupBy(unit).agg(F.sum("copies").alias("copies"))
-    rows = boxed(docs, doc=identity(), source=F.col("source")).select("row", unit)
-    chosen = keep_first(rows, ["unit"], tie_break()).join(wanted.where("copies > 0"), "unit")
+    unit, drawn = F.struct("doc", "source").alias("unit"), _draw(docs, weights, share, max_repeats, seed)
+    rates = stage(drawn.select("source", F.floor(_rate()).alias("copies")).where("copies > 0").distinct())
+    lucky = stage(drawn.where(F.col("copies") > F.floor(_rate())).groupBy(unit).agg(F.count("*").alias("copies")))
+    rows = boxed(docs, doc=identity(), source=F.col("source"))
+    extra = keep_first(narrowed(rows.select("row", unit), lucky, ["unit"]), ["unit"], tie_break()).join(lucky, "unit")
+    chosen = join_on(rows, rates, ["source"]).select("row", "copies").union(extra.select("row", "copies"))
     steps = chosen.withColumn("left", F.explode(F.sequence("copies", F.lit(1), F.lit(-COPIES_PER_STEP))))
     return unboxed(steps.select("row", F.explode(F.sequence(F.lit(1), F.least("left", F.lit(COPIES_PER_STEP))))))
 
@@ -81,11 +85,10 @@ def _draw(docs: DataFrame, weights: DataFrame, share: float, max_repeats: int, s
     weighted = weights.where(F.col("weight") > 0).groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
     sources = _with_targets(stage(lookup(totals, weighted, ["source"]).fillna({"weight": 0})), share, max_repeats)
 
-    rate = F.zeroifnull(F.try_divide("target", "source_size"))
     # Only identical rows tie before their physical place, so it can't change the result.
     lots = {"lot": F.xxhash64(F.lit(seed), "doc", "source"), "physical": F.monotonically_increasing_id()}
     shuffled = with_row_number(units.withColumns(lots), "place", ["source"], ["lot", "doc", "physical"])
-    undecided = lookup(shuffled, sources, ["source"]).withColumns({"copies": F.floor(rate), "chance": rate % 1})
+    undecided = lookup(shuffled, sources, ["source"]).withColumns({"copies": F.floor(_rate()), "chance": _rate() % 1})
 
     decided, span = [], BLOCK_SIZE
     while not decided or not undecided.isEmpty():
@@ -95,6 +98,10 @@ def _draw(docs: DataFrame, weights: DataFrame, share: float, max_repeats: int, s
     return reduce(DataFrame.union, decided).withColumn("copies", F.col("copies") + F.col("chance").cast("long"))
 
 
+def _rate() -> Column:
+    return F.zeroifnull(F.try_divide("target", "source_size"))
+
+
 def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:
     """Raise the words per unit of weight until the sources below their limit make up for the others."""
     limit, weight = F.col("source_size") * float(max_repeats), F.col("weight")
