@@ -70,3 +70,15 @@ def whole_groups(batches: Iterator[pa.RecordBatch], *key: str) -> Iterator[pa.Re
 
     for _, own in groupby(pieces(), itemgetter(0)):
         yield pa.concat_batches([piece for _, piece in own])
+
+
+def split_at(texts: pa.Array, table: bytes) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Translate the bytes of texts by ``table`` and split at spaces: all pieces in turn, and each text's number."""
+    data, offsets = bytes_of(texts)
+    letters = data.tobytes().translate(table)
+    inside = np.frombuffer(b"".join([b" ", letters, b" "]), np.uint8) != ord(" ")
+    bounds = inside[1:] != inside[:-1]
+    bounds[offsets] = True
+    starts, ends = np.flatnonzero(bounds & inside[1:]), np.flatnonzero(bounds & inside[:-1])
+    pieces = cut_bytes(letters.translate(None, b" "), offsets_of(ends - starts), pa.binary())
+    return pieces.dictionary_encode(), np.diff(np.searchsorted(starts, offsets))

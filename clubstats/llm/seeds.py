@@ -1,7 +1,8 @@
 """Word codes and k-mer seeds of documents, for finding repeated passages."""
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +10,11 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clubstats.llm.arrays import lists_of, offsets_of
+from clubstats.llm.arrays import lists_of, offsets_of, split_at, text_slices
 
 CODE_TYPE = np.dtype("<u4")
 _PUNCTUATION = string.punctuation.encode()
+_WORD_BYTES = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b" " * 5))
 # Any large odd number.
 _HASH_BASE = 0x9E3779B97F4A7C15
 
@@ -24,7 +26,7 @@ def word_codes(text: Column) -> Column:
 
     @F.arrow_udf("binary")
     def codes(texts: pa.Array) -> pa.Array:
-        return pa.array([_codes(text.as_py()).tobytes() for text in texts], pa.binary())
+        return pa.array([own.tobytes() for own in _codes(texts)], pa.binary())
 
     return codes(text.cast("binary"))
 
@@ -61,7 +63,7 @@ def spans_among(text: Column, places: Column, span: int, length: int, window: in
 def _seed_lists(find: Callable[..., Seeds], text: Column, *more: Column) -> Column:
     @F.arrow_udf("array<struct<seed: long, at: int, windows: int>>")
     def list_seeds(*columns: pa.Array) -> pa.Array:
-        hashes, at, windows = zip(*(find(_codes(own.as_py()), *others) for own, *others in zip(*columns)))
+        hashes, at, windows = zip(*map(find, _codes(columns[0]), *columns[1:]))
         fields = [np.concatenate(hashes).view(np.int64), *(np.concatenate(n, dtype=np.int32) for n in (at, windows))]
         return lists_of(pa.StructArray.from_arrays(fields, ["seed", "at", "windows"]), offsets_of(list(map(len, at))))
 
@@ -84,6 +86,10 @@ def _choices(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     return starts, starts + steps
 
 
-def _codes(text: bytes) -> np.ndarray:
-    words = [word.strip(_PUNCTUATION) or word for word in text.lower().split()]
-    return np.fromiter(map(xxhash.xxh32_intdigest, words), CODE_TYPE)
+def _codes(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The word codes of each text. A spelling is hashed once for all the texts of a slice."""
+    for part in text_slices(texts):
+        words, lengths = split_at(texts[part], _WORD_BYTES)
+        bare = [word.strip(_PUNCTUATION) or word for word in words.dictionary.to_numpy(zero_copy_only=False)]
+        codes = np.fromiter(map(xxhash.xxh32_intdigest, bare), CODE_TYPE)[words.indices.to_numpy()]
+        yield from (codes[start:end] for start, end in pairwise(offsets_of(lengths).tolist()))
