@@ -120,7 +120,10 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
 
 def check_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """For each conversation of :func:`format_turns`: ``n_turns``, its ``problems``, ``valid`` and ``complete``."""
+    """For each conversation of :func:`format_turns`: ``n_turns``, its ``problems``, ``valid`` and ``complete``.
+
+    A null ``conv_id`` is one conversation. Null turns come last, and ties go by role. No turns give no rows.
+    """
     last_role = F.max(F.struct(F.col("turn").isNull(), "turn", "role"))["role"]
     return formatted.groupBy("conv_id").agg(
         F.count("*").alias("n_turns"),
@@ -133,7 +136,8 @@ def check_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
 def training_records(formatted: DataFrame, max_turns: int = MAX_TURNS_PER_RECORD) -> DataFrame:
     """The turns of :func:`format_turns` put together: ``conv_id``, ``part``, ``text`` and its ``segments``.
 
-    A conversation of more than ``max_turns`` continues in the parts 1, 2 and so on.
+    A conversation of more than ``max_turns`` continues in the parts 1, 2 and so on. Null and tied turns go by
+    :func:`turn_order`, repeated ones stay repeated, a null ``conv_id`` is one conversation, and no turns give no rows.
     """
     # Only identical rows tie before their physical place, so it can't change the result.
     placed = formatted.withColumn("physical", F.monotonically_increasing_id())

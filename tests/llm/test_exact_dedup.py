@@ -1,3 +1,5 @@
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +70,9 @@ def test_job_agrees_with_sql_and_runs_no_python(spark, data_dir):
     marked = jobs.exact_duplicates(spark, data_dir)
     assert not runs_python(marked)
     assert_same_rows(marked, run_sql(jobs.EXACT_DUPLICATES_SQL, data_dir))
+
+    groups = defaultdict(list)
+    for doc_id, text in jobs.read_table(spark, data_dir).select("doc_id", "text").collect():
+        groups[(text or "").encode().lower()].append(doc_id)
+    expected = [(doc_id, max(ids), len(ids), doc_id == max(ids)) for ids in groups.values() for doc_id in ids]
+    assert multiset(marked.drop("text_sha256")) == multiset(expected)

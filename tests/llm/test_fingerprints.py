@@ -1,6 +1,8 @@
 import statistics
+import struct
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from clubstats.llm.fingerprints import MinHash, as_hex, with_fingerprints
@@ -57,3 +59,27 @@ def test_no_python_and_no_shuffle(spark):
 def test_impossible_shapes_are_refused():
     with pytest.raises(ValueError):
         MinHash(bins=100)
+
+
+def chained_hash(*parts: bytes) -> int:
+    """Spark's ``xxhash64`` of several columns: each hash seeds the next."""
+    value = 42
+    for part in parts:
+        value = xxhash.xxh64_intdigest(part, value)
+    return value - (value >> 63 << 64)
+
+
+@pytest.mark.parametrize("length", [0, 3, 12, 300, 5000])
+def test_the_bits_are_those_of_plain_binning_and_probing(spark, length):
+    own, bins = words(1, length), {}
+    for at in range(max(length - 4, 1)):
+        value = chained_hash(*(word.encode() for word in own[at : at + 5])) & -2
+        bins[(value >> 56) + 128] = min(value, bins.get((value >> 56) + 128, value))
+
+    digits = ""
+    for at, probes in spark.range(256).selectExpr("id", "transform(sequence(0, 11), n -> hash(int(id), n))").collect():
+        place = struct.pack("<i", at)
+        others = sorted(bins, key=lambda number: chained_hash(place, struct.pack("<q", number - 128)))
+        lender = next(number for number in (at, *(probe % 256 for probe in probes), *others) if number in bins)
+        digits += f"{chained_hash(place, struct.pack('<q', bins[lender])) % 16:x}"
+    assert with_fingerprints(documents(spark, [" ".join(own)])).select(as_hex("fingerprint")).first()[0] == digits

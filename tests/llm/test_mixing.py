@@ -1,3 +1,5 @@
+from itertools import cycle
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -86,3 +88,13 @@ def test_job_comes_near_every_target(spark, data_dir):
     targets, taken, _ = zip(*per_source(plan).values())
     assert sum(targets) == pytest.approx(plan.agg(F.sum("size")).first()[0])
     assert taken == pytest.approx(targets, rel=0.01)
+
+    sizes = dict(plan.select("source", "source_size").distinct().collect())
+    sharing, capped = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), cycle([5, 2, 1]))), {}
+    while True:
+        level = (sum(sizes.values()) - sum(capped.values())) / sum(sharing.values())
+        if not (over := [name for name, weight in sharing.items() if weight * level > 3 * sizes[name]]):
+            break
+        capped |= {name: 3 * sizes[name] for name in over if sharing.pop(name)}
+    expected = capped | {name: weight * level for name, weight in sharing.items()}
+    assert dict(plan.select("source", "target").distinct().collect()) == pytest.approx(expected)

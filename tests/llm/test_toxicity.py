@@ -63,6 +63,13 @@ def test_label_model_finds_accuracies_and_an_echo_without_labels():
     assert model.parents[5] == 3 or model.parents[3] == 5
     assert model.posterior(np.array([0b101000]))[0] < 0.1 < 0.9 < model.posterior(np.array([0b000011]))[0]
 
+    for pattern in range(64):
+        joint = [1 - model.positive_share, model.positive_share]
+        for voter, parent in enumerate(model.parents):
+            fires = model.firing[:, voter, pattern >> parent & 1 if parent >= 0 else 0]
+            joint *= fires if pattern >> voter & 1 else 1 - fires
+        assert model.posterior(np.array([pattern]))[0] == pytest.approx(joint[1] / sum(joint))
+
 
 def test_classifier_learns_beyond_its_voters_without_labels(spark):
     texts = corpus(1600, lambda draw: [*draw.sample(INSULTS, 2), "zorg"])
