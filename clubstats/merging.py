@@ -19,7 +19,7 @@ from clubstats.operators.relational import having, having_keys, keep_first, lack
 from clubstats.schemas import ACTIVITIES, ACTIVITY, BOARD_ROW, LEADERBOARD, MEMBER, MEMBERS, Dataset, pick
 from clubstats.sources.inputs import read_input, read_teams
 from clubstats.sources.partitioned import PartitionedTable
-from clubstats.sources.storage import Step, stage
+from clubstats.sources.storage import Step, at_once, background, stage
 from clubstats.sources.store import Store
 from clubstats.sources.tables import Journal, held_rows
 from clubstats.sources.versions import Cursor
@@ -27,10 +27,6 @@ from clubstats.sources.versions import Cursor
 CLUB = ["club_id"]
 
 
-def _at_once() -> None:
-    """Stands for the step that a write has to wait for, where there is none."""
-
-
 class Merger:
     """Merges into ``store`` under one challenge's settings, and leaves the rows of other clubs alone.
 
@@ -51,7 +47,7 @@ class Merger:
         """The activities that the feed has announced so far."""
         return self._journal("announcements", pick(ACTIVITY, *ACTIVITIES.key))
 
-    def merge_pages(self, pages: DataFrame, entries: DataFrame | None = None, after: Step = _at_once) -> None:
+    def merge_pages(self, pages: DataFrame, entries: DataFrame | None = None, after: Step = at_once) -> None:
         """Write the activities whose page is at least as new as the one that the history has, ``after`` a step.
 
         With feed ``entries``, a page waits until this or a later batch has announced it.
@@ -68,8 +64,8 @@ class Merger:
                 held = held_rows(stamps, arrived, key, "captured_at").groupBy(*key).agg(F.max(version).alias("held"))
                 arrived = lookup(arrived, held, key).where(F.col("held").isNull() | (version >= F.col("held")))
             rows = self._batch(ACTIVITIES, activities.as_activities(arrived, *activities.PAGE_VERSION))
-            self.store.together(lambda: require_unique(rows, key, "the batch"), lambda: stamps.add(rows), after)
-            self.table(ACTIVITIES).upsert(rows)
+            self.store.together(lambda: require_unique(rows, key, "the batch"), lambda: stamps.add(rows))
+            self.table(ACTIVITIES).upsert(rows, after=after)
 
         self.store.together(
             merge,
@@ -77,7 +73,7 @@ class Merger:
             lambda: self._refuse(ACTIVITIES, "activity_pages", pages, activities.page_rejections),
         )
 
-    def merge_board_rows(self, board_rows: DataFrame, after: Step = _at_once) -> None:
+    def merge_board_rows(self, board_rows: DataFrame, after: Step = at_once) -> None:
         """Write the club weeks that a newer capture replaces, or that more rows of the same capture complete."""
         identified = leaderboards.with_source_row(self._counted(LEADERBOARD, "loaded", board_rows))
         in_window = leaderboards.in_weeks(identified, self.challenge.window, self.challenge.time_zone)
@@ -107,10 +103,10 @@ class Merger:
             version, position = listed.versions.number(), attached.position()
             if weeks is None and position == version:
                 return
-            weeks = board.read().limit(0) if weeks is None else weeks
+            weeks, log = board.read().limit(0) if weeks is None else weeks, listed.changes(position, version)
             if position == version:
                 stale, current = weeks.limit(0), listed.rows_of(weeks)
-            elif (log := listed.changes(position, version)) is None:
+            elif log is None:
                 stale, current = board.rows_of(self.challenge.clubs), listed.rows_of(self.challenge.clubs)
             else:
                 changed = self.challenge.own_rows(log)
@@ -120,7 +116,7 @@ class Merger:
                 stale, current = board.held(their_weeks), listed.rows_of(clubs)
             if not self.members_are_settled():
                 current = members.first_stored_rows(current)
-            board.upsert(stage(leaderboards.merge_leaderboard(stale, weeks, current)))
+            self._write(board, leaderboards.merge_leaderboard(stale, weeks, current), of_all_keys=log is None)
             attached.advance(version)
 
     def merge_member_rows(self, member_rows: DataFrame, every_visit: bool = True, everyone: bool = False) -> None:
@@ -139,7 +135,8 @@ class Merger:
         )
 
         def concerned(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-            return self.challenge.own_rows(rows) if everyone else having_keys(rows, arrived, by)
+            own = self.challenge.own_rows(rows)
+            return own if everyone else having_keys(own, arrived, by)
 
         # What was sighted doesn't depend on the settings, so all challenges of a store share these.
         origins = self.store.journal("state/member_origins", MEMBER)
@@ -152,30 +149,29 @@ class Merger:
         at_first = concerned(origins.read(), key).unionByName(unsighted).dropDuplicates(key)
         latest = members.last_visits(visited.union(arrived.select(*members.VISIT)))
         moved = lacking_keys(latest, visited, members.VISIT)
+        earlier_parts = held_rows(sightings, latest, members.VISIT, since="captured_at")
 
         def from_latest_lists() -> DataFrame:
-            lists = members.last_readings(having_keys(sighted.union(arrived), latest, members.VISIT))
+            lists = members.last_readings(earlier_parts.union(having_keys(arrived, latest, members.VISIT)))
             batch = members.as_members(having(lists, "athlete_id"), *self._lookups(), keep=["capture_id"])
-            return stage(members.merge_members(history, self._batch(MEMBERS, batch)))
+            return members.merge_members(history, self._batch(MEMBERS, batch) if self.tally else batch)
 
         def from_every_visit() -> DataFrame:
             seen = having(members.last_readings(concerned(sighted, key).union(arrived)), "athlete_id")
-            folded = members.fold_sightings(self._batch(MEMBERS, seen), latest, *self._lookups())
-            rows = members.merge_members(at_first, folded)
+            batch = self._batch(MEMBERS, seen) if self.tally else seen
+            rows = members.merge_members(at_first, members.fold_sightings(batch, latest, *self._lookups()))
             # The others in a club change only when its latest visit moves on and they lose their team.
             unseen = lacking_keys(having_keys(having(history, "athlete_team"), moved, CLUB), arrived, key)
-            return stage(rows if everyone else rows.unionByName(unseen.withColumn("athlete_team", F.lit(None))))
+            return rows if everyone else rows.unionByName(unseen.withColumn("athlete_team", F.lit(None)))
 
         def record() -> None:
+            """In this order and before the write, so that a repeated batch never takes a merged row for an origin."""
             origins.add(having_keys(unsighted, arrived, key))
             sightings.add(arrived)
 
-        rows, *_ = self.store.together(
-            from_every_visit if every_visit else from_latest_lists,
-            record,
-            lambda: everyone and self._report_repeats(stored),
-        )
-        table.upsert(rows)
+        with background(self.store.spark) as start:
+            recorded = start(lambda: self.store.together(record, lambda: everyone and self._report_repeats(stored)))
+            self._write(table, from_every_visit() if every_visit else from_latest_lists(), everyone, after=recorded)
         # Last, so that a repeated batch still finds that these clubs have moved on.
         visits.add(moved)
         self._cursor("settled_members").advance(1)
@@ -184,6 +180,13 @@ class Merger:
         """Whether a first merge has dropped the repeated rows and outdated teams of the imported members."""
         return bool(self._cursor("settled_members").position())
 
+    def _write(self, table: PartitionedTable, rows: DataFrame, of_all_keys: bool, after: Step = at_once) -> None:
+        """Rows that leave nothing of a table that has only just been imported needn't be compared with it."""
+        if of_all_keys and self.challenge.clubs is None and table.layout() is None:
+            table.replace(rows, after)
+        else:
+            table.upsert(stage(rows), after=after)
+
     def _report_repeats(self, stored: DataFrame) -> None:
         self.store.quarantine("repeated_members", members.repeated_stored_rows(stored), ["sheet_row"])
 

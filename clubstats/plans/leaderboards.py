@@ -74,7 +74,7 @@ def board_files_load(
 
     Each row lists the unknown columns of its file, and ``reports/unknown_board_columns`` has them by file.
     """
-    store, rows = Store(spark, out_dir), challenge.own_rows(layouts.read_boards(spark, [data_dir]))
+    store, rows = Store(spark, out_dir), challenge.own_rows(layouts.read_boards(spark, data_dir))
     listed = layouts.with_unknown_listed(rows)
     board = leaderboards.build_leaderboard(listed, challenge.window, challenge.time_zone, notes=["unknown_columns"])
     return store.together(

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from clubstats.challenge import Challenge
 from clubstats.functions.text import LIST_SEPARATOR
 from clubstats.operators import settings
-from clubstats.schemas import INPUTS, Dataset
-from clubstats.sources.layouts import read_boards
+from clubstats.schemas import INPUTS, Dataset, pick, schema
+from clubstats.sources.layouts import declared_columns
 from clubstats.sources.sheets import typed_rows
 from clubstats.sources.storage import list_names
 
@@ -27,7 +27,10 @@ def read_files(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFram
     """Read files of an input table in its declared columns. Those of boards may also be named as on the page."""
     rows = spark.read.schema(INPUTS[name]).parquet(*paths)
     if name == "raw_leaderboard" and rows.inputFiles():
-        return read_boards(spark, paths).select(INPUTS[name].names)
+        merged = spark.read.parquet(*paths, mergeSchema=True).schema
+        if others := [other for other in merged.names if other.lower() not in INPUTS[name].names]:
+            found = schema(INPUTS[name], pick(merged, *others))
+            return spark.read.schema(found).parquet(*paths).select(declared_columns(found))
     return rows
 
 

@@ -1,48 +1,54 @@
 """Captured boards whose Parquet files differ in their columns, by the club's sport and over time."""
 
 import re
-from collections import defaultdict
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from clubstats.functions.text import LIST_SEPARATOR, empty_to_null
-from clubstats.schemas import INPUTS, TEXT
+from clubstats.schemas import INPUTS, TEXT, schema
 
 BOARD = INPUTS["raw_leaderboard"]
 # The page's headings that stand for a differently named column.
 HEADINGS = {"rank": "rank_text", "time": "time_text"}
+# A stream's schema is fixed when it starts, so it declares the page's own headings beside the usual names.
+STREAMED_BOARD = schema(BOARD, **dict.fromkeys(["Rank", "Time", "Avg. Speed", "Avg. Pace", "Elev. Gain"], TEXT))
 
 # The default of unknown text columns, which tells a file without the column from a null in it.
 _ABSENT = "<column absent from this file>"
 
 
-def read_boards(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_boards(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of all files in the declared columns, with their ``file_name`` and its sorted ``unknown`` columns.
 
-    Spark merges the files' schemas. Names match like the headings of a page, so ``Elev. Gain`` is ``elev_gain``,
-    and absent columns are null. An unknown column that isn't text is listed only for rows that have a value in it.
+    Spark merges the schemas of all files below ``folder``. An unknown column that isn't text is listed only for
+    the rows that have a value in it.
     """
-    merged = spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True).schema
-    spellings, unknown = defaultdict(list), []
-    for field in merged:
-        name = re.sub("[^a-z0-9]+", "_", field.name.lower()).strip("_")
-        (spellings[known] if (known := HEADINGS.get(name, name)) in BOARD.names else unknown).append(field)
+    merged = spark.read.parquet(folder, mergeSchema=True, recursiveFileLookup=True).schema
+    unknown = [field for field in merged if _meaning(field) not in BOARD.names]
 
-    def value(declared: StructField) -> Column:
-        given = (_column(field).try_cast(declared.dataType) for field in spellings[declared.name])
-        return F.coalesce(*given, F.lit(None).cast(declared.dataType)).alias(declared.name)
+    def with_default(field: StructField) -> StructField:
+        marked = field in unknown and field.dataType == TEXT
+        return StructField(field.name, TEXT, True, {"EXISTS_DEFAULT": f"'{_ABSENT}'"}) if marked else field
 
     def if_present(field: StructField) -> Column:
         return F.when(~_column(field).eqNullSafe(_ABSENT if field.dataType == TEXT else None), field.name)
 
-    default = {"EXISTS_DEFAULT": f"'{_ABSENT}'"}
-    columns = [StructField(f.name, TEXT, True, default) if f in unknown and f.dataType == TEXT else f for f in merged]
-    rows = spark.read.schema(StructType(columns)).parquet(*paths, recursiveFileLookup=True)
+    rows = spark.read.schema(StructType(list(map(with_default, merged)))).parquet(folder, recursiveFileLookup=True)
     present = F.array_sort(F.array_compact(F.array(*map(if_present, unknown)).cast("array<string>")))
-    return rows.select(*map(value, BOARD), F.col("_metadata.file_path").alias("file_name"), present.alias("unknown"))
+    file_name = F.col("_metadata.file_path").alias("file_name")
+    return rows.select(*declared_columns(merged), file_name, present.alias("unknown"))
+
+
+def declared_columns(found: StructType) -> list[Column]:
+    """Each declared column from all those ``found`` that mean it, as ``Elev. Gain`` does ``elev_gain``; else null."""
+
+    def value(declared: StructField) -> Column:
+        given = (_column(field).try_cast(declared.dataType) for field in found if _meaning(field) == declared.name)
+        return F.coalesce(*given, F.lit(None).cast(declared.dataType)).alias(declared.name)
+
+    return list(map(value, BOARD))
 
 
 def unknown_columns(rows: DataFrame) -> DataFrame:
@@ -56,5 +62,10 @@ def with_unknown_listed(rows: DataFrame) -> DataFrame:
     return rows.select(*BOARD.names, empty_to_null(F.array_join("unknown", LIST_SEPARATOR)).alias("unknown_columns"))
 
 
+def _meaning(field: StructField) -> str:
+    name = re.sub("[^a-z0-9]+", "_", field.name.lower()).strip("_")
+    return HEADINGS.get(name, name)
+
+
 def _column(field: StructField) -> Column:
     return F.col("`" + field.name.replace("`", "``") + "`")

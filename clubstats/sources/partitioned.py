@@ -26,7 +26,7 @@ from clubstats.operators import changes
 from clubstats.operators.relational import conform, having_keys, lacking_keys
 from clubstats.schemas import BOOLEAN, TEXT, Dataset, schema
 from clubstats.sources.catalog import Catalog
-from clubstats.sources.storage import list_names, read_text, together, write_text
+from clubstats.sources.storage import Step, at_once, list_names, read_text, together, write_text
 from clubstats.sources.tables import NamedTable
 from clubstats.sources.versions import Versions
 
@@ -105,33 +105,37 @@ class PartitionedTable(NamedTable):
             return having_keys(self.read(), keys, self.key)
         return self._joined(self._parts_with(keys, layout), keys, "left_semi").select(self.schema.names)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Write ``rows`` as the whole table, cut up by the session's settings. No changes are logged."""
+    def replace(self, rows: DataFrame, after: Step = at_once) -> None:
+        """Write ``rows`` as the whole table, cut up by the session's settings. No changes are logged.
+
+        The files are written at once, but published only ``after`` another step has succeeded.
+        """
         buckets = max(2, self.spark.sparkContext.defaultParallelism // CORES_PER_BUCKET)
         defaults = {SHARDS_SETTING: DEFAULT_SHARDS, BUCKETS_SETTING: buckets}
         layout = Layout(*(int(self.spark.conf.get(name, str(value))) for name, value in defaults.items()), {})
         bucket = F.pmod(F.hash(MERGE_KEY), F.lit(layout.buckets))
         with self.versions.lock:
-            self._publish(self._placed(rows, layout).repartition(PART, bucket), layout)
+            self._publish(self._placed(rows, layout).repartition(PART, bucket), layout, after)
 
-    def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, clear: DataFrame | None = None, after: Step = at_once) -> None:
         """Let ``rows`` replace all stored rows of their keys. Keys in ``clear`` lose theirs in any case.
 
-        Only partitions that really change are written; without any, nothing is. Both arguments are read several
+        Only partitions that really change are written; without any, nothing is. Both DataFrames are read several
         times, so stage a costly plan first.
         """
         keys = rows.select(self.key) if clear is None else rows.select(self.key).union(clear.select(self.key))
         with self.versions.lock:
             if (layout := self.layout()) is None:
                 kept = lacking_keys(self.rows_of(), keys, self.key)
-                return self.replace(kept.union(conform(rows, self.dataset.numbered_schema)))
+                return self.replace(kept.union(conform(rows, self.dataset.numbered_schema)), after)
             based_on, fresh = self.versions.number(), self._placed(rows, layout)
             old = self._joined(self._parts_with(keys, layout), keys, "left_semi")
             log = changes.replacement(old, fresh.select(*self.schema.names, PART))
             if parts := _values(changes.changed_groups(log, PART), F.col(PART)):
                 untouched = {part: version for part, version in layout.written_by.items() if part not in parts}
                 net = changes.net_changes(log.where(F.col(PART).isin(parts)).drop(PART)) if self.logged else None
-                self._publish(self.merged(rows, keys, parts), replace(layout, written_by=untouched), net, based_on)
+                kept = replace(layout, written_by=untouched)
+                self._publish(self.merged(rows, keys, parts), kept, after, net, based_on)
 
     def merged(self, rows: DataFrame, keys: DataFrame, parts: Collection[str]) -> DataFrame:
         """The given partitions once ``rows`` have replaced the ``keys``. Only these two are shuffled."""
@@ -169,7 +173,9 @@ class PartitionedTable(NamedTable):
         self.catalog.declare(name, columns, f"{version}/rows", f"PARTITIONED BY ({PART}) CLUSTERED BY {buckets}")
         self.catalog.add_partitions(name, PART, self._locations(layout))
 
-    def _publish(self, rows: DataFrame, kept: Layout, log: DataFrame | None = None, based_on: int | None = None):
+    def _publish(
+        self, rows: DataFrame, kept: Layout, after: Step, log: DataFrame | None = None, based_on: int | None = None
+    ) -> None:
         """Publish the partitions of ``rows`` beside those that are ``kept``."""
         flagged = rows.withColumns(dict(zip(self._sort_columns()[::2], map(F.isnull, self.order))))
         writer = flagged.write.partitionBy(PART).bucketBy(kept.buckets, MERGE_KEY).sortBy(*self._sort_columns())
@@ -186,6 +192,7 @@ class PartitionedTable(NamedTable):
             described = {"key": self.key, "order": self.order, "dated_by": self.dataset.dated_by}
             saved = {"columns": self.schema.jsonValue(), **described, "layout": asdict(layout)}
             write_text(self.spark, f"{folder}/{LAYOUT_FILE}", json.dumps(saved))
+            after()
             if self.audit:
                 self.audit(self._scan(self._locations(layout).values(), self.schema))
 

@@ -52,6 +52,10 @@ def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def at_once() -> None:
+    """Stands for the step that another has to wait for, where there is none."""
+
+
 def together(spark: SparkSession, *steps: Step) -> list[Any]:
     """Run independent steps side by side, and return their results."""
     with background(spark) as start:

@@ -1,5 +1,6 @@
 """A folder of published tables: the three histories, reports and quarantined rows."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import Any
@@ -19,6 +20,9 @@ from clubstats.sources.versions import Cursor
 
 Audit = Callable[[str, DataFrame], None]
 
+# Not a file, a partition or saved progress.
+_FOLDER_OF_TABLES = re.compile("[^_.=][^.=]*")
+
 
 class Store:
     """The tables below ``folder``, or below a new folder in the cluster's shared one.
@@ -132,8 +136,8 @@ class Store:
         if "_published" in names:
             yield below.rstrip("/")
         else:
-            for name in names:
-                yield from self.table_names(f"{below}{name}/") if name.isidentifier() and name[0] != "_" else ()
+            for name in filter(_FOLDER_OF_TABLES.fullmatch, names):
+                yield from self.table_names(f"{below}{name}/")
 
     def superseded(self) -> Iterator[str]:
         """The old versions, replaced partitions and failed writes of all tables, which no new reader needs."""

@@ -68,12 +68,11 @@ class Table:
         """
 
         def write(folder: str) -> None:
-            written = stage(rows, folder)
+            written, others = stage(rows, folder), (annexes or {}).items()
             together(self.spark, *(partial(stage, more, f"{folder}/_annex/{name}") for name, more in others))
             if audit:
                 audit(written)
 
-        others = (annexes or {}).items()
         self.versions.publish(write)
 
     def annex(self, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from clubstats.schemas import INPUTS, Dataset
+from clubstats.sources.layouts import STREAMED_BOARD, declared_columns
 from clubstats.sources.partitioned import PartitionedTable
 from clubstats.sources.storage import list_names
 from clubstats.sources.store import Store
@@ -25,9 +26,11 @@ class Inbox:
         """The files of an input table as a stream with its declared schema."""
         if f"{name}.parquet" not in list_names(spark, self.folder):
             raise FileNotFoundError(f"{self.folder} has no table {name}")
-        reader = spark.readStream.schema(INPUTS[name]).option("maxFilesPerTrigger", self.files_per_batch)
+        columns = STREAMED_BOARD if name == "raw_leaderboard" else INPUTS[name]
+        reader = spark.readStream.schema(columns).option("maxFilesPerTrigger", self.files_per_batch)
         # As a pattern, the path may also name a single file. Partition folders add no columns.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}", recursiveFileLookup=True)
+        rows = reader.parquet(f"{self.folder}/{{{name}.parquet}}", recursiveFileLookup=True)
+        return rows.select(declared_columns(columns)) if columns is STREAMED_BOARD else rows
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before has kept. All but the last
 return unchanged rows of their input, with all its columns. A null text counts as empty, ids may be null or
-repeat, and an empty input gives an empty output.
+repeat, and an empty input gives an empty output. Texts of any length are read whole. Further columns never affect
+a result, whatever their names; the last stage leaves them out.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -4,6 +4,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from clubstats.plans.leaderboards import board_files_load, leaderboard_build
+from clubstats.sources.inputs import read_input
+from clubstats.streaming.jobs import Inbox
 from tests.samples import bag, board_row
 
 
@@ -20,7 +22,8 @@ def test_renamed_columns_lose_nothing_and_unknown_ones_are_reported(spark, store
     }
     (folder := tmp_path / "raw_leaderboard.parquet").mkdir()
     for name, rows in files.items():
-        pq.write_table(pa.Table.from_pylist(rows), folder / f"{name}.parquet")
+        typed = [row | {"week_offset": pa.scalar(0, pa.int32())} for row in rows]
+        pq.write_table(pa.Table.from_pylist(typed), folder / f"{name}.parquet")
 
     board = board_files_load(spark, str(folder), store.folder)
     assert bag(board, "athlete_id", "rank", "distance", "elevation_gain", "moving_time", "unknown_columns") == bag(
@@ -31,3 +34,7 @@ def test_renamed_columns_lose_nothing_and_unknown_ones_are_reported(spark, store
         [("Streak", "again.parquet", 1), ("Trend", "later.parquet", 2), ("a `b`.c", "later.parquet", 2)]
     )
     assert bag(leaderboard_build(spark, str(tmp_path))) == bag(board.drop("unknown_columns"))
+
+    streamed = Inbox(str(tmp_path)).stream(spark, "raw_leaderboard").writeStream.format("memory").queryName("boards")
+    streamed.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert bag(spark.table("boards")) == bag(read_input(spark, str(tmp_path), "raw_leaderboard"))

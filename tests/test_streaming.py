@@ -55,10 +55,10 @@ def test_one_more_row_of_a_known_visit_recomputes_one_member(spark, deliver, sto
     table, written = store.table_of(MEMBERS), {}
     upsert = type(table).upsert
 
-    def record(target, rows):
+    def record(target, rows, **options):
         if target.versions.path == table.versions.path:
             written.update(bag(rows, "athlete_id"))
-        upsert(target, rows)
+        upsert(target, rows, **options)
 
     monkeypatch.setattr(type(table), "upsert", record)
     history = deliver(job, raw_member=[member_row(300, "300")])
@@ -211,3 +211,18 @@ def test_late_pages_update_their_windows_and_repeats_do_not(deliver):
     shares = {row.window_start: (row.pages, row.refusal_share) for row in windows.collect()}
     assert len(shares) == 11
     assert [shares[at(f"2023-07-10 {start}")] for start in ("07:15", "08:00", "08:45")] == [(1, 1), (2, 0.5), (1, 0)]
+
+
+def test_a_member_batch_that_is_repeated_after_a_crash_pins_nothing(deliver, monkeypatch):
+    job, publish = live.stream_members_merge, versions.create_marker
+
+    def fail_once_members_are_published(session, marker):
+        publish(session, marker)
+        if marker.endswith("-parts"):
+            raise OSError("storage went away")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage went away"):
+        patch.setattr(versions, "create_marker", fail_once_members_are_published)
+        deliver(job, raw_member=[member_row(2, "7", athlete_location="Misread")])
+    history = deliver(job, raw_member=[member_row(3, "7"), member_row(1, "7", "2023-07-03 08:00")])
+    assert bag(history, "join_date", "athlete_location") == bag([(date(2023, 7, 3), None)])
