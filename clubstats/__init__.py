@@ -4,7 +4,7 @@ Captured club pages go in; typed histories, leaderboards and reports come out.
 
 * ``functions``: column expressions that read display text.
 * ``operators``: ``DataFrame -> DataFrame`` transforms.
-* ``sources``: readers, writers and the store of published tables.
+* ``sources``: readers, writers and the store of published tables with their fixed names.
 * ``merging``: how a batch of captures changes a history.
 * ``plans``: runnable jobs, each a function of a session and an input folder.
 * ``streaming``: the continuous versions of the merges and totals.
