@@ -10,7 +10,7 @@ Only the text enters a score.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +46,8 @@ WEIGHT_VARIANCE = 20.0
 class ToxicityModel:
     """A linear classifier over the features of ``panel``, with the ``label_model`` that taught it.
 
-    ``lexicon`` is the table of mined terms, each with the bit of its voter as ``votes``.
+    ``lexicon`` is the table of mined terms, each with the bit of its voter as ``votes``. The panel holds those
+    that the classifier has seen; the ``unseen`` ones cast the same votes through a join.
     """
 
     panel: Panel
@@ -54,9 +55,10 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
     lexicon: DataFrame
+    unseen: DataFrame
 
     def score(self, text: Column | str, votes: Column | str) -> Column:
-        """The probability that a whole text is toxic, given the ``votes`` of the lexicon on it.
+        """The probability that a whole text is toxic, given the ``votes`` of the unseen terms on it.
 
         A null or empty text scores as one without evidence.
         """
@@ -89,15 +91,19 @@ def fit_toxicity(
     known = stage(_agreed(texts.withColumn("toxic", F.lit(0)).limit(0) if labels is None else labels))
     labelled = stage(narrowed(texts.drop("doc"), known, ["doc_id"]).join(known, "doc_id"))
     voters, lexicon = _with_mined_voters(voters, _mined_terms(labelled))
-    votes = _lexicon_votes(docs, lexicon)
+    hits = stage(listed_terms(texts, "doc", lexicon))
 
-    patterns, counts = _pattern_counts(_with_votes(texts, votes), known, Panel(voters))
+    patterns, counts = _pattern_counts(texts, _votes(hits), known, Panel(voters))
     label_model = fit_label_model(patterns, counts, np.array([voter.trusted for voter in voters]))
 
-    total = max(int(counts.sum()), 1)
-    sample = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(total)) < max_training_documents)
-    voted = sample.join(votes, "doc", "left").select("doc_id", "text", F.zeroifnull("votes").alias("votes"))
-    return _fit_classifier(voted, known, voters, label_model, lexicon)
+    # Only terms of the sample come to the driver, here and in the classifier, so its bound is theirs.
+    sampled = F.pmod(F.xxhash64("doc"), F.lit(max(int(counts.sum()), 1))) < max_training_documents
+    seen = hits.where(sampled).select("term", "votes").distinct()
+    lists = dict(seen.groupBy("votes").agg(F.sort_array(F.collect_list("term"))).collect())
+    voters = [replace(voter, terms=(*voter.terms, *lists.get(1 << at, ()))) for at, voter in enumerate(voters)]
+    panel, weights, intercept = _fit_classifier(texts.where(sampled).drop("doc"), known, voters, label_model)
+    unseen = stage(lexicon.join(seen, "term", "left_anti"))
+    return ToxicityModel(panel, label_model, weights, intercept, lexicon, unseen)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -107,26 +113,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The unchanged rows that score below the threshold. Only texts with mined terms, and a few more, are shuffled."""
+    """The unchanged rows that score below the threshold. Only texts that may have unseen terms are shuffled."""
     return unboxed(_scored(docs, model).where(F.col("score") < threshold))
 
 
 def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    rows = _with_votes(boxed(docs, doc=identity()), _lexicon_votes(docs, model.lexicon))
-    return rows.withColumn("score", model.score("row.text", "votes"))
-
-
-def _lexicon_votes(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Each ``doc`` with mined terms, and the bit mask of their ``votes``."""
-    held = listed_terms(docs.select(identity().alias("doc"), text_of().alias("text")), "doc", lexicon)
-    return stage(held.groupBy("doc").agg(F.bit_or("votes").alias("votes")))
-
-
-def _with_votes(rows: DataFrame, votes: DataFrame) -> DataFrame:
-    sifted = sift(rows, votes, ["doc"])
+    texts = docs.select(identity().alias("doc"), text_of().alias("text"))
+    votes = stage(_votes(listed_terms(texts, "doc", model.unseen)))
+    sifted = sift(boxed(docs, doc=identity()), votes, ["doc"])
     voted = sifted.where("maybe").join(votes, "doc", "left")
     every = voted.unionByName(sifted.where(~F.col("maybe")), allowMissingColumns=True)
-    return every.select(*rows.columns, F.zeroifnull("votes").alias("votes"))
+    return every.withColumn("score", model.score("row.text", F.zeroifnull("votes")))
+
+
+def _votes(hits: DataFrame) -> DataFrame:
+    return hits.groupBy("doc").agg(F.bit_or("votes").alias("votes"))
 
 
 def _agreed(labels: DataFrame) -> DataFrame:
@@ -177,29 +178,29 @@ def _rated(counts: DataFrame, base_rate: float) -> DataFrame:
     return rated.withColumn("telling", F.col("precision") > max(0.5, base_rate))
 
 
-def _pattern_counts(texts: DataFrame, known: DataFrame, panel: Panel) -> tuple[np.ndarray, np.ndarray]:
+def _pattern_counts(texts: DataFrame, mined: DataFrame, known: DataFrame, panel: Panel) -> tuple[np.ndarray, ...]:
     """The vote patterns, and for each its number of unlabelled, known clean and known toxic documents."""
-    pattern = _per_text(lambda *part: panel.read(*part)[0], "long", "text", "votes").alias("pattern")
-    votes, label = texts.select("doc_id", pattern).join(known, "doc_id", "left"), F.col("label")
+    given = _per_text(lambda *part: panel.read(*part)[0], "long", "text", F.lit(0)).alias("given")
+    joined = texts.select("doc", "doc_id", given).join(mined, "doc", "left").join(known, "doc_id", "left")
+    votes, label = joined.withColumn("pattern", F.col("given").bitwiseOR(F.zeroifnull("votes"))), F.col("label")
     tallies = F.count_if(label.isNull()), F.count_if(label == 0), F.count_if(label == 1)
     table = np.array(sorted(votes.groupBy("pattern").agg(*tallies).collect()), np.int64).reshape(-1, 4)
     return table[:, 0], table[:, 1:]
 
 
 def _fit_classifier(
-    sample: DataFrame, known: DataFrame, voters: Sequence[Voter], labels: LabelModel, lexicon: DataFrame
-) -> ToxicityModel:
+    sample: DataFrame, known: DataFrame, voters: Sequence[Voter], labels: LabelModel
+) -> tuple[Panel, np.ndarray, float]:
+    """The features, their weights and the intercept."""
     voting = Panel(voters)
-    counts = count_terms(sample, lambda batch: labels.posterior(voting.read(batch["text"], batch["votes"])[0]))
-    rated = _rated(counts, float(labels.positive_share)).join(lexicon, "term", "left")
-    # These are among the terms of the sample, so its bound is theirs.
-    weighed = rated.where(F.col("telling") | F.col("votes").isNotNull()).select("term").collect()
-    panel = Panel(voters, sorted(row.term for row in weighed))
+    counts = count_terms(sample, lambda batch: labels.posterior(voting.read(batch["text"])[0]))
+    telling = _rated(counts, float(labels.positive_share)).where("telling").select("term").collect()
+    panel = Panel(voters, sorted(row.term for row in telling))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
-                patterns, rows, features = panel.read(batch["text"][part], batch["votes"][part])
+                patterns, rows, features = panel.read(batch["text"][part])
                 present = lists_of(features, offsets_of(np.bincount(rows, minlength=len(patterns))))
                 posteriors = labels.posterior(patterns)
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], "present": present, "posterior": posteriors})
@@ -214,12 +215,12 @@ def _fit_classifier(
     )
     documents, size = examples.agg(F.sum("weight")).first()[0], panel.size
     if not documents:
-        return ToxicityModel(panel, labels, np.zeros(size), -np.inf, lexicon)
+        return panel, np.zeros(size), -np.inf
     regression = LogisticRegression(
         weightCol="weight", regParam=1 / (WEIGHT_VARIANCE * documents), standardization=False, maxIter=60, tol=1e-8
     )
     fitted = regression.fit(examples.withColumn("features", _indicator_vector("present", size)))
-    return ToxicityModel(panel, labels, fitted.coefficients.toArray(), fitted.intercept, lexicon)
+    return panel, fitted.coefficients.toArray(), fitted.intercept
 
 
 def _indicator_vector(indices: str, size: int) -> Column:

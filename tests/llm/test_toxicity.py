@@ -110,6 +110,11 @@ def test_all_mined_terms_vote_whatever_the_size_of_the_screen(spark, monkeypatch
     assert scores(spark, model, tried) == pytest.approx(list(map(plain_score, tried)))
     assert min(map(plain_score, slurs)) > 0.5
 
+    model = fit_toxicity(docs, labels, max_training_documents=80)
+    weights = dict(zip(model.panel.terms.to_pylist(), model.weights))
+    assert dict(model.lexicon.collect()) == votes and not model.unseen.isEmpty()
+    assert scores(spark, model, tried) == pytest.approx(list(map(plain_score, tried)))
+
 
 def test_odd_rows_and_labels(spark):
     clean = [(100, None), (101, ""), (None, "no id"), (102, "twice"), (102, "twice")]
