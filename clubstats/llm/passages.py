@@ -26,7 +26,7 @@ from clubstats.llm.arrays import whole_groups
 from clubstats.llm.chaining import ANCHOR_GAIN, PassageRule, Span, align_chain, chain_anchors
 from clubstats.llm.documents import WORD, boxed, identity, text_of, unboxed
 from clubstats.llm.holders import Holders
-from clubstats.llm.seeds import CODE_TYPE, minimizers, spans_among, word_codes
+from clubstats.llm.seeds import CODE_TYPE, minimizers, spans_among, unpacked, word_codes
 from clubstats.llm.sieve import narrowed, sift
 from clubstats.operators.relational import having_keys, join_on, keep_first
 from clubstats.sources.storage import stage
@@ -68,28 +68,35 @@ def remove_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataF
 
 
 def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    texts = docs.select(identity().alias("doc"), text_of().alias("text"))
-    seeds = _seed_rows(texts, minimizers(F.col("text"), rule.seed_words, rule.window))
+    words = _coded(docs)
+    seeds = _seed_rows(words, minimizers(F.col("codes"), rule.seed_words, rule.window))
     shared = stage(narrowed(seeds, seeds.groupBy("seed").count().where(F.col("count") > 1), ["seed"]))
     # Sorted only so that the staged document keys compress.
     anchors = stage(_anchors(shared).sortWithinPartitions("doc.doc_id"))
-    aligned = stage(_aligned(stage(_chains(anchors)), texts, rule))
+    aligned = stage(_aligned(stage(_chains(anchors)), words, rule))
 
     left_open = stage(_left_open(anchors, aligned, rule))
-    further = stage(_further_anchors(left_open.select("doc", F.inline("loose")), shared, texts, rule))
-    aligned = aligned.union(further.select(aligned.columns)).union(_aligned(stage(_chains(further)), texts, rule))
+    further = stage(_further_anchors(left_open.select("doc", F.inline("loose")), shared, words, rule))
+    aligned = aligned.union(further.select(aligned.columns)).union(_aligned(stage(_chains(further)), words, rule))
 
     unexplained = stage(left_open.select(F.explode("seeds").alias("seed")).distinct())
     holders = having_keys(narrowed(shared, unexplained, ["seed"]), unexplained, ["seed"])
     places = stage(holders.groupBy("doc").agg(F.collect_set("at").alias("places")))
-    suspects = join_on(narrowed(texts, places, ["doc"]), places, ["doc"])
-    spans = spans_among(F.col("text"), F.col("places"), rule.min_words, rule.seed_words, rule.window)
+    suspects = join_on(narrowed(words, places, ["doc"]), places, ["doc"])
+    spans = spans_among(F.col("codes"), F.col("places"), rule.min_words, rule.seed_words, rule.window)
     return _outermost(aligned.unionByName(_merged_spans(_anchors(_seed_rows(suspects, spans)), rule)))
 
 
-def _seed_rows(texts: DataFrame, seeds: Column) -> DataFrame:
+def _coded(docs: DataFrame) -> DataFrame:
+    """The word ``codes`` of each distinct ``doc``. All later steps read these, so texts are split only once."""
+    words = stage(docs.select(identity().alias("doc"), word_codes(text_of()).alias("codes")))
+    repeated = words.groupBy("doc").count().where(F.col("count") > 1)
+    return words if repeated.isEmpty() else stage(words.dropDuplicates(["doc"]))
+
+
+def _seed_rows(words: DataFrame, seeds: Column) -> DataFrame:
     """One row for each seed of a ``doc``, with its ``number`` among them."""
-    lists = stage(texts.select("doc", seeds.alias("seeds")))
+    lists = stage(words.select("doc", seeds.alias("seeds")))
     return lists.select("doc", F.posexplode("seeds").alias("number", "one")).select("doc", "number", "one.*")
 
 
@@ -97,7 +104,7 @@ def _anchors(seeds: DataFrame) -> DataFrame:
     """The seeds that an earlier document has too, each with the first such ``source`` and ``source_at``."""
     holders = seeds.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last"))
     firsts = holders.where("first.doc != last").selectExpr("seed", "first.doc AS source", "first.at AS source_at")
-    return join_on(seeds, firsts, ["seed"]).where(F.col("doc") != F.col("source")).distinct()
+    return join_on(seeds, firsts, ["seed"]).where(F.col("doc") != F.col("source"))
 
 
 def _chains(anchors: DataFrame) -> DataFrame:
@@ -118,7 +125,7 @@ def _chains(anchors: DataFrame) -> DataFrame:
     return pairs.select("doc", "source", F.inline(chain.asNondeterministic()("matches.at", "matches.source_at")))
 
 
-def _aligned(chains: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+def _aligned(chains: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
     """The passages along the chains. Only the word codes near a chain travel with it."""
 
     @F.arrow_udf(f"array<struct<{', '.join(f'{name}: int' for name in SPAN)}>>")
@@ -129,17 +136,12 @@ def _aligned(chains: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFram
     def near(places: str) -> Column:
         return _codes_between(F.get(places, 0) - rule.margin, F.element_at(places, -1) + rule.seed_words + rule.margin)
 
-    words = stage(_codes_of(texts, chains.select(F.explode(F.array("doc", "source")).alias("doc"))))
+    words = narrowed(words, chains.select(F.explode(F.array("doc", "source")).alias("doc")), ["doc"])
     for side, places in (("doc", "xs"), ("source", "ys")):
         chains = chains.join(words.toDF(side, "codes"), side).withColumn(f"{side}_codes", near(places)).drop("codes")
     return chains.select("doc", "source", F.inline(align.asNondeterministic()("xs", "ys", "doc_codes", "source_codes")))
 
 
-def _codes_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    involved = narrowed(texts, wanted, ["doc"])
-    return involved.select("doc", word_codes(F.col("text")).alias("codes")).dropDuplicates(["doc"])
-
-
 def _codes_between(start: Column, end: Column) -> Column:
     first = F.greatest(start, F.lit(0))
     return F.col("codes").substr(first * CODE_TYPE.itemsize + 1, (end - first) * CODE_TYPE.itemsize)
@@ -181,7 +183,7 @@ def _left_open(anchors: DataFrame, aligned: DataFrame, rule: PassageRule) -> Dat
     return runs.agg(F.bool_and("covered").alias("explained"), seeds, loose).where(~F.col("explained"))
 
 
-def _further_anchors(loose: DataFrame, shared: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+def _further_anchors(loose: DataFrame, shared: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
     """Each ``loose`` seed with the first earlier holder that shares a passage around it, and that passage."""
     asked = stage(loose.groupBy("seed").agg(F.max("doc").alias("last")))
     held = join_on(narrowed(shared, asked, ["seed"]), asked, ["seed"]).where(F.col("doc") < F.col("last"))
@@ -191,7 +193,7 @@ def _further_anchors(loose: DataFrame, shared: DataFrame, texts: DataFrame, rule
     common = places.groupBy("seed").agg(F.ceil(F.count("*") / PLACES_PER_PAGE).alias("pages")).where("pages > 1")
     paged = join_on(places, common, ["seed"], "left").fillna(1, "pages")
     listed = paged.groupBy("doc").agg(F.collect_list(F.struct("seed", "at", "loose", "pages")).alias("places"))
-    located = _codes_of(texts, places).join(listed, "doc").select("doc", "codes", F.inline("places"))
+    located = narrowed(words, places, ["doc"]).join(listed, "doc").select("doc", "codes", F.inline("places"))
     around = _codes_between(F.col("at") - rule.reach, F.col("at") + rule.seed_words + rule.reach)
     tiles = _tiled(located.withColumn("codes", around)).repartition("tile").sortWithinPartitions("tile", "doc", "at")
 
@@ -224,8 +226,7 @@ def _tiled(places: DataFrame) -> DataFrame:
 def _search_tile(tile: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch | None:
     docs, places = tile["doc"], tile["at"].to_numpy().tolist()
     loose, offered = (tile[name].to_numpy(zero_copy_only=False) for name in ("loose", "offered"))
-    codes = [np.frombuffer(packed, CODE_TYPE) for packed in tile["codes"].to_numpy(zero_copy_only=False)]
-    holders = Holders(codes, [min(at, rule.reach) for at in places], offered, rule)
+    holders = Holders(unpacked(tile["codes"]), [min(at, rule.reach) for at in places], offered, rule)
     found, previous, earlier = [], 0, 0
     for row in np.flatnonzero(loose).tolist():
         earlier, previous = next((n for n in range(row, previous, -1) if docs[n] != docs[n - 1]), earlier), row

@@ -31,8 +31,13 @@ def word_codes(text: Column) -> Column:
     return codes(text.cast("binary"))
 
 
-def minimizers(text: Column, length: int, window: int) -> Column:
-    """The k-mers of ``length`` words whose hash is the least of some ``window`` consecutive ones.
+def unpacked(codes: pa.Array) -> list[np.ndarray]:
+    """The :func:`word_codes` of each row as an array."""
+    return [np.frombuffer(packed, CODE_TYPE) for packed in codes.to_numpy(zero_copy_only=False)]
+
+
+def minimizers(words: Column, length: int, window: int) -> Column:
+    """The k-mers of ``length`` coded ``words`` whose hash is the least of some ``window`` consecutive ones.
 
     Equal stretches of ``length + window - 1`` words have such a seed in common. Each has its hash ``seed``, its
     first word ``at``, and the number of ``windows`` that chose it.
@@ -44,10 +49,10 @@ def minimizers(text: Column, length: int, window: int) -> Column:
         at = np.flatnonzero(choices)
         return hashes[at], at, choices[at]
 
-    return _seed_lists(sample, text)
+    return _seed_lists(sample, words)
 
 
-def spans_among(text: Column, places: Column, span: int, length: int, window: int) -> Column:
+def spans_among(words: Column, places: Column, span: int, length: int, window: int) -> Column:
     """As seeds, all k-mers of ``span`` words whose own :func:`minimizers` are all at ``places``."""
 
     def enumerate_spans(codes: np.ndarray, wanted: pa.Scalar) -> Seeds:
@@ -57,18 +62,18 @@ def spans_among(text: Column, places: Column, span: int, length: int, window: in
         at = np.flatnonzero(elsewhere[windows:][: len(hashes)] == elsewhere[: len(hashes)])
         return hashes[at], at, np.ones_like(at)
 
-    return _seed_lists(enumerate_spans, text, places)
+    return _seed_lists(enumerate_spans, words, places)
 
 
-def _seed_lists(find: Callable[..., Seeds], text: Column, *more: Column) -> Column:
+def _seed_lists(find: Callable[..., Seeds], words: Column, *more: Column) -> Column:
     @F.arrow_udf("array<struct<seed: long, at: int, windows: int>>")
     def list_seeds(*columns: pa.Array) -> pa.Array:
-        hashes, at, windows = zip(*map(find, _codes(columns[0]), *columns[1:]))
+        hashes, at, windows = zip(*map(find, unpacked(columns[0]), *columns[1:]))
         fields = [np.concatenate(hashes).view(np.int64), *(np.concatenate(n, dtype=np.int32) for n in (at, windows))]
         return lists_of(pa.StructArray.from_arrays(fields, ["seed", "at", "windows"]), offsets_of(list(map(len, at))))
 
-    # Marked non-deterministic only to stop Spark from reading the text again to see if the list is empty.
-    return list_seeds.asNondeterministic()(text.cast("binary"), *more)
+    # Marked non-deterministic only to stop Spark from reading the words again to see if the list is empty.
+    return list_seeds.asNondeterministic()(words, *more)
 
 
 def _hashes(codes: np.ndarray, length: int) -> np.ndarray:
