@@ -1,11 +1,12 @@
 """Merges a batch of new captures into a history. Scheduled runs and streams share this, and may take turns.
 
-Captures arrive late and in parts, so journals below ``state/`` remember what has been seen. A batch adds its own
-facts to them and rewrites the partitions that it changes, nothing else. It may be merged again after a failure at
-any point, with the same result.
+Captures arrive late and in parts, so journals below ``state/`` remember what has been seen. A batch reads them only
+in the shards of its clubs, adds its own facts, and rewrites the partitions that it changes, nothing else. It may be
+merged again after a failure at any point, with the same result.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -139,14 +140,16 @@ class Merger:
             return own if everyone else having_keys(own, arrived, by)
 
         # What was sighted doesn't depend on the settings, so all challenges of a store share these.
-        origins = self.store.journal("state/member_origins", MEMBER)
-        sightings = self.store.journal("state/member_sightings", arrived.schema)
-        visits = self.store.journal("state/member_visits", pick(arrived.schema, *members.VISIT))
-
-        stored = table.rows_of(self.challenge.clubs if everyone else arrived)
-        history, sighted, visited = members.first_stored_rows(stored), sightings.read(), concerned(visits.read(), CLUB)
+        origins = self.store.journal("state/member_origins", MEMBER, *CLUB)
+        sightings = self.store.journal("state/member_sightings", arrived.schema, *CLUB)
+        visits = self.store.journal("state/member_visits", pick(arrived.schema, *members.VISIT), *CLUB)
+
+        clubs = self.challenge.clubs if everyone else arrived
+        reads = (partial(read, clubs) for read in (table.rows_of, origins.read, sightings.read, visits.read))
+        stored, known_origins, sighted, known_visits = self.store.together(*reads)
+        history, visited = members.first_stored_rows(stored), concerned(known_visits, CLUB)
         unsighted = lacking_keys(concerned(history, key), concerned(sighted, key), key)
-        at_first = concerned(origins.read(), key).unionByName(unsighted).dropDuplicates(key)
+        at_first = concerned(known_origins, key).unionByName(unsighted).dropDuplicates(key)
         latest = members.last_visits(visited.union(arrived.select(*members.VISIT)))
         moved = lacking_keys(latest, visited, members.VISIT)
         earlier_parts = held_rows(sightings, latest, members.VISIT, since="captured_at")
@@ -231,7 +234,7 @@ class Merger:
         return read_input(spark, folder, "gazetteer"), teams, self.challenge.time_zone
 
     def _journal(self, name: str, columns: StructType) -> Journal:
-        return self.store.journal(f"state/{self.challenge.digest}/{name}", columns)
+        return self.store.journal(f"state/{self.challenge.digest}/{name}", columns, *CLUB)
 
     def _cursor(self, name: str) -> Cursor:
         return self.store.cursor(f"{self.challenge.digest}/{name}")

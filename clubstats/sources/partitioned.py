@@ -13,8 +13,7 @@ and readers of the old ones go on. The locations are saved with each version for
 
 import json
 import posixpath
-import zlib
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -26,14 +25,13 @@ from clubstats.operators import changes
 from clubstats.operators.relational import conform, having_keys, lacking_keys
 from clubstats.schemas import BOOLEAN, TEXT, Dataset, schema
 from clubstats.sources.catalog import Catalog
+from clubstats.sources.shards import DEFAULT_SHARDS, SHARDS_SETTING, Owners, shard_of, shards_of
 from clubstats.sources.storage import Step, at_once, list_names, read_text, together, write_text
 from clubstats.sources.tables import NamedTable
 from clubstats.sources.versions import Versions
 
-# Both are fixed for a table when it is written as a whole.
-SHARDS_SETTING = "spark.clubstats.table.shards"
+# Like the number of shards, this is fixed for a table when it is written as a whole.
 BUCKETS_SETTING = "spark.clubstats.table.buckets"
-DEFAULT_SHARDS = 4
 CORES_PER_BUCKET = 4
 
 PART, MERGE_KEY = "part", "merge_key"
@@ -84,16 +82,13 @@ class PartitionedTable(NamedTable):
         layout = self.layout()
         return list(self._locations(layout).values()) if layout else super().folders()
 
-    def rows_of(self, owners: Sequence[str | int] | DataFrame | None = None) -> DataFrame:
+    def rows_of(self, owners: Owners = None) -> DataFrame:
         """The rows, with ``sheet_row``, of the listed owners or of those in a DataFrame. Other shards aren't read."""
         layout, owner = self.layout(), self.key[0]
         if owners is None or layout is None:
             folders = self.folders()
-        elif isinstance(owners, DataFrame):
-            folders = self._locations(layout, layout.parts_in(_values(owners, self._shard(layout)))).values()
         else:
-            shards = {zlib.crc32(str(name).encode()) % layout.shards for name in owners}
-            folders = self._locations(layout, layout.parts_in(shards)).values()
+            folders = self._locations(layout, layout.parts_in(shards_of(owners, owner, layout.shards))).values()
         rows = self._scan(folders, self.dataset.numbered_schema)
         if isinstance(owners, DataFrame):
             return having_keys(rows, owners, [owner])
@@ -207,7 +202,7 @@ class PartitionedTable(NamedTable):
         """The partitions that can hold the keys. Where a row's date may change, its shard's keys are looked through."""
         if self.dataset.dated_by in (None, *self.key):
             return _values(keys, self._part(layout))
-        nearby = layout.parts_in(_values(keys, self._shard(layout)))
+        nearby = layout.parts_in(shards_of(keys, self.key[0], layout.shards))
         return nearby and _values(self._joined(nearby, keys, "left_semi"), F.col(PART))
 
     def _joined(self, parts: Collection[str], keys: DataFrame, how: str) -> DataFrame:
@@ -223,13 +218,10 @@ class PartitionedTable(NamedTable):
         """The key as one text that is never null, since a null-safe join can't use buckets."""
         return F.to_json(F.array(*(F.col(name).cast(TEXT) for name in self.key)))
 
-    def _shard(self, layout: Layout) -> Column:
-        return F.zeroifnull(F.crc32(F.col(self.key[0]).cast(TEXT).cast("binary"))) % layout.shards
-
     def _part(self, layout: Layout) -> Column:
         moment = F.col(self.dataset.dated_by) if self.dataset.dated_by else F.lit(None)
         month = F.coalesce(matched(moment.cast(TEXT), r"\A[0-9]{4}-[01][0-9]"), F.lit("undated"))
-        return F.concat_ws("_", month, self._shard(layout))
+        return F.concat_ws("_", month, shard_of(self.key[0], layout.shards))
 
     def _sort_columns(self) -> list[str]:
         """Buckets can only be sorted with nulls first, so a flag goes before each column of the order."""
@@ -242,5 +234,5 @@ def _saved(versions: Versions) -> dict | None:
 
 
 def _values(rows: DataFrame, value: Column) -> set:
-    """The distinct shards or partitions of rows, which are few however many rows there are."""
+    """The distinct partitions of rows, which are few however many rows there are."""
     return {row[0] for row in rows.select(value).distinct().collect()}

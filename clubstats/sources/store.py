@@ -50,8 +50,8 @@ class Store:
         table = PartitionedTable(self.catalog, dataset, dataset in HISTORIES, self._audit_of(dataset.name))
         return self._partitioned.setdefault(dataset.name, table)
 
-    def journal(self, name: str, columns: StructType) -> Journal:
-        return Journal(self.spark, self.path(name), columns)
+    def journal(self, name: str, columns: StructType, owner: str | None = None) -> Journal:
+        return Journal(self.spark, self.path(name), columns, owner)
 
     def cursor(self, name: str) -> Cursor:
         return Cursor(self.spark, self.path(f"state/{name}"))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from clubstats.operators.relational import conform, having_keys, lacking_keys, replace_keys
 from clubstats.sources.catalog import Catalog
+from clubstats.sources.shards import Owners, shard_count, shard_of, shards_of
 from clubstats.sources.storage import list_names, stage, together
 from clubstats.sources.versions import Versions
 
@@ -17,6 +18,8 @@ Restriction = Callable[[DataFrame], DataFrame]
 # A version stays in the catalog for so many further ones, for queries that are just being planned.
 VERSIONS_IN_CATALOG = 3
 
+SHARD = "shard"
+
 
 def _everything(rows: DataFrame) -> DataFrame:
     return rows
@@ -133,39 +136,53 @@ class NamedTable(Table):
 
 
 class Journal:
-    """A plain Parquet folder of facts that stay true, such as sightings. Adding some costs only their own rows.
+    """A Parquet folder of facts that stay true, such as sightings. Adding some costs only their own rows.
+
+    With an ``owner`` column, facts are filed by its shard, so that a batch needn't read those of all other owners.
+    The folders are named like ``shard=3_of_4``, which lets the number of shards change from one batch to the next.
 
     A step that is repeated after a failure adds its facts again, so readers must not mind repeats.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: StructType) -> None:
+    def __init__(self, spark: SparkSession, path: str, columns: StructType, owner: str | None = None) -> None:
         self.spark = spark
         self.path = path
         self.schema = columns
+        self.owner = owner
 
     def exists(self) -> bool:
-        return any(name.endswith(".parquet") for name in list_names(self.spark, self.path))
+        return any(self._entries())
 
-    def read(self, restrict: Restriction = _everything) -> DataFrame:
-        """The facts so far, or those that ``restrict`` picks; later ones don't affect the result."""
-        if not self.exists():
-            return _no_rows(self.spark, self.schema)
-        return restrict(self.spark.read.schema(self.schema).parquet(self.path))
+    def read(self, near: Owners = None) -> DataFrame:
+        """The facts so far, or those in the shards of the owners ``near``; later ones don't affect the result."""
+        files, folders = self._entries()
+        counts = {int(name.rpartition("_")[2]) for name in folders}
+        wanted = {f"{SHARD}={shard}_of_{count}" for count in counts for shard in shards_of(near, self.owner, count)}
+        paths = [f"{self.path}/{name}" for name in ["*.parquet"] * bool(files) + sorted(wanted.intersection(folders))]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else _no_rows(self.spark, self.schema)
 
     def add(self, rows: DataFrame) -> None:
-        if not (self.exists() and rows.isEmpty()):
-            rows.select(self.schema.names).write.parquet(self.path, mode="append")
+        rows, shards = rows.select(self.schema.names), shard_count(self.spark)
+        if self.owner:
+            filed = rows.withColumn(SHARD, F.concat_ws("_of_", shard_of(self.owner, shards), F.lit(shards)))
+            filed.write.parquet(self.path, mode="append", partitionBy=SHARD)
+        elif not (self.exists() and rows.isEmpty()):
+            rows.write.parquet(self.path, mode="append")
+
+    def _entries(self) -> tuple[list[str], list[str]]:
+        """The files that were added without an owner, and the folders of shards."""
+        names = list_names(self.spark, self.path)
+        files = [name for name in names if name.endswith(".parquet")]
+        return files, [name for name in names if name.startswith(f"{SHARD}=")]
 
 
 def held_rows(table: Table | Journal, batch: DataFrame, key: Sequence[str], since: str | None = None) -> DataFrame:
     """The table's rows that agree with a row of ``batch`` in ``key``, some or all of its key columns.
 
-    ``since`` names a column that grows over time and leaves out the rows below all of the batch in it.
-    That bound reaches the Parquet scan, so the cost follows the batch's lateness, not the table's age.
+    Where the key names a journal's owner, only the batch's shards are read. ``since`` names a column that grows over
+    time and leaves out the rows below all of the batch in it. That bound reaches the Parquet scan, so the cost
+    follows the batch's lateness, not the table's age.
     """
-
-    def restrict(rows: DataFrame) -> DataFrame:
-        recent = rows.where(F.col(since) >= batch.agg(F.min(since)).scalar()) if since else rows
-        return having_keys(recent, batch, key)
-
-    return table.read(restrict)
+    rows = table.read(near=batch) if isinstance(table, Journal) and table.owner in key else table.read()
+    recent = rows.where(F.col(since) >= batch.agg(F.min(since)).scalar()) if since else rows
+    return having_keys(recent, batch, key)
