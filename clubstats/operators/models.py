@@ -3,7 +3,6 @@
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression, ProbabilisticClassifier, RandomForestClassifier
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clubstats.functions.sports import CYCLING, ON_FOOT, RACE, type_family
 from clubstats.functions.units import finite
+from clubstats.operators.clustering import fit_centres, nearest
 from clubstats.operators.ordering import exact_medians
 from clubstats.operators.relational import having, lookup
 from clubstats.sources.storage import checkpoint, stage
@@ -20,7 +20,6 @@ SEED = 2023
 MAX_EXPONENT = 709.0
 # An athlete is recently active with an activity in this many days before the cutoff.
 RECENT_DAYS = 28
-ATHLETES_PER_PARTITION = 250_000
 
 
 def predict_family(activities: DataFrame, cutoff: date) -> DataFrame:
@@ -123,21 +122,14 @@ def segment_athletes(activities: DataFrame, segments: int = 4) -> DataFrame:
     )
     # Sums depend on their order in the last digits, which must not look like variance.
     logs = [F.round(finite(F.log(trait)), 9) for trait in traits]
-    count, means, deviations = athletes.agg(
-        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
-    ).first()
+    means, deviations = athletes.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
     if not any(deviations):
         return athletes.withColumn("segment", F.lit(0))
 
-    point = _features(*(F.try_divide(x - mean, F.lit(sd)) for x, mean, sd in zip(logs, means, deviations)))
-    # Seeding samples by position, so the rows are laid out by their content alone.
-    points = checkpoint(
-        athletes.select("*", point)
-        .repartition(count // ATHLETES_PER_PARTITION + 2, "athlete_id")
-        .sortWithinPartitions("athlete_id")
-    )
-    model = KMeans(k=segments, seed=SEED, maxIter=60, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    standardised = (F.try_divide(x - mean, F.lit(sd)) for x, mean, sd in zip(logs, means, deviations))
+    points = checkpoint(athletes.withColumn("point", F.array(*(F.zeroifnull(F.round(x, 6)) for x in standardised))))
+    centres = fit_centres(points, [F.col("point")[axis] for axis in range(len(traits))], "athlete_id", segments)
+    return points.withColumn("segment", nearest("point", centres)).drop("point")
 
 
 def predict_inactivity(activities: DataFrame, cutoff: date, horizon_days: int = 14) -> DataFrame:
