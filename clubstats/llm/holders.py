@@ -19,6 +19,39 @@ _SLOTS = 1 << 16
 _SIDES = np.arange(2, dtype=np.uint32)[:, None]
 
 
+def sides_of(codes: list[np.ndarray], before: list[int], rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
+    """The words around each place of a seed, by side and distance from it, and which of them are inside the text."""
+    words, lengths = np.zeros((len(codes), 2, rule.reach), np.uint32), []
+    for sides, own, at in zip(words, codes, before):
+        after = own[at + rule.seed_words :]
+        sides[0, :at], sides[1, : len(after)] = own[:at][::-1], after
+        lengths.append((at, len(after)))
+    return words, np.arange(rule.reach) < np.array(lengths)[..., None]
+
+
+def endings_of(words: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """A hash of the last few words of each stretch from the seed outwards.
+
+    An alignment goes past an edit only for so many equal words, so it has them at both ends.
+    """
+    endings = (words + _SIDES) * _HASH_BASE
+    for back in range(1, min(EDIT_PENALTY, rule.seed_words)):
+        endings[..., back:] = (endings[..., back:] + words[..., :-back]) * _HASH_BASE
+    return endings
+
+
+def outside_commonest_stretch(counts: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """Which endings of one place to look up, given the ``counts`` of their holders.
+
+    A passage has an end outside of any shorter stretch around the seed, so the commonest such stretch is left out.
+    """
+    needed, wanted = rule.min_words - rule.seed_words, counts > 0
+    beyond = counts[:, ::-1].cumsum(axis=1)[:, ::-1][:, :needed]
+    left = (beyond[0] + beyond[1, ::-1]).argmin()
+    wanted[0, :left] = wanted[1, : needed - 1 - left] = False
+    return wanted
+
+
 class Holders:
     """Places of one seed, as the word codes around each and the number of those that come ``before`` the seed.
 
@@ -27,18 +60,8 @@ class Holders:
 
     def __init__(self, codes: list[np.ndarray], before: list[int], offered: np.ndarray, rule: PassageRule):
         self.codes, self.before, self.rule = codes, before, rule
-        self.words = np.zeros((len(codes), 2, rule.reach), np.uint32)
-        lengths = []
-        for sides, own, at in zip(self.words, codes, before):
-            after = own[at + rule.seed_words :]
-            sides[0, :at], sides[1, : len(after)] = own[:at][::-1], after
-            lengths.append((at, len(after)))
-        self.inside = np.arange(rule.reach) < np.array(lengths)[..., None]
-
-        # An alignment goes past an edit only for so many equal words, so it has them at both ends.
-        self.endings = (self.words + _SIDES) * _HASH_BASE
-        for back in range(1, min(EDIT_PENALTY, rule.seed_words)):
-            self.endings[..., back:] = (self.endings[..., back:] + self.words[..., :-back]) * _HASH_BASE
+        self.words, self.inside = sides_of(codes, before, rule)
+        self.endings = endings_of(self.words, rule)
         entries = self.endings.astype(np.int64) << 31 | np.arange(len(codes))[:, None, None]
         entries = np.sort(entries[self.inside & offered[:, None, None]])
         self.index = entries[np.diff(entries, prepend=-1) != 0]
@@ -53,16 +76,11 @@ class Holders:
         return None
 
     def _sharing_an_ending(self, place: int, earlier: int) -> np.ndarray:
-        """A passage has an end outside of any shorter stretch, so the commonest such stretch is not looked up."""
         keys = self.endings[place].astype(np.int64) << 31
         low, high = self.index.searchsorted(keys), self.index.searchsorted(keys | earlier)
-        counts = (high - low) * self.inside[place]
-        needed = self.rule.min_words - self.rule.seed_words
-        beyond = counts[:, ::-1].cumsum(axis=1)[:, ::-1][:, :needed]
-        left = (beyond[0] + beyond[1, ::-1]).argmin()
-        counts[0, :left] = counts[1, : needed - 1 - left] = 0
+        wanted = outside_commonest_stretch((high - low) * self.inside[place], self.rule)
         found = np.zeros(earlier, bool)
-        for start, end in set(zip(low[counts > 0].tolist(), high[counts > 0].tolist())):
+        for start, end in set(zip(low[wanted].tolist(), high[wanted].tolist())):
             found[self.index[start:end] & 0x7FFFFFFF] = True
         return np.flatnonzero(found)
 

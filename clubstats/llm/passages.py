@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from clubstats.llm.arrays import whole_groups
 from clubstats.llm.chaining import ANCHOR_GAIN, PassageRule, Span, align_chain, chain_anchors
+from clubstats.llm.crowds import CROWD_PAGES, PAGES, page_counts, tiled, tiled_by_endings
 from clubstats.llm.documents import WORD, boxed, identity, text_of, unboxed
 from clubstats.llm.holders import Holders
 from clubstats.llm.seeds import CODE_TYPE, minimizers, spans_among, unpacked, word_codes
@@ -33,7 +34,7 @@ from clubstats.sources.storage import stage
 
 SPAN = ("start", "end", "source_start", "source_end", "edits")
 MIN_ANCHORS = 2
-# The places of a common seed are dealt out to pages of about this size, and every page meets every other.
+# The places of a common seed are dealt out to pages of about this size; see :mod:`clubstats.llm.crowds`.
 PLACES_PER_PAGE = 8192
 
 
@@ -190,12 +191,12 @@ def _further_anchors(loose: DataFrame, shared: DataFrame, words: DataFrame, rule
     both = held.select(*loose.columns, F.lit(False).alias("loose")).union(loose.withColumn("loose", F.lit(True)))
     places = stage(_run_ends(both, rule).groupBy("doc", "seed", "at").agg(F.max("loose").alias("loose")))
 
-    common = places.groupBy("seed").agg(F.ceil(F.count("*") / PLACES_PER_PAGE).alias("pages")).where("pages > 1")
-    paged = join_on(places, common, ["seed"], "left").fillna(1, "pages")
-    listed = paged.groupBy("doc").agg(F.collect_list(F.struct("seed", "at", "loose", "pages")).alias("places"))
-    located = narrowed(words, places, ["doc"]).join(listed, "doc").select("doc", "codes", F.inline("places"))
-    around = _codes_between(F.col("at") - rule.reach, F.col("at") + rule.seed_words + rule.reach)
-    tiles = _tiled(located.withColumn("codes", around)).repartition("tile").sortWithinPartitions("tile", "doc", "at")
+    common = stage(places.groupBy("seed").agg(*page_counts(PLACES_PER_PAGE)).where("pages > 1"))
+    paged, crowded = join_on(places, common, ["seed"], "left").fillna(1, PAGES), F.col("loose_pages") > CROWD_PAGES
+    tiles = tiled(_surroundings(paged.where(~crowded), words, rule), "seed")
+    if not common.where(crowded).isEmpty():
+        tiles = tiles.union(tiled_by_endings(_surroundings(paged.where(crowded), words, rule), rule, PLACES_PER_PAGE))
+    tiles = tiles.repartition("tile").sortWithinPartitions("tile", "doc", "at")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (_search_tile(tile, rule) for tile in whole_groups(batches, "tile"))
@@ -206,6 +207,14 @@ def _further_anchors(loose: DataFrame, shared: DataFrame, words: DataFrame, rule
     return keep_first(tiles.mapInArrow(search, columns), ["doc", "at"], "source", "source_at")
 
 
+def _surroundings(places: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
+    """Add the ``codes`` of the words within reach of each place."""
+    listed = places.groupBy("doc").agg(F.collect_list(F.struct("seed", "at", "loose", *PAGES)).alias("places"))
+    located = narrowed(words, places, ["doc"]).join(listed, "doc").select("doc", "codes", F.inline("places"))
+    around = _codes_between(F.col("at") - rule.reach, F.col("at") + rule.seed_words + rule.reach)
+    return located.withColumn("codes", around)
+
+
 def _run_ends(places: DataFrame, rule: PassageRule) -> DataFrame:
     """Where a seed overlaps itself, as in "la la la ...", keep the ends of the run; two runs align by one of them."""
     along, at = Window.partitionBy("doc", "seed", "loose").orderBy("at"), F.col("at")
@@ -213,16 +222,6 @@ def _run_ends(places: DataFrame, rule: PassageRule) -> DataFrame:
     return places.repartition("doc").withColumn("inner", inner).where("inner IS NOT TRUE").drop("inner")
 
 
-def _tiled(places: DataFrame) -> DataFrame:
-    """One ``tile`` for each seed and pair of its pages, with the ``loose`` places of one and all of the other."""
-    pages, pair = F.col("pages"), F.col("pair")
-    own, every = F.pmod(F.xxhash64("doc", "at"), pages), F.sequence(F.lit(0), pages - 1)
-    asking = F.transform(F.filter(every, lambda _: F.col("loose")), lambda other: F.array(own, other))
-    pairs = F.array_union(asking, F.transform(every, lambda other: F.array(other, own)))
-    roles = {"tile": F.xxhash64("seed", pair), "loose": F.col("loose") & (pair[0] == own), "offered": pair[1] == own}
-    return places.withColumn("pair", F.explode(pairs)).withColumns(roles).select("doc", "at", "codes", *roles)
-
-
 def _search_tile(tile: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch | None:
     docs, places = tile["doc"], tile["at"].to_numpy().tolist()
     loose, offered = (tile[name].to_numpy(zero_copy_only=False) for name in ("loose", "offered"))

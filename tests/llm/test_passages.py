@@ -91,7 +91,9 @@ def test_a_changed_repeat_whose_seeds_were_all_seen_in_shorter_quotes_is_found(s
     assert multiset(find_passages(documents(spark, list(map(" ".join, texts))))) == multiset(expected)
 
 
-def test_a_source_is_found_behind_many_holders_of_its_lines_on_any_page(spark, many_partitions, monkeypatch):
+@pytest.mark.parametrize("crowd", [1, 100], ids=["by endings", "by pages"])
+def test_a_source_is_found_behind_many_holders_of_its_lines_on_any_page(spark, many_partitions, monkeypatch, crowd):
+    monkeypatch.setattr("clubstats.llm.passages.CROWD_PAGES", crowd)
     monkeypatch.setattr("clubstats.llm.passages.PLACES_PER_PAGE", 40, raising=False)
     passage = words(1, 60)
     quotes = [words(10 + n, 20) + (passage[:35], passage[25:])[n % 2] + words(1000 + n, 20) for n in range(300)]
