@@ -1,5 +1,37 @@
+import os
+from collections.abc import Iterator
+
+import pytest
 from hypothesis import HealthCheck, settings
+from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
 # The same examples on every run, however busy the machine is.
 settings.register_profile("steady", derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow])
 settings.load_profile("steady")
+
+# The whole words of a tokenizer that is made up for the tests. "Ġ" stands for a space.
+KNOWN_WORDS = ("one", "Ġtwo", "six", "Ġten", "Ġred", "the", "'s", "aa", "ĠĠ")
+
+
+def made_up_tokenizer(word_suffix: str) -> Tokenizer:
+    """Byte-level BPE that spells out the known words from left to right."""
+    spelt = [[*word[:-1], word[-1] + word_suffix] for word in KNOWN_WORDS]
+    merges = list(dict.fromkeys(("".join(word[:at]), word[at]) for word in spelt for at in range(1, len(word))))
+    letters = [letter + end for end in ("", word_suffix) for letter in sorted(pre_tokenizers.ByteLevel.alphabet())]
+    vocab = {token: number for number, token in enumerate(dict.fromkeys([*letters, *map("".join, merges)]))}
+    tokenizer = Tokenizer(models.BPE(vocab, merges, end_of_word_suffix=word_suffix))
+    tokenizer.pre_tokenizer, tokenizer.decoder = pre_tokenizers.ByteLevel(add_prefix_space=False), decoders.ByteLevel()
+    tokenizer.add_special_tokens(["<|endoftext|>"])
+    return tokenizer
+
+
+@pytest.fixture(scope="module")
+def tokenizer_files(tmp_path_factory) -> Iterator[None]:
+    """Unless ``TOKENIZER_DIR`` names real tokenizers, let it name made-up ones."""
+    with pytest.MonkeyPatch.context() as patch:
+        if "TOKENIZER_DIR" not in os.environ:
+            folder = tmp_path_factory.mktemp("tokenizers")
+            for name, word_suffix in (("word_bpe_49k.json", "</w>"), ("byte_bpe_50k.json", "")):
+                made_up_tokenizer(word_suffix).save(str(folder / name))
+            patch.setenv("TOKENIZER_DIR", str(folder))
+        yield

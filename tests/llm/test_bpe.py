@@ -12,9 +12,9 @@ from hypothesis import strategies as st
 from clubstats.llm import jobs
 from clubstats.llm.bpe import BytePairTokenizer, decode_documents, encode_documents, id_array
 from clubstats.llm.merge_trees import MIN_ROWS_IN_STEP, Merges, merge_words
-from tests.llm.corpus import documents, multiset, needs_tokenizers, prose, with_clashing_columns
+from tests.llm.corpus import documents, multiset, prose, with_clashing_columns
 
-pytestmark = needs_tokenizers
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
 
 NAMES = ("word_bpe_49k.json", "byte_bpe_50k.json")
 ODD_TEXTS = [

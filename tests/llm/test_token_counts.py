@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from clubstats.llm.bpe import BytePairTokenizer
 from clubstats.llm.token_counts import EDITS, _edit_batch, apply_edits, count_tokens
 from clubstats.sources.storage import stage
-from tests.llm.corpus import documents, multiset, needs_tokenizers, prose, with_clashing_columns
+from tests.llm.corpus import documents, multiset, prose, with_clashing_columns
 from tests.llm.test_bpe import FRAGMENTS, NAMES, published
 
-pytestmark = needs_tokenizers
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
 
 # Long enough to be cut at its marks, some of which follow letters that normalise to combining ones.
 UNSPACED = "一二三，四五。İ.\u0958,it's-1.5\n\nx\t(a)<|endoftext|>,é!" * 2
