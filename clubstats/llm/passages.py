@@ -16,10 +16,11 @@ first. The document with the smallest id keeps a passage. Repeats within one doc
 
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clubstats.llm.arrays import whole_groups
@@ -36,6 +37,7 @@ SPAN = ("start", "end", "source_start", "source_end", "edits")
 MIN_ANCHORS = 2
 # The places of a common seed are dealt out to pages of about this size; see :mod:`clubstats.llm.crowds`.
 PLACES_PER_PAGE = 8192
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -45,7 +47,9 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
     ``edits`` is the number of words that differ. Passages may overlap, but none contains another. Null, empty
     and short texts have none. Rows that repeat both id and text are one document; rows without an id come last.
     """
-    return _passages(docs, rule).select("doc.doc_id", F.col("source.doc_id").alias("source_id"), *SPAN)
+    with _shuffles_released(docs.sparkSession):
+        found = _passages(docs, rule)
+    return found.select("doc.doc_id", F.col("source.doc_id").alias("source_id"), *SPAN)
 
 
 def remove_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -55,7 +59,8 @@ def remove_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataF
     document that keeps one; these replace namesakes. Other texts stay as they are, null ones too, and are
     not shuffled. No documents give no rows.
     """
-    found = stage(_passages(docs, rule))
+    with _shuffles_released(docs.sparkSession):
+        found = stage(_passages(docs, rule))
     passage = F.struct(*SPAN, F.col("source.doc_id").alias("source_id"))
     involved = found.select("doc", passage.alias("passage")).union(found.select("source", F.lit(None)).distinct())
     per_document = involved.groupBy("doc").agg(F.sort_array(F.collect_list("passage")).alias("passages"))
@@ -68,6 +73,17 @@ def remove_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataF
     return unboxed(cleaned.withColumns(flags), "text", "shares_passage", "removed_words", "passages")
 
 
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free a step's shuffle as soon as its result is staged, not at the next garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
     words = _coded(docs)
     seeds = _seed_rows(words, minimizers(F.col("codes"), rule.seed_words, rule.window))
