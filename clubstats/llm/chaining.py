@@ -52,6 +52,10 @@ class PassageRule:
         return end - start >= self.min_words and longest - edits >= self.min_identity * longest
 
 
+def kmers(words: list[int], length: int) -> Iterator[tuple[int, ...]]:
+    return zip(*(words[start:] for start in range(length)))
+
+
 def chain_anchors(anchors: Sequence[Anchor]) -> list[list[Anchor]]:
     """Divide anchors, which are sorted and differ in ``x``, into chains that advance in both documents.
 
@@ -141,13 +145,21 @@ def _edit_distance(a: list[int], b: list[int]) -> int:
 
 def _extend(a: list[int], b: list[int]) -> tuple[int, int, int]:
     """The lengths of the two prefixes that align best, and their edits."""
+    # Edits pay off only if a run of so many equal words follows one of them, which is rare beyond a passage.
+    equal = _slide(a, b, 0, 0)
+    if set(kmers(a[equal:], EDIT_PENALTY)).isdisjoint(kmers(b[equal:], EDIT_PENALTY)):
+        return equal, equal, 0
+    return _extend_past_edits(a, b)
+
+
+def _extend_past_edits(a: list[int], b: list[int]) -> tuple[int, int, int]:
     top, best = 0, (0, 0, 0)
     for edits, front in enumerate(_wavefronts(a, b)):
         matched, in_a, in_b = max((min(at, at - diagonal), at, at - diagonal) for diagonal, at in front.items())
         score = matched - EDIT_PENALTY * edits
         if score > top:
             top, best = score, (in_a, in_b, edits)
-        if score < top - EXTENSION_DROP:
+        if score < top - EXTENSION_DROP or min(len(a), len(b)) - EDIT_PENALTY * (edits + 1) <= top:
             break
     return best
 

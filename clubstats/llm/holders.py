@@ -4,12 +4,13 @@ Aligning every pair of holders would take quadratic time for a common line. So a
 edits first rule out the holders with which no passage can run through the seed. The others are aligned in order.
 """
 
+from bisect import bisect_left
 from collections import defaultdict
 from functools import cached_property
 
 import numpy as np
 
-from clubstats.llm.chaining import EDIT_PENALTY, PassageRule, Span, align_chain, chain_anchors
+from clubstats.llm.chaining import EDIT_PENALTY, Anchor, PassageRule, Span, align_chain, chain_anchors, kmers
 
 HOLDERS_PER_STEP = 512
 # Any large odd number.
@@ -52,6 +53,19 @@ def outside_commonest_stretch(counts: np.ndarray, rule: PassageRule) -> np.ndarr
     return wanted
 
 
+def nearest_anchors(words: list[int], source: list[int], length: int, shift: int) -> list[Anchor]:
+    """Each shared k-mer at its match nearest to ``shift`` words further on in the source, the earlier of two."""
+    matches = defaultdict(list)
+    for y, kmer in enumerate(kmers(source, length)):
+        matches[kmer].append(y)
+
+    def nearest(ys: list[int], aim: int) -> int:
+        at = bisect_left(ys, aim, hi=len(ys) - 1)
+        return ys[at - 1] if at and aim - ys[at - 1] <= ys[at] - aim else ys[at]
+
+    return [(x, nearest(ys, x + shift)) for x, ys in enumerate(map(matches.get, kmers(words, length))) if ys]
+
+
 class Holders:
     """Places of one seed, as the word codes around each and the number of those that come ``before`` the seed.
 
@@ -65,13 +79,17 @@ class Holders:
         entries = self.endings.astype(np.int64) << 31 | np.arange(len(codes))[:, None, None]
         entries = np.sort(entries[self.inside & offered[:, None, None]])
         self.index = entries[np.diff(entries, prepend=-1) != 0]
+        # Copies and repetitive text give many places the same surroundings, which are aligned with a source once.
+        self.found: dict[tuple[bytes, int, int], Span] = {}
 
     def first_passage(self, place: int, earlier: int) -> tuple[int, Span] | None:
         """The first place below ``earlier`` that shares a passage around the seed with ``place``, and the passage."""
         candidates = self._sharing_an_ending(place, earlier)
         for start in range(0, len(candidates), HOLDERS_PER_STEP):
             for source in self._close_enough(place, candidates[start : start + HOLDERS_PER_STEP]).tolist():
-                if span := self._passage(place, source):
+                pair = self.codes[place].tobytes(), self.before[place], source
+                if span := self.found.get(pair) or self._passage(place, source):
+                    self.found[pair] = span
                     return source, span
         return None
 
@@ -123,12 +141,7 @@ class Holders:
         """Chain the k-mers that two places share, each at its match nearest to the seed's diagonal, and align."""
         rule, at, shift = self.rule, self.before[place], self.before[source] - self.before[place]
         words, others = self.codes[place].tolist(), self.codes[source].tolist()
-        own, theirs = (list(zip(*(some[n:] for n in range(rule.seed_words)))) for some in (words, others))
-        matches = defaultdict(list)
-        for y, kmer in enumerate(theirs):
-            matches[kmer].append(y)
-        shared = ((x, matches[kmer]) for x, kmer in enumerate(own) if kmer in matches)
-        anchors = [(x, min(ys, key=lambda y: abs(y - x - shift))) for x, ys in shared]
+        anchors = nearest_anchors(words, others, rule.seed_words, shift)
         # In repetitive text the chains may stray from the seed, so it is also extended by itself.
         for chain in (*(one for one in chain_anchors(anchors) if one[0][0] <= at <= one[-1][0]), [(at, at + shift)]):
             for span in align_chain(chain, words, others, rule.reach, rule):

@@ -5,9 +5,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from clubstats.llm import jobs
+from clubstats.llm import chaining, jobs
 from clubstats.llm.chaining import ANCHOR_GAIN, _edit_distance, align_chain, chain_anchors
-from clubstats.llm.holders import Holders
+from clubstats.llm.holders import Holders, nearest_anchors
 from clubstats.llm.passages import PassageRule, find_passages, remove_passages
 from tests.llm.corpus import documents, multiset, prose, with_clashing_columns, words
 
@@ -34,6 +34,29 @@ def test_gaps_are_closed_with_the_fewest_edits(a, b):
     assert _edit_distance(a, b) == row[-1]
 
 
+@given(*[st.lists(st.integers(0, 1), max_size=30)] * 2, st.integers(-30, 30))
+def test_anchors_are_the_nearest_of_all_matches(own, source, shift):
+    matches = ([y for y in range(len(source) - 2) if source[y : y + 3] == own[x : x + 3]] for x in range(len(own)))
+    expected = [(x, min((abs(y - x - shift), y) for y in ys)[1]) for x, ys in enumerate(matches) if ys]
+    assert nearest_anchors(own, source, 3, shift) == expected
+
+
+@pytest.mark.parametrize("vocabulary", [2, 5, 1000])
+def test_extensions_that_are_cut_short_could_not_have_gained(vocabulary):
+    draw = random.Random(vocabulary)
+    for _ in range(2000):
+        a = draw.choices(range(vocabulary), k=draw.randrange(25))
+        b = [new for word in a for new in draw.choices([[word], [], [-1], [word, -1]], [7, 1, 1, 1])[0]]
+        top, best = 0, (0, 0, 0)
+        for edits, front in enumerate(chaining._wavefronts(a, b)):
+            matched, *ends = max((min(at, at - diagonal), at, at - diagonal) for diagonal, at in front.items())
+            if (score := matched - chaining.EDIT_PENALTY * edits) < top - chaining.EXTENSION_DROP:
+                break
+            if score > top:
+                top, best = score, (*ends, edits)
+        assert chaining._extend(a, b) == best
+
+
 def test_exact_fuzzy_and_moved_passages(spark):
     passage, other = words(1, 100), words(2, 50)
     fuzzy = [*passage[:20], "changed", *passage[21:50], "added", *passage[50:70], *passage[72:]]
