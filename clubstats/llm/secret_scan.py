@@ -6,7 +6,7 @@ documents, and only these are searched with the pattern. A rule without mandator
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from operator import itemgetter
 
@@ -26,6 +26,7 @@ SPANS = "array<struct<kind: string, start: long, end: long>>"
 class Rule:
     """The secret is the ``group`` of each leftmost, non-overlapping match, if it has ``min_length`` characters.
 
+    With ``whole_match``, its span is that of the match, which takes in the name before a value.
     Case folding and classes like ``\\w`` know ASCII only.
     """
 
@@ -33,14 +34,16 @@ class Rule:
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @cached_property
     def compiled(self) -> re.Pattern:
         return re.compile(self.pattern, re.ASCII)
 
     def find(self, text: str) -> Iterator[tuple[str, int, int]]:
-        spans = (match.span(self.group) for match in self.compiled.finditer(text))
-        return ((self.kind, start, end) for start, end in spans if end - start >= max(self.min_length, 1))
+        for match in self.compiled.finditer(text):
+            if match.end(self.group) - match.start(self.group) >= max(self.min_length, 1):
+                yield self.kind, *match.span(0 if self.whole_match else self.group)
 
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
@@ -61,6 +64,8 @@ FORMAT_RULES = (
     Rule("url_password", r"://[^\s:/@]*+:([^\s/@]++)@", 1, 6),
 )
 DEFAULT_RULES = (*BASE_RULES, *FORMAT_RULES)
+# A mask covers only an assigned value, but a report points at the whole assignment.
+REPORT_RULES = (*(replace(rule, whole_match=True) for rule in BASE_RULES), *FORMAT_RULES)
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, index: DataFrame | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clubstats.llm import jobs, trigrams
-from clubstats.llm.secret_scan import DEFAULT_RULES, Rule, find_secrets, redacted
+from clubstats.llm.secret_scan import DEFAULT_RULES, REPORT_RULES, Rule, find_secrets, redacted
 from clubstats.llm.trigrams import ANYTHING, Query, query_for
 from clubstats.sources.storage import stage
 from tests.llm.corpus import CLASHING, documents, multiset, prose, with_clashing_columns
@@ -53,7 +53,7 @@ def plain_secrets(text: str | None, rules=DEFAULT_RULES) -> list[tuple]:
 
 def plain_report(doc_id: int, text: str | None) -> tuple:
     spans = sorted(
-        (match.start(group), place, kind, match.end(group))
+        (match.start(), place, kind, match.end())
         for place, (kind, (pattern, group, least)) in enumerate(PLAIN_RULES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -150,10 +150,17 @@ def test_the_report_counts_and_digests_the_base_rules(spark, tmp_path, texts):
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     report = jobs.secret_report(spark, str(tmp_path)).orderBy("doc_id").collect()
     assert [row[:-1] for row in report] == [plain_report(*row) for row in enumerate(texts)]
-    spans = [",".join(":".join(map(str, span)) for span in plain_secrets(text)) for text in texts]
+    spans = [",".join(":".join(map(str, span)) for span in plain_secrets(text, REPORT_RULES)) for text in texts]
     assert [row.spans for row in report] == spans
 
 
+def test_the_report_spans_a_whole_assignment_if_its_value_is_long_enough(spark, tmp_path):
+    documents(spark, ["é token = 0123456789abcdef passwd=short"]).write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = jobs.secret_report(spark, str(tmp_path)).collect()
+    assert row.spans == "assign:2:26,hex:10:26"
+    assert row.base_sha256 == hashlib.sha256(b"assign:2:26,hex:10:26").hexdigest()
+
+
 def test_the_report_of_the_samples(spark, data_dir):
     expected = [plain_report(row.doc_id, row.text) for row in jobs.read_table(spark, data_dir).collect()]
     assert multiset(jobs.secret_report(spark, data_dir).drop("spans")) == multiset(expected)
