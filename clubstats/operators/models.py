@@ -2,10 +2,11 @@
 
 from datetime import date, timedelta
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, ProbabilisticClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubstats.functions.sports import CYCLING, ON_FOOT, RACE, type_family
@@ -13,7 +14,7 @@ from clubstats.functions.units import finite
 from clubstats.operators.clustering import fit_centres, nearest
 from clubstats.operators.ordering import exact_medians
 from clubstats.operators.relational import having, lookup
-from clubstats.sources.storage import checkpoint, stage
+from clubstats.sources.storage import checkpoint, new_folder, stage
 
 SEED = 2023
 # The logarithm of nearly the largest double.
@@ -186,5 +187,15 @@ def _with_probability(
     if balance:
         weight = size / 2 / F.when(F.col("label") == 1, positives).otherwise(size - positives)
         classifier, training = classifier.setWeightCol("weight"), training.withColumn("weight", weight)
-    scored = classifier.fit(training).transform(rows)
+    scored = _without_summary(classifier.fit(training), rows.sparkSession).transform(rows)
     return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
+
+
+def _without_summary(model: Model, spark: SparkSession) -> Model:
+    """The model as saved and loaded again, which leaves its training summary behind.
+
+    The summary holds the session, and a session that has ever observed a metric can't be sent to tasks.
+    """
+    folder = new_folder(spark, "model")
+    model.write().session(spark).save(folder)
+    return type(model).read().session(spark).load(folder)
