@@ -31,3 +31,8 @@ def counted_activities(spark):
 def test_families_are_predicted_after_rows_were_counted(counted_activities):
     predicted = bag(models.predict_family(counted_activities, CUTOFF), "family", "predicted_family")
     assert predicted == {("Cycling", "Cycling"): 145, ("Run/Walk/Hike", "Run/Walk/Hike"): 180}
+
+
+def test_inactivity_is_predicted_after_rows_were_counted(counted_activities):
+    risks = dict(models.predict_inactivity(counted_activities, CUTOFF).select("athlete_id", "risk").collect())
+    assert 1 > risks["2"] > risks["9"] > 0
