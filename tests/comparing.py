@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -47,3 +48,9 @@ def _close(value: object, other: object) -> bool:
     if isinstance(value, float) and isinstance(other, float):
         return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-9)
     return value == other
+
+
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle of the plan carries."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", executed_plan(rows))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
