@@ -1,5 +1,7 @@
 """Streams in which a newer version of a row withdraws the one before, kept wholly in Spark's state store."""
 
+import json
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -12,15 +14,19 @@ from clubstats.operators.relational import having
 
 # Rows pass through pandas as JSON, which keeps nulls, large integers and microseconds as they are.
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-_STATE = "version long, row string"
+_VERSION = "identity string, version long, row string"
+_STATE = "newest binary"
 _EVENT = "row string, withdrawn boolean"
+# Like the number of shuffle partitions, this must stay the same for as long as a stream keeps its saved progress.
+STATE_GROUPS = 8192
 
 
 def with_withdrawals(versions: DataFrame, identity: Sequence[str], version: str) -> DataFrame:
     """Each row that is the newest ``version`` of its ``identity`` so far, and as ``withdrawn`` the one it replaces.
 
     The keyed state holds just the newest row of each identity, and never times out, so no row is too late.
-    Repeated and outdated rows give nothing.
+    Repeated and outdated rows give nothing. A call to Python costs far more than comparing two versions, so
+    identities are hashed into :data:`STATE_GROUPS`, each of which takes one call and one compressed state value.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,17 +37,22 @@ def with_withdrawals(versions: DataFrame, identity: Sequence[str], version: str)
             yield from newest.rename_columns(batch.schema.names).to_batches()
 
     def supersede(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        number, row = max(pair for some in arrivals for pair in zip(some["version"].tolist(), some["row"].tolist()))
-        held = state.getOption
-        if held is None or number > held[0]:
-            state.update((number, row))
-            yield pd.DataFrame([(row, False), *([(held[1], True)] if held else [])], columns=["row", "withdrawn"])
+        held, newer = json.loads(zlib.decompress(state.get[0])) if state.exists else {}, {}
+        for some in arrivals:
+            for name, *arrival in zip(some["identity"].tolist(), some["version"].tolist(), some["row"].tolist()):
+                if name not in held or arrival[0] > held[name][0]:
+                    newer[name] = max(arrival, newer.get(name, arrival))
+        if newer:
+            state.update((zlib.compress(json.dumps(held | newer).encode(), level=1),))
+            added, withdrawn = [row for _, row in newer.values()], [held[name][1] for name in newer if name in held]
+            yield pd.DataFrame({"row": added + withdrawn, "withdrawn": [False] * len(added) + [True] * len(withdrawn)})
 
     packed = versions.select(F.to_json(F.struct(*identity)), version, F.to_json(F.struct("*"), _JSON))
     events = (
         packed.toDF("identity", "version", "row")
-        .mapInArrow(thin, f"identity string, {_STATE}")
-        .groupBy("identity")
+        .mapInArrow(thin, _VERSION)
+        .withColumn("group", F.pmod(F.xxhash64("identity"), F.lit(STATE_GROUPS)))
+        .groupBy("group")
         .applyInPandasWithState(supersede, _EVENT, _STATE, "append", GroupStateTimeout.NoTimeout)
     )
     return events.select(F.inline(F.array(F.from_json("row", versions.schema, _JSON))), "withdrawn")
