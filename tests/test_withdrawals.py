@@ -1,12 +1,15 @@
 """The keyed state of corrections, where many identities share a group."""
 
+from datetime import date
+
 import pytest
 
 from clubstats.challenge import SUMMER_2023
+from clubstats.plans import live
 from clubstats.sources.inputs import read_teams
 from clubstats.streaming import totals, withdrawals
 from clubstats.streaming.jobs import Inbox
-from tests.samples import bag, delivery, write_inputs
+from tests.samples import add_file, bag, delivery, write_inputs
 
 DELIVERIES = [delivery(100 + number, str(number), "2023-07-05 10:00", distance=1.0) for number in range(50)]
 
@@ -26,3 +29,11 @@ def test_more_activities_take_no_more_calls_to_python(spark, store, inputs):
     states = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
     assert states["applyInPandasWithState"] == 3
     assert bag(job.read(), "activities", "distance") == bag([(50, 50)])
+
+
+def test_a_correction_leaves_the_others_of_its_group_alone(spark, store, inputs, tmp_path):
+    live.stream_weekly_leaderboard(spark, inputs, store.folder)
+    moved, outdated = (delivery(*version, "2023-07-12 10:00", distance=4.0) for version in ((200, "1"), (1, "2")))
+    add_file(tmp_path / "inputs", "club_activities", [moved, outdated, *DELIVERIES[:10]])
+    weeks = bag(live.stream_weekly_leaderboard(spark, inputs, store.folder), "week_start", "activities", "distance")
+    assert weeks == bag([(date(2023, 7, 3), 49, 49), (date(2023, 7, 10), 1, 4)])
