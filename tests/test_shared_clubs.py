@@ -4,7 +4,7 @@ from clubstats.operators import relational
 from clubstats.plans import configured
 from clubstats.sources.partitioned import PartitionedTable
 from tests.comparing import shuffled_columns
-from tests.samples import bag, feed_entry, page, settings_file, sheet, write_inputs
+from tests.samples import bag, feed_entry, member_row, page, settings_file, sheet, write_inputs
 
 WINDOWS = {1: ("2023-07-01", "2023-07-04"), 2: ("2023-07-01", "2023-07-05"), 3: ("2023-07-01", "2023-07-20")}
 CONFIGS = [
@@ -44,3 +44,14 @@ def test_histories_get_their_own_latest_page_without_shuffling_copies(spark, sto
     described = configured.configured_challenge_histories(spark, inputs, store.folder).where("dataset = 'activities'")
     assert bag(described, "config_id", "distance") == bag([(1, 1000), (2, 2000), (3, 3000), (4, 9)])
     assert not any({"config_id", "distance"} <= columns for columns in shuffles["challenges/activities_history"])
+
+
+def test_runs_get_their_own_pages_and_teams_without_shuffling_copies(spark, store, tmp_path, monkeypatch):
+    shuffles = shuffles_of_writes(monkeypatch)
+    inputs = write_inputs(tmp_path, run_config=CONFIGS, raw_activity=PAGES, raw_member=[member_row(1, "7")])
+    sizes = configured.configured_challenge_runs(spark, inputs, store.folder).where("dataset = 'activities'")
+    assert bag(sizes, "config_id", "distance") == bag([(1, 1000), (2, 2000), (3, 3000), (4, 0)])
+    teams = bag(store.read("challenges/members"), "config_id", "athlete_team")
+    assert teams == bag([(number, f"Team {number}") for number, _ in CONFIGS])
+    for name in ("challenges/members", "challenges/activities"):
+        assert not any({"config_id", "athlete_name"} <= columns for columns in shuffles[name])
