@@ -1,9 +1,27 @@
 """What keeps the work of a merge in proportion to its rows."""
 
+import pytest
+
+from clubstats import merging
+from clubstats.plans import sync
 from clubstats.schemas import MEMBERS
 from clubstats.sources import partitioned
 from clubstats.sources.storage import source_bytes, stage
-from tests.samples import bag
+from tests.comparing import shuffled_columns
+from tests.samples import add_file, bag, feed_entry, page, write_inputs
+
+
+@pytest.fixture
+def shuffles(monkeypatch) -> list[set[str]]:
+    """Fills with the columns of each shuffle in what a merge stages."""
+    seen = []
+
+    def record(rows):
+        seen.extend(shuffled_columns(rows))
+        return stage(rows)
+
+    monkeypatch.setattr(merging, "stage", record)
+    return seen
 
 
 def test_buckets_follow_the_size_of_a_table_and_the_log_goes_on(spark, store, monkeypatch):
@@ -21,3 +39,19 @@ def test_buckets_follow_the_size_of_a_table_and_the_log_goes_on(spark, store, mo
     assert bag(table.read(), "athlete_id") == bag(members(0, 20000), "athlete_id")
     assert bag(table.changes(1), "change_type") == {("added",): 15000}
     assert table.held(first).count() == 5000
+
+
+def test_a_later_run_shuffles_pages_no_more_often_than_the_first(spark, store, tmp_path, configure, shuffles):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    first = [page(5, "70", kudos="5"), page(6, "71", kudos="6"), page(7, "72", kudos="7", club_id=None)]
+    feed = [feed_entry(1, "70"), feed_entry(1, "72", club_id=None)]
+    inputs = write_inputs(tmp_path / "inputs", raw_activity=first, raw_feed=feed)
+    sync.activities_sync(spark, inputs, store.folder)
+    at_first = sum({"inline_stats", "activity_date"} <= columns for columns in shuffles)
+
+    shuffles.clear()
+    add_file(tmp_path / "inputs", "raw_activity", [page(1, "70", kudos="1"), page(2, "71", kudos="2")])
+    add_file(tmp_path / "inputs", "raw_feed", [feed_entry(2, "71")])
+    history = sync.activities_sync(spark, inputs, store.folder)
+    assert bag(history, "activity_id", "activity_kudos") == bag([("70", 5), ("71", 6), ("72", 7)])
+    assert 0 < sum({"inline_stats", "activity_date"} <= columns for columns in shuffles) <= at_first
