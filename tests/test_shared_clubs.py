@@ -55,3 +55,10 @@ def test_runs_get_their_own_pages_and_teams_without_shuffling_copies(spark, stor
     assert teams == bag([(number, f"Team {number}") for number, _ in CONFIGS])
     for name in ("challenges/members", "challenges/activities"):
         assert not any({"config_id", "athlete_name"} <= columns for columns in shuffles[name])
+
+
+def test_manual_leaderboards_shuffle_the_copies_once(spark, store, tmp_path, monkeypatch):
+    shuffles, inputs = shuffles_of_writes(monkeypatch), write_inputs(tmp_path, run_config=CONFIGS, raw_activity=PAGES)
+    boards = configured.configured_manual_leaderboards(spark, inputs, store.folder)
+    assert bag(boards, "config_id", "distance") == bag([(1, 1000), (2, 2000), (3, 3000)])
+    assert sum({"config_id", "athlete_id"} <= columns for columns in shuffles["challenges/manual_leaderboard"]) == 1
