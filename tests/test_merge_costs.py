@@ -8,7 +8,7 @@ from clubstats.schemas import MEMBERS
 from clubstats.sources import partitioned
 from clubstats.sources.storage import source_bytes, stage
 from tests.comparing import shuffled_columns
-from tests.samples import add_file, bag, feed_entry, page, write_inputs
+from tests.samples import add_file, bag, feed_entry, member_row, page, write_inputs
 
 
 @pytest.fixture
@@ -55,3 +55,11 @@ def test_a_later_run_shuffles_pages_no_more_often_than_the_first(spark, store, t
     history = sync.activities_sync(spark, inputs, store.folder)
     assert bag(history, "activity_id", "activity_kudos") == bag([("70", 5), ("71", 6), ("72", 7)])
     assert 0 < sum({"inline_stats", "activity_date"} <= columns for columns in shuffles) <= at_first
+
+
+def test_earlier_member_lists_stay_out_of_the_shuffle(spark, store, tmp_path, configure, shuffles):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    rows = [*(member_row(number, str(number), "2023-07-03 08:00") for number in range(5000)), member_row(5000, "7")]
+    history = sync.members_sync(spark, write_inputs(tmp_path, raw_member=rows), store.folder)
+    assert bag(history, "athlete_id") == bag([("7",)])
+    assert sum("avatar_props" in columns for columns in shuffles) == 1
