@@ -26,6 +26,15 @@ _WITHOUT_PUNCTUATION = np.frombuffer(bytes.maketrans(_ASCII_PUNCTUATION, b" " *
 _WIDE_PUNCTUATION = "¡¿«»‹›‘’‚“”„…–—"
 
 
+def term_slices(texts: pa.Array) -> Iterator[slice]:
+    """The slices in which to read the terms of a batch, after which their working memory is given back.
+
+    Arrow would keep it, and Spark keeps an idle Python worker for all later steps of the session.
+    """
+    yield from text_slices(texts)
+    pa.default_memory_pool().release_unused()
+
+
 def term_occurrences(
     texts: pa.Array, known: pa.Array | None = None, screen: Callable[[pa.Array], pa.Array] = lambda terms: terms
 ) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -73,7 +82,7 @@ def listed_terms(docs: DataFrame, key: str, lexicon: DataFrame) -> DataFrame:
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"]):
+            for part in term_slices(batch["text"]):
                 rows, numbers, terms = term_occurrences(batch["text"][part], screen=screen)
                 yield pa.record_batch({key: batch[key][part].take(rows), "term": terms.take(numbers)})
 
@@ -89,7 +98,7 @@ def count_terms(docs: DataFrame, labels_of: Callable[[pa.RecordBatch], np.ndarra
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"]):
+            for part in term_slices(batch["text"]):
                 rows, numbers, terms = term_occurrences(batch["text"][part])
                 documents = np.bincount(numbers, minlength=len(terms))
                 positives = np.bincount(numbers, labels_of(batch[part])[rows], len(terms)).astype(float)

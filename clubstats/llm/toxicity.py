@@ -19,12 +19,12 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clubstats.llm.arrays import lists_of, offsets_of, text_slices
+from clubstats.llm.arrays import lists_of, offsets_of
 from clubstats.llm.documents import boxed, identity, text_of, unboxed
 from clubstats.llm.fingerprints import MinHash
 from clubstats.llm.label_model import MAX_VOTERS, LabelModel, fit_label_model, logistic
 from clubstats.llm.sieve import narrowed, sift
-from clubstats.llm.terms import count_terms, listed_terms
+from clubstats.llm.terms import count_terms, listed_terms, term_slices
 from clubstats.llm.voters import DEFAULT_VOTERS, Panel, Voter
 from clubstats.operators.ordering import with_row_number
 from clubstats.operators.relational import keep_first, lookup
@@ -199,7 +199,7 @@ def _fit_classifier(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"]):
+            for part in term_slices(batch["text"]):
                 patterns, rows, features = panel.read(batch["text"][part])
                 present = lists_of(features, offsets_of(np.bincount(rows, minlength=len(patterns))))
                 posteriors = labels.posterior(patterns)
@@ -233,7 +233,7 @@ def _indicator_vector(indices: str, size: int) -> Column:
 def _per_text(measure: Callable[..., np.ndarray], kind: str, text: Column | str, votes: Column | str) -> Column:
     @F.arrow_udf(kind)
     def measure_texts(texts: pa.Array, joined: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([measure(texts[part], joined[part]) for part in text_slices(texts)]))
+        return pa.array(np.concatenate([measure(texts[part], joined[part]) for part in term_slices(texts)]))
 
     # Marked non-deterministic only to stop Spark from reading the text again for each use of the value.
     return measure_texts.asNondeterministic()(text_of(text), votes)
