@@ -4,7 +4,7 @@ import pytest
 
 from clubstats import merging
 from clubstats.plans import sync
-from clubstats.schemas import MEMBERS
+from clubstats.schemas import ACTIVITIES, MEMBERS
 from clubstats.sources import partitioned
 from clubstats.sources.storage import source_bytes, stage
 from tests.comparing import shuffled_columns
@@ -24,6 +24,12 @@ def shuffles(monkeypatch) -> list[set[str]]:
     return seen
 
 
+def rides(spark, first: int, end: int, kudos: int = 0):
+    """Made-up activities of one club."""
+    columns = "'1' club_id", "string(id) activity_id", "'Ride' activity_name", f"{kudos} activity_kudos"
+    return stage(spark.range(first, end, numPartitions=1).selectExpr(*columns))
+
+
 def test_buckets_follow_the_size_of_a_table_and_the_log_goes_on(spark, store, monkeypatch):
     def members(first, end):
         return stage(spark.range(first, end, numPartitions=1).selectExpr("'1' club_id", "md5(string(id)) athlete_id"))
@@ -63,3 +69,14 @@ def test_earlier_member_lists_stay_out_of_the_shuffle(spark, store, tmp_path, co
     history = sync.members_sync(spark, write_inputs(tmp_path, raw_member=rows), store.folder)
     assert bag(history, "athlete_id") == bag([("7",)])
     assert sum("avatar_props" in columns for columns in shuffles) == 1
+
+
+def test_a_history_with_fewer_buckets_than_shuffle_partitions_stays_in_place(spark, store, configure):
+    configure({partitioned.BUCKETS_SETTING: "2", "spark.sql.shuffle.partitions": "7"})
+    table, batch = store.table_of(ACTIVITIES), rides(spark, 40, 60, kudos=1)
+    table.replace(rides(spark, 0, 50))
+    merged = table.merged(batch, batch, table.layout().written_by)
+    assert shuffled_columns(table.held(batch)) == [{partitioned.MERGE_KEY}]
+    assert sum("activity_name" in columns for columns in shuffled_columns(merged)) == 1
+    assert len(shuffled_columns(merged)) == 2
+    assert bag(merged, "activity_kudos") == {(0,): 40, (1,): 20}
