@@ -1,8 +1,10 @@
 """What keeps the work of a merge in proportion to its rows."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clubstats import merging
+from clubstats.operators.relational import conform
 from clubstats.plans import sync
 from clubstats.schemas import ACTIVITIES, MEMBERS
 from clubstats.sources import partitioned
@@ -24,6 +26,24 @@ def shuffles(monkeypatch) -> list[set[str]]:
     return seen
 
 
+@pytest.fixture
+def all_shuffles(monkeypatch, configure) -> list[set[str]]:
+    """Fills with the columns of each shuffle in all that is written. As with large tables, nothing is broadcast."""
+    seen = []
+
+    def recording(write):
+        def record(writer, *arguments, **options):
+            seen.extend(shuffled_columns(writer._df))
+            write(writer, *arguments, **options)
+
+        return record
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for name in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return seen
+
+
 def rides(spark, first: int, end: int, kudos: int = 0):
     """Made-up activities of one club."""
     columns = "'1' club_id", "string(id) activity_id", "'Ride' activity_name", f"{kudos} activity_kudos"
@@ -80,3 +100,12 @@ def test_a_history_with_fewer_buckets_than_shuffle_partitions_stays_in_place(spa
     assert sum("activity_name" in columns for columns in shuffled_columns(merged)) == 1
     assert len(shuffled_columns(merged)) == 2
     assert bag(merged, "activity_kudos") == {(0,): 40, (1,): 20}
+
+
+def test_the_first_merge_shuffles_an_imported_history_once(spark, store, all_shuffles):
+    repeated = rides(spark, 0, 50).union(rides(spark, 0, 50))
+    store.publish(ACTIVITIES.name, conform(repeated, ACTIVITIES.numbered_schema))
+    table = store.table_of(ACTIVITIES)
+    table.upsert(rides(spark, 40, 60, kudos=1), clear=rides(spark, 30, 45))
+    assert bag(table.read(), "activity_kudos") == {(0,): 60, (1,): 20}
+    assert len(all_shuffles) == 1
