@@ -109,3 +109,12 @@ def test_the_first_merge_shuffles_an_imported_history_once(spark, store, all_shu
     table.upsert(rides(spark, 40, 60, kudos=1), clear=rides(spark, 30, 45))
     assert bag(table.read(), "activity_kudos") == {(0,): 60, (1,): 20}
     assert len(all_shuffles) == 1
+
+
+def test_the_change_log_shuffles_no_rows(spark, store, all_shuffles):
+    table, batch = store.table_of(ACTIVITIES), rides(spark, 30, 40).union(rides(spark, 40, 60, kudos=1))
+    table.replace(rides(spark, 0, 50))
+    all_shuffles.clear()
+    table.upsert(batch)
+    assert bag(table.changes(1), "change_type", "activity_kudos") == {("removed", 0): 10, ("added", 1): 20}
+    assert sum(columns != {partitioned.MERGE_KEY} for columns in all_shuffles) == 1
