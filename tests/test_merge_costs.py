@@ -118,3 +118,18 @@ def test_the_change_log_shuffles_no_rows(spark, store, all_shuffles):
     table.upsert(batch)
     assert bag(table.changes(1), "change_type", "activity_kudos") == {("removed", 0): 10, ("added", 1): 20}
     assert sum(columns != {partitioned.MERGE_KEY} for columns in all_shuffles) == 1
+
+
+def test_a_counted_run_stages_the_text_of_waiting_pages_only(spark, store, tmp_path, monkeypatch):
+    def record(rows):
+        staged.append(stage(rows))
+        return staged[-1]
+
+    staged = []
+    monkeypatch.setattr(merging, "stage", record)
+    pages = [page(km, str(km), inline_stats=f"{km} km\nDistance") for km in (70, 71)]
+    inputs = write_inputs(tmp_path / "inputs", raw_activity=pages, raw_feed=[feed_entry(1, "70")])
+    counts = sync.run_row_accounting(spark, inputs, store.folder)
+    assert bag(counts, "loaded", "unannounced", "merged", "published") == bag([(2, 1, 1, 1)])
+    written = str([rows.collect() for rows in staged])
+    assert "71 km" in written and "70 km" not in written
