@@ -1,16 +1,19 @@
 """What keeps the work of a merge in proportion to its rows."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from clubstats import merging
+from clubstats.challenge import SUMMER_2023
 from clubstats.operators.relational import conform
 from clubstats.plans import sync
 from clubstats.schemas import ACTIVITIES, MEMBERS
 from clubstats.sources import partitioned
 from clubstats.sources.storage import source_bytes, stage
 from tests.comparing import shuffled_columns
-from tests.samples import add_file, bag, feed_entry, member_row, page, write_inputs
+from tests.samples import add_file, bag, feed_entry, frame, member_row, page, write_inputs
 
 
 @pytest.fixture
@@ -133,3 +136,16 @@ def test_a_counted_run_stages_the_text_of_waiting_pages_only(spark, store, tmp_p
     assert bag(counts, "loaded", "unannounced", "merged", "published") == bag([(2, 1, 1, 1)])
     written = str([rows.collect() for rows in staged])
     assert "71 km" in written and "70 km" not in written
+
+
+def test_a_late_visit_shuffles_the_sightings_once_and_is_stored_densely(spark, store, tmp_path, all_shuffles):
+    def merge(*rows):
+        all_shuffles.clear()
+        merger.merge_member_rows(frame(spark, "raw_member", rows))
+
+    merger = merging.Merger(store, write_inputs(tmp_path / "inputs"), SUMMER_2023)
+    merge(member_row(2, "7", athlete_location="Misread", club_id=None), member_row(3, "8", athlete_location="Old"))
+    merge(member_row(4, "7", club_id=None), member_row(1, "7", "2023-07-03", athlete_location="Orby", club_id=None))
+    assert bag(store.read(MEMBERS.name), "athlete_id", "athlete_location") == bag([("7", "Orby"), ("8", "Old")])
+    assert sum({"capture_id", "athlete_picture"} <= columns for columns in all_shuffles) == 1
+    assert {file.suffixes[-2] for file in Path(store.folder).rglob("*.parquet")} == {".zstd"}
