@@ -26,7 +26,7 @@ def live_weekly_totals(deliveries: DataFrame, store: Store) -> StreamJob:
 
     def apply(batch: DataFrame) -> None:
         weeks = stage(batch)
-        totals.upsert(stage(athlete_weeks(weeks.select(*ATHLETE_WEEK, F.inline("rows")))), clear=weeks)
+        totals.upsert(stage(athlete_weeks(weeks.select(*ATHLETE_WEEK, F.inline("rows")))), clear=_emptied(weeks))
 
     events = with_withdrawals(arrivals, ACTIVITIES.key, "capture_id")
     return StreamJob(maintaining(totals.versions.path, standing_rows(events, ATHLETE_WEEK), apply), totals.read)
@@ -55,9 +55,15 @@ def live_team_totals(deliveries: DataFrame, teams: DataFrame, store: Store, wind
 
     def apply(batch: DataFrame) -> None:
         weeks = stage(batch)
-        weekly.upsert(stage(athlete_totals(weeks.select(*week, F.inline("rows")), per=["week_start"])), clear=weeks)
+        summed = stage(athlete_totals(weeks.select(*week, F.inline("rows")), per=["week_start"]))
+        weekly.upsert(summed, clear=_emptied(weeks))
         their_teams = stage(having_keys(places, having_keys(places, weeks, athlete), ["athlete_team"]))
         totals.upsert(stage(by_team(weekly.rows_of(their_teams), their_teams)))
 
     events = with_withdrawals(arrivals, ["activity_id"], "capture_id").where(window.holds_day_of("activity_date"))
     return StreamJob(maintaining(totals.versions.path, standing_rows(events, week), apply), totals.read)
+
+
+def _emptied(weeks: DataFrame) -> DataFrame:
+    """The weeks that lost their last activity. New totals replace the others, so their keys needn't be merged twice."""
+    return weeks.where(F.size("rows") == 0)

@@ -7,6 +7,7 @@ import pytest
 from clubstats.challenge import SUMMER_2023
 from clubstats.plans import live
 from clubstats.sources.inputs import read_teams
+from clubstats.sources.partitioned import PartitionedTable
 from clubstats.streaming import totals, withdrawals
 from clubstats.streaming.jobs import Inbox
 from tests.samples import add_file, bag, delivery, write_inputs
@@ -37,3 +38,17 @@ def test_a_correction_leaves_the_others_of_its_group_alone(spark, store, inputs,
     add_file(tmp_path / "inputs", "club_activities", [moved, outdated, *DELIVERIES[:10]])
     weeks = bag(live.stream_weekly_leaderboard(spark, inputs, store.folder), "week_start", "activities", "distance")
     assert weeks == bag([(date(2023, 7, 3), 49, 49), (date(2023, 7, 10), 1, 4)])
+
+
+def test_only_weeks_that_lose_their_last_activity_are_cleared(spark, store, inputs, tmp_path, monkeypatch):
+    def record(table, rows, clear):
+        cleared.extend(row.athlete_id for row in clear.collect())
+        upsert(table, rows, clear)
+
+    cleared, upsert = [], PartitionedTable.upsert
+    monkeypatch.setattr(PartitionedTable, "upsert", record)
+    for version, athlete in ((1, "8"), (2, "9")):
+        add_file(tmp_path / "inputs", "club_activities", [delivery(version, "moved", athlete_id=athlete)])
+        weeks = live.stream_weekly_leaderboard(spark, inputs, store.folder)
+    assert bag(weeks, "athlete_id", "activities") == bag([("7", 50), ("9", 1)])
+    assert cleared == ["8"]
