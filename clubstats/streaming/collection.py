@@ -1,13 +1,13 @@
 """Watching the collector at work: new activities, fetch delays and refusals."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubstats.challenge import Challenge
-from clubstats.functions.dates import epoch_micros
 from clubstats.operators import feed
 from clubstats.operators.activities import loaded_pages
 from clubstats.operators.audits import page_outcomes
+from clubstats.operators.relational import having
 from clubstats.schemas import ACTIVITIES, ACTIVITY, LONG, TIMESTAMP, pick, schema
 from clubstats.sources.storage import stage
 from clubstats.sources.store import Store
@@ -17,7 +17,9 @@ ANNOUNCEMENT = (*ACTIVITIES.key, "announced_at")
 FETCH_DELAY = schema(
     pick(ACTIVITY, *ACTIVITIES.key), announced_at=TIMESTAMP, fetched_at=TIMESTAMP, delay_seconds=LONG
 )
-MICROS_PER_HOUR = 3_600_000_000
+SECONDS_PER_HOUR = 3600
+# One page in so many can also answer announcements of the period before its own.
+LIMITS_PER_PERIOD = 4
 
 
 def new_activity_ids(entries: DataFrame, store: Store, challenge: Challenge) -> StreamJob:
@@ -31,34 +33,26 @@ def new_activity_ids(entries: DataFrame, store: Store, challenge: Challenge) ->
 def fetch_delays(entries: DataFrame, pages: DataFrame, store: Store, within_hours: int = 6) -> StreamJob:
     """Keep, for each announcement, the first page loaded within so many hours after it.
 
-    An outer join would need a watermark to declare an announcement unanswered. Instead it enters the
-    table at once, and the matches of an inner join fill it in whenever they turn up.
+    An announcement enters the table at once, and its page fills it in whenever that turns up. Without a watermark
+    Spark's state would hold both streams for good, so the table remembers the announcements, and a journal beside it
+    the fetch times. A batch reads back only those of its own time span.
     """
-
-    def period(moment: str) -> Column:
-        return F.floor(epoch_micros(F.col(moment)) / (within_hours * MICROS_PER_HOUR))
-
-    announced = feed.linked_activities(entries).select(*ACTIVITIES.key, F.col("captured_at").alias("announced_at"))
-    fetched = loaded_pages(pages).select(*ACTIVITIES.key, F.col("captured_at").alias("fetched_at"))
-    # Joining by period too keeps an activity that is shown for weeks from meeting all its pages.
-    reach = F.explode(F.array(period("announced_at"), period("announced_at") + 1))
-    deadline = F.col("announced_at") + F.make_dt_interval(hours=F.lit(within_hours))
-    answers = (
-        first_occurrences(announced)
-        .withColumn("period", reach)
-        .join(first_occurrences(fetched).withColumn("period", period("fetched_at")), [*ACTIVITIES.key, "period"])
-        .where(F.col("fetched_at").between(F.col("announced_at"), deadline))
-    )
+    key, limit = ACTIVITIES.key, F.make_dt_interval(hours=F.lit(within_hours))
+    announced = feed.linked_activities(entries).select(*key, F.col("captured_at").alias("announced_at"))
+    loaded = having(loaded_pages(pages), *key, "captured_at").select(*key, F.col("captured_at").alias("loaded_at"))
     table = live_table(store, "fetch_delays", FETCH_DELAY, ANNOUNCEMENT, "announced_at")
+    fetches = store.journal(f"{table.name}/_fetches", loaded.schema, "club_id")
 
     def apply(batch: DataFrame) -> None:
-        arrived = stage(batch)
-        known = table.held(arrived).unionByName(arrived, allowMissingColumns=True)
-        first = known.groupBy(*ANNOUNCEMENT).agg(F.min("fetched_at").alias("fetched_at"))
-        delay = (F.col("fetched_at") - F.col("announced_at")).cast("long")
-        table.upsert(stage(first.withColumn("delay_seconds", delay)))
+        arrived = stage(batch.distinct())
+        fetches.add(having(arrived, "loaded_at"))
+        first, last = (arrived.agg(end(F.coalesce("announced_at", "loaded_at"))).scalar() for end in (F.min, F.max))
+        held = table.rows_of(arrived).where(F.col("announced_at").between(first - limit, last))
+        near = fetches.read(near=arrived).where(F.col("loaded_at").between(first - limit, last + limit))
+        new = arrived.where(F.col("loaded_at").isNull())
+        table.upsert(stage(_changed_answers(held, new, near, within_hours)))
 
-    events = announced.unionByName(answers.drop("period"), allowMissingColumns=True)
+    events = announced.unionByName(loaded, allowMissingColumns=True)
     return StreamJob(maintaining(table.versions.path, events, apply).outputMode("append"), table.read)
 
 
@@ -73,3 +67,34 @@ def refusal_windows(pages: DataFrame, store: Store, length: str = "1 hour", ever
     )
     table = live_table(store, "refusal_windows", windows.schema, ["window_start"], "window_start")
     return StreamJob(maintaining(table.versions.path, windows, lambda rows: table.upsert(stage(rows))), table.read)
+
+
+def _changed_answers(held: DataFrame, new: DataFrame, fetches: DataFrame, within_hours: int) -> DataFrame:
+    """The delays of the ``new`` announcements, and of the ``held`` ones that ``fetches`` now answer differently.
+
+    One pass goes back through each activity's time, so announcements and pages are never paired up.
+    """
+    page, known, fresh = range(3)
+    moment, kind, limit = F.col("moment"), F.col("kind"), F.make_dt_interval(hours=F.lit(within_hours))
+    events = (
+        held.select(*ANNOUNCEMENT, F.lit(known), "fetched_at")
+        .union(new.select(*ANNOUNCEMENT, F.lit(fresh), F.lit(None)))
+        .union(fetches.select(*ACTIVITIES.key, "loaded_at", F.lit(page), F.lit(None)))
+        .toDF(*ACTIVITIES.key, "moment", "kind", "held_answer")
+    )
+
+    def period(time: Column) -> Column:
+        seconds = (time - F.lit("1970-01-01").cast(TIMESTAMP)).cast(LONG)
+        return F.floor(seconds / (LIMITS_PER_PERIOD * within_hours * SECONDS_PER_HOUR))
+
+    # Periods spread an activity that is shown for weeks over tasks. A page also enters the one that it reaches back to.
+    periods = F.array_distinct(F.array(period(moment), period(F.when(kind == page, moment - limit).otherwise(moment))))
+    backwards = Window.partitionBy("activity_id", "club_id", "period").orderBy(moment.desc(), kind)
+    next_page = F.min(F.when(kind == page, moment)).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+    repeated = (F.lag(kind, default=page).over(backwards) != page) & F.lag(moment).over(backwards).eqNullSafe(moment)
+    answered = events.withColumn("period", F.explode_outer(periods)).withColumns(
+        {"announced_at": moment, "fetched_at": F.when(next_page <= moment + limit, next_page), "repeated": repeated}
+    )
+    changed = (kind == fresh) | ((kind == known) & ~F.col("fetched_at").eqNullSafe(F.col("held_answer")))
+    delay = (F.col("fetched_at") - moment).cast(LONG).alias("delay_seconds")
+    return answered.where(changed & ~F.col("repeated")).select(*ANNOUNCEMENT, "fetched_at", delay)
