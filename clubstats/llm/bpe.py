@@ -29,6 +29,10 @@ from clubstats.llm.merge_trees import Merges, merge_words
 ID_TYPE = np.dtype("<u4")
 # A task remembers the chunks that it meets first, and their ids, up to this size.
 MEMORY_BYTES = 32 << 20
+# They are kept in pages of about this size, so that adding some copies one page at most.
+PAGE_BYTES = 1 << 20
+# Coding takes tens of times a text's size in working memory, so a task codes this much at a time, plus one row.
+CODING_BYTES = 512 << 10
 
 # Byte-level vocabularies write these bytes as the Latin-1 characters, and the rest as U+0100 onwards.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -67,7 +71,7 @@ class BytePairTokenizer:
         spell = _token_bytes if file["decoder"] else str.encode
         spellings = {number: spell(token) for token, number in (vocab | self._added).items()}
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 2)), pa.binary())
-        self._known_chunks, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._pages = [pa.record_batch({"chunk": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.int32()))})]
 
     @classmethod
     def named(cls, name: str, folder: str | None = None) -> "BytePairTokenizer":
@@ -83,14 +87,17 @@ class BytePairTokenizer:
     def encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         """The token ids of each chunk from :func:`cut_into_chunks`."""
         distinct = chunks.dictionary_encode()
-        places = np.array(pc.index_in(distinct.dictionary, self._known_chunks).fill_null(-1))
-        new = distinct.dictionary.filter(places < 0)
-        places[places < 0] = len(self._known_chunks) + np.arange(len(new))
-        known = pa.concat_arrays([self._known_chunks, new])
-        known_ids = pa.concat_arrays([self._known_ids, self._encode_anew(new)])
-        if known.nbytes + known_ids.nbytes <= MEMORY_BYTES:
-            self._known_chunks, self._known_ids = known, known_ids
-        return known_ids.take(places).take(distinct.indices)
+        known = pa.Table.from_batches(self._pages)
+        # Arrow hashes the second argument anew in each call, so that has to be the few chunks at hand.
+        places = pc.index_in(known["chunk"], distinct.dictionary)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct.dictionary)), found)
+        new = distinct.dictionary.take(missing)
+        new_ids = self._encode_anew(new)
+        if known.nbytes + new.nbytes + new_ids.nbytes <= MEMORY_BYTES:
+            self._remember(pa.record_batch([new, new_ids], known.schema))
+        ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, new_ids])
+        return ids.take(np.argsort(np.concatenate([found, missing]))).take(distinct.indices)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list. Unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD."""
@@ -105,6 +112,12 @@ class BytePairTokenizer:
         splits = all(self._pre_tokens(a + b) == self._pre_tokens(a) + self._pre_tokens(b) for a, b in cuts)
         return splits and not any(mark in token for token in self._added)
 
+    def _remember(self, new: pa.RecordBatch) -> None:
+        if self._pages[-1].nbytes < PAGE_BYTES:
+            self._pages[-1] = pa.concat_batches([self._pages[-1], new])
+        else:
+            self._pages.append(new)
+
     def _encode_anew(self, chunks: pa.Array) -> pa.ListArray:
         numbers = defaultdict(itertools.count(len(self._added)).__next__, zip(self._added.values(), itertools.count()))
         pieces, ends = [], [0]
@@ -166,12 +179,10 @@ def encode_documents(
     kept, schema = _carrying(docs, keep, outputs)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch.columns[-1]):
-                *columns, texts = batch[rows].columns
-                ids = tokenizer.encode(texts)
-                columns += [pc.list_value_length(ids).cast(pa.int64()), _packed(ids)]
-                yield pa.record_batch(columns + ([tokenizer.decode(ids)] if decode else []), schema.names)
+        for *columns, texts in _coding_slices(batches):
+            ids = tokenizer.encode(texts)
+            columns += [pc.list_value_length(ids).cast(pa.int64()), _packed(ids)]
+            yield pa.record_batch(columns + ([tokenizer.decode(ids)] if decode else []), schema.names)
 
     return docs.select(*kept, text_of()).mapInArrow(encode_batches, schema)
 
@@ -181,10 +192,8 @@ def decode_documents(encoded: DataFrame, tokenizer: BytePairTokenizer, keep: Seq
     kept, schema = _carrying(encoded, keep, "text string")
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch.columns[-1]):
-                *columns, packed = batch[rows].columns
-                yield pa.record_batch([*columns, tokenizer.decode(_unpacked(packed))], schema.names)
+        for *columns, packed in _coding_slices(batches):
+            yield pa.record_batch([*columns, tokenizer.decode(_unpacked(packed))], schema.names)
 
     return encoded.select(*kept, F.coalesce("token_ids", F.lit(b""))).mapInArrow(decode_batches, schema)
 
@@ -202,6 +211,17 @@ def _carrying(rows: DataFrame, keep: Sequence[str], outputs: str) -> tuple[list[
     return kept, StructType([*rows.select(*kept).schema, *added])
 
 
+def _coding_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
+    """The columns of a few rows at a time, by the size of the last column.
+
+    Arrow keeps freed memory, that of a worker's earlier tasks too, until it is asked to give it back.
+    """
+    for batch in batches:
+        for rows in text_slices(batch.columns[-1], CODING_BYTES):
+            yield batch[rows].columns
+            pa.default_memory_pool().release_unused()
+
+
 def _packed(ids: pa.ListArray) -> pa.Array:
     offsets = ids.offsets.to_numpy().astype(np.int64) * ID_TYPE.itemsize
     return cut_bytes(ids.values.to_numpy().astype(ID_TYPE), offsets, pa.binary())
